@@ -128,19 +128,22 @@ def edge_loads(piece: Piece) -> Iterator[Columns]:
 
 
 def scaled_edge_loads(piece: Piece) -> Iterator[Columns]:
-    """Yield ``cluster_id, src, dst, load, squares``, with credit that grows along each path."""
+    """Yield ``cluster_id, src, dst, load, squares``, with credit that grows from 0 to 1 along each path."""
     graph = _graph(piece)
     load, squares = np.zeros((2, len(piece["src"])))
     for search in _searches(graph, piece):
-        for _, child, arc, credit in search.credits(1.0 / np.maximum(search.depth, 1)):
-            scaled = credit * (search.depth[child] - 0.5)
+        for _, child, arc, credit in search.credits((search.depth > 1) / np.maximum(search.depth - 1, 1)):
+            scaled = credit * (search.depth[child] - 1)
             np.add.at(load, graph.edge[arc], scaled)
             np.add.at(squares, graph.edge[arc], scaled * scaled)
     yield np.full(len(load), piece["cluster_id"]), piece["src"], piece["dst"], load, squares
 
 
 def routes(piece: Piece) -> Iterator[Columns]:
-    """Yield ``root, origin, hops, paths, route``: the smallest shortest path from each ``origin`` to its root."""
+    """Yield ``root, origin, hops, paths, route``: the smallest shortest path from each ``origin`` to its root.
+
+    All origins must lie in the component.
+    """
     graph = _graph(piece)
     asked_root, asked_origin = graph.numbers(piece["root"]), graph.numbers(piece["origin"])
     for search in _searches(graph, piece):

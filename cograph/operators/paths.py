@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cograph.graph import Graph
 from cograph.plans.scratch import materialize
 from cograph.plans.search import REACHED, ROUTES, STEPS, VERTEX_WEIGHTS, Report, search
+from cograph.plans.shapes import with_ends
 from cograph.plans.split import split_graph
 
 
@@ -61,9 +62,11 @@ def requested_paths(graph: Graph, requests: DataFrame) -> DataFrame:
     The route is the shortest path with the smallest ids, position by position, comma-joined. Equal ends
     are 0 hops apart even without edges. A null end or no connection gives 0 paths and nulls.
     """
+    split = split_graph(graph.edges)
+    pairs = requests.where("src <> dst").select("src", "dst").distinct()
+    connected = with_ends(pairs, split.labels).where("src_cluster_id = dst_cluster_id")
     # Seen from the destination, always taking the smallest neighbour that is nearer gives that route.
-    asked = requests.where("src <> dst").selectExpr("dst AS root", "src AS origin").distinct()
-    found = materialize(search(split_graph(graph.edges), ROUTES, asked))
+    found = materialize(search(split, ROUTES, connected.selectExpr("dst AS root", "src AS origin")))
     return requests.join(found.withColumnsRenamed({"origin": "src", "root": "dst"}), ["src", "dst"], "left").selectExpr(
         "request_id",
         "IF(src = dst, 0L, hops) AS hops",

@@ -11,14 +11,19 @@ from cograph.plans.split import SplitGraph, split_graph
 
 _GROWTH = 4
 
+# Credit that comes from only a few roots is too high where one was drawn and missing everywhere else.
+# The sample shows only the first half of that error.
+_ERROR_MARGIN = 2
 
-def sampled_betweenness(graph: Graph, roots: int = 128, tolerance: float = 0.25, seed: int = 0) -> DataFrame:
+
+def sampled_betweenness(graph: Graph, roots: int = 128, tolerance: float = 0.3, seed: int = 0) -> DataFrame:
     """``src, dst, betweenness``: an estimate for every edge, on the scale of the exact score.
 
     Each component is searched from about ``roots`` of its vertices, chosen by hash; smaller components are
-    scored exactly. A path credits an edge in proportion to its distance from the root, which keeps the
-    edges next to a root from being overrated (Geisberger, Sanders and Schultes, 2008). A component whose
-    standard errors add up to more than ``tolerance`` of its scores is done again with more roots.
+    scored exactly. A path's credit rises from nothing at the root to full at the far end, which keeps the
+    edges near a root from being overrated (Geisberger, Sanders and Schultes, 2008); the 1 that each edge
+    earns from its own two ends is added afterwards. A component whose errors may add up to more than
+    ``tolerance`` of its scores is done again with more roots.
     """
     if roots < 2:
         raise ValueError(f"an error estimate needs at least 2 roots, got {roots}")
@@ -27,10 +32,9 @@ def sampled_betweenness(graph: Graph, roots: int = 128, tolerance: float = 0.25,
     while True:
         estimates = materialize(_estimates(split, roots, seed))
         uncertain = materialize(
-            estimates.groupBy("cluster_id")
-            .agg(F.expr(f"min(drawn) < least(min(size), {roots} / 2) OR sum(error) > {tolerance} * sum(betweenness)"))
-            .toDF("cluster_id", "uncertain")
-            .where("uncertain")
+            estimates.groupBy("cluster_id", "size", "drawn")
+            .agg(F.expr("sum(error) / sum(betweenness) AS error"))
+            .where(f"drawn < least(size, greatest({roots} / 2, 2)) OR {_ERROR_MARGIN} * error > {tolerance}")
         )
         accepted.append(estimates.join(uncertain, "cluster_id", "left_anti"))
         if not row_count(uncertain):
@@ -54,6 +58,6 @@ def _estimates(split: SplitGraph, roots: int, seed: int) -> DataFrame:
     variance = "try_divide(greatest(squares - try_divide(load * load, drawn), 0D), drawn - 1)"
     return totals.join(drawn, "cluster_id").selectExpr(
         "*",
-        "greatest(load * try_divide(size, drawn), 1D) AS betweenness",
+        "1 + load * try_divide(size, drawn) AS betweenness",
         f"sqrt({variance} * size * try_divide(size - drawn, drawn)) AS error",
     )

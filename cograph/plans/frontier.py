@@ -59,8 +59,9 @@ class FrontierSearch:
         return _by_edge(self._credits("1D")).agg(F.sum("credit").alias("load"))
 
     def scaled_edge_loads(self) -> DataFrame:
-        """``cluster_id, src, dst, load, squares``, with credit that grows along each path."""
-        scaled = self._credits("1D / depth").withColumn("credit", F.expr("credit * (depth - 0.5D)"))
+        """``cluster_id, src, dst, load, squares``, with credit that grows from 0 to 1 along each path."""
+        credits = self._credits("coalesce(try_divide(1D, depth - 1), 0D)")
+        scaled = credits.withColumn("credit", F.expr("credit * (depth - 1)"))
         return _by_edge(scaled).agg(F.sum("credit").alias("load"), F.expr("sum(credit * credit) AS squares"))
 
     def routes(self) -> DataFrame:
