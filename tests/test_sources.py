@@ -25,7 +25,7 @@ READABLE = {
     "2,5,,": (2, 5, None, None),
 }
 MALFORMED = ["", "   ", "1", "1,", ",1", "1.5,10", "1,1e3", '"1","10"', "1;10", "1,\t10", "1,10\u0085", "١,٢", "+-1,2"]
-MALFORMED += ["9223372036854775808,1", "userID,productID,rating,timestamp", f"{HEADER} ", f"﻿{HEADER}"]
+MALFORMED += ["9223372036854775808,1", "userID,productID,rating,timestamp", f"{HEADER} ", f"\N{BYTE ORDER MARK}{HEADER}"]
 
 
 @pytest.fixture
