@@ -8,7 +8,7 @@ class Adjacency:
 
     def __init__(self, src: np.ndarray, dst: np.ndarray):
         self.ids, tails = np.unique(np.concatenate([src, dst]), return_inverse=True)
-        self.size = len(self.ids)
+        self.size, self._ends = len(self.ids), tails
         heads = np.roll(tails, len(src))
         order = np.argsort(tails * self.size + heads)
         self.tail, self.head, self.edge = tails[order], heads[order], order % len(src)
@@ -20,6 +20,12 @@ class Adjacency:
         """The vertex numbers of the given ids."""
         return np.searchsorted(self.ids, ids)
 
+    def per_vertex(self, at_src: np.ndarray, at_dst: np.ndarray) -> np.ndarray:
+        """One value per vertex, from values that are given at the two ends of every edge."""
+        values = np.empty(self.size, at_src.dtype)
+        values[self._ends] = np.concatenate([at_src, at_dst])
+        return values
+
     def arcs_from(self, vertices: np.ndarray) -> np.ndarray:
         """The arcs that leave each of the vertices in turn."""
         degree = self.degree[vertices]

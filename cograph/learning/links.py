@@ -13,16 +13,15 @@ from cograph.plans.shapes import with_ends
 
 _EDGE = ["src", "dst"]
 
-# Ages are in days. "Idle" is the time since a user's newest edge, and "tenure" since their oldest.
+# Ages are in days. The "circle" is the pair and its common neighbours, and is as old as their oldest edge.
+# A user's "options" are all their open pairs: the fewer there are, the likelier each is to close.
 _FEATURES = {
     "log_common": "ln(common)",
-    "allocation": "allocation",
-    "jaccard": "common / (src_degree + dst_degree - common)",
+    "log_allocation": "ln(allocation)",
     "log_smaller_degree": "ln(least(src_degree, dst_degree))",
     "log_larger_degree": "ln(greatest(src_degree, dst_degree))",
-    "log_wedge_age": "log1p(wedge_age)",
-    "log_idle": "log1p(greatest(src_idle, dst_idle))",
-    "log_tenure": "log1p(least(src_tenure, dst_tenure))",
+    "log_options": "ln(src_options) + ln(dst_options)",
+    "circle_age": "greatest(src_age, dst_age, common_age)",
 }
 
 
@@ -39,7 +38,7 @@ def train_link_model(
     known = edges.where(F.col("linked_at") < as_of)
     examples = _open_pairs(known, as_of - horizon).join(known, _EDGE, "left")
     examples = examples.withColumn("label", F.isnotnull("linked_at"))
-    train_scorer(examples, list(_FEATURES), model_path, fallback="allocation / (1 + allocation)")
+    train_scorer(examples, list(_FEATURES), model_path, fallback="1 / (1 + exp(-log_allocation))")
 
 
 def predict_links(edges: DataFrame, as_of: datetime, model_path: str) -> DataFrame:
@@ -51,18 +50,18 @@ def _open_pairs(edges: DataFrame, as_of: datetime) -> DataFrame:
     age = (F.unix_seconds(F.lit(as_of)) - F.unix_seconds("linked_at")) / timedelta(days=1).total_seconds()
     known = materialize(edges.where(F.col("linked_at") < as_of).select(*_EDGE, age.alias("age")))
     sides = arcs(known, "age")
-    users = materialize(
-        sides.groupBy("id").agg(F.count("*").alias("degree"), F.min("age").alias("idle"), F.max("age").alias("tenure"))
-    )
-    spokes = sides.join(users, "id").selectExpr("id", "(neighbor, age, degree) AS member", "degree AS group_rows")
-    pairs = (
+    users = materialize(sides.groupBy("id").agg(F.count("*").alias("degree"), F.max("age").alias("age")))
+    spokes = arcs(known).join(users, "id").selectExpr("id", "(neighbor, degree, age) AS member", "degree AS group_rows")
+    pairs = materialize(
         tiled_pairs(spokes, ["id"], row_count(known))
         .groupBy(F.col("low.neighbor").alias("src"), F.col("high.neighbor").alias("dst"))
         .agg(
             F.count("*").alias("common"),
             F.expr("sum(1 / low.degree) AS allocation"),
-            F.expr("min(least(low.age, high.age)) AS wedge_age"),
+            F.max("low.age").alias("common_age"),
         )
         .join(known, _EDGE, "left_anti")
     )
-    return with_ends(pairs, users).selectExpr(*_EDGE, *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
+    options = arcs(pairs).groupBy("id").agg(F.count("*").alias("options"))
+    described = with_ends(pairs, materialize(users.join(options, "id")))
+    return described.selectExpr(*_EDGE, *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))

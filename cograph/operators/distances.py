@@ -1,15 +1,17 @@
 """Estimates of distances and neighbourhood sizes, for graphs where searching from everyone costs too much."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cograph.graph import Graph, arcs
-from cograph.operators.structure import degrees, upward_arcs
+from cograph.kernels.landmarks import landmarks
+from cograph.operators.structure import degrees
 from cograph.plans.messaging import Fanout
 from cograph.plans.ranking import top_per_group
-from cograph.plans.scratch import materialize
-from cograph.plans.search import REACHED, search
-from cograph.plans.shapes import union_all
+from cograph.plans.scratch import materialize, materialize_measuring
+from cograph.plans.shapes import union_all, with_ends
 from cograph.plans.split import split_graph
 
 
@@ -31,21 +33,18 @@ def approx_reach(graph: Graph, max_hops: int = 4, precision: int = 10) -> DataFr
     return union_all(estimates).withColumn("reach", F.max("reach").over(Window.partitionBy("id").orderBy("hops")))
 
 
-def distance_index(graph: Graph, landmarks: int = 16) -> DataFrame:
+def distance_index(graph: Graph, k: int = 16) -> DataFrame:
     """``id, landmark, hops``: exact distances from each vertex to a few others, for :func:`approx_path_lengths`.
 
-    Every vertex lists ``landmarks`` best-connected vertices of its component, as many scattered ones, itself
-    and its better-connected neighbours.
+    For every radius, a vertex's landmarks include the ``k`` best-connected vertices within that radius. This
+    is its all-distances sketch (Cohen, 2014): about ``k`` rows each time the neighbourhood grows by a factor
+    of e. Near pairs share near landmarks, and all vertices of a component share its best ``k``.
     """
-    split, degree = split_graph(graph.edges), materialize(degrees(graph))
-    members = split.labels.join(degree, "id")
-    chosen = union_all(
-        top_per_group(members, ["cluster_id"], [order, "id"], landmarks) for order in (F.desc("degree"), F.xxhash64("id"))
-    )
-    far = search(split, REACHED, chosen.selectExpr("id AS root").distinct()).select("id", "root", "depth")
-    near = upward_arcs(graph, degree).selectExpr("id", "neighbor AS root", "1L").union(degree.selectExpr("id", "id", "0L"))
-    near = near.join(chosen.selectExpr("id AS root"), "root", "left_anti").select(*near.columns)
-    return far.union(near).toDF("id", "landmark", "hops")
+    # Equal degrees are ordered by hash, since ids that rise along a chain would make everyone a landmark.
+    priorities = materialize(degrees(graph).selectExpr("id", "degree + hash(id) / 5e9 AS priority"))
+    split = split_graph(with_ends(graph.edges, priorities), footprint=k)
+    index = split.solve_bounded(partial(landmarks, k), "id long, landmark long, hops long")
+    return index if split.large is None else index.unionByName(_landmarks_by_joins(split.large, k))
 
 
 def approx_path_lengths(index: DataFrame, requests: DataFrame) -> DataFrame:
@@ -66,3 +65,19 @@ def approx_path_lengths(index: DataFrame, requests: DataFrame) -> DataFrame:
     answers = requests.join(materialize(estimates), ["src", "dst"], "left")
     answers = answers.withColumn("hops", F.expr("IF(src = dst, 0L, estimate)"))
     return answers.selectExpr("request_id", "hops IS NOT NULL AS connected", "hops")
+
+
+def _landmarks_by_joins(edges: DataFrame, k: int) -> DataFrame:
+    """Offer each vertex's newest landmarks to its neighbours, who keep their best ``k``, until none is taken."""
+    fanout = Fanout(arcs(edges))
+    ends = edges.selectExpr("stack(2, src, src_priority, dst, dst_priority) AS (id, priority)").distinct()
+    best = materialize(ends.selectExpr("id", "id AS landmark", "priority", "0L AS hops"))
+    levels = [best]
+    while True:
+        offered = fanout.send(levels[-1]).selectExpr("neighbor AS id", "landmark", "priority", "hops + 1 AS hops")
+        known = best.unionByName(offered).groupBy("id", "landmark", "priority").agg(F.min("hops").alias("hops"))
+        kept = top_per_group(known, ["id"], [F.desc("priority"), "landmark"], k).drop("rank")
+        best, farthest = materialize_measuring(kept, hops=F.max("hops"))
+        if farthest["hops"] < len(levels):
+            return union_all(levels).drop("priority")
+        levels.append(best.where(F.col("hops") == len(levels)))

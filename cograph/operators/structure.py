@@ -45,14 +45,3 @@ def group_graph(graph: Graph, assignment: DataFrame) -> DataFrame:
     return labelled.groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).agg(
         F.count("*").alias("edges")
     )
-
-
-def upward_arcs(graph: Graph, degree: DataFrame) -> DataFrame:
-    """Each edge as ``id, neighbor, neighbor_degree``, pointing to the end that is larger by degree, then id.
-
-    No vertex has more than the square root of twice the edge count of these, however large its degree.
-    """
-    ends = with_ends(graph.edges, degree).withColumn("up", F.expr("(src_degree, src) < (dst_degree, dst)"))
-    return ends.selectExpr(
-        "IF(up, src, dst) AS id", "IF(up, dst, src) AS neighbor", "greatest(src_degree, dst_degree) AS neighbor_degree"
-    )

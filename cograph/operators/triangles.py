@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cograph.graph import Graph
 from cograph.operators.components import cluster_sizes
-from cograph.operators.structure import degrees, upward_arcs
+from cograph.operators.structure import degrees
 from cograph.plans.contraction import component_labels
 from cograph.plans.pairing import tiled_pairs
 from cograph.plans.scratch import materialize, row_count
+from cograph.plans.shapes import with_ends
 
 
 def triangles(graph: Graph) -> DataFrame:
@@ -50,8 +51,13 @@ def overlapping_communities(graph: Graph) -> DataFrame:
 
 
 def _triangles(graph: Graph, degree: DataFrame) -> DataFrame:
-    """Find each triangle at its corner of lowest degree, so a hub's neighbours are never paired."""
-    upward = materialize(upward_arcs(graph, degree))
-    sides = upward.join(degree, "id").selectExpr("id", "(neighbor_degree, neighbor) AS member", "degree AS group_rows")
-    wedges = tiled_pairs(sides, ["id"], row_count(upward)).selectExpr("id AS a", "low.neighbor AS b", "high.neighbor AS c")
-    return wedges.join(upward.selectExpr("id AS b", "neighbor AS c"), ["b", "c"], "left_semi").select("a", "b", "c")
+    """Find each triangle at its corner of lowest degree, so that a hub's neighbours are never paired.
+
+    Each edge points to its larger end by degree, then id. No vertex has more than the square root of twice
+    the edge count of such arcs, however large its degree.
+    """
+    ends = "(src_degree AS degree, src AS id), (dst_degree AS degree, dst AS id)"
+    upward = materialize(with_ends(graph.edges, degree).selectExpr(f"least({ends}) AS tail", f"greatest({ends}) AS head"))
+    sides = upward.selectExpr("tail.id AS a", "head AS member", "tail.degree AS group_rows")
+    wedges = tiled_pairs(sides, ["a"], row_count(upward)).selectExpr("a", "low.id AS b", "high.id AS c")
+    return wedges.join(upward.selectExpr("tail.id AS b", "head.id AS c"), ["b", "c"], "left_semi").select("a", "b", "c")

@@ -56,12 +56,15 @@ class SplitGraph:
         return solve(pack(self.bounded, "cluster_id"), solver, schema, self.edge_count)
 
 
-def split_graph(edges: DataFrame, labels: DataFrame | None = None) -> SplitGraph:
-    """Split ``src, dst`` rows, with any payload, by component. Known ``labels`` save finding them."""
+def split_graph(edges: DataFrame, labels: DataFrame | None = None, footprint: int = 1) -> SplitGraph:
+    """Split ``src, dst`` rows, with any payload, by component. Known ``labels`` save finding them.
+
+    A routine that needs ``footprint`` times the usual memory per edge gets a bound that much lower.
+    """
     edges = materialize(edges)
     labels = component_labels(edges) if labels is None else labels
     labelled = edges.join(labels.selectExpr("id AS src", "cluster_id"), "src")
-    total, bound = row_count(edges), MAX_TASK_EDGES.of(edges.sparkSession)
+    total, bound = row_count(edges), MAX_TASK_EDGES.of(edges.sparkSession) // footprint
     if total > bound:
         labelled = materialize(labelled)
         oversized = materialize(labelled.groupBy("cluster_id").count().where(F.col("count") > bound))
