@@ -1,28 +1,30 @@
 """The exact number of products that pairs of users share, without pairing the raters of a best seller.
 
-This is a prefix-filtered similarity join (Chaudhuri, Ganti and Kaushik, 2006). Each user *withholds*
-up to ``min_shared - 1`` of their most popular products and *probes* with the rest. Two users who share
-``min_shared`` products both probe with the least popular of them, so joining the probes finds every
-pair that matters. Withheld products are then looked up for those pairs alone.
+This is a prefix-filtered similarity join (Chaudhuri, Ganti and Kaushik, 2006). Each user *withholds* up
+to ``min_shared - 1`` of their most popular hot products and *probes* with the rest. Two users who share
+``min_shared`` products both probe with the least popular of them, so matching the probes finds every pair
+that matters. Withheld products are then looked up for those pairs alone.
 
-Rows stay narrow throughout: no step gathers a user's products or a product's users.
+Most users are *light*: they have few products and probe with no hot one, so everyone they meet fits a
+bounded list, which is sorted and counted in place. The others meet each other through a tiled self-join.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.plans.pairing import tiled_pairs
-from cograph.plans.scratch import materialize, row_count
+from cograph.plans.ranking import top_per_group
+from cograph.plans.scratch import materialize, materialize_measuring, row_count
 from cograph.plans.shapes import spread, with_ends
 from cograph.settings import HOT_GROUP_ROWS
 
 HOLDING = ["user_id", "product_id"]
 
-# Where users differ in how much they must share, the lists of withheld products stop at this length.
-# Withholding less is always exact, since the rest is probed.
+# Where the overlap needed grows with a user's products, the withheld ones stop at this many. Withholding
+# fewer is always exact, since the rest is probed.
 _MOST_WITHHELD = 64
 
 
@@ -30,53 +32,92 @@ _MOST_WITHHELD = 64
 class ProbeIndex:
     """Who probes with which product.
 
-    ``held`` is ``user_id, product_id, popularity``; popularity is 0 unless the product is hot.
-    ``users`` is ``user_id, cutoff, withheld`` for users with enough products: they withhold the products
-    more popular than their cutoff, and ``withheld`` lists these.
+    ``held`` is ``user_id, product_id, popularity``, where popularity is 0 unless the product is hot.
+    ``users`` is ``user_id, products, cutoff, withheld, heavy`` for those with enough products. They withhold
+    the products more popular than their cutoff. ``heavy_rows`` counts the holdings of heavy users.
     """
 
     held: DataFrame
     users: DataFrame
     min_shared: int
+    heavy_rows: int
 
     def probes(self) -> DataFrame:
-        """The rows of ``held`` that are not withheld, with the columns of their user."""
-        return self.held.join(self.users, "user_id").where("popularity <= cutoff")
+        """``user_id, product_id, popularity, member`` for the rows of ``held`` that are not withheld.
 
-    def meetings(self, probes: DataFrame, also_on: Sequence[str] = (), carrying: Sequence[str] = ()) -> DataFrame:
-        """A row per two probes of one product, as structs ``low`` and ``high``; ``low`` has the lower cutoff."""
-        member = F.struct("cutoff", F.size("withheld").alias("withheld"), "user_id", *carrying)
-        rows = probes.select("product_id", *also_on, member.alias("member"), F.col("popularity").alias("group_rows"))
-        return tiled_pairs(rows, ["product_id", *also_on], row_count(self.held))
+        ``member`` orders the users by cutoff, and puts every light user before every heavy one.
+        """
+        member = "(cutoff, heavy, size(withheld) AS withheld, user_id) AS member"
+        probes = self.held.join(self.users, "user_id").where("popularity <= cutoff")
+        return probes.selectExpr(*HOLDING, "popularity", member)
+
+    def candidates(self) -> DataFrame:
+        """``user_id, other_id, probed`` for the pairs that withheld products could lift to ``min_shared``.
 
-    def candidates(self, meetings: DataFrame) -> DataFrame:
-        """``user_id, other_id, probed`` for the pairs that withheld products could lift to ``min_shared``."""
+        ``probed`` counts the products that both probe with, and ``user_id`` is the earlier ``member``.
+        """
+        found = self._light_candidates()
+        if self.heavy_rows:
+            found = found.unionByName(self.tiled_candidates(self.probes().where("member.heavy"), self.heavy_rows))
+        return found
+
+    def tiled_candidates(self, probes: DataFrame, size: int, also_on: Sequence[str] = ()) -> DataFrame:
+        """The candidates among about ``size`` probes of any users, which must also agree in ``also_on``."""
         return (
-            meetings.selectExpr("low.user_id AS user_id", "high.user_id AS other_id", "low.withheld AS unknown")
-            .groupBy("user_id", "other_id")
-            .agg(F.count("*").alias("probed"), F.min("unknown").alias("unknown"))
-            .where(F.col("probed") + F.col("unknown") >= self.min_shared)
-            .drop("unknown")
+            tiled_pairs(probes.withColumnRenamed("popularity", "group_rows"), ["product_id", *also_on], size)
+            .groupBy(F.col("low.user_id").alias("user_id"), F.col("high.user_id").alias("other_id"))
+            .agg(F.count("*").alias("probed"), F.min("low.withheld").alias("withheld"))
+            .where(f"probed + withheld >= {self.min_shared}")
+            .drop("withheld")
         )
 
-    def overlaps(self, meetings: DataFrame) -> DataFrame:
-        """``src < dst, shared`` for the pairs that met and share enough.
+    def overlaps(self, candidates: DataFrame) -> DataFrame:
+        """``src < dst, shared`` for the candidates that share enough.
 
         Common products up to the lower of the two cutoffs were probed by both users. All the others are
         withheld by the user with that cutoff, so only this user's short list needs looking up.
         """
         hot = self.held.where("popularity > 0").selectExpr("user_id AS other_id", "product_id", "true AS found")
         return (
-            self.candidates(meetings)
-            .join(self.users, "user_id")
+            candidates.join(self.users, "user_id")
             .selectExpr("user_id", "other_id", "probed", "explode_outer(withheld) AS product_id")
             .join(hot, ["other_id", "product_id"], "left")
             .groupBy("user_id", "other_id")
             .agg(F.expr("min(probed) + count(found) AS shared"))
-            .where(F.col("shared") >= self.min_shared)
+            .where(f"shared >= {self.min_shared}")
             .selectExpr("least(user_id, other_id) AS src", "greatest(user_id, other_id) AS dst", "shared")
         )
 
+    def _light_candidates(self) -> DataFrame:
+        """Send each light user the later raters of their products, and keep those who recur often enough.
+
+        Neither a list of raters nor a light user's products exceed the size of a hot group. Pairs that meet
+        too rarely, which are nearly all, are never shuffled or hashed as rows of their own.
+        """
+        size = row_count(self.held)
+        later_raters = (
+            spread(self.probes().where("popularity = 0"), size, "product_id")
+            .groupBy("product_id")
+            .agg(F.expr("sort_array(collect_list(member)) AS members"))
+            .selectExpr("members.user_id AS raters", "members")
+            .selectExpr("raters", "posexplode(members) AS (place, member)")
+            .where("NOT member.heavy AND place + 1 < size(raters)")
+            .selectExpr(
+                "member.user_id",
+                f"{self.min_shared} - member.withheld AS needed",
+                "slice(raters, place + 2, size(raters)) AS met",
+            )
+        )
+        return (
+            spread(later_raters, size, "user_id")
+            .groupBy("user_id", "needed")
+            .agg(F.expr("sort_array(flatten(collect_list(met))) AS met"))
+            .selectExpr("user_id", "needed", "met", "posexplode(met) AS (place, other_id)")
+            .where("get(met, place + needed - 1) = other_id")
+            .groupBy("user_id", "other_id")
+            .agg(F.expr("count(*) + min(needed) - 1 AS probed"))
+        )
+
 
 def counting_rows(interactions: DataFrame) -> DataFrame:
     """The rows that name both a user and a product."""
@@ -93,45 +134,64 @@ def product_counts(held: DataFrame) -> DataFrame:
     return materialize(held.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("products")))
 
 
-def probe_index(interactions: DataFrame, min_shared: int, needs: DataFrame | None = None) -> ProbeIndex:
-    """Decide for each user with at least ``min_shared`` products which of them to withhold.
+def probe_index(interactions: DataFrame, min_shared: int, min_share: float = 0.0, min_products: int = 1) -> ProbeIndex:
+    """Decide for each user with at least ``min_shared`` and ``min_products`` products which to withhold.
 
-    ``needs``, if given, is ``user_id, needed``. Only these users take part, and each is only sure to meet
-    those with whom they share ``needed`` products, which lets them withhold more.
+    With ``min_share``, only pairs that have that share of each user's products in common are sure to be
+    found, which lets users with many products withhold more.
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, got {min_shared}")
+    hot_rows = HOT_GROUP_ROWS.of(interactions.sparkSession)
     # Any order of the products gives the same result, so repeats need not be removed to count them.
-    hot = materialize(
-        counting_rows(interactions)
-        .groupBy("product_id")
-        .agg(F.count("*").alias("popularity"))
-        .where(F.col("popularity") > HOT_GROUP_ROWS.of(interactions.sparkSession))
-    )
+    popularity = counting_rows(interactions).groupBy("product_id").agg(F.count("*").alias("popularity"))
+    hot = materialize(popularity.where(f"popularity > {hot_rows}"))
     held = materialize(holdings(interactions).join(hot, "product_id", "left").fillna(0, "popularity"))
-    if needs is None:
-        users = _leading_products(held, min_shared).where(F.col("place") == min_shared)
-    else:
-        leading = _leading_products(held, _MOST_WITHHELD + 1).join(needs, "user_id")
-        users = leading.where(f"place = least(needed, {_MOST_WITHHELD + 1})")
-    return ProbeIndex(held, materialize(users.selectExpr("user_id", "popularity AS cutoff", "withheld")), min_shared)
+
+    longest = max(min_shared, _MOST_WITHHELD + 1) if min_share else min_shared
+    leading = (
+        top_per_group(held.where("popularity > 0"), ["user_id"], [F.desc("popularity")], longest)
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list((popularity, product_id)), false) AS leading"))
+    )
+    needed = f"int(least(greatest(floor(products * {min_share}D), {min_shared}), {longest}))"
+    users, heavy = materialize_measuring(
+        held.groupBy("user_id")
+        .agg(F.count("*").alias("products"))
+        .where(f"products >= {max(min_shared, min_products)}")
+        .join(leading, "user_id", "left")
+        .selectExpr("*", f"coalesce(get(leading, {needed} - 1).popularity, 0) AS cutoff")
+        .selectExpr(
+            "user_id",
+            "products",
+            "cutoff",
+            "coalesce(filter(leading, product -> product.popularity > cutoff).product_id, array()) AS withheld",
+            f"cutoff > 0 OR products > {hot_rows} AS heavy",
+        ),
+        held=F.expr("sum(IF(heavy, products, 0))"),
+    )
+    return ProbeIndex(held, users, min_shared, heavy["held"] or 0)
 
 
 def pair_overlap(interactions: DataFrame, min_shared: int) -> DataFrame:
     """``src < dst, shared`` for every pair of users with at least ``min_shared`` distinct products in common."""
     index = probe_index(interactions, min_shared)
-    return index.overlaps(index.meetings(index.probes()))
+    return index.overlaps(index.candidates())
 
 
 def overlap_around(interactions: DataFrame, users: DataFrame, min_shared: int) -> DataFrame:
     """The rows of :func:`pair_overlap` with at least one end among ``users``, which has each ``user_id`` once.
 
-    Only the products of those users are paired, so the cost follows the size of a change.
+    Only the products of those users are matched, so the cost follows the size of a change.
     """
     products = materialize(interactions.join(users, "user_id", "left_semi").select("product_id").distinct())
-    index = probe_index(interactions.join(products, "product_id", "left_semi"), min_shared)
-    probes = index.probes().join(users.selectExpr("user_id", "true AS chosen"), "user_id", "left")
-    return index.overlaps(index.meetings(probes, carrying=["chosen"]).where("low.chosen OR high.chosen"))
+    return pairs_touching(pair_overlap(interactions.join(products, "product_id", "left_semi"), min_shared), users)
+
+
+def pairs_touching(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` whose ``src`` or ``dst`` is among ``users``, which has each ``user_id`` once."""
+    marked = with_ends(pairs, users.selectExpr("user_id AS id", "true AS listed"), "left")
+    return marked.where("src_listed OR dst_listed").select(*pairs.columns)
 
 
 def common_products(pairs: DataFrame, held: DataFrame) -> DataFrame:
@@ -155,11 +215,3 @@ def common_products(pairs: DataFrame, held: DataFrame) -> DataFrame:
 
     listed = spread(sides, row_count(pairs), "src", "dst").join(held_by("one"), "one")
     return listed.join(held_by("other"), ["other", "product_id"]).drop("one", "other")
-
-
-def _leading_products(held: DataFrame, count: int) -> DataFrame:
-    """Each user's ``count`` most popular products, with their ``place`` and the more popular ones as ``withheld``."""
-    by_popularity = Window.partitionBy("user_id").orderBy(F.desc("popularity"))
-    leading = held.withColumn("place", F.row_number().over(by_popularity)).where(F.col("place") <= count)
-    more_popular = by_popularity.rangeBetween(Window.unboundedPreceding, -1)
-    return leading.withColumn("withheld", F.collect_list("product_id").over(more_popular))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cograph.graph import Graph, arcs
 from cograph.operators.components import cluster_sizes
-from cograph.operators.overlap import HOLDING, holdings, pair_overlap, probe_index, product_counts
+from cograph.operators.overlap import HOLDING, ProbeIndex, holdings, probe_index, product_counts
 from cograph.operators.structure import degrees
 from cograph.plans.ranking import top_per_group, with_group_rank
 from cograph.plans.scratch import materialize, row_count
@@ -26,7 +26,7 @@ def similar_users(interactions: DataFrame, k: int = 10, min_shared: int = 3) ->
 
     Only users with at least ``min_shared`` products in common are considered.
     """
-    pairs = _with_similarity(pair_overlap(interactions, min_shared), product_counts(holdings(interactions)))
+    pairs = _similarities(probe_index(interactions, min_shared))
     candidates = arcs(pairs, "shared", "similarity").withColumnsRenamed({"id": "user_id", "neighbor": "other_id"})
     best = top_per_group(candidates, ["user_id"], [F.desc("similarity"), "other_id"], k)
     return best.select("user_id", "other_id", "rank", "shared", "similarity")
@@ -39,11 +39,8 @@ def lookalike_pairs(interactions: DataFrame, min_similarity: float = 0.5, min_pr
     popular products need not be joined on. Unlike hashed signatures this misses no pair, and a best seller
     cannot fill a bucket.
     """
-    sizes = product_counts(holdings(interactions)).where(F.col("products") >= min_products)
     min_shared = max(1, math.floor(2 * min_products * min_similarity / (1 + min_similarity)))
-    needed = F.greatest(F.floor(F.col("products") * min_similarity), F.lit(min_shared))
-    index = probe_index(interactions, min_shared, sizes.select(F.col("id").alias("user_id"), needed.alias("needed")))
-    pairs = _with_similarity(index.overlaps(index.meetings(index.probes())), sizes)
+    pairs = _similarities(probe_index(interactions, min_shared, min_similarity, min_products))
     return pairs.where(F.col("similarity") >= min_similarity).drop("shared")
 
 
@@ -81,9 +78,9 @@ def cluster_top_products(assignment: DataFrame, interactions: DataFrame, k: int
     )
 
 
-def _with_similarity(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    similarity = "shared / (src_products + dst_products - shared) AS similarity"
-    return with_ends(pairs, sizes).selectExpr("src", "dst", "shared", similarity)
+def _similarities(index: ProbeIndex) -> DataFrame:
+    pairs = with_ends(index.overlaps(index.candidates()), index.users.selectExpr("user_id AS id", "products"))
+    return pairs.selectExpr("src", "dst", "shared", "shared / (src_products + dst_products - shared) AS similarity")
 
 
 def _votes(voters: DataFrame, held: DataFrame, receiver: str) -> DataFrame:

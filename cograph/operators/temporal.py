@@ -11,7 +11,7 @@ from cograph.operators.overlap import HOLDING, common_products, counting_rows, p
 from cograph.operators.projection import MIN_SHARED, corating_edges
 from cograph.plans.contraction import component_labels
 from cograph.plans.ranking import top_per_group
-from cograph.plans.scratch import materialize, materialize_measuring
+from cograph.plans.scratch import materialize, materialize_measuring, row_count
 
 
 def timed_rows(ratings: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def lockstep_pairs(ratings: DataFrame, min_shared: int = MIN_SHARED, within: tim
     )
     index = probe_index(spans, min_shared)
     probes = index.probes().join(spans, HOLDING).withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
-    candidates = index.candidates(index.meetings(probes, also_on=["slot"]))
+    candidates = index.tiled_candidates(probes, row_count(spans), also_on=["slot"])
     pairs = candidates.selectExpr("least(user_id, other_id) AS src", "greatest(user_id, other_id) AS dst")
     return (
         common_products(pairs, spans.drop("slot"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.plans.scratch import discard, materialize, row_count
-from cograph.plans.shapes import most_tasks
+from cograph.plans.shapes import most_tasks, union_all
 from cograph.settings import HOT_GROUP_ROWS
 
 _STEPS_PER_TABLE = 5
@@ -52,3 +52,15 @@ def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int)
                 discard(saved)
             saved = state
     return state
+
+
+def trajectory(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    """Like :func:`repeat`, but with the rows of every state, numbered from 0 in a ``step`` column."""
+    tables, pending = [], []
+    for done in range(times + 1):
+        state = step(state) if done else state
+        pending.append(state.withColumn("step", F.lit(done)))
+        if done == times or (done and done % _STEPS_PER_TABLE == 0):
+            tables.append(materialize(union_all(pending)))
+            state, pending = tables[-1].where(F.col("step") == done).drop("step"), []
+    return union_all(tables)

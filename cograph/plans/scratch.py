@@ -24,6 +24,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Spark sizes a broadcast by file length, which only plain pages keep in step with the row count.
 _PLAIN_PAGES = {"compression": "none", "parquet.enable.dictionary": "false"}
+_WRITE_OPTIONS = _PLAIN_PAGES | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     path = scratch_path(spark, "table")
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.expr("count(1) AS _rows"), *named).write.options(**_PLAIN_PAGES).parquet(path)
+    rows.observe(observation, F.expr("count(1) AS _rows"), *named).write.options(**_WRITE_OPTIONS).parquet(path)
     measured = dict(observation.get)
     table = spark.read.schema(rows.schema).parquet(path)
     _written[table] = _Written(path, measured.pop("_rows"))

@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 from cograph.operators import overlap, projection, thresholds
+from cograph.settings import HOT_GROUP_ROWS
 from tests import brute_force
-from tests.support import BIG, assert_rows, flat, frame, interactions_of, random_edges, rows_of, skewed_pairs
+from tests.support import BIG, assert_rows, flat, frame, interactions_of, random_edges, rows_of, session_settings, skewed_pairs
 
 # Catches "more than" for "at least", counted repeats, lost lone users and ids ordered as text.
 BOUNDARY = [
@@ -24,10 +25,13 @@ def test_exactly_seven_distinct_products_make_an_edge(spark, any_bounds):
     assert_rows(graph.vertices, [(1,), (2,), (3,), (4,), (10,)])
 
 
+@pytest.mark.parametrize("hot_rows", [3, 12, 24])
 @pytest.mark.parametrize("min_shared", [1, 2, 3, 5])
-def test_overlaps_are_exact_when_most_products_are_hot(spark, tight_bounds, min_shared):
+def test_overlaps_are_exact_for_any_mix_of_light_and_heavy_users(spark, hot_rows, min_shared):
     pairs = skewed_pairs(min_shared)
-    assert_rows(overlap.pair_overlap(interactions_of(spark, pairs), min_shared), flat(brute_force.overlaps(pairs, min_shared)))
+    with session_settings(spark, {HOT_GROUP_ROWS.key: hot_rows}):
+        found = overlap.pair_overlap(interactions_of(spark, pairs), min_shared)
+    assert_rows(found, flat(brute_force.overlaps(pairs, min_shared)))
 
 
 def test_equally_popular_products_are_counted_once(spark, tight_bounds):
@@ -38,9 +42,8 @@ def test_equally_popular_products_are_counted_once(spark, tight_bounds):
 def test_the_raters_of_best_sellers_are_never_paired(spark):
     everyone = spark.range(20_000).selectExpr("id AS user_id", "explode(array(-1L, -2L, id div 2)) AS product_id")
     index = overlap.probe_index(everyone, 3)
-    meetings = index.meetings(index.probes())
-    assert meetings.count() == 10_000
-    assert_rows(index.overlaps(meetings).groupBy("shared").count(), [(3, 10_000)])
+    assert index.probes().where("product_id < 0").isEmpty()
+    assert_rows(index.overlaps(index.candidates()).groupBy("shared").count(), [(3, 10_000)])
 
 
 def test_a_threshold_below_one_is_refused(spark):
