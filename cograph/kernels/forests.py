@@ -6,19 +6,10 @@ import numpy as np
 import pyarrow as pa
 
 
-def summarize_chunks(
-    summary: Callable[[pa.Table], pa.Table], most_rows: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Apply ``summary`` to a partition, one chunk of about ``most_rows`` rows at a time."""
-    chunk, rows = [], 0
-    for batch in batches:
-        chunk.append(batch)
-        rows += batch.num_rows
-        if rows >= most_rows:
-            yield from summary(pa.Table.from_batches(chunk)).to_batches()
-            chunk, rows = [], 0
-    if rows:
-        yield from summary(pa.Table.from_batches(chunk)).to_batches()
+def summarize(summary: Callable[[pa.Table], pa.Table], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply ``summary`` to one partition."""
+    if filled := [batch for batch in batches if batch.num_rows]:
+        yield from summary(pa.Table.from_batches(filled)).to_batches()
 
 
 def stars(edges: pa.Table) -> pa.Table:

@@ -10,10 +10,13 @@ from cograph.kernels.landmarks import landmarks
 from cograph.operators.structure import degrees
 from cograph.plans.messaging import Fanout
 from cograph.plans.ranking import top_per_group
-from cograph.plans.scratch import materialize, materialize_measuring
+from cograph.plans.scratch import materialize, materialize_alone, materialize_measuring
 from cograph.plans.shapes import union_all, with_ends
 from cograph.plans.split import split_graph
 
+# A union with itself makes a sketch forget its insertion order, on which its estimate would depend.
+_ESTIMATE = "hll_sketch_estimate(hll_union(sketch, sketch))"
+
 
 def approx_reach(graph: Graph, max_hops: int = 4, precision: int = 10) -> DataFrame:
     """``id, hops, reach``: about how many vertices lie within each number of hops, the vertex included.
@@ -22,15 +25,7 @@ def approx_reach(graph: Graph, max_hops: int = 4, precision: int = 10) -> DataFr
     the state per vertex is fixed. The standard error is ``1.04 / sqrt(registers)``. Only vertices with an
     edge have rows.
     """
-    fanout = Fanout(arcs(graph.edges).union(degrees(graph).select("id", "id")))
-    merged = fanout.arcs.groupBy("id").agg(F.hll_sketch_agg("neighbor", precision).alias("sketch"))
-    estimates = []
-    for hops in range(1, max_hops + 1):
-        sketches = materialize(merged)
-        # A union with itself makes a sketch forget its insertion order, on which its estimate would depend.
-        estimates.append(sketches.selectExpr("id", f"{hops}L AS hops", "hll_sketch_estimate(hll_union(sketch, sketch)) AS reach"))
-        merged = fanout.send(sketches).groupBy(F.col("neighbor").alias("id")).agg(F.hll_union_agg("sketch").alias("sketch"))
-    return union_all(estimates).withColumn("reach", F.max("reach").over(Window.partitionBy("id").orderBy("hops")))
+    return materialize_alone(graph.edges.sparkSession, lambda: _reach(graph, max_hops, precision))
 
 
 def distance_index(graph: Graph, k: int = 16) -> DataFrame:
@@ -67,6 +62,17 @@ def approx_path_lengths(index: DataFrame, requests: DataFrame) -> DataFrame:
     return answers.selectExpr("request_id", "hops IS NOT NULL AS connected", "hops")
 
 
+def _reach(graph: Graph, max_hops: int, precision: int) -> DataFrame:
+    fanout = Fanout(arcs(graph.edges).union(degrees(graph).select("id", "id")))
+    merged = fanout.arcs.groupBy("id").agg(F.hll_sketch_agg("neighbor", precision).alias("sketch"))
+    estimates = []
+    for hops in range(1, max_hops + 1):
+        sketches = materialize(merged)
+        estimates.append(sketches.selectExpr("id", f"{hops}L AS hops", f"{_ESTIMATE} AS reach"))
+        merged = fanout.send(sketches).groupBy("neighbor").agg(F.hll_union_agg("sketch")).toDF("id", "sketch")
+    return union_all(estimates).withColumn("reach", F.max("reach").over(Window.partitionBy("id").orderBy("hops")))
+
+
 def _landmarks_by_joins(edges: DataFrame, k: int) -> DataFrame:
     """Offer each vertex's newest landmarks to its neighbours, who keep their best ``k``, until none is taken."""
     fanout = Fanout(arcs(edges))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cograph.graph import Graph
 from cograph.operators.overlap import counting_rows, holdings, pair_overlap
 from cograph.plans.ranking import id_lists
-from cograph.plans.scratch import materialize, materialize_measuring
+from cograph.plans.scratch import materialize_alone, materialize_measuring
 
 # Two users are linked when they have at least this many products in common.
 MIN_SHARED = 7
@@ -39,7 +39,8 @@ def corating_edges(interactions: DataFrame, min_shared: int = MIN_SHARED) -> Dat
 
 def build_graph(interactions: DataFrame, min_shared: int = MIN_SHARED) -> Graph:
     """The co-rating graph. Users without edges stay in it, as each is a community of one."""
-    return Graph(vertices(interactions), materialize(corating_edges(interactions, min_shared)))
+    edges = materialize_alone(interactions.sparkSession, lambda: corating_edges(interactions, min_shared))
+    return Graph(vertices(interactions), edges)
 
 
 def product_graph(interactions: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:

@@ -1,9 +1,19 @@
-"""Edge betweenness estimated from a sample of roots, at a cost close to linear in the edges."""
+"""Edge betweenness estimated from a sample of roots.
+
+Each component is searched from about ``roots`` of its vertices, chosen by hash; smaller components are
+scored exactly. A path's credit rises from nothing at the root to full at the far end, which keeps the edges
+near a root from being overrated (Geisberger, Sanders and Schultes, 2008). The 1 that each edge earns from
+its own two ends is added afterwards. Where the errors may exceed ``tolerance`` of the scores, the sample
+is enlarged. The same input and ``seed`` give the same estimates.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.graph import Graph
+from cograph.operators.centrality import CUT_SIZE, top_edges
 from cograph.plans.scratch import materialize, row_count
 from cograph.plans.search import SCALED_EDGE_LOADS, search
 from cograph.plans.shapes import union_all
@@ -17,35 +27,44 @@ _ERROR_MARGIN = 2
 
 
 def sampled_betweenness(graph: Graph, roots: int = 128, tolerance: float = 0.3, seed: int = 0) -> DataFrame:
-    """``src, dst, betweenness``: an estimate for every edge, on the scale of the exact score.
+    """``src, dst, betweenness`` for every edge. The tolerance holds for the sum over each component's edges."""
+    return _refine(graph, roots, tolerance, seed, lambda estimates: estimates)
+
 
-    Each component is searched from about ``roots`` of its vertices, chosen by hash; smaller components are
-    scored exactly. A path's credit rises from nothing at the root to full at the far end, which keeps the
-    edges near a root from being overrated (Geisberger, Sanders and Schultes, 2008); the 1 that each edge
-    earns from its own two ends is added afterwards. A component whose errors may add up to more than
-    ``tolerance`` of its scores is done again with more roots.
+def approx_top_edges(
+    graph: Graph, k: int = CUT_SIZE, roots: int = 128, tolerance: float = 0.25, seed: int = 0
+) -> DataFrame:
+    """``src, dst, betweenness`` for the ``k`` edges with the highest estimates.
+
+    Only these have to meet the tolerance, so a large component needs far fewer roots than for all its edges.
     """
+    return top_edges(_refine(graph, roots, tolerance, seed, lambda estimates: top_edges(estimates, k)), k)
+
+
+def _refine(graph: Graph, roots: int, tolerance: float, seed: int, judged: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Estimate all edges, and redo each component whose ``judged`` edges are too uncertain with more roots."""
     if roots < 2:
         raise ValueError(f"an error estimate needs at least 2 roots, got {roots}")
-    split = split_graph(graph.edges)
-    accepted = []
+    whole = split_graph(graph.edges)
+    estimates = materialize(_estimates(whole, roots, seed))
     while True:
-        estimates = materialize(_estimates(split, roots, seed))
         uncertain = materialize(
-            estimates.groupBy("cluster_id", "size", "drawn")
+            union_all([judged(estimates), estimates.where("error IS NULL")])
+            .groupBy("cluster_id")
             .agg(F.expr("sum(error) / sum(betweenness) AS error"))
-            .where(f"drawn < least(size, greatest({roots} / 2, 2)) OR {_ERROR_MARGIN} * error > {tolerance}")
+            .where(f"error IS NULL OR {_ERROR_MARGIN} * error > {tolerance}")
         )
-        accepted.append(estimates.join(uncertain, "cluster_id", "left_anti"))
         if not row_count(uncertain):
-            return union_all(accepted).select("src", "dst", "betweenness")
-        split, roots = split.only(uncertain), roots * _GROWTH
+            return estimates.select("src", "dst", "betweenness")
+        roots *= _GROWTH
+        settled = estimates.join(uncertain, "cluster_id", "left_anti")
+        estimates = materialize(settled.unionByName(_estimates(whole.only(uncertain), roots, seed)))
 
 
 def _estimates(split: SplitGraph, roots: int, seed: int) -> DataFrame:
-    """``cluster_id, src, dst, betweenness, error`` with the component's ``size`` and the number of roots ``drawn``."""
-    sizes = materialize(split.sizes())
-    sample = split.labels.join(sizes, "cluster_id").withColumn("chosen", F.expr(f"pmod(xxhash64({seed}, id), size) < {roots}"))
+    """``cluster_id, src, dst, betweenness, error``; the standard error is null if under 2 roots were drawn."""
+    sample = split.labels.join(materialize(split.sizes()), "cluster_id")
+    sample = sample.withColumn("chosen", F.expr(f"pmod(xxhash64({seed}, id), size) < {roots}"))
     drawn = materialize(sample.groupBy("cluster_id", "size").agg(F.expr("count_if(chosen) AS drawn")))
     loads = search(split, SCALED_EDGE_LOADS, sample.where("chosen").selectExpr("id AS root"))
     unvisited = split.edges().selectExpr("cluster_id", "src", "dst", "0D AS load", "0D AS squares")
@@ -57,7 +76,9 @@ def _estimates(split: SplitGraph, roots: int, seed: int) -> DataFrame:
     )
     variance = "try_divide(greatest(squares - try_divide(load * load, drawn), 0D), drawn - 1)"
     return totals.join(drawn, "cluster_id").selectExpr(
-        "*",
+        "cluster_id",
+        "src",
+        "dst",
         "1 + load * try_divide(size, drawn) AS betweenness",
         f"sqrt({variance} * size * try_divide(size - drawn, drawn)) AS error",
     )

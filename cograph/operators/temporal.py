@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cograph.functions.times import microseconds, month_start, time_slot, utc_month
 from cograph.operators.components import cluster_members, cluster_sizes
 from cograph.operators.overlap import HOLDING, common_products, counting_rows, probe_index
-from cograph.operators.projection import MIN_SHARED, corating_edges
+from cograph.operators.projection import MIN_SHARED, build_graph
 from cograph.plans.contraction import component_labels
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, materialize_measuring, row_count
@@ -26,11 +26,11 @@ def cluster_evolution(ratings: DataFrame, since: datetime, min_shared: int = MIN
     time. Edges are never lost, so each earlier group lies inside one later group. A group is ``born`` with
     no predecessor, ``merged`` with several, and otherwise ``grown`` or the ``same``.
     """
-    earlier = component_labels(corating_edges(ratings.where(F.col("rated_at") < since), min_shared))
+    earlier = component_labels(build_graph(ratings.where(F.col("rated_at") < since), min_shared).edges)
     status = """CASE WHEN predecessors = 0 THEN 'born' WHEN predecessors > 1 THEN 'merged'
                      WHEN newcomers > 0 THEN 'grown' ELSE 'same' END"""
     return (
-        component_labels(corating_edges(ratings, min_shared))
+        component_labels(build_graph(ratings, min_shared).edges)
         .join(earlier.toDF("id", "earlier"), "id", "left")
         .groupBy("cluster_id")
         .agg(
@@ -92,7 +92,7 @@ def window_clusters(ratings: DataFrame, months: int = 6, min_shared: int = MIN_S
         return f"flatten(transform({side}_months, month -> sequence(month, month + {months - 1})))"
 
     edges = (
-        common_products(corating_edges(held, min_shared), held)
+        common_products(build_graph(held, min_shared).edges, held)
         .selectExpr("src", "dst", f"explode(array_intersect({windows('one')}, {windows('other')})) AS month")
         .where(F.col("month") <= F.lit(latest["month"]))
         .groupBy("month", "src", "dst")

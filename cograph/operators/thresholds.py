@@ -32,7 +32,7 @@ def overlap_backbone(pairs: DataFrame) -> DataFrame:
             remaining = remaining.join(merged.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         between = remaining.where("src_tree <> dst_tree")
         remaining = materialize(_best_per(between, "least(src_tree, dst_tree)", "greatest(src_tree, dst_tree)"))
-    forest.append(merge_summaries(remaining, heaviest_forest))
+    forest.append(merge_summaries(remaining, remaining.columns, heaviest_forest))
     return union_all(forest).selectExpr("src", "dst", "weight AS shared")
 
 

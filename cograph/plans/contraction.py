@@ -5,7 +5,6 @@ the vertices whatever the diameter, and uses only partial aggregation and lookup
 nor a giant component gathers in a task.
 """
 
-import sys
 from collections.abc import Callable
 from functools import partial
 
@@ -14,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.graph import arcs
-from cograph.kernels.forests import stars, summarize_chunks
-from cograph.plans.scratch import materialize, row_count
+from cograph.kernels.forests import stars, summarize
+from cograph.plans.scratch import materialize, materialize_alone, row_count
 from cograph.plans.shapes import with_ends
 from cograph.settings import MAX_TASK_EDGES
 
@@ -26,22 +25,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     Rows may repeat, point either way or be self-links. Ids are integers, or structs of integers,
     which lets one call label many graphs at once.
     """
-    links = materialize(edges)
-    merges = []
-    while row_count(links) > MAX_TASK_EDGES.of(edges.sparkSession):
-        merges.append(materialize(_leaders(links, seed=len(merges))))
-        links = materialize(
-            with_ends(links, merges[-1])
-            .where("src_leader <> dst_leader")
-            .selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
-            .distinct()
-        )
-    labels = merge_summaries(links.select("src", "dst"), stars).toDF("id", "cluster_id")
-    for leaders in reversed(merges):
-        labels = leaders.join(labels.toDF("leader", "cluster_id"), "leader", "left").select(
-            "id", F.coalesce("cluster_id", "leader").alias("cluster_id")
-        )
-    return materialize(named_by_smallest_member(labels) if merges else labels)
+    return materialize_alone(edges.sparkSession, lambda: _contract(materialize(edges)))
 
 
 def labels_after_cut(labels: DataFrame, edges: DataFrame, cut: DataFrame) -> DataFrame:
@@ -57,23 +41,35 @@ def labels_after_cut(labels: DataFrame, edges: DataFrame, cut: DataFrame) -> Dat
     return labels.join(fresh, "id", "left").selectExpr("id", "coalesce(fresh, cluster_id) AS cluster_id")
 
 
-def named_by_smallest_member(assignment: DataFrame) -> DataFrame:
-    """Replace each ``cluster_id`` of ``id, cluster_id`` by the smallest id that has it."""
-    assignment = materialize(assignment)
-    names = materialize(assignment.groupBy("cluster_id").agg(F.min("id").alias("name")))
-    return assignment.join(names, "cluster_id").selectExpr("id", "name AS cluster_id")
+def merge_summaries(remainder: DataFrame, columns: list[str], summary: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Summarise each partition of a remainder that fits a task, then merge the summaries."""
+    if row_count(remainder) > MAX_TASK_EDGES.of(remainder.sparkSession):
+        raise ValueError(f"the remainder is above {MAX_TASK_EDGES.key}")
+    rows, shrink = remainder.select(*columns), partial(summarize, summary)
+    return rows.mapInArrow(shrink, rows.schema).repartition(1).mapInArrow(shrink, rows.schema)
 
 
-def summarize_partitions(edges: DataFrame, summary: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Shrink every partition where it lies, in chunks that fit a task."""
-    chunk_rows = MAX_TASK_EDGES.of(edges.sparkSession)
-    return edges.mapInArrow(partial(summarize_chunks, summary, chunk_rows), edges.schema)
+def _contract(links: DataFrame) -> DataFrame:
+    """Merge vertices until the links that remain fit a task, then hand the labels back down."""
+    merges = []
+    while row_count(links) > MAX_TASK_EDGES.of(links.sparkSession):
+        merges.append(materialize(_leaders(links, seed=len(merges))))
+        links = materialize(
+            with_ends(links, merges[-1])
+            .where("src_leader <> dst_leader")
+            .selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
+            .distinct()
+        )
+    labels = merge_summaries(links, ["src", "dst"], stars).toDF("id", "cluster_id")
+    for leaders in reversed(merges):
+        labels = leaders.join(labels.toDF("leader", "cluster_id"), "leader", "left")
+        labels = labels.selectExpr("id", "coalesce(cluster_id, leader) AS cluster_id")
+    return _named_by_smallest_member(materialize(labels)) if merges else labels
 
 
-def merge_summaries(remainder: DataFrame, summary: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Summarise each partition, then the summaries. The caller has checked that the remainder fits a task."""
-    summaries = summarize_partitions(remainder, summary).repartition(1)
-    return summaries.mapInArrow(partial(summarize_chunks, summary, sys.maxsize), remainder.schema)
+def _named_by_smallest_member(labels: DataFrame) -> DataFrame:
+    names = materialize(labels.groupBy("cluster_id").agg(F.min("id").alias("name")))
+    return labels.join(names, "cluster_id").selectExpr("id", "name AS cluster_id")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -58,7 +58,8 @@ def trajectory(step: Callable[[DataFrame], DataFrame], state: DataFrame, times:
     """Like :func:`repeat`, but with the rows of every state, numbered from 0 in a ``step`` column."""
     tables, pending = [], []
     for done in range(times + 1):
-        state = step(state) if done else state
+        # The next join adds this filter anyway. With it, a state's two readers have one plan, which runs once.
+        state = (step(state) if done else state).where("id IS NOT NULL")
         pending.append(state.withColumn("step", F.lit(done)))
         if done == times or (done and done % _STEPS_PER_TABLE == 0):
             tables.append(materialize(union_all(pending)))

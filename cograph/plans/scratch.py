@@ -7,7 +7,7 @@ plain scan on both sides of a join, which is the shape in which it can split hot
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -66,22 +66,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result. A scratch table is returned as it is."""
+    return rows if rows in _written else materialize_measuring(rows)[0]
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Write ``rows`` as a scratch table, and evaluate global aggregates in the same pass."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.expr("count(1) AS _rows"), *named).write.options(**_WRITE_OPTIONS).parquet(path)
-    measured = dict(observation.get)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _written[table] = _Written(path, measured.pop("_rows"))
-    return table, measured
+    return _write(rows, scratch_path(rows.sparkSession, "table"), measures)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result. A scratch table is returned as it is."""
-    return rows if rows in _written else materialize_measuring(rows)[0]
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``compute`` returns as a scratch table, and free all tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _write(compute(), path, {})[0]
 
 
 def row_count(rows: DataFrame) -> int:
@@ -95,6 +94,16 @@ def discard(*tables: DataFrame) -> None:
         _remove(table.sparkSession, _written.pop(table).path)
 
 
+def _write(rows: DataFrame, path: str, measures: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    rows.observe(observation, F.expr("count(1) AS _rows"), *named).write.options(**_WRITE_OPTIONS).parquet(path)
+    measured = dict(observation.get)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[table] = _Written(path, measured.pop("_rows"))
+    return table, measured
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark).rstrip("/")
     folders = _run_folders.setdefault(spark.sparkContext, {})

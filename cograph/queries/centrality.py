@@ -49,7 +49,7 @@ def sampled_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 edges of the co-rating graph with the highest estimated betweenness."""
-    return centrality.top_edges(sampling.sampled_betweenness(inputs.rating_graph(spark, data_dir)))
+    return sampling.approx_top_edges(inputs.rating_graph(spark, data_dir))
 
 
 def vertex_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
