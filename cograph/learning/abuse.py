@@ -54,7 +54,8 @@ def account_features(accounts: DataFrame, ratings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("partners"), F.max("shared").alias("closest_partner"))
     )
     joined = accounts.select("user_id", "joined_at").join(behaviour, "user_id", "left").join(ties, "user_id", "left")
-    return materialize(joined.selectExpr("user_id", *(f"coalesce({sql}, 0D) AS {name}" for name, sql in _FEATURES.items())))
+    features = [f"coalesce({sql}, 0D) AS {name}" for name, sql in _FEATURES.items()]
+    return materialize(joined.selectExpr("user_id", *features))
 
 
 def train_abuse_model(features: DataFrame, verdicts: DataFrame, model_path: str) -> None:

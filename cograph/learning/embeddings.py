@@ -24,7 +24,7 @@ def user_embeddings(graph: Graph, dimensions: int = 32, iterations: int = 3, see
         received = fanout.send(vectors).groupBy(F.col("neighbor").alias("id"))
         return received.agg(*(F.expr(f"sum({axis} / count) AS {axis}") for axis in axes))
 
-    noise = sizes.selectExpr("id", *(f"sqrt(count) * xxhash64({seed}, '{axis}', id) / 9.2e18 AS {axis}" for axis in axes))
+    noise = sizes.selectExpr("id", *(f"sqrt(count) * xxhash64({seed}, '{axis}', id) AS {axis}" for axis in axes))
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
     vectors = repeat(smooth, noise, iterations).selectExpr("*", length)
     return vectors.selectExpr("id", f"array({', '.join(f'{axis} / length' for axis in axes)}) AS embedding")

@@ -18,7 +18,8 @@ def train_scorer(examples: DataFrame, features: Sequence[str], model_path: str,
         examples.select(*features, F.col("label").cast("double")), both=F.expr("min(label) < max(label)")
     )
     if seen["both"]:
-        stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LogisticRegression(maxIter=20, regParam=0.01)]
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        stages = [assembler, LogisticRegression(maxIter=20, regParam=0.01)]
     else:
         stages = [SQLTransformer(statement=f"SELECT *, {fallback} AS score FROM __THIS__")]
     Pipeline(stages=stages).fit(examples).save(model_path)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cograph.graph import arcs
 from cograph.plans.pairing import tiled_pairs
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, materialize_measuring, row_count
@@ -184,8 +185,13 @@ def overlap_around(interactions: DataFrame, users: DataFrame, min_shared: int) -
 
     Only the products of those users are matched, so the cost follows the size of a change.
     """
+    return pairs_touching(pair_overlap(materialize(rows_around(interactions, users)), min_shared), users)
+
+
+def rows_around(interactions: DataFrame, users: DataFrame) -> DataFrame:
+    """Everyone's rows for the products that ``users`` rated: all that their overlaps depend on."""
     products = materialize(interactions.join(users, "user_id", "left_semi").select("product_id").distinct())
-    return pairs_touching(pair_overlap(interactions.join(products, "product_id", "left_semi"), min_shared), users)
+    return interactions.join(products, "product_id", "left_semi")
 
 
 def pairs_touching(pairs: DataFrame, users: DataFrame) -> DataFrame:
@@ -202,6 +208,7 @@ def common_products(pairs: DataFrame, held: DataFrame) -> DataFrame:
     not read once per partner.
     """
     pairs = materialize(pairs)
+    held = materialize(held.join(arcs(pairs).selectExpr("id AS user_id").distinct(), "user_id", "left_semi"))
     sides = with_ends(pairs, product_counts(held)).selectExpr(
         "src",
         "dst",

@@ -51,6 +51,7 @@ def textbook_modularity(graph: Graph, assignment: DataFrame) -> DataFrame:
     """
     members = materialize(graph.vertices.join(assignment, "id").select("id", "cluster_id").dropna())
     ends = 2 * row_count(graph.edges)
+    by_chance = f"volume * try_divide(volume, {ends})"
     edge_ends = with_ends(graph.edges, members, "left").selectExpr(
         "stack(2, src_cluster_id, dst_cluster_id) AS cluster_id", "src_cluster_id <=> dst_cluster_id AS inside"
     )
@@ -64,7 +65,7 @@ def textbook_modularity(graph: Graph, assignment: DataFrame) -> DataFrame:
             F.expr("count_if(NOT inside) AS boundary_edges"),
             F.count("inside").alias("volume"),
         )
-        .withColumn("modularity", F.expr(f"try_divide(2 * internal_edges, {ends}) - pow(try_divide(volume, {ends}), 2)"))
+        .withColumn("modularity", F.expr(f"try_divide(2 * internal_edges - {by_chance}, {ends})"))
         .withColumn("conductance", F.expr(f"try_divide(boundary_edges, least(volume, {ends} - volume))"))
         .drop("volume")
     )

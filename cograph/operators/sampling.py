@@ -41,15 +41,17 @@ def approx_top_edges(
     return top_edges(_refine(graph, roots, tolerance, seed, lambda estimates: top_edges(estimates, k)), k)
 
 
-def _refine(graph: Graph, roots: int, tolerance: float, seed: int, judged: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Estimate all edges, and redo each component whose ``judged`` edges are too uncertain with more roots."""
+def _refine(
+    graph: Graph, roots: int, tolerance: float, seed: int, checked: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Estimate all edges, and redo each component whose ``checked`` edges are too uncertain with more roots."""
     if roots < 2:
         raise ValueError(f"an error estimate needs at least 2 roots, got {roots}")
     whole = split_graph(graph.edges)
     estimates = materialize(_estimates(whole, roots, seed))
     while True:
         uncertain = materialize(
-            union_all([judged(estimates), estimates.where("error IS NULL")])
+            union_all([checked(estimates), estimates.where("error IS NULL")])
             .groupBy("cluster_id")
             .agg(F.expr("sum(error) / sum(betweenness) AS error"))
             .where(f"error IS NULL OR {_ERROR_MARGIN} * error > {tolerance}")

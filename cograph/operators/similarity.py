@@ -85,7 +85,8 @@ def _similarities(index: ProbeIndex) -> DataFrame:
 
 def _votes(voters: DataFrame, held: DataFrame, receiver: str) -> DataFrame:
     """Count for each ``receiver`` and product how many of its voters hold the product."""
-    ballots = spread(voters, row_count(held), receiver, "voter").join(held.withColumnRenamed("user_id", "voter"), "voter")
+    voters = spread(voters, row_count(held), receiver, "voter")
+    ballots = voters.join(held.withColumnRenamed("user_id", "voter"), "voter")
     return ballots.groupBy(receiver, "product_id").agg(F.count("*").alias("votes"))
 
 

@@ -13,6 +13,9 @@ from cograph.plans.contraction import component_labels
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, materialize_measuring, row_count
 
+# Two ratings of a product are in step if they are at most this far apart.
+SAME_TIME = timedelta(hours=24)
+
 
 def timed_rows(ratings: DataFrame) -> DataFrame:
     """The ratings that have a user, a product and a time."""
@@ -42,7 +45,7 @@ def cluster_evolution(ratings: DataFrame, since: datetime, min_shared: int = MIN
     )
 
 
-def lockstep_pairs(ratings: DataFrame, min_shared: int = MIN_SHARED, within: timedelta = timedelta(hours=24)) -> DataFrame:
+def lockstep_pairs(ratings: DataFrame, min_shared: int = MIN_SHARED, within: timedelta = SAME_TIME) -> DataFrame:
     """``src < dst, shared`` for users who rated at least ``min_shared`` products at most ``within`` apart.
 
     Time is cut into slots of that width, so close ratings lie in the same slot or in adjacent ones, and
@@ -67,7 +70,7 @@ def lockstep_pairs(ratings: DataFrame, min_shared: int = MIN_SHARED, within: tim
 
 
 def lockstep_rings(
-    ratings: DataFrame, min_shared: int = MIN_SHARED, within: timedelta = timedelta(hours=24), min_size: int = 3
+    ratings: DataFrame, min_shared: int = MIN_SHARED, within: timedelta = SAME_TIME, min_size: int = 3
 ) -> DataFrame:
     """``ring, size, edges, members``: connected groups of accounts that rate the same products at the same time."""
     edges = materialize(lockstep_pairs(ratings, min_shared, within))
@@ -84,16 +87,13 @@ def window_clusters(ratings: DataFrame, months: int = 6, min_shared: int = MIN_S
     over all time, so one overlap join serves all windows, and one labelling finds all their components.
     """
     timed = timed_rows(ratings).withColumn("month", utc_month("rated_at"))
+    windows = f"array_distinct(flatten(transform(months, month -> sequence(month, month + {months - 1}))))"
     held, latest = materialize_measuring(
         timed.groupBy(*HOLDING).agg(F.collect_set("month").alias("months")), month=F.expr("max(array_max(months))")
     )
-
-    def windows(side: str) -> str:
-        return f"flatten(transform({side}_months, month -> sequence(month, month + {months - 1})))"
-
     edges = (
-        common_products(build_graph(held, min_shared).edges, held)
-        .selectExpr("src", "dst", f"explode(array_intersect({windows('one')}, {windows('other')})) AS month")
+        common_products(build_graph(held, min_shared).edges, held.selectExpr(*HOLDING, f"{windows} AS windows"))
+        .selectExpr("src", "dst", "explode(array_intersect(one_windows, other_windows)) AS month")
         .where(F.col("month") <= F.lit(latest["month"]))
         .groupBy("month", "src", "dst")
         .count()
@@ -101,7 +101,7 @@ def window_clusters(ratings: DataFrame, months: int = 6, min_shared: int = MIN_S
         .selectExpr("struct(month, src AS id) AS src", "struct(month, dst AS id) AS dst")
     )
     labels = component_labels(edges)
-    return labels.select(month_start(F.col("id.month")).alias("month"), "id.id", F.col("cluster_id.id").alias("cluster_id"))
+    return labels.select(month_start("id.month"), "id.id", "cluster_id.id").toDF("month", "id", "cluster_id")
 
 
 def cluster_lineage(memberships: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Triangles, and the measures and communities built from them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cograph.graph import Graph
 from cograph.operators.components import cluster_sizes
@@ -43,7 +42,8 @@ def overlapping_communities(graph: Graph) -> DataFrame:
         return f"struct(least({one}, {other}) AS src, greatest({one}, {other}) AS dst)"
 
     # The edges are the vertices here: tying two sides of each triangle to the third connects all three.
-    ties = triangles(graph).selectExpr(f"{edge('a', 'b')} AS src", f"stack(2, {edge('a', 'c')}, {edge('b', 'c')}) AS dst")
+    base, *sides = edge("a", "b"), edge("a", "c"), edge("b", "c")
+    ties = triangles(graph).selectExpr(f"{base} AS src", f"stack(2, {', '.join(sides)}) AS dst")
     members = materialize(component_labels(ties).selectExpr("cluster_id", "stack(2, id.src, id.dst) AS id").distinct())
     return members.join(cluster_sizes(members), "cluster_id").selectExpr(
         "cluster_id.src AS cluster_src", "cluster_id.dst AS cluster_dst", "id", "size"
@@ -57,7 +57,8 @@ def _triangles(graph: Graph, degree: DataFrame) -> DataFrame:
     the edge count of such arcs, however large its degree.
     """
     ends = "(src_degree AS degree, src AS id), (dst_degree AS degree, dst AS id)"
-    upward = materialize(with_ends(graph.edges, degree).selectExpr(f"least({ends}) AS tail", f"greatest({ends}) AS head"))
+    upward = with_ends(graph.edges, degree).selectExpr(f"least({ends}) AS tail", f"greatest({ends}) AS head")
+    upward = materialize(upward)
     sides = upward.selectExpr("tail.id AS a", "head AS member", "tail.degree AS group_rows")
     wedges = tiled_pairs(sides, ["a"], row_count(upward)).selectExpr("a", "low.id AS b", "high.id AS c")
     return wedges.join(upward.selectExpr("tail.id AS b", "head.id AS c"), ["b", "c"], "left_semi").select("a", "b", "c")

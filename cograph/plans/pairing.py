@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cograph.plans.shapes import most_tasks, spread
 from cograph.settings import HOT_GROUP_ROWS

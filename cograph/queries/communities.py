@@ -53,10 +53,12 @@ def purchase_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PURCHASE_COMMUNITIES_SQL = sql.statement(
     """held AS (
-        SELECT DISTINCT o_custkey AS user_id, l_partkey AS product_id FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+        SELECT DISTINCT o_custkey AS user_id, l_partkey AS product_id
+        FROM lineitem JOIN orders ON l_orderkey = o_orderkey
         WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL)""",
     sql.pairs(),
-    "threshold AS (SELECT coalesce((SELECT shared FROM pairs ORDER BY shared DESC LIMIT 1 OFFSET 299), 1) AS min_shared)",
+    """threshold AS (
+        SELECT coalesce((SELECT shared FROM pairs ORDER BY shared DESC LIMIT 1 OFFSET 299), 1) AS min_shared)""",
     "edges AS MATERIALIZED (SELECT src, dst FROM pairs WHERE shared >= (FROM threshold))",
     sql.arcs(),
     "vertices AS (SELECT DISTINCT user_id AS id FROM held)",
@@ -133,6 +135,7 @@ OVERLAPPING_COMMUNITIES_SQL = sql.statement(
         FROM edges ab JOIN edges bc ON bc.src = ab.dst JOIN edges ac ON ac.src = ab.src AND ac.dst = bc.dst)""",
     sql.components(edges="ties", vertices="labels_arcs"),
     "members AS (SELECT DISTINCT cluster_id, unnest(id) AS id FROM labels)",
-    """SELECT cluster_id[1] AS cluster_src, cluster_id[2] AS cluster_dst, id, count(*) OVER (PARTITION BY cluster_id) AS size
+    """SELECT cluster_id[1] AS cluster_src, cluster_id[2] AS cluster_dst, id,
+        count(*) OVER (PARTITION BY cluster_id) AS size
     FROM members""",
 )

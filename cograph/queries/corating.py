@@ -97,7 +97,8 @@ def threshold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_PROFILE_SQL = sql.statement(
     sql.HELD,
     sql.pairs(),
-    "edges AS MATERIALIZED (SELECT unnest(range(3, least(shared, 12) + 1)) AS t, src, dst FROM pairs WHERE shared >= 3)",
+    """edges AS MATERIALIZED (
+        SELECT unnest(range(3, least(shared, 12) + 1)) AS t, src, dst FROM pairs WHERE shared >= 3)""",
     "arcs(t, id, neighbor) AS MATERIALIZED (FROM edges UNION ALL SELECT t, dst, src FROM edges)",
     """labels(t, id, cluster_id) USING KEY (t, id) AS (
         SELECT DISTINCT t, id, id FROM arcs

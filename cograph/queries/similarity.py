@@ -24,7 +24,8 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SIMILAR_USERS_SQL = sql.statement(
     *_SIMILARITIES,
-    "candidates AS (SELECT unnest([src, dst]) AS user_id, unnest([dst, src]) AS other_id, * FROM likeness WHERE shared >= 3)",
+    """candidates AS (
+        SELECT unnest([src, dst]) AS user_id, unnest([dst, src]) AS other_id, * FROM likeness WHERE shared >= 3)""",
     """SELECT user_id, other_id, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, other_id) AS rank,
         shared, similarity
     FROM candidates QUALIFY rank <= 10""",
@@ -48,8 +49,11 @@ def neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEIGHBOR_RECOMMENDATIONS_SQL = sql.statement(
     sql.RATING_GRAPH,
-    "ballots AS (SELECT id AS user_id, product_id, count(*) AS votes FROM arcs JOIN held h ON h.user_id = neighbor GROUP BY 1, 2)",
-    """SELECT user_id, product_id, row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, product_id) AS rank, votes
+    """ballots AS (
+        SELECT id AS user_id, product_id, count(*) AS votes
+        FROM arcs JOIN held ON held.user_id = neighbor GROUP BY id, product_id)""",
+    """SELECT user_id, product_id,
+        row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, product_id) AS rank, votes
     FROM ballots ANTI JOIN held USING (user_id, product_id) QUALIFY rank <= 5""",
 )
 
@@ -69,7 +73,8 @@ CLUSTER_TOP_PRODUCTS_SQL = sql.statement(
     """counts AS (
         SELECT cluster_id, product_id, size, count(*) AS raters FROM members JOIN held ON user_id = id
         WHERE size > 1 GROUP BY ALL)""",
-    """SELECT cluster_id, product_id, row_number() OVER (PARTITION BY cluster_id ORDER BY raters DESC, product_id) AS rank,
+    """SELECT cluster_id, product_id,
+        row_number() OVER (PARTITION BY cluster_id ORDER BY raters DESC, product_id) AS rank,
         raters, raters / size / share AS lift, title
     FROM counts JOIN overall USING (product_id) LEFT JOIN products USING (product_id) QUALIFY rank <= 3""",
 )

@@ -117,6 +117,7 @@ CLUSTERING_COEFFICIENTS_SQL = sql.statement(
     """closed AS (
         SELECT id, count(*) AS found FROM arcs a JOIN arcs b USING (id)
         JOIN edges ON src = a.neighbor AND dst = b.neighbor GROUP BY ALL)""",
-    """SELECT id, degree, coalesce(found, 0) AS triangles, coalesce(found / (degree * (degree - 1) / 2), 0) AS clustering
+    """SELECT id, degree, coalesce(found, 0) AS triangles,
+        coalesce(found / (degree * (degree - 1) / 2), 0) AS clustering
     FROM (SELECT id, count(*) AS degree FROM arcs GROUP BY ALL) LEFT JOIN closed USING (id)""",
 )

@@ -18,7 +18,8 @@ def cluster_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_EVOLUTION_SQL = sql.statement(
     sql.RATING_GRAPH,
     sql.components(vertices="arcs"),
-    "held_then AS (SELECT DISTINCT user_id, product_id FROM ratings WHERE rated_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')",
+    """held_then AS (
+        SELECT DISTINCT user_id, product_id FROM ratings WHERE rated_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')""",
     sql.pairs("pairs_then", "held_then"),
     "edges_then AS MATERIALIZED (FROM pairs_then WHERE shared >= 7)",
     sql.components("earlier", "edges_then", "earlier_arcs"),
@@ -49,5 +50,6 @@ LOCKSTEP_RINGS_SQL = sql.statement(
         GROUP BY ALL HAVING count(DISTINCT a.product_id) >= 7)""",
     sql.components(vertices="labels_arcs"),
     "inside AS (SELECT cluster_id, count(*) AS edges FROM edges JOIN labels ON id = src GROUP BY ALL)",
-    f"SELECT cluster_id AS ring, size, edges, members FROM ({sql.MEMBERS}) JOIN inside USING (cluster_id) WHERE size >= 3",
+    f"""SELECT cluster_id AS ring, size, edges, members
+    FROM ({sql.MEMBERS}) JOIN inside USING (cluster_id) WHERE size >= 3""",
 )

@@ -18,10 +18,13 @@ def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATE_RATING_FILES_SQL = sql.statement(
     sql.PARSED_LINES,
-    "judged AS (SELECT *, line = 'userID,productID, rating, timestamp' AS head, NOT (head OR is_readable) AS bad FROM parsed)",
-    """SELECT file_name, count(*) AS lines, count(*) FILTER (head) AS headers, count(*) FILTER (is_readable) AS readable,
+    """flagged AS (
+        SELECT *, line = 'userID,productID, rating, timestamp' AS head, NOT (head OR is_readable) AS bad
+        FROM parsed)""",
+    """SELECT file_name, count(*) AS lines,
+        count(*) FILTER (head) AS headers, count(*) FILTER (is_readable) AS readable,
         count(*) FILTER (bad) AS malformed, min(line_no) FILTER (bad) AS first_bad_line, NOT bool_or(bad) AS passes
-    FROM judged GROUP BY file_name""",
+    FROM flagged GROUP BY file_name""",
 )
 
 
@@ -86,10 +89,12 @@ def refresh_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.compare(before, stored.remove_links(read_table(spark, data_dir, "link_removals")))
 
 
+_PRUNED_GRAPH = sql.LINK_EDGES, sql.AFTER_REMOVALS, sql.arcs(edges="kept")
+
 REFRESH_BETWEENNESS_SQL = f"""
     SELECT src, dst, earlier.betweenness AS old_betweenness, later.betweenness AS new_betweenness
     FROM ({sql.statement(sql.LINK_GRAPH, sql.SCORES, "FROM scores")}) earlier
-    LEFT JOIN ({sql.statement(sql.LINK_EDGES, sql.AFTER_REMOVALS, sql.arcs(edges="kept"), sql.SCORES, "FROM scores")}) later
+    LEFT JOIN ({sql.statement(*_PRUNED_GRAPH, sql.SCORES, "FROM scores")}) later
     USING (src, dst)"""
 
 

@@ -47,6 +47,7 @@ def large_state(spark: SparkSession, partitions: int | None) -> Iterator[None]:
         "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     previous = {key: spark.conf.get(key, None) for key in wanted}
     for key, value in wanted.items():

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cograph.operators.overlap import HOLDING, common_products, overlap_around
+from cograph.operators.overlap import HOLDING, common_products, pair_overlap, pairs_touching, rows_around
 from cograph.operators.projection import MIN_SHARED
 from cograph.operators.temporal import timed_rows
 from cograph.plans.ranking import top_per_group
@@ -17,17 +17,18 @@ class EdgeFormation:
     """Keeps ``src < dst, formed_at``: when each linked pair first had ``min_shared`` products in common.
 
     A user holds a product from their earliest rating of it, and two users share it from the later of their
-    two times. A batch revisits only the pairs of users who gained a product or an earlier time for one.
+    two times. A batch revisits only the pairs of the users who appear in it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_shared: int = MIN_SHARED):
         self._folder, self._min_shared = folder, min_shared
         self._held = VersionedTable(spark, f"{folder}/held", "user_id long, product_id long, since timestamp", HOLDING)
-        self._edges = VersionedTable(spark, f"{folder}/edges", "src long, dst long, formed_at timestamp", ["src", "dst"])
+        schema = "src long, dst long, formed_at timestamp"
+        self._edges = VersionedTable(spark, f"{folder}/edges", schema, ["src", "dst"])
 
     def start(self, ratings: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of ``user_id, product_id, rated_at``."""
-        timed = timed_rows(ratings).select(*HOLDING, "rated_at")
+        timed = timed_rows(ratings).selectExpr(*HOLDING, "rated_at AS since")
         return [start_batches(timed, f"{self._folder}/checkpoint", self._absorb, interval)]
 
     def read(self) -> DataFrame:
@@ -35,16 +36,16 @@ class EdgeFormation:
         return self._edges.read()
 
     def _absorb(self, ratings: DataFrame, version: int) -> None:
-        known = self._held.read(version - 1).withColumnRenamed("since", "known_since")
-        news = materialize(
-            ratings.groupBy(*HOLDING)
-            .agg(F.min("rated_at").alias("since"))
-            .join(known, HOLDING, "left")
-            .where("known_since IS NULL OR since < known_since")
+        users = materialize(ratings.select("user_id").distinct())
+        stored = self._held.read(version - 1).withColumn("stored", F.col("since"))
+        held = materialize(
+            rows_around(stored.unionByName(ratings, allowMissingColumns=True), users)
+            .groupBy(*HOLDING)
+            .agg(F.min("since").alias("since"), F.min("stored").alias("stored"))
         )
-        self._held.merge(news, version=version)
-        held = materialize(self._held.read(version))
-        pairs = overlap_around(held, materialize(news.select("user_id").distinct()), self._min_shared)
-        sharing = common_products(pairs, held).selectExpr("src", "dst", "greatest(one_since, other_since) AS formed_at")
+        self._held.merge(held.where("NOT since <=> stored"), version=version)
+        pairs = pairs_touching(pair_overlap(held, self._min_shared), users)
+        sharing = common_products(pairs, held.drop("stored"))
+        sharing = sharing.selectExpr("src", "dst", "greatest(one_since, other_since) AS formed_at")
         earliest = top_per_group(sharing, ["src", "dst"], ["formed_at"], self._min_shared)
         self._edges.merge(earliest.where(F.col("rank") == self._min_shared), version=version)

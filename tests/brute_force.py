@@ -104,8 +104,12 @@ def cut_modularity(kept, original):
     """Each cluster's sum over its ordered pairs of different members."""
     around, ends = neighbors(original), 2 * len(original)
     degree = Counter(end for edge in kept for end in edge)
+
+    def surplus(i, j):
+        return (j in around[i]) * ends - degree[i] * degree[j]
+
     return {
-        label: Fraction(sum((j in around[i]) * ends - degree[i] * degree[j] for i, j in permutations(members, 2)), ends**2)
+        label: Fraction(sum(surplus(i, j) for i, j in permutations(members, 2)), ends**2)
         for label, members in groups(components(kept, around)).items()
     }
 

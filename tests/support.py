@@ -77,7 +77,8 @@ def skewed_pairs(seed, users=40, products=25, rows=260):
 def random_changes(seed, count):
     """A change feed that keeps returning to the same few users and products, with rows that do not count."""
     rng, ops = random.Random(seed), ["upsert", "delete"] * 4 + ["flag", None]
-    return [(n, rng.choice([None, *range(30, 40)]), rng.randrange(6), rng.choice(ops), 3.0, at(-n)) for n in range(count)]
+    users = [None, *range(30, 40)]
+    return [(n, rng.choice(users), rng.randrange(6), rng.choice(ops), 3.0, at(-n)) for n in range(count)]
 
 
 def write_tables(folder, **tables):

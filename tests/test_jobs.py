@@ -117,13 +117,14 @@ def test_the_latest_rating_starts_and_the_highest_change_decides(spark, tmp_path
     newer = [(5, 2, 1, "delete", None, at(1)), (6, 2, 2, "upsert", None, at(2)), (7, 3, 1, "upsert", 2.0, at(3))] * 2
     newer += [(8, 3, 1, "flag", None, at()), (9, 1, 1, "DELETE", None, at()), (10, 4, None, "upsert", 1.0, at())]
     older = [(1, 2, 1, "upsert", 4.0, at(50)), (2, 3, 1, "delete", None, at(50)), (3, 9, 9, "delete", None, at())]
-    expected = [(1, 1, 1.0, at(1)), (1, 2, None, at(1)), (1, 3, math.nan, at(1)), (2, 2, None, at(2)), (3, 1, 2.0, at(3))]
+    untouched = [(1, 1, 1.0, at(1)), (1, 2, None, at(1)), (1, 3, math.nan, at(1))]
+    expected = [*untouched, (2, 2, None, at(2)), (3, 1, 2.0, at(3))]
 
     current = CurrentRatings(spark, str(tmp_path))
     current.initialize(frame(spark, ratings, SCHEMAS["ratings"]))
     with pytest.raises(InterruptedError), failing_commit("delta"):
         current.merge(frame(spark, newer, SCHEMAS["rating_changes"]))
-    assert_rows(current.read(), [*expected[:3], (2, 1, 3.0, at()), (2, 2, 3.0, at())])
+    assert_rows(current.read(), [*untouched, (2, 1, 3.0, at()), (2, 2, 3.0, at())])
     for changes in (newer, older, newer + older):
         current.merge(frame(spark, changes, SCHEMAS["rating_changes"]))
         assert_rows(current.read(), expected)

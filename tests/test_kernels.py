@@ -14,7 +14,8 @@ from tests import brute_force
 from tests.support import flat, tuples
 
 many = settings(max_examples=120, deadline=None, derandomize=True, database=None)
-edge_lists = st.lists(st.tuples(st.integers(-3, 9), st.integers(-3, 9)), max_size=30).map(brute_force.simple).filter(len)
+ids = st.integers(-3, 9)
+edge_lists = st.lists(st.tuples(ids, ids), max_size=30).map(brute_force.simple).filter(len)
 
 
 @st.composite

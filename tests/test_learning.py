@@ -11,7 +11,18 @@ import pytest
 from cograph.learning import embeddings, tastes
 from cograph.queries import learning
 from tests import brute_force
-from tests.support import BIG, LONE, MIXED, at, graph_of, interactions_of, random_edges, rows_of, table_rows, write_tables
+from tests.support import (
+    BIG,
+    LONE,
+    MIXED,
+    at,
+    graph_of,
+    interactions_of,
+    random_edges,
+    rows_of,
+    table_rows,
+    write_tables,
+)
 
 
 def test_link_scores_rank_later_links_above_other_open_pairs(spark, small_dir):
@@ -22,7 +33,8 @@ def test_link_scores_rank_later_links_above_other_open_pairs(spark, small_dir):
     rows = rows_of(learning.link_prediction(spark, small_dir))
     assert sorted(row[:3] for row in rows) == sorted((*pair, pair in ever) for pair in wedges - set(known))
     assert all(0 <= row[3] <= 1 for row in rows)
-    assert brute_force.area_under_curve(*([row[3] for row in rows if row[2] is later] for later in (True, False))) >= 0.62
+    scores = [[row[3] for row in rows if row[2] is later] for later in (True, False)]
+    assert brute_force.area_under_curve(*scores) >= 0.62
 
 
 def test_predicted_ratings_beat_the_mean(spark, small_dir):
@@ -37,23 +49,25 @@ def test_predicted_interests_beat_the_commonest_label(spark, small_dir):
     assert sorted(row[:2] for row in rows) == sorted((user, user % 5 == 0) for user in declared)
     training = Counter(label for user, label in declared.items() if label and user % 5)
     assert {row[2] for row in rows} <= set(training)
-    judged = [(declared[user], predicted) for user, held_out, predicted in rows if held_out and declared[user]]
+    tested = [(declared[user], predicted) for user, held_out, predicted in rows if held_out and declared[user]]
     commonest = training.most_common(1)[0][0]
-    assert sum((true == predicted) - (true == commonest) for true, predicted in judged) >= 0.15 * len(judged)
+    assert sum((true == predicted) - (true == commonest) for true, predicted in tested) >= 0.15 * len(tested)
 
 
 def test_abuse_scores_separate_held_out_verdicts(spark, small_dir):
     verdicts = dict(table_rows(small_dir, "reviewers", "user_id", "is_abusive"))
     rows = rows_of(learning.abuse_scoring(spark, small_dir))
     assert sorted(row[0] for row in rows) == sorted(verdicts) and all(0 <= row[2] <= 1 for row in rows)
-    scores = [[score for user, held_out, score in rows if held_out and verdicts[user] is kind] for kind in (True, False)]
+    held_out = {user: score for user, is_held_out, score in rows if is_held_out}
+    scores = [[held_out[user] for user in held_out if verdicts[user] is kind] for kind in (True, False)]
     assert brute_force.area_under_curve(*scores) >= 0.85
 
 
 def test_embeddings_tell_edges_from_other_connected_pairs(spark, tiny_dir):
     edges = set(brute_force.simple(table_rows(tiny_dir, "user_links", "src", "dst")))
     vectors = dict(rows_of(learning.user_embeddings(spark, tiny_dir)))
-    pairs = {pair for members in brute_force.groups(brute_force.components(edges)).values() for pair in combinations(members, 2)}
+    components = brute_force.groups(brute_force.components(edges)).values()
+    pairs = {pair for members in components for pair in combinations(members, 2)}
     products = [[np.dot(vectors[a], vectors[b]) for a, b in kind] for kind in (edges, pairs - edges)]
     assert brute_force.area_under_curve(*products) >= 0.85
 
@@ -65,7 +79,7 @@ def test_every_vertex_gets_a_unit_vector(spark, any_bounds):
 
 
 def test_memberships_are_graded_and_a_best_seller_says_nothing(spark):
-    groups = [(10 * group + member, 100 * group + item) for group in range(1, 13) for member in range(4) for item in range(8)]
+    groups = [(10 * g + member, 100 * g + item) for g in range(1, 13) for member in range(4) for item in range(8)]
     between = [(BIG, 100), (BIG, 101), (BIG, 102), (BIG, 200), (BIG, 200), (None, 100), (7, None)]
     best_seller = [(user, 42) for user, _ in groups] + [(BIG, 42), (5, 42)]
     model = tastes.fit_tastes(interactions_of(spark, groups + between + best_seller))
@@ -82,12 +96,14 @@ def invented_tables(folder, held_out_labels=0, later_ratings=0, later_links=0):
     for user in range(-5, 60):
         chooser = rng if user % 5 else hidden
         joined = rng.choice([None, at(-400), at(900)])
-        accounts.append((user, joined, None, chooser.choice([None, "tea", "Tea ", "maps"]), chooser.choice([None, True, False])))
-    earlier = [(rng.randrange(50), rng.randrange(12), rng.choice([1.0, 3.5, 5.0]), at(rng.randrange(3))) for _ in range(250)]
+        interest, verdict = chooser.choice([None, "tea", "Tea ", "maps"]), chooser.choice([None, True, False])
+        accounts.append((user, joined, None, interest, verdict))
+    earlier = [(rng.randrange(50), rng.randrange(12), rng.choice([1.0, 3.5, 5.0]), at(n % 3)) for n in range(250)]
     later = [(user, user % 14, future.choice([1.0, 5.0]), at(300)) for user in range(40, 70)]
     odd = [(None, 1, 3.0, at()), (1, None, 3.0, at()), (1, 1, None, None), (2, 2, math.nan, at()), (3, 3, 99.0, at())]
     links = [(*edge, at(rng.randrange(-200, 170))) for edge in random_edges(11, 25, 90)]
-    links += [(*edge, at(200)) for edge in random_edges(later_links, 25, 40)] + [(1, 1, at()), (None, 2, at()), (30, 31, None)]
+    links += [(*edge, at(200)) for edge in random_edges(later_links, 25, 40)]
+    links += [(1, 1, at()), (None, 2, at()), (30, 31, None)]
     return write_tables(
         folder,
         reviewers=accounts,
@@ -123,6 +139,7 @@ def test_models_cope_with_a_single_label(spark, tmp_path):
 
 
 def test_models_cope_with_no_training_rows(spark, tmp_path):
-    data_dir = write_tables(tmp_path, reviewers=[(5, None, None, "maps", True)], ratings=[(5, 1, 5.0, at(300), at(300))])
+    accounts, ratings = [(5, None, None, "maps", True)], [(5, 1, 5.0, at(300), at(300))]
+    data_dir = write_tables(tmp_path, reviewers=accounts, ratings=ratings)
     assert rows_of(learning.interest_classification(spark, data_dir)) == [(5, True, None)]
     assert rows_of(learning.rating_prediction(spark, data_dir)) == [(5, 1, 5.0, 3.0)]

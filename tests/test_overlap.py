@@ -7,7 +7,17 @@ import pytest
 from cograph.operators import overlap, projection, thresholds
 from cograph.settings import HOT_GROUP_ROWS
 from tests import brute_force
-from tests.support import BIG, assert_rows, flat, frame, interactions_of, random_edges, rows_of, session_settings, skewed_pairs
+from tests.support import (
+    BIG,
+    assert_rows,
+    flat,
+    frame,
+    interactions_of,
+    random_edges,
+    rows_of,
+    session_settings,
+    skewed_pairs,
+)
 
 # Catches "more than" for "at least", counted repeats, lost lone users and ids ordered as text.
 BOUNDARY = [
@@ -61,7 +71,8 @@ def test_overlaps_around_chosen_users(spark, any_bounds):
 def test_common_products(spark):
     pairs, asked = skewed_pairs(8), [(1, 2), (3, BIG), (4, 12345)]
     sets = brute_force.product_sets(pairs)
-    found = overlap.common_products(frame(spark, asked, "src long, dst long"), overlap.holdings(interactions_of(spark, pairs)))
+    held = overlap.holdings(interactions_of(spark, pairs))
+    found = overlap.common_products(frame(spark, asked, "src long, dst long"), held)
     expected = [(a, b, product) for a, b in asked for product in sets[a] & sets.get(b, set())]
     assert_rows(found.select("src", "dst", "product_id"), expected)
 
@@ -78,7 +89,8 @@ def test_the_product_graph_is_the_projection_the_other_way(spark, tight_bounds):
 
 
 def test_pair_loads_do_not_wrap(spark):
-    raters = spark.range(100_000).selectExpr("id AS user_id", "1L AS product_id").union(interactions_of(spark, [(1, 2)]))
+    raters = spark.range(100_000).selectExpr("id AS user_id", "1L AS product_id")
+    raters = raters.union(interactions_of(spark, [(1, 2)]))
     assert_rows(projection.product_pair_load(raters), [(1, 100_000, 4_999_950_000, 1.0), (2, 1, 0, 0.0)])
     assert_rows(projection.product_pair_load(interactions_of(spark, [(1, 2)])), [(2, 1, 0, None)])
 

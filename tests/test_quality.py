@@ -19,7 +19,8 @@ def ranked_frame(spark, edges):
 
 @pytest.mark.parametrize(("cut", "expected"), [(0, 1 / 4), (1, 19 / 32), (2, 11 / 32), (4, 0.0)])
 def test_degrees_are_those_after_the_cut(spark, cut, expected):
-    assert_rows(quality.modularity(graph_of(spark, SQUARE[cut:], range(1, 5)), graph_of(spark, SQUARE)), [(4, expected)])
+    pruned = graph_of(spark, SQUARE[cut:], range(1, 5))
+    assert_rows(quality.modularity(pruned, graph_of(spark, SQUARE)), [(4, expected)])
 
 
 def test_the_closed_form_equals_the_sum_over_pairs(spark):
@@ -35,7 +36,8 @@ def test_a_removed_edge_is_internal_while_its_ends_are_connected(spark):
 
 
 def test_a_known_sweep(spark):
-    curve = sweep.modularity_sweep(graph_of(spark, TWO_CLUSTERS, [8]), ranked_frame(spark, brute_force.ranking(TWO_CLUSTERS)))
+    ranked = ranked_frame(spark, brute_force.ranking(TWO_CLUSTERS))
+    curve = sweep.modularity_sweep(graph_of(spark, TWO_CLUSTERS, [8]), ranked)
     counts = [2, 3, 3, 4, 4, 4, 5, 6, 7, 8]
     scores = [Fraction(numerator, 162) for numerator in (25, 95, 102, 70, 84, 95, 48, 34, 17, 0)]
     assert_rows(curve, [(cut, counts[cut], scores[cut], cut == 2) for cut in range(10)])
@@ -56,7 +58,11 @@ def test_without_edges_there_is_one_cut_and_no_modularity(spark):
 
 def test_textbook_modularity_counts_edges_to_vertices_without_a_group(spark):
     groups = frame(spark, [(1, 10), (2, 10), (3, 10), (4, 11), (5, None), (8, 12), (99, 13)], ASSIGNMENT)
-    expected = [(10, 3, 3, 1, 3 / 9 - (7 / 18) ** 2, 1 / 7), (11, 1, 0, 4, -((4 / 18) ** 2), 1.0), (12, 1, 0, 0, 0.0, None)]
+    expected = [
+        (10, 3, 3, 1, 3 / 9 - (7 / 18) ** 2, 1 / 7),
+        (11, 1, 0, 4, -((4 / 18) ** 2), 1.0),
+        (12, 1, 0, 0, 0.0, None),
+    ]
     assert_rows(quality.textbook_modularity(graph_of(spark, TWO_CLUSTERS, [8]), groups), expected)
 
 

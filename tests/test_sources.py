@@ -25,7 +25,7 @@ READABLE = {
     "2,5,,": (2, 5, None, None),
 }
 MALFORMED = ["", "   ", "1", "1,", ",1", "1.5,10", "1,1e3", '"1","10"', "1;10", "1,\t10", "1,10\u0085", "١,٢", "+-1,2"]
-MALFORMED += ["9223372036854775808,1", "userID,productID,rating,timestamp", f"{HEADER} ", f"\N{BYTE ORDER MARK}{HEADER}"]
+MALFORMED += ["9223372036854775808,1", HEADER.replace(" ", ""), f"{HEADER} ", f"\N{BYTE ORDER MARK}{HEADER}"]
 
 
 @pytest.fixture
@@ -88,7 +88,8 @@ def test_scores_are_written_in_numeric_order_and_read_back_exactly(spark, tmp_pa
     scores = [(10, 11, 1e7), (2, BIG, 11 / 3), (2, 4, 12.0), (-1, 2, 1.0)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         result_text.write_betweenness(frame(spark, scores, "src long, dst long, betweenness double"), f"{tmp_path}/out")
-    assert text_lines(tmp_path / "out") == ["(-1,2,1.0)", "(2,4,12.0)", f"(2,{BIG},3.6666666666666665)", "(10,11,1.0E7)"]
+    lines = ["(-1,2,1.0)", "(2,4,12.0)", f"(2,{BIG},3.6666666666666665)", "(10,11,1.0E7)"]
+    assert text_lines(tmp_path / "out") == lines
     assert sorted(rows_of(result_text.read_betweenness(spark, f"{tmp_path}/out"))) == sorted(scores)
 
 

@@ -65,7 +65,8 @@ def test_lines_are_counted_once_through_a_failure(spark, tmp_path):
 
 def test_an_earlier_copy_that_arrives_later_makes_an_event_timely(spark, tmp_path, deliver):
     clubs = frame(spark, [(1, 10), (2, 10), (3, None)], "user_id long, club_id long")
-    job, rated, day = ClubActivity(spark, str(tmp_path / "job"), clubs, state_partitions=2), at(hours=23), date(2024, 1, 1)
+    job = ClubActivity(spark, str(tmp_path / "job"), clubs, state_partitions=2)
+    rated, day = at(hours=23), date(2024, 1, 1)
     on_time, late = at(7, hours=23), at(7, hours=23, microseconds=1)
     ignored = [(3, 1, 1.0, rated, late), (4, 1, 1.0, rated, late), (2, None, 1.0, rated, late), (2, 1, 1.0, None, late)]
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):

@@ -28,7 +28,8 @@ def test_removal_works_either_way_round_and_keeps_every_vertex(spark):
     pruned = structure.remove_edges(Graph.from_links(frame(spark, RAW, RAW_SCHEMA)), cut)
     assert_rows(pruned.edges, [(9, 10)])
     assert_rows(structure.lone_vertices(pruned), [(BIG,)])
-    assert_rows(components.cluster_members(components.connected_components(pruned)), [(9, "9,10", 2), (BIG, str(BIG), 1)])
+    clusters = components.cluster_members(components.connected_components(pruned))
+    assert_rows(clusters, [(9, "9,10", 2), (BIG, str(BIG), 1)])
 
 
 def test_a_group_graph_leaves_out_vertices_without_a_group(spark):
@@ -66,4 +67,5 @@ def test_bridges(spark, any_bounds, edges):
 
 @pytest.mark.parametrize("edges", [MIXED, random_edges(5, 30, 38)], ids=["mixed", "sparse"])
 def test_articulation_points(spark, any_bounds, edges):
-    assert_rows(cohesion.articulation_points(graph_of(spark, edges, LONE)), flat(brute_force.articulation_points(edges)))
+    found = cohesion.articulation_points(graph_of(spark, edges, LONE))
+    assert_rows(found, flat(brute_force.articulation_points(edges)))

@@ -22,7 +22,7 @@ def far_from_utc(spark):
 
 def test_groups_are_born_grow_merge_or_stay(spark):
     before, after = at(microseconds=-1), at()
-    times = {(1, 2): before, (3, 4): before, (4, 5): None, (6, 7): before, (8, 9): before, (7, 8): after, (10, 11): after}
+    times = dict.fromkeys([(1, 2), (3, 4), (6, 7), (8, 9)], before) | {(4, 5): None, (7, 8): after, (10, 11): after}
     ratings = [(user, item, time) for item, (edge, time) in enumerate(times.items()) for user in edge]
     found = temporal.cluster_evolution(frame(spark, [*ratings, (12, 99, before)], TIMED), at(), min_shared=1)
     assert_rows(found, [(1, 2, 1, 0, "same"), (3, 3, 1, 1, "grown"), (6, 4, 2, 0, "merged"), (10, 2, 0, 2, "born")])
@@ -30,7 +30,8 @@ def test_groups_are_born_grow_merge_or_stay(spark):
 
 def test_lockstep_pairs_count_each_product_once(spark, any_bounds):
     rng = random.Random(2)
-    ratings = [(*pair, at(-19_725, hours=8 * rng.randrange(14))) for pair in skewed_pairs(12, users=20)] + [(1, 1, None)]
+    around_1970 = [at(-19_725, hours=8 * step) for step in range(14)]
+    ratings = [(*pair, rng.choice(around_1970)) for pair in skewed_pairs(12, users=20)] + [(1, 1, None)]
     complete = [row for row in ratings if None not in row]
     close = {
         (a, b, item)
@@ -53,8 +54,10 @@ def test_each_window_has_the_components_of_its_own_ratings(spark):
     expected = []
     for month in range(1, 5):
         inside = [row[:2] for row in ratings if month - 2 < row[2].month <= month]
-        expected += [(date(2024, month, 1), *row) for row in flat(brute_force.components(brute_force.overlaps(inside, 3)))]
-    assert_rows(temporal.window_clusters(frame(spark, [*ratings, (1, 2, None)], TIMED), months=2, min_shared=3), expected)
+        labels = brute_force.components(brute_force.overlaps(inside, 3))
+        expected += [(date(2024, month, 1), *row) for row in flat(labels)]
+    found = temporal.window_clusters(frame(spark, [*ratings, (1, 2, None)], TIMED), months=2, min_shared=3)
+    assert_rows(found, expected)
 
 
 def test_identities_last_through_splits_merges_and_returns(spark):
@@ -69,5 +72,7 @@ def test_identities_last_through_splits_merges_and_returns(spark):
         (4, [1, 30, 31], "2024-04/1", "born", 0),
     ]
     rows = [(date(2024, month, 1), member, members[0]) for month, members, *_ in history for member in members]
-    expected = [(date(2024, month, 1), ids[0], *story, len(ids), ",".join(map(str, ids))) for month, ids, *story in history]
+    expected = [
+        (date(2024, month, 1), ids[0], *story, len(ids), ",".join(map(str, ids))) for month, ids, *story in history
+    ]
     assert_rows(temporal.cluster_lineage(frame(spark, rows, "month date, id long, cluster_id long")), expected)
