@@ -91,7 +91,7 @@ def clustering_job(
         split = split_graph(graph.edges)
         scores = materialize(component_scores(split))
         cut = materialize(top_edges(scores, k))
-        labels = materialize(split.labels_without(cut))
+        labels = materialize(split.labels_after(cut))
         write_betweenness(scores, f"{folder}/betweenness")
         write_communities(cluster_members(label_vertices(graph.vertices, labels)), f"{folder}/communities")
         modularity(remove_edges(graph, cut), graph, labels).write.json(f"{folder}/report", ignoreNullFields=False)

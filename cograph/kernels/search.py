@@ -118,11 +118,15 @@ def vertex_loads(piece: Piece) -> Iterator[Columns]:
 
 
 def edge_loads(piece: Piece) -> Iterator[Columns]:
-    """Yield ``cluster_id, src, dst, load``: the edge's credit, summed over the roots."""
+    """Yield ``cluster_id, src, dst, load``: the edge's credit, summed over the roots.
+
+    If edges have a ``src_mass`` and a ``dst_mass``, each vertex stands for that many roots and targets.
+    """
     graph = _graph(piece)
+    mass = graph.per_vertex(piece["src_mass"], piece["dst_mass"]) if "src_mass" in piece else np.ones(graph.size)
     load = np.zeros(len(graph.head))
     for search in _searches(graph, piece):
-        for _, _, arc, credit in search.credits(np.ones(len(search.paths))):
+        for _, _, arc, credit in search.credits(np.outer(mass[search.roots], mass).ravel()):
             np.add.at(load, arc, credit)
     yield np.full(len(piece["src"]), piece["cluster_id"]), piece["src"], piece["dst"], np.bincount(graph.edge, load)
 

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from cograph.functions.ordering import SCORE_DECIMALS, removal_order
 from cograph.graph import Graph
+from cograph.operators.cohesion import component_bridges
 from cograph.plans.ranking import with_rank
+from cograph.plans.scratch import materialize
 from cograph.plans.search import DEPTH_COUNTS, EDGE_LOADS, VERTEX_LOADS, search
+from cograph.plans.shapes import with_ends
 from cograph.plans.split import SplitGraph, split_graph
+from cograph.settings import MAX_WHOLE_VERTICES
 
 # The number of edges that a clustering cuts unless told otherwise.
 CUT_SIZE = 50
@@ -27,7 +31,13 @@ def edge_betweenness(graph: Graph) -> DataFrame:
 
 def component_scores(split: SplitGraph) -> DataFrame:
     """``cluster_id, src, dst, betweenness`` for a graph that is already split into components."""
-    return total_scores(search(split, EDGE_LOADS))
+    bound = MAX_WHOLE_VERTICES.of(split.labels.sparkSession)
+    costly = split.sizes().where(f"size > {bound}")
+    if split.edge_count < bound or costly.isEmpty():
+        return total_scores(search(split, EDGE_LOADS))
+    costly = materialize(costly)
+    whole = total_scores(search(split.without(costly), EDGE_LOADS))
+    return whole.unionByName(_scores_across_bridges(split.only(costly)))
 
 
 def total_scores(loads: DataFrame) -> DataFrame:
@@ -69,3 +79,19 @@ def closeness_centrality(graph: Graph) -> DataFrame:
             F.max("depth").alias("eccentricity"),
         )
     )
+
+
+def _scores_across_bridges(split: SplitGraph) -> DataFrame:
+    """Score the parts between the bridges on their own (Sariyüce et al., 2013).
+
+    A bridge carries exactly the pairs from its two sides. Within a part, a vertex stands in for everything
+    beyond its bridges. So a hub's lone followers, or any other tree, cost no search at all.
+    """
+    bridges = materialize(component_bridges(split))
+    beyond = bridges.selectExpr("stack(2, src, dst_side, dst, src_side) AS (id, beyond)")
+    masses = materialize(beyond.groupBy("id").agg(F.expr("1D + sum(beyond) AS mass")))
+    on_cycles = split.edges().join(bridges, ["src", "dst"], "left_anti").select("src", "dst")
+    parts = split_graph(with_ends(on_cycles, masses, "left").fillna(1.0))
+    scores = total_scores(search(parts, EDGE_LOADS)).drop("cluster_id")
+    scores = scores.unionByName(bridges.selectExpr("src", "dst", "double(src_side) * dst_side AS betweenness"))
+    return materialize(scores).join(split.labels.toDF("src", "cluster_id"), "src")

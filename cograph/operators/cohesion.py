@@ -10,7 +10,7 @@ from cograph.plans.frontier import FrontierSearch
 from cograph.plans.messaging import Fanout
 from cograph.plans.scratch import discard, materialize, materialize_measuring, row_count
 from cograph.plans.shapes import union_all, with_ends
-from cograph.plans.split import split_graph
+from cograph.plans.split import SplitGraph, split_graph
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -24,8 +24,13 @@ def core_numbers(graph: Graph) -> DataFrame:
 
 def bridge_edges(graph: Graph) -> DataFrame:
     """``src < dst, src_side, dst_side``: each edge on no cycle, with the numbers of vertices on its two sides."""
+    return component_bridges(split_graph(graph.edges))
+
+
+def component_bridges(split: SplitGraph) -> DataFrame:
+    """The rows of :func:`bridge_edges` for a graph that is already split into components."""
     return (
-        _blocks(graph)
+        _blocks(split)
         .where("is_bridge")
         .selectExpr(
             "least(top, child) AS src",
@@ -42,7 +47,7 @@ def articulation_points(graph: Graph) -> DataFrame:
     ``cut_off`` counts the vertices outside the largest piece.
     """
     return (
-        _blocks(graph)
+        _blocks(split_graph(graph.edges))
         .groupBy("top", "size")
         .agg(F.count("*").alias("blocks"), F.expr("size - 1 - sum(below) AS above"), F.max("below").alias("largest"))
         .selectExpr(
@@ -74,13 +79,12 @@ def _cores_by_joins(edges: DataFrame) -> DataFrame:
             return bounds
 
 
-def _blocks(graph: Graph) -> DataFrame:
+def _blocks(split: SplitGraph) -> DataFrame:
     """One row per biconnected block, with each component hung from its smallest vertex.
 
     ``top`` is the vertex from which the block hangs and ``child`` a neighbour of it in the block. ``below``
     counts the vertices that reach the top only through the block, and ``size`` those of the component.
     """
-    split = split_graph(graph.edges)
     found = split.solve_bounded(blocks, "top long, child long, below long, size long, is_bridge boolean")
     return found if split.large is None else found.unionByName(_blocks_by_joins(split.large))
 

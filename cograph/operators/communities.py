@@ -22,7 +22,7 @@ from cograph.plans.split import split_graph
 def detect_communities(graph: Graph, k: int = CUT_SIZE) -> DataFrame:
     """``id, cluster_id`` after scoring once and cutting the ``k`` most central edges together."""
     split = split_graph(graph.edges)
-    return label_vertices(graph.vertices, split.labels_without(top_edges(component_scores(split), k)))
+    return label_vertices(graph.vertices, split.labels_after(top_edges(component_scores(split), k)))
 
 
 def best_cut_communities(graph: Graph) -> DataFrame:
@@ -30,7 +30,7 @@ def best_cut_communities(graph: Graph) -> DataFrame:
     split = split_graph(graph.edges)
     ranked = materialize(rank_edges(component_scores(split)))
     cut = best_cut(ranked)
-    labels = split.labels_without(ranked.where(F.col("rank") <= cut))
+    labels = split.labels_after(ranked.where(F.col("rank") <= cut))
     return label_vertices(graph.vertices, labels).withColumn("cut", F.lit(cut).cast("long"))
 
 
@@ -43,7 +43,7 @@ def proportional_cut_communities(graph: Graph, share: Fraction = Fraction(1, 20)
     split = split_graph(graph.edges)
     ranked = with_group_rank(component_scores(split), "cluster_id", removal_order())
     cut = ranked.where(f"rank * {share.denominator} <= group_rows * {share.numerator}")
-    labels = split.labels.toDF("id", "component").join(split.labels_without(cut), "id")
+    labels = split.labels.toDF("id", "component").join(split.labels_after(cut), "id")
     return graph.vertices.join(labels, "id", "left").selectExpr(
         "id", "coalesce(component, id) AS component", "coalesce(cluster_id, id) AS cluster_id"
     )
@@ -63,4 +63,4 @@ def rescored_cut_communities(graph: Graph, passes: int = 5, max_size: int = 20)
         cuts.append(materialize(top_per_group(component_scores(split), ["cluster_id"], removal_order(), 1)))
         if not row_count(cuts[-1]):
             break
-    return label_vertices(graph.vertices, whole.labels_without(union_all(cuts)) if cuts else whole.labels)
+    return label_vertices(graph.vertices, whole.labels_after(union_all(cuts)) if cuts else whole.labels)

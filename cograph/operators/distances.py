@@ -11,7 +11,7 @@ from cograph.operators.structure import degrees
 from cograph.plans.messaging import Fanout
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, materialize_alone, materialize_measuring
-from cograph.plans.shapes import union_all, with_ends
+from cograph.plans.shapes import end_values, union_all, with_ends
 from cograph.plans.split import split_graph
 
 # A union with itself makes a sketch forget its insertion order, on which its estimate would depend.
@@ -76,8 +76,7 @@ def _reach(graph: Graph, max_hops: int, precision: int) -> DataFrame:
 def _landmarks_by_joins(edges: DataFrame, k: int) -> DataFrame:
     """Offer each vertex's newest landmarks to its neighbours, who keep their best ``k``, until none is taken."""
     fanout = Fanout(arcs(edges))
-    ends = edges.selectExpr("stack(2, src, src_priority, dst, dst_priority) AS (id, priority)").distinct()
-    best = materialize(ends.selectExpr("id", "id AS landmark", "priority", "0L AS hops"))
+    best = materialize(end_values(edges, "priority").selectExpr("id", "id AS landmark", "priority", "0L AS hops"))
     levels = [best]
     while True:
         offered = fanout.send(levels[-1]).selectExpr("neighbor AS id", "landmark", "priority", "hops + 1 AS hops")

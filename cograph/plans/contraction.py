@@ -46,7 +46,9 @@ def merge_summaries(remainder: DataFrame, columns: list[str], summary: Callable[
     if row_count(remainder) > MAX_TASK_EDGES.of(remainder.sparkSession):
         raise ValueError(f"the remainder is above {MAX_TASK_EDGES.key}")
     rows, shrink = remainder.select(*columns), partial(summarize, summary)
-    return rows.mapInArrow(shrink, rows.schema).repartition(1).mapInArrow(shrink, rows.schema)
+    if len(remainder.inputFiles()) > 1:
+        rows = rows.mapInArrow(shrink, rows.schema).repartition(1)
+    return rows.coalesce(1).mapInArrow(shrink, rows.schema)
 
 
 def _contract(links: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ class FrontierSearch:
     """Breadth-first search from a batch of roots, each of which has at least one edge.
 
     The arcs carry their ``cluster_id``. ``requests`` has a ``root`` column, and ``origin`` if routes
-    are wanted. Each level is a scratch table of ``root, id, depth, paths, via``, where ``via`` is the
-    vertex's smallest neighbour one step nearer the root.
+    are wanted. ``masses``, if given, is ``id, mass``: for how many vertices each stands in the edge loads.
+
+    Each level is a scratch table of ``root, id, depth, paths, via``, where ``via`` is the vertex's smallest
+    neighbour one step nearer the root.
     """
 
-    def __init__(self, fanout: Fanout, requests: DataFrame):
+    def __init__(self, fanout: Fanout, requests: DataFrame, masses: DataFrame | None = None):
         self._fanout = fanout
         self._requests = requests
+        self._masses = masses
         self._tables: list[DataFrame] = []
         self.levels: list[DataFrame] = []
         roots = requests.select("root").distinct()
@@ -56,7 +59,10 @@ class FrontierSearch:
 
     def edge_loads(self) -> DataFrame:
         """``cluster_id, src, dst, load``: the edge's credit, summed over the roots."""
-        return _by_edge(self._credits("1D")).agg(F.sum("credit").alias("load"))
+        if self._masses is None:
+            return _by_edge(self._credits("1D")).agg(F.sum("credit").alias("load"))
+        credits = self._credits("mass").join(self._masses.toDF("root", "mass"), "root")
+        return _by_edge(credits).agg(F.expr("sum(credit * mass) AS load"))
 
     def scaled_edge_loads(self) -> DataFrame:
         """``cluster_id, src, dst, load, squares``, with credit that grows from 0 to 1 along each path."""
@@ -98,7 +104,8 @@ class FrontierSearch:
         """From the deepest level up, split each vertex's weight among its parents by their path counts."""
         steps: list[DataFrame] = []
         for depth in range(len(self.levels) - 1, 0, -1):
-            weights = self.levels[depth].selectExpr("root", "id", f"{own_weight} / paths AS per_path")
+            level = self.levels[depth] if self._masses is None else self.levels[depth].join(self._masses, "id")
+            weights = level.selectExpr("root", "id", f"{own_weight} / paths AS per_path")
             if steps:
                 received = steps[-1].selectExpr("root", "parent AS id", "credit / paths AS per_path")
                 weights = weights.unionByName(received).groupBy("root", "id").agg(F.sum("per_path").alias("per_path"))

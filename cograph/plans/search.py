@@ -17,7 +17,7 @@ from cograph.kernels.batches import Solver
 from cograph.plans.frontier import FrontierSearch
 from cograph.plans.messaging import Fanout
 from cograph.plans.scratch import materialize, materialize_measuring, row_count, scratch_path
-from cograph.plans.shapes import most_tasks
+from cograph.plans.shapes import end_values, most_tasks
 from cograph.plans.split import SplitGraph, pack, solve
 from cograph.settings import MAX_BATCH_VISITS, MAX_TASK_EDGES
 
@@ -91,9 +91,10 @@ def _search_large(edges: DataFrame, report: Report, requests: DataFrame) -> list
     requests, total = materialize_measuring(requests.join(sizes, "cluster_id"), visits=F.sum("visits"))
     batches = min(math.ceil((total["visits"] or 0) / MAX_BATCH_VISITS.of(spark)), row_count(requests))
     fanout = Fanout(arcs(edges, "cluster_id"))
+    masses = materialize(end_values(edges, "mass")) if "src_mass" in edges.columns else None
     folders = []
     for batch in range(batches):
-        frontier = FrontierSearch(fanout, requests.where(F.pmod(F.xxhash64("root"), F.lit(batches)) == batch))
+        frontier = FrontierSearch(fanout, requests.where(f"pmod(xxhash64(root), {batches}) = {batch}"), masses)
         if frontier.levels:
             folders.append(scratch_path(spark, "search"))
             report.large(frontier).write.parquet(folders[-1])

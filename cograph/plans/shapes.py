@@ -44,3 +44,8 @@ def with_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> Data
         renamed = [F.col(name).alias(f"{end}_{name}") for name in payload]
         edges = edges.join(vertices.select(F.col("id").alias(end), *renamed), end, how)
     return edges
+
+
+def end_values(edges: DataFrame, name: str, *payload: str) -> DataFrame:
+    """The reverse of :func:`with_ends`: the distinct ``id, name`` rows of ``src_name`` and ``dst_name``."""
+    return edges.selectExpr(f"stack(2, src, src_{name}, dst, dst_{name}) AS (id, {name})", *payload).distinct()

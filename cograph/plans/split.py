@@ -22,7 +22,10 @@ from cograph.settings import MAX_TASK_EDGES
 
 @dataclass(frozen=True)
 class SplitGraph:
-    """``labels`` is ``id, cluster_id``. Each edge, with its ``cluster_id``, is in ``bounded`` or in ``large``."""
+    """``labels`` is ``id, cluster_id``. Each edge, with its ``cluster_id``, is in ``bounded`` or in ``large``.
+
+    ``large`` is None if no component is large. There are at most ``edge_count`` edges.
+    """
 
     labels: DataFrame
     bounded: DataFrame
@@ -39,15 +42,13 @@ class SplitGraph:
 
     def only(self, clusters: DataFrame) -> "SplitGraph":
         """The components whose ``cluster_id`` is listed."""
-        clusters = materialize(clusters)
+        return self._filtered(materialize(clusters), "left_semi")
 
-        def keep(rows: DataFrame) -> DataFrame:
-            return rows.join(clusters, "cluster_id", "left_semi")
-
-        large = None if self.large is None else keep(self.large)
-        return SplitGraph(keep(self.labels), keep(self.bounded), large, self.edge_count)
+    def without(self, clusters: DataFrame) -> "SplitGraph":
+        """The components whose ``cluster_id`` is not listed."""
+        return self._filtered(materialize(clusters), "left_anti")
 
-    def labels_without(self, cut: DataFrame) -> DataFrame:
+    def labels_after(self, cut: DataFrame) -> DataFrame:
         """The labels once the edges ``cluster_id, src, dst`` of ``cut`` are gone."""
         return labels_after_cut(self.labels, self.edges(), cut)
 
@@ -55,6 +56,14 @@ class SplitGraph:
         """The rows that ``solver`` gives for each bounded component."""
         return solve(pack(self.bounded, "cluster_id"), solver, schema, self.edge_count)
 
+    def _filtered(self, clusters: DataFrame, how: str) -> "SplitGraph":
+        def keep(rows: DataFrame) -> DataFrame:
+            return rows.join(clusters, "cluster_id", how).select(*rows.columns)
+
+        large = None if self.large is None else materialize(keep(self.large))
+        large = large if large is not None and row_count(large) else None
+        return SplitGraph(keep(self.labels), keep(self.bounded), large, self.edge_count)
+
 
 def split_graph(edges: DataFrame, labels: DataFrame | None = None, footprint: int = 1) -> SplitGraph:
     """Split ``src, dst`` rows, with any payload, by component. Known ``labels`` save finding them.
