@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.graph import Graph, arcs
-from cograph.operators.components import cluster_sizes
 from cograph.operators.overlap import HOLDING, ProbeIndex, holdings, probe_index, product_counts
 from cograph.operators.structure import degrees
 from cograph.plans.ranking import top_per_group, with_group_rank
@@ -59,25 +58,6 @@ def neighbor_recommendations(graph: Graph, interactions: DataFrame, k: int = 5)
     return best.select(*HOLDING, "rank", "votes")
 
 
-def cluster_top_products(assignment: DataFrame, interactions: DataFrame, k: int = 3) -> DataFrame:
-    """``cluster_id, product_id, rank, raters, lift``: the ``k`` products that most members of a cluster rated.
-
-    Lift is the share of members who rated the product over its share among all users of the assignment.
-    Clusters of one user are left out.
-    """
-    assignment, held = materialize(assignment), materialize(holdings(interactions))
-    members = assignment.join(cluster_sizes(assignment).where("size > 1"), "cluster_id")
-    counts = (
-        held.join(members.withColumnRenamed("id", "user_id"), "user_id")
-        .groupBy("cluster_id", "size", "product_id")
-        .agg(F.count("*").alias("raters"))
-    )
-    best = top_per_group(counts, ["cluster_id"], [F.desc("raters"), "product_id"], k)
-    return best.join(materialize(held.groupBy("product_id").count()), "product_id").selectExpr(
-        "cluster_id", "product_id", "rank", "raters", f"(raters / size) / (count / {row_count(assignment)}) AS lift"
-    )
-
-
 def _similarities(index: ProbeIndex) -> DataFrame:
     pairs = with_ends(index.overlaps(index.candidates()), index.users.selectExpr("user_id AS id", "products"))
     return pairs.selectExpr("src", "dst", "shared", "shared / (src_products + dst_products - shared) AS similarity")

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_ROWS_PER_TASK = 50_000
+_FEWEST_TASK_ROWS = 60_000
+_MOST_TASK_ROWS = 10_000_000
 _WAVES = 4
 
 
@@ -22,19 +23,20 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def most_tasks(spark: SparkSession) -> int:
-    """The largest number of tasks that a stage is worth splitting into on this cluster."""
+    """The number of tasks beyond which a stage gains no parallelism on this cluster."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, _WAVES * spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """Deal about ``size`` rows out to all cores before a step that does much work for each of them.
+def spread(rows: DataFrame, size: int, key: str, *more_keys: str) -> DataFrame:
+    """Deal about ``size`` rows out to all cores by key, before a step that does much work for each of them.
 
     Adaptive execution merges partitions by their input bytes, which starves such a step of tasks.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _ROWS_PER_TASK))
-    return rows.repartition(min(tasks, most_tasks(spark)), *keys)
+    worthwhile = min(math.ceil(size / _FEWEST_TASK_ROWS), most_tasks(spark))
+    tasks = max(spark.sparkContext.defaultParallelism, worthwhile, math.ceil(size / _MOST_TASK_ROWS))
+    return rows.repartition(tasks, key, *more_keys)
 
 
 def with_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:

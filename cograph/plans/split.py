@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cograph.kernels.batches import Solver, solve_pieces
 from cograph.plans.contraction import component_labels, labels_after_cut
@@ -90,6 +90,11 @@ def pack(rows: DataFrame, *keys: str, name: str = "edges") -> DataFrame:
 
 
 def solve(pieces: DataFrame, solver: Solver, schema: str, edge_count: int) -> DataFrame:
-    """Deal packed rows, holding about ``edge_count`` edges in all, out to tasks that run ``solver`` on each."""
+    """Deal packed rows, holding about ``edge_count`` edges in all, out to tasks that run ``solver`` on each.
+
+    Rows are dealt by their keys and never in turn: a retried task may pack its arrays in another order, and
+    must still send each row to the same place.
+    """
+    keys = [field.name for field in pieces.schema if not isinstance(field.dataType, ArrayType)]
     result = StructType.fromDDL(schema)
-    return spread(pieces, edge_count).mapInArrow(partial(solve_pieces, solver, to_arrow_schema(result)), result)
+    return spread(pieces, edge_count, *keys).mapInArrow(partial(solve_pieces, solver, to_arrow_schema(result)), result)

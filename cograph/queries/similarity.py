@@ -1,11 +1,9 @@
-"""Similar users, and the products that neighbours and clusters favour."""
+"""Similar users, and the products that their neighbours favour."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cograph.operators import similarity
-from cograph.operators.communities import detect_communities
 from cograph.queries import inputs, sql
-from cograph.sources.tables import read_table
 
 _SIMILARITIES = (
     sql.HELD,
@@ -56,25 +54,3 @@ NEIGHBOR_RECOMMENDATIONS_SQL = sql.statement(
         row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, product_id) AS rank, votes
     FROM ballots ANTI JOIN held USING (user_id, product_id) QUALIFY rank <= 5""",
 )
-
-
-def cluster_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each community of the co-rating graph, described by the three products that most of its members rated."""
-    assignment = detect_communities(inputs.rating_graph(spark, data_dir))
-    best = similarity.cluster_top_products(assignment, inputs.ratings(spark, data_dir))
-    return best.join(read_table(spark, data_dir, "products"), "product_id", "left").select(*best.columns, "title")
-
-
-CLUSTER_TOP_PRODUCTS_SQL = sql.statement(
-    sql.RATING_GRAPH,
-    sql.AFTER_TOP_CUT,
-    "members AS (SELECT *, count(*) OVER (PARTITION BY cluster_id) AS size FROM labels)",
-    "overall AS (SELECT product_id, count(*) / (SELECT count(*) FROM vertices) AS share FROM held GROUP BY product_id)",
-    """counts AS (
-        SELECT cluster_id, product_id, size, count(*) AS raters FROM members JOIN held ON user_id = id
-        WHERE size > 1 GROUP BY ALL)""",
-    """SELECT cluster_id, product_id,
-        row_number() OVER (PARTITION BY cluster_id ORDER BY raters DESC, product_id) AS rank,
-        raters, raters / size / share AS lift, title
-    FROM counts JOIN overall USING (product_id) LEFT JOIN products USING (product_id) QUALIFY rank <= 3""",
-)

@@ -1,5 +1,8 @@
 """A Spark session with settings that suit the library. Any other session works too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -21,3 +24,19 @@ _DEFAULTS = {
 def build_session(name: str = "cograph", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` are Spark properties that override the defaults."""
     return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change properties of a running session for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

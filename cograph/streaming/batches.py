@@ -1,14 +1,21 @@
 """Running a handler on every micro-batch of a stream."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cograph.plans.scratch import scratch_path, scratch_scope
+from cograph.session import session_settings
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
@@ -37,26 +44,10 @@ def start_batches(
     return triggered(writer, interval).start()
 
 
-@contextmanager
-def large_state(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Give queries started in the block a state store on disk, by default in one partition per core.
+def large_state(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    """Give queries started in the block a state store on disk, unless the session has chosen its own.
 
-    A query keeps the values of its first start for life. The session's own settings are restored.
+    ``partitions`` defaults to the session's shuffle partitions. A query keeps the number of its first start.
     """
-    wanted = {
-        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    previous = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+    return session_settings(spark, settings | ({"spark.sql.shuffle.partitions": partitions} if partitions else {}))

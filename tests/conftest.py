@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from cograph.session import build_session
+from cograph.session import build_session, session_settings
 from cograph.settings import HOT_GROUP_ROWS, MAX_TASK_EDGES
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -146,21 +146,6 @@ def text_lines(folder):
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
 
 
-@contextmanager
-def session_settings(spark, settings):
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def failing_commit(part_of_path):
     """Stop a job between writing the files of a commit and marking it complete."""

@@ -5,19 +5,10 @@ from collections import Counter
 import pytest
 
 from cograph.operators import overlap, projection, thresholds
+from cograph.session import session_settings
 from cograph.settings import HOT_GROUP_ROWS
 from tests import brute_force
-from tests.support import (
-    BIG,
-    assert_rows,
-    flat,
-    frame,
-    interactions_of,
-    random_edges,
-    rows_of,
-    session_settings,
-    skewed_pairs,
-)
+from tests.support import BIG, assert_rows, flat, frame, interactions_of, random_edges, rows_of, skewed_pairs
 
 # Catches "more than" for "at least", counted repeats, lost lone users and ids ordered as text.
 BOUNDARY = [

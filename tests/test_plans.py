@@ -8,15 +8,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cograph.kernels.cohesion import cores
 from cograph.plans import scratch
 from cograph.plans.contraction import component_labels
 from cograph.plans.messaging import Fanout, repeat
 from cograph.plans.pairing import tiled_pairs
 from cograph.plans.ranking import id_lists, running_totals, top_per_group, with_group_rank, with_rank
 from cograph.plans.split import split_graph
+from cograph.session import session_settings
 from cograph.settings import MAX_TASK_EDGES
 from tests import brute_force
-from tests.support import BIG, MIXED, assert_rows, flat, frame, graph_of, random_edges, rows_of, session_settings
+from tests.support import BIG, MIXED, assert_rows, flat, frame, graph_of, random_edges, rows_of
+
+CORES = "id long, core long"
 
 
 @pytest.fixture
@@ -134,3 +138,10 @@ def test_only_components_within_the_bound_are_packed(spark, tight_bounds):
     split = split_graph(graph_of(spark, MIXED).edges)
     assert_rows(split.bounded.groupBy("cluster_id").count(), [(20, 5), (30, 1)])
     assert_rows(split.large.groupBy("cluster_id").count(), [(-7, 15)])
+
+
+def test_a_packed_component_goes_to_the_same_task_whatever_the_order_of_its_edges(spark):
+    edges = random_edges(2, 200, 90)
+    solved = [split_graph(graph_of(spark, rows).edges).solve_bounded(cores, CORES) for rows in (edges, edges[::-1])]
+    first, second = (rows.select("id", F.spark_partition_id()) for rows in solved)
+    assert_rows(first, rows_of(second))

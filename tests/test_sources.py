@@ -6,12 +6,13 @@ import pytest
 
 from cograph.functions.rating_lines import HEADER
 from cograph.jobs.loading import LoadedRatings, validate_rating_files
+from cograph.session import session_settings
 from cograph.sources import result_text
 from cograph.sources.commits import Commits
 from cograph.sources.graph_tables import load_graph, save_graph
 from cograph.sources.rating_text import MalformedLineError, read_interactions, read_numbered_lines
 from cograph.sources.versioned import VersionedTable
-from tests.support import BIG, SQUARE, assert_rows, flat, frame, graph_of, rows_of, session_settings, text_lines
+from tests.support import BIG, SQUARE, assert_rows, flat, frame, graph_of, rows_of, text_lines
 
 LINES = "file_name string, line_no long, line string"
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cograph.functions.rating_lines import HEADER
+from cograph.session import session_settings
 from cograph.sources.tables import SCHEMAS
 from cograph.streaming.activity import ClubActivity
 from cograph.streaming.clusters import ClusterRefresh
@@ -15,17 +16,7 @@ from cograph.streaming.components import ComponentTracker
 from cograph.streaming.edges import EdgeFormation
 from cograph.streaming.ingest import InteractionIngest
 from tests import brute_force
-from tests.support import (
-    assert_rows,
-    at,
-    failing_commit,
-    flat,
-    frame,
-    interactions_of,
-    random_changes,
-    session_settings,
-    skewed_pairs,
-)
+from tests.support import assert_rows, at, failing_commit, flat, frame, interactions_of, random_changes, skewed_pairs
 
 
 def finish(queries):

@@ -8,8 +8,9 @@ from itertools import product
 import pytest
 
 from cograph.operators import temporal
+from cograph.session import session_settings
 from tests import brute_force
-from tests.support import assert_rows, at, flat, frame, session_settings, skewed_pairs
+from tests.support import assert_rows, at, flat, frame, skewed_pairs
 
 TIMED = "user_id long, product_id long, rated_at timestamp"
 
