@@ -1,21 +1,22 @@
 """Exact shortest-path centralities, and the order in which central edges are cut.
 
-Exact scores need a search from every vertex, so a component costs its vertices times its edges.
-:mod:`cograph.operators.sampling` estimates edge scores where that is too much.
+Exact scores need a search from every vertex, so a component costs its vertices times its edges. The
+operators here skip what provably need not be searched, and :mod:`cograph.operators.sampling` estimates
+edge scores where the rest is still too much.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.functions.ordering import SCORE_DECIMALS, removal_order
-from cograph.graph import Graph
+from cograph.graph import Graph, arcs
 from cograph.operators.cohesion import component_bridges
 from cograph.plans.ranking import with_rank
-from cograph.plans.scratch import materialize
+from cograph.plans.scratch import materialize, materialize_measuring
 from cograph.plans.search import DEPTH_COUNTS, EDGE_LOADS, VERTEX_LOADS, search
-from cograph.plans.shapes import with_ends
+from cograph.plans.shapes import union_all, with_ends
 from cograph.plans.split import SplitGraph, split_graph
-from cograph.settings import MAX_WHOLE_VERTICES
+from cograph.settings import MAX_TASK_EDGES, MAX_WHOLE_VERTICES
 
 # The number of edges that a clustering cuts unless told otherwise.
 CUT_SIZE = 50
@@ -31,13 +32,11 @@ def edge_betweenness(graph: Graph) -> DataFrame:
 
 def component_scores(split: SplitGraph) -> DataFrame:
     """``cluster_id, src, dst, betweenness`` for a graph that is already split into components."""
-    bound = MAX_WHOLE_VERTICES.of(split.labels.sparkSession)
-    costly = split.sizes().where(f"size > {bound}")
-    if split.edge_count < bound or costly.isEmpty():
+    costly = _costly_components(split)
+    if costly is None:
         return total_scores(search(split, EDGE_LOADS))
-    costly = materialize(costly)
-    whole = total_scores(search(split.without(costly), EDGE_LOADS))
-    return whole.unionByName(_scores_across_bridges(split.only(costly)))
+    cheap = total_scores(search(split.without(costly), EDGE_LOADS))
+    return cheap.unionByName(_scores_across_bridges(split.only(costly)))
 
 
 def total_scores(loads: DataFrame) -> DataFrame:
@@ -55,6 +54,23 @@ def top_edges(scores: DataFrame, k: int = CUT_SIZE, decimals: int = SCORE_DECIMA
     return scores.orderBy(*removal_order(decimals)).limit(k)
 
 
+def central_edges(split: SplitGraph, k: int = CUT_SIZE) -> DataFrame:
+    """The top ``k`` rows of :func:`component_scores`, without scoring components that cannot hold one.
+
+    No edge among n vertices scores above n * n / 4. In a graph with enough edges to repay a second pass, the
+    ``k`` largest components are scored first, and then only those that could match the weakest of their top.
+    """
+    if split.edge_count <= MAX_TASK_EDGES.of(split.labels.sparkSession):
+        return top_edges(component_scores(split), k)
+    sizes = materialize(split.sizes())
+    largest = materialize(sizes.orderBy(F.desc("size"), "cluster_id").limit(k))
+    leaders = top_edges(component_scores(split.only(largest)), k)
+    leaders, weakest = materialize_measuring(leaders, score=F.min("betweenness"))
+    could_match = F.pow("size", 2) / 4 >= F.floor(F.lit(weakest["score"]))
+    contenders = sizes.where(could_match).join(largest, "cluster_id", "left_anti")
+    return top_edges(leaders.unionByName(component_scores(split.only(contenders))), k)
+
+
 def vertex_betweenness(graph: Graph) -> DataFrame:
     """``id, betweenness``: over unordered pairs of other vertices, the share of their shortest paths through it.
 
@@ -70,7 +86,7 @@ def closeness_centrality(graph: Graph) -> DataFrame:
     their distances, the sum of their inverse distances, and the largest distance.
     """
     return (
-        search(split_graph(graph.edges), DEPTH_COUNTS)
+        distance_counts(split_graph(graph.edges))
         .groupBy(F.col("root").alias("id"))
         .agg(
             F.sum("reached").alias("reachable"),
@@ -81,6 +97,32 @@ def closeness_centrality(graph: Graph) -> DataFrame:
     )
 
 
+def distance_counts(split: SplitGraph) -> DataFrame:
+    """``root, depth, reached``: how many vertices lie at each distance from each vertex, from distance 1.
+
+    A leaf sees what its one neighbour sees, one hop farther, so in a costly graph no search starts from it.
+    """
+    if _costly_components(split) is None:
+        return search(split, DEPTH_COUNTS)
+    degrees = arcs(split.edges()).groupBy("id").agg(F.count("*").alias("degree"), F.min("neighbor").alias("root"))
+    ends = materialize(degrees.where("degree = 1"))
+    leaves = materialize(ends.join(ends.selectExpr("id AS root"), "root", "left_anti"))
+    others = split.labels.join(leaves, "id", "left_anti").selectExpr("id AS root")
+    counts = materialize(search(split, DEPTH_COUNTS, others))
+    onward = leaves.join(counts, "root").selectExpr(
+        "id AS root", "depth + 1 AS depth", "reached - IF(depth = 1, 1, 0) AS reached"
+    )
+    first_hop = leaves.selectExpr("id AS root", "1L AS depth", "1L AS reached")
+    return union_all([counts, first_hop, onward.where("reached > 0")])
+
+
+def _costly_components(split: SplitGraph) -> DataFrame | None:
+    """The components with so many vertices that it pays to reduce them before searching, if there are any."""
+    bound = MAX_WHOLE_VERTICES.of(split.labels.sparkSession)
+    costly = split.sizes().where(f"size > {bound}")
+    return None if split.edge_count < bound or costly.isEmpty() else materialize(costly)
+
+
 def _scores_across_bridges(split: SplitGraph) -> DataFrame:
     """Score the parts between the bridges on their own (Sariyüce et al., 2013).
 

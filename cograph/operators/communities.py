@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cograph.functions.ordering import removal_order
 from cograph.graph import Graph
-from cograph.operators.centrality import CUT_SIZE, component_scores, rank_edges, top_edges
+from cograph.operators.centrality import CUT_SIZE, central_edges, component_scores, rank_edges
 from cograph.operators.components import label_vertices
 from cograph.operators.sweep import best_cut
 from cograph.plans.ranking import top_per_group, with_group_rank
@@ -22,7 +22,7 @@ from cograph.plans.split import split_graph
 def detect_communities(graph: Graph, k: int = CUT_SIZE) -> DataFrame:
     """``id, cluster_id`` after scoring once and cutting the ``k`` most central edges together."""
     split = split_graph(graph.edges)
-    return label_vertices(graph.vertices, split.labels_after(top_edges(component_scores(split), k)))
+    return label_vertices(graph.vertices, split.labels_after(central_edges(split, k)))
 
 
 def best_cut_communities(graph: Graph) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.graph import Graph
+from cograph.operators.centrality import distance_counts
 from cograph.plans.contraction import component_labels
 from cograph.plans.ranking import id_lists
 from cograph.plans.scratch import materialize
-from cograph.plans.search import DEPTH_COUNTS, search
 from cograph.plans.split import split_graph
 
 
@@ -38,7 +38,7 @@ def component_profile(graph: Graph) -> DataFrame:
     """``cluster_id, size, edges, diameter, mean_distance`` for every component with an edge."""
     split = split_graph(graph.edges)
     return (
-        materialize(search(split, DEPTH_COUNTS))
+        materialize(distance_counts(split))
         .join(split.labels.withColumnRenamed("id", "root"), "root")
         .groupBy("cluster_id")
         .agg(

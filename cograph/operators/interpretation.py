@@ -8,7 +8,7 @@ from cograph.operators.components import cluster_sizes
 from cograph.operators.overlap import common_products, holdings
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, row_count
-from cograph.plans.shapes import with_ends
+from cograph.plans.shapes import restrict, with_ends
 
 
 def cluster_top_products(assignment: DataFrame, interactions: DataFrame, k: int = 3) -> DataFrame:
@@ -64,6 +64,6 @@ def edge_products(edges: DataFrame, interactions: DataFrame) -> DataFrame:
     """
     held = materialize(holdings(interactions))
     common = materialize(common_products(edges.select("src", "dst"), held))
-    concerned = held.join(common.select("product_id").distinct(), "product_id", "left_semi")
+    concerned = restrict(held, common.select("product_id"))
     raters = materialize(concerned.groupBy("product_id").agg(F.count("*").alias("raters")))
     return common.join(raters, "product_id").select("src", "dst", "product_id", "raters")

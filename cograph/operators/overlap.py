@@ -19,7 +19,7 @@ from cograph.graph import arcs
 from cograph.plans.pairing import tiled_pairs
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, materialize_measuring, row_count
-from cograph.plans.shapes import spread, with_ends
+from cograph.plans.shapes import restrict, spread, with_ends
 from cograph.settings import HOT_GROUP_ROWS
 
 HOLDING = ["user_id", "product_id"]
@@ -190,8 +190,7 @@ def overlap_around(interactions: DataFrame, users: DataFrame, min_shared: int) -
 
 def rows_around(interactions: DataFrame, users: DataFrame) -> DataFrame:
     """Everyone's rows for the products that ``users`` rated: all that their overlaps depend on."""
-    products = materialize(interactions.join(users, "user_id", "left_semi").select("product_id").distinct())
-    return interactions.join(products, "product_id", "left_semi")
+    return restrict(interactions, interactions.join(users, "user_id", "left_semi").select("product_id"))
 
 
 def pairs_touching(pairs: DataFrame, users: DataFrame) -> DataFrame:
@@ -208,7 +207,7 @@ def common_products(pairs: DataFrame, held: DataFrame) -> DataFrame:
     not read once per partner.
     """
     pairs = materialize(pairs)
-    held = materialize(held.join(arcs(pairs).selectExpr("id AS user_id").distinct(), "user_id", "left_semi"))
+    held = materialize(restrict(held, arcs(pairs).selectExpr("id AS user_id")))
     sides = with_ends(pairs, product_counts(held)).selectExpr(
         "src",
         "dst",

@@ -67,6 +67,7 @@ def _estimates(split: SplitGraph, roots: int, seed: int) -> DataFrame:
     """``cluster_id, src, dst, betweenness, error``; the standard error is null if under 2 roots were drawn."""
     sample = split.labels.join(materialize(split.sizes()), "cluster_id")
     sample = sample.withColumn("chosen", F.expr(f"pmod(xxhash64({seed}, id), size) < {roots}"))
+    sample = materialize(sample.where("chosen OR id = cluster_id"))
     drawn = materialize(sample.groupBy("cluster_id", "size").agg(F.expr("count_if(chosen) AS drawn")))
     loads = search(split, SCALED_EDGE_LOADS, sample.where("chosen").selectExpr("id AS root"))
     unvisited = split.edges().selectExpr("cluster_id", "src", "dst", "0D AS load", "0D AS squares")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cograph.graph import arcs
 from cograph.kernels.forests import stars, summarize
 from cograph.plans.scratch import materialize, materialize_alone, row_count
-from cograph.plans.shapes import with_ends
+from cograph.plans.shapes import restrict, with_ends
 from cograph.settings import MAX_TASK_EDGES
 
 
@@ -34,7 +34,7 @@ def labels_after_cut(labels: DataFrame, edges: DataFrame, cut: DataFrame) -> Dat
     Components that lose no edge are not revisited.
     """
     cut = materialize(cut)
-    touched = edges.join(cut.select("cluster_id").distinct(), "cluster_id", "left_semi")
+    touched = restrict(edges, cut.select("cluster_id"))
     remaining = touched.join(cut, ["src", "dst"], "left_anti").select("src", "dst")
     loose_ends = arcs(cut).selectExpr("id AS src", "id AS dst")
     fresh = component_labels(remaining.unionByName(loose_ends)).toDF("id", "fresh")

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cograph.plans.scratch import materialize
+
 _FEWEST_TASK_ROWS = 60_000
 _MOST_TASK_ROWS = 10_000_000
 _WAVES = 4
@@ -39,6 +41,14 @@ def spread(rows: DataFrame, size: int, key: str, *more_keys: str) -> DataFrame:
     return rows.repartition(tasks, key, *more_keys)
 
 
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match some row of ``keys`` in all of its columns.
+
+    The distinct keys are written first, since Spark cannot split a hot partition of a join with an aggregate.
+    """
+    return rows.join(materialize(keys.distinct()), keys.columns, "left_semi")
+
+
 def with_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
     """Attach each column ``x`` of ``vertices``, keyed by ``id``, to edges as ``src_x`` and ``dst_x``."""
     payload = [name for name in vertices.columns if name != "id"]

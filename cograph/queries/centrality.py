@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cograph.operators import centrality, propagation, sampling
 from cograph.plans.scratch import scratch_path
+from cograph.plans.split import split_graph
 from cograph.queries import inputs, sql
 from cograph.sources import result_text
 from cograph.sources.tables import read_table
@@ -36,7 +37,7 @@ RANK_EDGES_SQL = sql.statement(
 
 def top_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most central edges of the co-rating graph: those that a clustering cuts."""
-    return centrality.top_edges(centrality.edge_betweenness(inputs.rating_graph(spark, data_dir)))
+    return centrality.central_edges(split_graph(inputs.rating_graph(spark, data_dir).edges)).drop("cluster_id")
 
 
 TOP_EDGES_SQL = sql.statement(sql.RATING_GRAPH, sql.SCORES, f"FROM scores ORDER BY {sql.REMOVAL_ORDER} LIMIT 50")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cograph.operators import interpretation
-from cograph.operators.centrality import edge_betweenness, top_edges
 from cograph.operators.communities import detect_communities
 from cograph.operators.structure import group_graph
 from cograph.plans.scratch import materialize
 from cograph.queries import inputs, sql
+from cograph.queries.centrality import top_edges
 from cograph.sources.tables import read_table
 
 
@@ -73,8 +73,7 @@ COMMUNITY_GRAPH_SQL = sql.statement(
 
 def cut_edge_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared products behind each of the 50 edges that are cut, and how popular each product is."""
-    cut = top_edges(edge_betweenness(inputs.rating_graph(spark, data_dir)))
-    return interpretation.edge_products(cut, inputs.ratings(spark, data_dir))
+    return interpretation.edge_products(top_edges(spark, data_dir), inputs.ratings(spark, data_dir))
 
 
 CUT_EDGE_PRODUCTS_SQL = sql.statement(

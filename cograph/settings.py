@@ -26,7 +26,7 @@ MAX_TASK_EDGES = Setting("spark.cograph.task.maxEdges", 1_000_000)
 # The most (root, edge) combinations that one batch of a search by joins may visit.
 MAX_BATCH_VISITS = Setting("spark.cograph.search.maxBatchVisits", 500_000_000)
 
-# A component with more vertices than this is taken apart at its bridges before its edges are scored.
+# A component with more vertices than this is reduced, at its bridges or leaves, before it is searched.
 MAX_WHOLE_VERTICES = Setting("spark.cograph.search.maxWholeVertices", 4_000)
 
 # A group with more rows than this is hot: its members are never simply paired in one task.

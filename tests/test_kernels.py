@@ -40,6 +40,7 @@ def test_slices_of_edge_loads_add_up_to_twice_the_betweenness(edges, slices):
         for _, src, dst, load in run(search.edge_loads, edges, slice=part, slices=slices):
             totals[src, dst] += load / 2
     assert totals == pytest.approx(brute_force.betweenness(edges))
+    assert max(totals.values()) <= len(brute_force.neighbors(edges)) ** 2 / 4
 
 
 @many

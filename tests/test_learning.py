@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -89,6 +89,20 @@ def test_memberships_are_graded_and_a_best_seller_says_nothing(spark):
     assert dict(rows_of(model.typical_products(4)))[10] == "100,101,102,103"
 
 
+def test_memberships_predict_hidden_products_better_than_popularity(spark, small_dir):
+    sets = brute_force.product_sets(table_rows(small_dir, "ratings", "user_id", "product_id"))
+    popular = [item for item, _ in Counter(item for items in sets.values() for item in items).most_common(21)]
+    rng = random.Random(7)
+    hidden = {user: rng.choice(sorted(sets[user] - {popular[0]})) for user in sorted(sets)[::5] if len(sets[user]) > 3}
+    shown = [(user, item) for user, items in sets.items() for item in items if item != hidden.get(user)]
+    model, chances = tastes.fit_tastes(interactions_of(spark, shown)), defaultdict(Counter)
+    mixed = model.memberships.join(model.products, "community_id")
+    for user, item, chance in rows_of(mixed.selectExpr("user_id", "product_id", "weight * probability")):
+        chances[user][item] += chance
+    hits = sum(item in dict(chances[user].most_common(20)) for user, item in hidden.items())
+    assert hits > 2 * sum(item in popular for item in hidden.values())
+
+
 def invented_tables(folder, held_out_labels=0, later_ratings=0, later_links=0):
     """Small made-up tables with odd rows. Each seed changes only the values that one kind of model holds out."""
     rng, hidden, future = random.Random(6), random.Random(held_out_labels), random.Random(later_ratings)
