@@ -14,6 +14,8 @@ from cograph.kernels.batches import Columns, Piece
 # Roots advance together in groups that visit about this many arcs, which keeps the state in cache.
 _ARCS_PER_GROUP = 400_000
 
+TOO_MANY_PATHS = "a count of shortest paths exceeds the range of a double, so credit cannot be divided"
+
 
 class _Search:
     """Breadth-first search from several roots. Root number r sees vertex v as cell ``r * size + v``."""
@@ -43,6 +45,8 @@ class _Search:
 
     def credits(self, weight: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Pass each cell's ``weight`` on to its parents, deepest first, yielding the credit of each arc."""
+        if np.isinf(self.paths.max()):
+            raise OverflowError(TOO_MANY_PATHS)
         for parent, child, arc in reversed(self.levels):
             credit = weight[child] * (self.paths[parent] / self.paths[child])
             np.add.at(weight, parent, credit)

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cograph.kernels.search import TOO_MANY_PATHS
 from cograph.plans.messaging import Fanout
 from cograph.plans.scratch import discard, materialize, row_count
 from cograph.plans.shapes import union_all
 
+_FINITE_PATHS = f"IF(paths < double('inf'), paths, raise_error('{TOO_MANY_PATHS}'))"
+
 
 class FrontierSearch:
     """Breadth-first search from a batch of roots, each of which has at least one edge.
@@ -105,7 +108,7 @@ class FrontierSearch:
         steps: list[DataFrame] = []
         for depth in range(len(self.levels) - 1, 0, -1):
             level = self.levels[depth] if self._masses is None else self.levels[depth].join(self._masses, "id")
-            weights = level.selectExpr("root", "id", f"{own_weight} / paths AS per_path")
+            weights = level.selectExpr("root", "id", f"{own_weight} / {_FINITE_PATHS} AS per_path")
             if steps:
                 received = steps[-1].selectExpr("root", "parent AS id", "credit / paths AS per_path")
                 weights = weights.unionByName(received).groupBy("root", "id").agg(F.sum("per_path").alias("per_path"))
