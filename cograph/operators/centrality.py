@@ -76,7 +76,11 @@ def vertex_betweenness(graph: Graph) -> DataFrame:
 
     Only vertices with an edge have a row.
     """
-    return search(split_graph(graph.edges), VERTEX_LOADS).groupBy("id").agg(F.expr("sum(load) / 2 AS betweenness"))
+    split = split_graph(graph.edges)
+    costly = _costly_components(split)
+    loads = search(split if costly is None else split.without(costly), VERTEX_LOADS)
+    scores = loads.groupBy("id").agg(F.expr("sum(load) / 2 AS betweenness"))
+    return scores if costly is None else scores.unionByName(_vertex_scores_from_edges(split.only(costly)))
 
 
 def closeness_centrality(graph: Graph) -> DataFrame:
@@ -137,3 +141,17 @@ def _scores_across_bridges(split: SplitGraph) -> DataFrame:
     scores = total_scores(search(parts, EDGE_LOADS)).drop("cluster_id")
     scores = scores.unionByName(bridges.selectExpr("src", "dst", "double(src_side) * dst_side AS betweenness"))
     return materialize(scores).join(split.labels.toDF("src", "cluster_id"), "src")
+
+
+def _vertex_scores_from_edges(split: SplitGraph) -> DataFrame:
+    """A vertex's edges carry each path through it twice, and the paths to all ``size - 1`` others once.
+
+    A vertex on any path scores at least ``1 / size``, so what is well below that is rounding noise.
+    """
+    return (
+        arcs(_scores_across_bridges(split), "cluster_id", "betweenness")
+        .join(materialize(split.sizes()), "cluster_id")
+        .groupBy("id", "size")
+        .agg(F.expr("(sum(betweenness) - (size - 1)) / 2 AS passing"))
+        .selectExpr("id", "IF(passing < 0.5 / size, 0D, passing) AS betweenness")
+    )

@@ -17,7 +17,7 @@ from cograph.kernels.batches import Solver
 from cograph.plans.frontier import FrontierSearch
 from cograph.plans.messaging import Fanout
 from cograph.plans.scratch import materialize, materialize_measuring, row_count, scratch_path
-from cograph.plans.shapes import end_values, most_tasks
+from cograph.plans.shapes import end_values, most_tasks, restrict
 from cograph.plans.split import SplitGraph, pack, solve
 from cograph.settings import MAX_BATCH_VISITS, MAX_TASK_EDGES
 
@@ -89,8 +89,10 @@ def _search_large(edges: DataFrame, report: Report, requests: DataFrame) -> list
     spark = edges.sparkSession
     sizes = materialize(edges.groupBy("cluster_id").agg(F.count("*").cast("double").alias("visits")))
     requests, total = materialize_measuring(requests.join(sizes, "cluster_id"), visits=F.sum("visits"))
-    batches = min(math.ceil((total["visits"] or 0) / MAX_BATCH_VISITS.of(spark)), row_count(requests))
-    fanout = Fanout(arcs(edges, "cluster_id"))
+    if not row_count(requests):
+        return []
+    batches = min(math.ceil(total["visits"] / MAX_BATCH_VISITS.of(spark)), row_count(requests))
+    fanout = Fanout(arcs(restrict(edges, requests.select("cluster_id")), "cluster_id"))
     masses = materialize(end_values(edges, "mass")) if "src_mass" in edges.columns else None
     folders = []
     for batch in range(batches):
