@@ -30,15 +30,18 @@ def most_tasks(spark: SparkSession) -> int:
     return max(configured, _WAVES * spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, size: int) -> int:
+    """The number of tasks, at least one per core, for a step that does much work for each of ``size`` rows."""
+    worthwhile = min(math.ceil(size / _FEWEST_TASK_ROWS), most_tasks(spark))
+    return max(spark.sparkContext.defaultParallelism, worthwhile, math.ceil(size / _MOST_TASK_ROWS))
+
+
 def spread(rows: DataFrame, size: int, key: str, *more_keys: str) -> DataFrame:
-    """Deal about ``size`` rows out to all cores by key, before a step that does much work for each of them.
+    """Deal about ``size`` rows out to all cores by key, before a step that multiplies them.
 
     Adaptive execution merges partitions by their input bytes, which starves such a step of tasks.
     """
-    spark = rows.sparkSession
-    worthwhile = min(math.ceil(size / _FEWEST_TASK_ROWS), most_tasks(spark))
-    tasks = max(spark.sparkContext.defaultParallelism, worthwhile, math.ceil(size / _MOST_TASK_ROWS))
-    return rows.repartition(tasks, key, *more_keys)
+    return rows.repartition(task_count(rows.sparkSession, size), key, *more_keys)
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:

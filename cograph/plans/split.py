@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 from cograph.kernels.batches import Solver, solve_pieces
 from cograph.plans.contraction import component_labels, labels_after_cut
 from cograph.plans.scratch import materialize, row_count
-from cograph.plans.shapes import spread
+from cograph.plans.shapes import task_count
 from cograph.settings import MAX_TASK_EDGES
 
 
@@ -92,9 +92,12 @@ def pack(rows: DataFrame, *keys: str, name: str = "edges") -> DataFrame:
 def solve(pieces: DataFrame, solver: Solver, schema: str, edge_count: int) -> DataFrame:
     """Deal packed rows, holding about ``edge_count`` edges in all, out to tasks that run ``solver`` on each.
 
-    Rows are dealt by their keys and never in turn: a retried task may pack its arrays in another order, and
-    must still send each row to the same place.
+    A row's task depends only on its keys: a retried task may pack its arrays in another order, and must still
+    send each row to the same place. The ``slice`` numbers of one piece go to consecutive tasks.
     """
     keys = [field.name for field in pieces.schema if not isinstance(field.dataType, ArrayType)]
+    place = F.hash(*(key for key in keys if key != "slice")) + (F.col("slice") if "slice" in keys else F.lit(0))
+    tasks = task_count(pieces.sparkSession, edge_count)
+    dealt = pieces.repartitionById(tasks, F.pmod(place, F.lit(tasks)).cast("int"))
     result = StructType.fromDDL(schema)
-    return spread(pieces, edge_count, *keys).mapInArrow(partial(solve_pieces, solver, to_arrow_schema(result)), result)
+    return dealt.mapInArrow(partial(solve_pieces, solver, to_arrow_schema(result)), result)

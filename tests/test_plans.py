@@ -14,6 +14,7 @@ from cograph.plans.contraction import component_labels
 from cograph.plans.messaging import Fanout, repeat
 from cograph.plans.pairing import tiled_pairs
 from cograph.plans.ranking import id_lists, running_totals, top_per_group, with_group_rank, with_rank
+from cograph.plans.search import DEPTH_COUNTS, search
 from cograph.plans.split import split_graph
 from cograph.session import session_settings
 from cograph.settings import MAX_TASK_EDGES
@@ -145,3 +146,10 @@ def test_a_packed_component_goes_to_the_same_task_whatever_the_order_of_its_edge
     solved = [split_graph(graph_of(spark, rows).edges).solve_bounded(cores, CORES) for rows in (edges, edges[::-1])]
     first, second = (rows.select("id", F.spark_partition_id()) for rows in solved)
     assert_rows(first, rows_of(second))
+
+
+def test_the_roots_of_one_component_are_shared_evenly_among_tasks(spark):
+    counts = search(split_graph(graph_of(spark, random_edges(3, 1200, 8000)).edges), DEPTH_COUNTS)
+    per_task = Counter(rows_of(counts.where("depth = 1").select(F.spark_partition_id())))
+    assert per_task.total() == 1200 and len(per_task) >= min(spark.sparkContext.defaultParallelism, 8)
+    assert max(per_task.values()) <= 2.1 * min(per_task.values())
