@@ -18,13 +18,16 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cograph.session import session_settings
 from cograph.sources.folders import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Spark sizes a broadcast by file length, which only plain pages keep in step with the row count.
 _PLAIN_PAGES = {"compression": "none", "parquet.enable.dictionary": "false"}
-_WRITE_OPTIONS = _PLAIN_PAGES | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_COMPRESSED_PAGES = {"compression": "zstd"}
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,16 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return _write(rows, scratch_path(rows.sparkSession, "table"), measures)
 
 
+def materialize_bulk(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a table about as large as the input of the job.
+
+    It is compressed, and the shuffles that led to it are freed at once. Spark underrates the size of
+    compressed files, so do not offer such a table as the small side of a join.
+    """
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return _write(rows, scratch_path(rows.sparkSession, "table"), {}, _COMPRESSED_PAGES)[0]
+
+
 def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Write what ``compute`` returns as a scratch table, and free all tables that it made on the way."""
     path = scratch_path(spark, "table")
@@ -94,10 +107,12 @@ def discard(*tables: DataFrame) -> None:
         _remove(table.sparkSession, _written.pop(table).path)
 
 
-def _write(rows: DataFrame, path: str, measures: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+def _write(
+    rows: DataFrame, path: str, measures: dict[str, Column], pages: dict[str, str] = _PLAIN_PAGES
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.expr("count(1) AS _rows"), *named).write.options(**_WRITE_OPTIONS).parquet(path)
+    rows.observe(observation, F.expr("count(1) AS _rows"), *named).write.options(**pages, **_NO_MARKER).parquet(path)
     measured = dict(observation.get)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _written[table] = _Written(path, measured.pop("_rows"))
