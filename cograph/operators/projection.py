@@ -38,7 +38,7 @@ def corating_edges(interactions: DataFrame, min_shared: int = MIN_SHARED) -> Dat
 
 
 def build_graph(interactions: DataFrame, min_shared: int = MIN_SHARED) -> Graph:
-    """The co-rating graph. Users without edges stay in it, as each is a community of one."""
+    """The co-rating graph. Users without edges stay in it, as each is a cluster of one."""
     edges = materialize_alone(interactions.sparkSession, lambda: corating_edges(interactions, min_shared))
     return Graph(vertices(interactions), edges)
 

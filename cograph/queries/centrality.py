@@ -105,7 +105,7 @@ PAGERANK_SQL = sql.statement(
 
 
 def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chosen root's local community: the 20 users that short walks from it visit most."""
+    """Each chosen root's local cluster: the 20 users that short walks from it visit most."""
     return propagation.personalized_pagerank(inputs.link_graph(spark, data_dir), inputs.roots(spark, data_dir))
 
 

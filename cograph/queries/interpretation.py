@@ -12,7 +12,7 @@ from cograph.sources.tables import read_table
 
 
 def cluster_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each community of the co-rating graph, described by the three products that most of its members rated."""
+    """Each cluster of the co-rating graph, described by the three products that most of its members rated."""
     assignment = detect_communities(inputs.rating_graph(spark, data_dir))
     best = interpretation.cluster_top_products(assignment, inputs.ratings(spark, data_dir))
     return best.join(read_table(spark, data_dir, "products"), "product_id", "left").select(*best.columns, "title")
@@ -33,13 +33,13 @@ CLUSTER_TOP_PRODUCTS_SQL = sql.statement(
 )
 
 
-def community_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each linked user, how central they are in their community and how much they connect it to others."""
+def cluster_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each linked user, how central they are in their cluster and how much they connect it to others."""
     graph = inputs.rating_graph(spark, data_dir)
     return interpretation.member_roles(graph, detect_communities(graph))
 
 
-COMMUNITY_ROLES_SQL = sql.statement(
+CLUSTER_ROLES_SQL = sql.statement(
     sql.RATING_GRAPH,
     sql.AFTER_TOP_CUT,
     """ties AS (
@@ -57,13 +57,13 @@ COMMUNITY_ROLES_SQL = sql.statement(
 )
 
 
-def community_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map of the communities: the number of original edges within each, and between each two."""
     graph = inputs.rating_graph(spark, data_dir)
     return group_graph(graph, materialize(detect_communities(graph)))
 
 
-COMMUNITY_GRAPH_SQL = sql.statement(
+CLUSTER_GRAPH_SQL = sql.statement(
     sql.RATING_GRAPH,
     sql.AFTER_TOP_CUT,
     """SELECT least(a.cluster_id, b.cluster_id) AS src, greatest(a.cluster_id, b.cluster_id) AS dst, count(*) AS edges

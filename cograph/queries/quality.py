@@ -38,13 +38,13 @@ def cluster_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_MODULARITY_SQL = sql.statement(*_PRUNED, sql.cut_modularity("parts", "labels"), _PER_CLUSTER)
 
 
-def community_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each community's part of the co-rating graph's modularity after its 50 most central edges are cut."""
+def cut_cluster_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's part of the co-rating graph's modularity after its 50 most central edges are cut."""
     graph = inputs.rating_graph(spark, data_dir)
     return quality.cluster_modularity(remove_edges(graph, top_edges(edge_betweenness(graph))), graph)
 
 
-COMMUNITY_MODULARITY_SQL = sql.statement(
+CUT_CLUSTER_MODULARITY_SQL = sql.statement(
     sql.RATING_GRAPH, sql.AFTER_TOP_CUT, sql.cut_modularity("parts", "labels"), _PER_CLUSTER
 )
 

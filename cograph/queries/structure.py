@@ -59,12 +59,12 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 CONNECTED_COMPONENTS_SQL = sql.statement(sql.RATING_GRAPH, sql.components(), "SELECT * FROM labels")
 
 
-def community_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of each component of the uncut co-rating graph, lone users included."""
     return components.cluster_members(connected_components(spark, data_dir))
 
 
-COMMUNITY_MEMBERS_SQL = sql.statement(sql.RATING_GRAPH, sql.components(), sql.MEMBERS)
+COMPONENT_MEMBERS_SQL = sql.statement(sql.RATING_GRAPH, sql.components(), sql.MEMBERS)
 
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def test_memberships_predict_hidden_products_better_than_popularity(spark, small
     hidden = {user: rng.choice(sorted(sets[user] - {popular[0]})) for user in sorted(sets)[::5] if len(sets[user]) > 3}
     shown = [(user, item) for user, items in sets.items() for item in items if item != hidden.get(user)]
     model, chances = tastes.fit_tastes(interactions_of(spark, shown)), defaultdict(Counter)
-    mixed = model.memberships.join(model.products, "community_id")
+    mixed = model.memberships.join(model.products, "cluster_id")
     for user, item, chance in rows_of(mixed.selectExpr("user_id", "product_id", "weight * probability")):
         chances[user][item] += chance
     hits = sum(item in dict(chances[user].most_common(20)) for user, item in hidden.items())
