@@ -57,13 +57,14 @@ class Normalizer:
 
     def __call__(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the offset in ``text`` of each of its bytes and of its end."""
-        data, sources = self._rewritten(text)
+        data, sources, indent = self._rewritten(text)
+        first = indent if self.squeezes_spaces else 0
+        if first == len(text):
+            return b"", sources[-1:]
         if self.squeezes_spaces:
             data, sources = _squeezed(data, sources)
-        if not len(data) and (self.squeezes_spaces or not text):
-            return b"", sources
         if self.adds_space and not self.space_is_suffix:
-            data, sources = np.append(np.uint8(_SPACE), data), np.append(sources[:1], sources)
+            data, sources = np.append(np.uint8(_SPACE), data), np.append(np.int32(first), sources)
         space = SPACE_MARK if self.marks_spaces else b" "
         widths = np.ones(len(sources), np.int64)
         widths[np.flatnonzero(data == _SPACE)] = len(space)
@@ -75,12 +76,16 @@ class Normalizer:
             normal, sources = normal + space, np.append(sources, np.repeat(sources[-1], len(space)))
         return normal, sources
 
-    def _rewritten(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Replace the longest matching prefix again and again; a character that no rule matches stays."""
+    def _rewritten(self, text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+        """Replace the longest matching prefix again and again; a character that no rule matches stays.
+
+        Returns the bytes, their sources, and how many bytes at the start became nothing but single spaces.
+        """
         data = np.frombuffer(text, np.uint8)
         is_start = np.append(data & 0xC0 != 0x80, True)
         if not (len(self.rules.replacements) or self.symbols):
-            return data, np.maximum.accumulate(np.arange(len(is_start), dtype=np.int32) * is_start)
+            sources = np.maximum.accumulate(np.arange(len(is_start), dtype=np.int32) * is_start)
+            return data, sources, len(text) - len(text.lstrip(b" "))
         bounds = np.flatnonzero(is_start)
         starts, unchanged = bounds[:-1], np.diff(bounds)
         matched, place, size = self.rules.longest_matches(data, starts)
@@ -92,16 +97,17 @@ class Normalizer:
         stops = starts + np.maximum(matched, unchanged)
 
         # Only the few matches of several characters can swallow later ones, so only they are taken in turn.
-        resume = 0
+        is_reached, resume = np.ones(len(starts), bool), 0
         for index in np.flatnonzero(stops > bounds[1:]):
             if index >= resume:
                 resume = np.searchsorted(starts, stops[index])
-                size[index + 1 : resume] = 0
+                is_reached[index + 1 : resume] = False
+        starts, place, size = starts[is_reached], place[is_reached], size[is_reached]
 
-        offsets = offsets_of(size)
+        pool, offsets = np.concatenate([data, self.rules.replacements]), offsets_of(size)
         picks = np.repeat(place - offsets[:-1], size) + np.arange(offsets[-1])
         sources = np.append(np.repeat(starts, size), len(data)).astype(np.int32)
-        return np.concatenate([data, self.rules.replacements])[picks], sources
+        return pool[picks], sources, starts[(size != 1) | (pool[place] != _SPACE)].min(initial=len(data))
 
 
 def _squeezed(data: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
