@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 # Edge scores that agree to this many decimals are tied.
 SCORE_DECIMALS = 6
 
-_GUARD_DIGITS = 3
+# What summing in another order can change, relative to the sum: the last 8 of its 53 bits.
+_NOISE = 2.0**-44
 
 
 def settled(score: str, decimals: int) -> Column:
-    """A score rounded half up, whatever the order in which it was summed.
+    """A score that is not negative, rounded half up whatever the order in which it was summed.
 
-    The last bits of a sum depend on that order, which could send an exact half either way. Rounding to
-    a few more digits first removes the noise.
+    The last bits of a sum depend on that order, which could send an exact half either way. Adding as much
+    as those bits, and never over a ten-thousandth of the last decimal, always sends it up.
     """
-    return F.round(F.round(score, decimals + _GUARD_DIGITS), decimals)
+    return F.round(F.col(score) + F.least(F.col(score) * _NOISE, F.lit(10.0 ** -(decimals + 4))), decimals)
 
 
 def removal_order(decimals: int = SCORE_DECIMALS) -> list[Column]:

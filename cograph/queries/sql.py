@@ -1,6 +1,6 @@
 """Common table expressions for DuckDB, from which the queries' SQL definitions are put together."""
 
-REMOVAL_ORDER = "round(round(betweenness, 9), 6) DESC, src, dst"
+REMOVAL_ORDER = "round(betweenness, 6) DESC, src, dst"
 
 
 def statement(*parts: str) -> str:
