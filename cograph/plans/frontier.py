@@ -1,6 +1,6 @@
 """Shortest paths by joins, one level at a time, for components too large for a task (Brandes, 2001)."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.kernels.search import TOO_MANY_PATHS
@@ -9,6 +9,8 @@ from cograph.plans.scratch import discard, materialize, row_count
 from cograph.plans.shapes import union_all
 
 _FINITE_PATHS = f"IF(paths < double('inf'), paths, raise_error('{TOO_MANY_PATHS}'))"
+_RECEIVER = ["root", "parent"]
+_EDGE = ["cluster_id", "src", "dst"]
 
 
 class FrontierSearch:
@@ -47,13 +49,13 @@ class FrontierSearch:
 
     def steps(self) -> DataFrame:
         """``root, parent, child, depth, paths, credit`` for every edge that leads one level deeper."""
-        return self._credits("1D").drop("cluster_id")
+        return self._credits("1D", ["root", "parent", "child", "depth", "paths"], credit="credit")
 
     def vertex_weights(self) -> DataFrame:
         """``root, id, weight``."""
         own = self.reached().selectExpr("root", "id", "1D AS credit")
-        passed_on = self.steps().selectExpr("root", "parent AS id", "credit")
-        return own.unionByName(passed_on).groupBy("root", "id").agg(F.sum("credit").alias("weight"))
+        passed_on = self._credits("1D", _RECEIVER, credit="credit")
+        return own.union(passed_on).groupBy("root", "id").agg(F.sum("credit").alias("weight"))
 
     def vertex_loads(self) -> DataFrame:
         """``id, load``: the paths that pass through the vertex, summed over the roots."""
@@ -63,15 +65,13 @@ class FrontierSearch:
     def edge_loads(self) -> DataFrame:
         """``cluster_id, src, dst, load``: the edge's credit, summed over the roots."""
         if self._masses is None:
-            return _by_edge(self._credits("1D")).agg(F.sum("credit").alias("load"))
-        credits = self._credits("mass").join(self._masses.toDF("root", "mass"), "root")
-        return _by_edge(credits).agg(F.expr("sum(credit * mass) AS load"))
+            return self._credits("1D", _EDGE, load="credit")
+        return self._credits("mass * root_mass", _EDGE, load="credit")
 
     def scaled_edge_loads(self) -> DataFrame:
         """``cluster_id, src, dst, load, squares``, with credit that grows from 0 to 1 along each path."""
-        credits = self._credits("coalesce(try_divide(1D, depth - 1), 0D)")
-        scaled = credits.withColumn("credit", F.expr("credit * (depth - 1)"))
-        return _by_edge(scaled).agg(F.sum("credit").alias("load"), F.expr("sum(credit * credit) AS squares"))
+        own_weight, scaled = "coalesce(try_divide(1D, depth - 1), 0D)", "credit * (depth - 1)"
+        return self._credits(own_weight, _EDGE, load=scaled, squares=f"pow({scaled}, 2)")
 
     def routes(self) -> DataFrame:
         """``root, origin, hops, paths, route``: the smallest shortest path from each origin to its root."""
@@ -103,24 +103,33 @@ class FrontierSearch:
             .join(union_all(self.levels[-2:]), ["root", "id"], "left_anti")
         )
 
-    def _credits(self, own_weight: str) -> DataFrame:
-        """From the deepest level up, split each vertex's weight among its parents by their path counts."""
-        steps: list[DataFrame] = []
+    def _credits(self, own_weight: str, keys: list[str], **sums: str) -> DataFrame:
+        """From the deepest level up, split each vertex's weight among its parents by their path counts.
+
+        Returns ``sums`` over the credited steps by ``keys``. A level writes only these sums and what each
+        parent received, not a row for every root and edge.
+        """
+        groupings = [_RECEIVER] if keys == _RECEIVER else [_RECEIVER, keys]
+        columns = list(dict.fromkeys(_RECEIVER + keys))
+        totals = [F.expr(f"sum({value}) AS {name}") for name, value in (sums | {"received": "per_path"}).items()]
+        is_receipt = " AND ".join(f"{name} IS {'NOT NULL' if name in _RECEIVER else 'NULL'}" for name in columns)
+        tables: list[DataFrame] = []
         for depth in range(len(self.levels) - 1, 0, -1):
-            level = self.levels[depth] if self._masses is None else self.levels[depth].join(self._masses, "id")
+            level = self.levels[depth]
+            if self._masses is not None:
+                level = level.join(self._masses, "id").join(self._masses.toDF("root", "root_mass"), "root")
             weights = level.selectExpr("root", "id", f"{own_weight} / {_FINITE_PATHS} AS per_path")
-            if steps:
-                received = steps[-1].selectExpr("root", "parent AS id", "credit / paths AS per_path")
-                weights = weights.unionByName(received).groupBy("root", "id").agg(F.sum("per_path").alias("per_path"))
-            parents = self.levels[depth - 1].selectExpr("root", "id AS neighbor", "depth + 1 AS depth", "paths")
-            step = self._fanout.send(weights).join(parents, ["root", "neighbor"])
-            ends = "neighbor AS parent", "id AS child"
-            steps.append(
-                self._keep(step.selectExpr("cluster_id", "root", *ends, "depth", "paths", "paths * per_path AS credit"))
+            if tables:
+                weights = weights.union(tables[-1].where(is_receipt).select(*_RECEIVER, "received"))
+                weights = weights.groupBy("root", "id").agg(F.sum("per_path").alias("per_path"))
+            parents = self.levels[depth - 1].selectExpr("root", "id AS parent", "depth + 1 AS depth", "paths")
+            steps = (
+                self._fanout.send(weights)
+                .withColumnsRenamed({"id": "child", "neighbor": "parent"})
+                .join(parents, _RECEIVER)
+                .withColumns({"src": F.least("parent", "child"), "dst": F.greatest("parent", "child")})
+                .withColumn("credit", F.expr("paths * per_path"))
             )
-        return union_all(steps)
-
-
-def _by_edge(steps: DataFrame) -> GroupedData:
-    src, dst = F.least("parent", "child"), F.greatest("parent", "child")
-    return steps.groupBy("cluster_id", src.alias("src"), dst.alias("dst"))
+            tables.append(self._keep(steps.groupingSets(groupings, *columns).agg(*totals)))
+        by_level = union_all(tables).dropna(subset=keys)
+        return by_level.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))

@@ -1,13 +1,14 @@
 """Sending vertex state along arcs again and again, with hubs split over tasks."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.plans.scratch import discard, materialize, row_count
-from cograph.plans.shapes import most_tasks, union_all
-from cograph.settings import HOT_GROUP_ROWS
+from cograph.plans.scratch import discard, materialize, materialize_in_buckets, row_count
+from cograph.plans.shapes import most_tasks, task_count, union_all
+from cograph.settings import HOT_GROUP_ROWS, MAX_TASK_EDGES
 
 _STEPS_PER_TABLE = 5
 
@@ -17,6 +18,7 @@ class Fanout:
 
     A vertex with more than one task's share of the arcs is a hub. Its arcs are hashed into lanes and
     its state is copied to each lane. There cannot be more hubs than tasks, which bounds the broadcast.
+    Arcs that would not fit a task are stored in buckets, so that only the state is shuffled for each join.
     """
 
     def __init__(self, arcs: DataFrame):
@@ -29,10 +31,17 @@ class Fanout:
     def send(self, state: DataFrame) -> DataFrame:
         """Each row of ``state``, once per arc that leaves its ``id``."""
         if not row_count(self._hubs):
-            return state.join(self.arcs, "id")
+            return state.join(self._placed_arcs, "id")
         copies = self._in_lanes(state, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
-        arcs = self._in_lanes(self.arcs, "pmod(xxhash64(neighbor), coalesce(_lanes, 1))")
-        return copies.join(arcs, ["id", "_lane"]).drop("_lane")
+        return copies.join(self._placed_arcs, ["id", "_lane"]).drop("_lane")
+
+    @cached_property
+    def _placed_arcs(self) -> DataFrame:
+        spark, arcs, keys = self.arcs.sparkSession, self.arcs, ["id"]
+        if row_count(self._hubs):
+            arcs, keys = self._in_lanes(arcs, "pmod(xxhash64(neighbor), coalesce(_lanes, 1))"), ["id", "_lane"]
+        size = row_count(self.arcs)
+        return materialize_in_buckets(arcs, task_count(spark, size), *keys) if size > MAX_TASK_EDGES.of(spark) else arcs
 
     def _in_lanes(self, rows: DataFrame, lane: str) -> DataFrame:
         return rows.join(F.broadcast(self._hubs), "id", "left").withColumn("_lane", F.expr(lane)).drop("_lanes")

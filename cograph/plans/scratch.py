@@ -28,6 +28,7 @@ _PLAIN_PAGES = {"compression": "none", "parquet.enable.dictionary": "false"}
 _COMPRESSED_PAGES = {"compression": "zstd"}
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_BULK_ROWS = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -69,9 +70,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result. A scratch table is returned as it is."""
-    return rows if rows in _written else materialize_measuring(rows)[0]
+def materialize(rows: DataFrame, expected_rows: int = 0) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result. A scratch table is returned as it is.
+
+    A table that is expected to have so many rows that it cannot be taken for a small one is compressed.
+    """
+    if rows in _written:
+        return rows
+    return materialize_bulk(rows) if expected_rows >= _BULK_ROWS else materialize_measuring(rows)[0]
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -89,6 +95,20 @@ def materialize_bulk(rows: DataFrame) -> DataFrame:
         return _write(rows, scratch_path(rows.sparkSession, "table"), {}, _COMPRESSED_PAGES)[0]
 
 
+def materialize_in_buckets(rows: DataFrame, buckets: int, *keys: str) -> DataFrame:
+    """Write ``rows`` in buckets, so that joins on ``keys`` shuffle only their other side.
+
+    Only a catalog table remembers its buckets. The returned scan keeps them, so the entry is dropped at once.
+    """
+    spark, name = rows.sparkSession, f"cograph_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.options(**_PLAIN_PAGES).bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Write what ``compute`` returns as a scratch table, and free all tables that it made on the way."""
     path = scratch_path(spark, "table")

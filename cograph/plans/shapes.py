@@ -52,6 +52,11 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(materialize(keys.distinct()), keys.columns, "left_semi")
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Hide how an aggregate is partitioned, so that Spark can split the hot partitions of a join with it."""
+    return aggregate.coalesce(most_tasks(aggregate.sparkSession))
+
+
 def with_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
     """Attach each column ``x`` of ``vertices``, keyed by ``id``, to edges as ``src_x`` and ``dst_x``."""
     payload = [name for name in vertices.columns if name != "id"]

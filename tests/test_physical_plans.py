@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cograph.operators.centrality import top_edges
 from cograph.operators.overlap import pair_overlap
+from cograph.plans.messaging import Fanout
 from cograph.plans.pairing import tiled_pairs
 from cograph.plans.ranking import top_per_group
-from cograph.plans.shapes import restrict
+from cograph.plans.shapes import restrict, splittable
 from cograph.queries import corating
 from cograph.session import session_settings
+from cograph.settings import MAX_TASK_EDGES
 from tests.support import frame, interactions_of, skewed_pairs
 
 
@@ -62,3 +64,13 @@ def test_a_key_with_a_third_of_the_rows_is_split_when_rows_are_restricted(spark,
     }
     with session_settings(spark, small_partitions):
         assert "skew=true" in executed_plan(restrict(rows, rows.select("key")).agg(F.max("value")))
+        counted = rows.join(splittable(rows.groupBy("key").count()), "key")
+        assert "skew=true" in executed_plan(counted.agg(F.max("value"), F.max("count")))
+
+
+@pytest.mark.parametrize("tail", ["id % 500", "IF(id % 3 = 0, 0, id % 500)"], ids=["even", "with a hub"])
+def test_many_arcs_are_not_shuffled_again_for_each_message(spark, executed_plan, tail):
+    with session_settings(spark, {MAX_TASK_EDGES.key: 1000}):
+        sent = Fanout(spark.range(3000).selectExpr("id AS neighbor", f"{tail} AS id")).send(spark.range(0, 500, 2))
+    plan = executed_plan(sent)
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
