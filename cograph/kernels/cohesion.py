@@ -6,6 +6,7 @@ import numpy as np
 
 from cograph.kernels.adjacency import Adjacency
 from cograph.kernels.batches import Columns, Piece
+from cograph.kernels.forests import smallest_reached
 
 
 def cores(piece: Piece) -> Iterator[Columns]:
@@ -24,27 +25,32 @@ def cores(piece: Piece) -> Iterator[Columns]:
 
 
 def blocks(piece: Piece) -> Iterator[Columns]:
-    """Yield ``top, child, below, size, is_bridge`` by depth-first search (Hopcroft and Tarjan, 1973)."""
+    """Yield ``top, child, below, size, is_bridge`` from a breadth-first tree (Tarjan and Vishkin, 1985)."""
     graph = Adjacency(piece["src"], piece["dst"])
-    head, cursor, stop = graph.head.tolist(), graph.start.tolist(), graph.stop.tolist()
-    entered, lowest = {0: 0}, [0] * graph.size
-    path, found = [0], []
-    while path:
-        vertex = path[-1]
-        if cursor[vertex] < stop[vertex]:
-            neighbor = head[cursor[vertex]]
-            cursor[vertex] += 1
-            if neighbor not in entered:
-                entered[neighbor] = lowest[neighbor] = len(entered)
-                path.append(neighbor)
-            elif len(path) > 1 and neighbor != path[-2]:
-                lowest[vertex] = min(lowest[vertex], entered[neighbor])
-            continue
-        path.pop()
-        if path:
-            top = path[-1]
-            lowest[top] = min(lowest[top], lowest[vertex])
-            if lowest[vertex] >= entered[top]:
-                found.append((top, vertex, len(entered) - entered[vertex], lowest[vertex] > entered[top]))
-    top, child, below, is_bridge = np.array(found, np.int64).T
-    yield graph.ids[top], graph.ids[child], below, np.full(len(top), graph.size), is_bridge.astype(bool)
+    parent, levels, level = np.append(0, np.full(graph.size - 1, -1)), [], np.zeros(1, np.int64)
+    while len(arc := (arc := graph.arcs_from(level))[parent[graph.head[arc]] < 0]):
+        parent[graph.head[arc]] = graph.tail[arc]
+        levels.append(level := graph.head[arc[parent[graph.head[arc]] == graph.tail[arc]]])
+
+    # A subtree is the range of ``below`` numbers from its ``first``. Siblings are adjacent in their level.
+    below, first = np.ones(graph.size, np.int64), np.zeros(graph.size, np.int64)
+    for level in reversed(levels):
+        np.add.at(below, parent[level], below[level])
+    for level in levels:
+        before, above = np.cumsum(below[level]) - below[level], first[parent[level]]
+        first[level] = above + 1 + before - before[np.searchsorted(above, above)]
+    low, high = (extreme.reduceat(first[graph.head], graph.start) for extreme in (np.minimum, np.maximum))
+    for level in reversed(levels):
+        np.minimum.at(low, parent[level], low[level])
+        np.maximum.at(high, parent[level], high[level])
+
+    # Each vertex stands for the tree edge above it. Tree edges on a common cycle are in one block.
+    across = (parent[graph.tail] != graph.head) & (parent[graph.head] != graph.tail) & (graph.tail < graph.head)
+    escapes = np.flatnonzero((low < first[parent]) | (high >= (first + below)[parent]))
+    ties = np.append(graph.tail[across], escapes), np.append(graph.head[across], parent[escapes])
+    block = smallest_reached(graph.size, *ties)
+    highest = np.flatnonzero(block != block[parent])
+    names, one = np.unique(block[highest], return_index=True)
+    child, hanging = highest[one], np.bincount(block[highest], below[highest])[names].astype(np.int64)
+    is_bridge = np.bincount(block)[names] == 1
+    yield graph.ids[parent[child]], graph.ids[child], hanging, np.full(len(child), graph.size), is_bridge

@@ -15,25 +15,32 @@ def summarize(summary: Callable[[pa.Table], pa.Table], batches: Iterable[pa.Reco
 def stars(edges: pa.Table) -> pa.Table:
     """One edge from every vertex to the smallest vertex that it reaches, which may be itself."""
     ids, src, dst = _number_ends(edges)
-    return pa.table([ids, ids.take(_smallest_reached(len(ids), src, dst))], schema=edges.schema)
+    return pa.table([ids, ids.take(smallest_reached(len(ids), src, dst))], schema=edges.schema)
 
 
 def heaviest_forest(edges: pa.Table) -> pa.Table:
     """The edges that close no cycle in the order of ``weight`` descending, then ``src``, then ``dst``.
 
-    Ends are taken from ``src_tree`` and ``dst_tree``. Every tree takes its best outgoing edge at once.
+    Ends are taken from ``src_tree`` and ``dst_tree``.
     """
     edges = edges.sort_by([("weight", "descending"), ("src", "ascending"), ("dst", "ascending")])
     ids, src, dst = _number_ends(edges.select(["src_tree", "dst_tree"]))
+    return edges.filter(first_forest(len(ids), src, dst))
+
+
+def first_forest(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Which edges close no cycle with earlier ones. Every tree takes its first outgoing edge at once."""
     row, kept = np.arange(len(src)), np.zeros(len(src), bool)
     while (between := src != dst).any():
         row, src, dst = row[between], src[between], dst[between]
-        _, first_end = np.unique(np.column_stack([src, dst]), return_index=True)
-        best = first_end // 2
+        first = np.full(size, len(row))
+        for end in (src, dst):
+            np.minimum.at(first, end, np.arange(len(row)))
+        best = first[first < len(row)]
         kept[row[best]] = True
-        tree = _smallest_reached(len(ids), src[best], dst[best])
+        tree = smallest_reached(size, src[best], dst[best])
         src, dst = tree[src], tree[dst]
-    return edges.filter(kept)
+    return kept
 
 
 def _number_ends(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -48,7 +55,7 @@ def _number_ends(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ends.take(order[is_new]), numbers[: edges.num_rows], numbers[edges.num_rows :]
 
 
-def _smallest_reached(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def smallest_reached(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Hook each tree to its smallest neighbouring tree and flatten, until no edge joins two trees."""
     label = np.arange(size)
     while (between := src != dst).any():

@@ -1,11 +1,13 @@
 """How clusters grow as the edges of one bounded piece are put back one by one."""
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 
 from cograph.kernels.batches import Columns, Piece
+from cograph.kernels.forests import first_forest
+
+_NEVER = np.iinfo(np.int64).max
 
 
 def merge_history(piece: Piece) -> Iterator[Columns]:
@@ -15,35 +17,45 @@ def merge_history(piece: Piece) -> Iterator[Columns]:
     ``dst_volume`` so far. A step merges two clusters of the given volumes and encloses all edges between
     them, or falls inside one cluster.
     """
-    src, dst = piece["src"].tolist(), piece["dst"].tolist()
-    volume = dict(zip(src + dst, piece["src_volume"].tolist() + piece["dst_volume"].tolist()))
-    leader = {vertex: vertex for vertex in volume}
-    between = defaultdict(Counter)
-    for a, b, edges in zip(src, dst, piece["edges"].tolist()):
-        if a != b:
-            between[a][b] += edges
-            between[b][a] += edges
-
-    def cluster_of(vertex: int) -> int:
-        while leader[vertex] != vertex:
-            leader[vertex] = leader[leader[vertex]]
-            vertex = leader[vertex]
-        return vertex
-
-    history = []
-    for step, a, b in sorted(row for row in zip(piece["step"].tolist(), src, dst) if row[0]):
-        a, b = cluster_of(a), cluster_of(b)
-        if a == b:
-            history.append((step, 0, volume[a], 0, 0))
-        else:
-            if len(between[a]) < len(between[b]):
-                a, b = b, a
-            history.append((step, 1, volume[a], volume[b], between[a].pop(b)))
-            for third, edges in between.pop(b).items():
-                if third != a:
-                    between[a][third] += edges
-                    between[third][a] += between[third].pop(b)
-            leader[b] = a
-            volume[a] += volume[b]
-        volume[a] += 2
-    yield tuple(np.array(history, np.int64).T)
+    ids, ends = np.unique(np.stack([piece["src"], piece["dst"]]), return_inverse=True)
+    start = np.zeros(len(ids), np.int64)
+    start[ends] = piece["src_volume"], piece["dst_volume"]
+    rows = np.argsort(piece["step"])[np.count_nonzero(piece["step"] == 0) :]
+    leader, joined_at = _merge_tree(len(ids), *ends[:, rows])
+
+    # The tree is shallow, so all steps climb it together to the cluster that holds them.
+    time, owner = np.arange(len(rows)), ends[0, rows]
+    while (gone := joined_at[owner] <= time).any():
+        owner = np.where(gone, leader[owner], owner)
+    own = start + 2 * np.bincount(owner, minlength=len(ids))
+    final, member = own.copy(), np.arange(len(ids))
+    while (has_leader := joined_at[member] < _NEVER).any():
+        member, own = leader[member[has_leader]], own[has_leader]
+        np.add.at(final, member, own)
+    absorbed = np.flatnonzero(joined_at < _NEVER)
+    merged, other_volume, volume, enclosed = np.zeros((4, len(rows)), np.int64)
+    merged[joined_at[absorbed]], other_volume[joined_at[absorbed]] = 1, final[absorbed]
+    order = np.argsort(owner, kind="stable")
+    grown = np.cumsum(other_volume[order] + 2) - (other_volume[order] + 2)
+    volume[order] = start[owner[order]] + grown - grown[np.searchsorted(owner[order], owner[order])]
+
+    # The end that joined first climbs, and the step at which it reaches the other end encloses the row.
+    (a, b), edges = ends, piece["edges"]
+    while (apart := (a != b) & (edges > 0)).any():
+        a, b, edges = a[apart], b[apart], edges[apart]
+        a, b = np.where(joined_at[a] < joined_at[b], (a, b), (b, a))
+        np.add.at(enclosed, joined_at[a], edges * (leader[a] == b))
+        a = leader[a]
+    yield piece["step"][rows], merged, volume, other_volume, enclosed
+
+
+def _merge_tree(vertices: int, src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Under which vertex each one's cluster went, and at which edge. Only a spanning forest is taken in turn."""
+    leader, size, joined_at = list(range(vertices)), [1] * vertices, np.full(vertices, _NEVER)
+    forest = np.flatnonzero(first_forest(vertices, src, dst))
+    for time, a, b in zip(forest.tolist(), src[forest].tolist(), dst[forest].tolist()):
+        while leader[a] != a or leader[b] != b:
+            a, b = leader[a], leader[b]
+        a, b = (a, b) if size[a] >= size[b] else (b, a)
+        leader[b], joined_at[b], size[a] = a, time, size[a] + size[b]
+    return np.array(leader), joined_at
