@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cograph.functions.times import utc_day
 from cograph.graph import arcs
 from cograph.learning.scorer import apply_scorer, train_scorer
-from cograph.operators.overlap import counting_rows
+from cograph.operators.holdings import counting_rows
 from cograph.operators.temporal import lockstep_pairs
 from cograph.plans.scratch import materialize
 

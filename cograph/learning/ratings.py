@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.operators.overlap import HOLDING
+from cograph.operators.holdings import HOLDING
 from cograph.operators.temporal import timed_rows
 from cograph.plans.scratch import materialize, materialize_measuring
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cograph.graph import Graph, arcs
 from cograph.kernels.landmarks import landmarks
+from cograph.operators.crowd import Crowd
+from cograph.operators.overlap import find_overlaps
 from cograph.operators.structure import degrees
 from cograph.plans.messaging import Fanout
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, materialize_alone, materialize_measuring
-from cograph.plans.shapes import end_values, union_all, with_ends
+from cograph.plans.shapes import end_values, restrict, union_all, with_ends
 from cograph.plans.split import split_graph
 
 # A union with itself makes a sketch forget its insertion order, on which its estimate would depend.
@@ -25,7 +27,19 @@ def approx_reach(graph: Graph, max_hops: int = 4, precision: int = 10) -> DataFr
     the state per vertex is fixed. The standard error is ``1.04 / sqrt(registers)``. Only vertices with an
     edge have rows.
     """
-    return materialize_alone(graph.edges.sparkSession, lambda: _reach(graph, max_hops, precision))
+    return materialize_alone(graph.edges.sparkSession, lambda: _reach(graph.edges, None, max_hops, precision))
+
+
+def approx_corating_reach(
+    interactions: DataFrame, min_shared: int, max_hops: int = 4, precision: int = 10
+) -> DataFrame:
+    """:func:`approx_reach` in the co-rating graph. Users with the same hot products pass on one merged sketch."""
+
+    def compute() -> DataFrame:
+        overlaps = find_overlaps(interactions, min_shared).stored()
+        return _reach(overlaps.listed, overlaps.crowd, max_hops, precision)
+
+    return materialize_alone(interactions.sparkSession, compute)
 
 
 def distance_index(graph: Graph, k: int = 16) -> DataFrame:
@@ -62,17 +76,34 @@ def approx_path_lengths(index: DataFrame, requests: DataFrame) -> DataFrame:
     return answers.selectExpr("request_id", "hops IS NOT NULL AS connected", "hops")
 
 
-def _reach(graph: Graph, max_hops: int, precision: int) -> DataFrame:
-    fanout = Fanout(arcs(graph.edges).union(degrees(graph).select("id", "id")))
-    merged = fanout.arcs.groupBy("id").agg(F.hll_sketch_agg("neighbor", precision).alias("sketch"))
-    estimates = []
+def _reach(edges: DataFrame, crowd: Crowd | None, max_hops: int, precision: int) -> DataFrame:
+    ids, pass_through_crowd = arcs(edges).select("id"), None
+    if crowd is not None:
+        members = materialize(restrict(crowd.members, crowd.arcs().selectExpr("id AS profile")))
+        ids = ids.union(members.select("user_id"))
+        pass_through_crowd = partial(_through_profiles, members, Fanout(crowd.arcs()))
+    sketches, estimates = materialize(ids.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))), []
+    fanout = Fanout(arcs(edges).union(sketches.select("id", "id")))
     for hops in range(1, max_hops + 1):
-        sketches = materialize(merged)
+        heard = fanout.send(sketches).select("neighbor", "sketch")
+        if pass_through_crowd:
+            heard = heard.union(pass_through_crowd(sketches))
+        sketches = materialize(_merged(heard, "neighbor"))
         estimates.append(sketches.selectExpr("id", f"{hops}L AS hops", f"{_ESTIMATE} AS reach"))
-        merged = fanout.send(sketches).groupBy("neighbor").agg(F.hll_union_agg("sketch")).toDF("id", "sketch")
     return union_all(estimates).withColumn("reach", F.max("reach").over(Window.partitionBy("id").orderBy("hops")))
 
 
+def _through_profiles(members: DataFrame, links: Fanout, sketches: DataFrame) -> DataFrame:
+    """``user_id, sketch``: for each member, one sketch of everyone in the profiles linked to theirs."""
+    of_profiles = _merged(members.withColumnRenamed("user_id", "id").join(sketches, "id"), "profile")
+    around = materialize(_merged(links.send(of_profiles), "neighbor"))
+    return members.join(around.toDF("profile", "sketch"), "profile").select("user_id", "sketch")
+
+
+def _merged(sketches: DataFrame, key: str) -> DataFrame:
+    return sketches.groupBy(key).agg(F.hll_union_agg("sketch")).toDF("id", "sketch")
+
+
 def _landmarks_by_joins(edges: DataFrame, k: int) -> DataFrame:
     """Offer each vertex's newest landmarks to its neighbours, who keep their best ``k``, until none is taken."""
     fanout = Fanout(arcs(edges))

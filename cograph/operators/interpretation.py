@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cograph.graph import Graph
 from cograph.operators.components import cluster_sizes
-from cograph.operators.overlap import common_products, holdings
+from cograph.operators.holdings import common_products, holdings
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, row_count
 from cograph.plans.shapes import restrict, with_ends

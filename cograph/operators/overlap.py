@@ -1,196 +1,88 @@
-"""The exact number of products that pairs of users share, without pairing the raters of a best seller.
+"""The exact number of products that pairs of users share."""
 
-This is a prefix-filtered similarity join (Chaudhuri, Ganti and Kaushik, 2006). Each user *withholds* up
-to ``min_shared - 1`` of their most popular hot products and *probes* with the rest. Two users who share
-``min_shared`` products both probe with the least popular of them, so matching the probes finds every pair
-that matters. Withheld products are then looked up for those pairs alone.
-
-Most users are *light*: they have few products and probe with no hot one, so everyone they meet fits a
-bounded list, which is sorted and counted in place. The others meet each other through a tiled self-join.
-"""
-
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.graph import arcs
-from cograph.plans.pairing import tiled_pairs
-from cograph.plans.ranking import top_per_group
-from cograph.plans.scratch import materialize, materialize_measuring, row_count
-from cograph.plans.shapes import restrict, spread, with_ends
-from cograph.settings import HOT_GROUP_ROWS
-
-HOLDING = ["user_id", "product_id"]
-
-# Where the overlap needed grows with a user's products, the withheld ones stop at this many. Withholding
-# fewer is always exact, since the rest is probed.
-_MOST_WITHHELD = 64
+from cograph.operators.crowd import Crowd, find_crowd
+from cograph.operators.holdings import holdings
+from cograph.operators.overlap_index import OverlapIndex, overlap_index, with_popularity
+from cograph.plans.scratch import materialize, row_count
+from cograph.plans.shapes import restrict, with_ends
 
 
 @dataclass(frozen=True)
-class ProbeIndex:
-    """Who probes with which product.
+class Overlaps:
+    """All pairs of users with ``min_shared`` products in common, in a form that cliques do not inflate.
 
-    ``held`` is ``user_id, product_id, popularity``, where popularity is 0 unless the product is hot.
-    ``users`` is ``user_id, products, cutoff, withheld, heavy`` for those with enough products. They withhold
-    the products more popular than their cutoff. ``heavy_rows`` counts the holdings of heavy users.
+    ``listed`` is ``src < dst, shared, hot``. If there is a ``crowd``, it stands for the pairs whose ``hot``
+    products alone are enough, and only those of them that also share a cold product are listed.
     """
 
-    held: DataFrame
-    users: DataFrame
+    listed: DataFrame
+    crowd: Crowd | None
     min_shared: int
-    heavy_rows: int
-
-    def probes(self) -> DataFrame:
-        """``user_id, product_id, popularity, member`` for the rows of ``held`` that are not withheld.
-
-        ``member`` orders the users by cutoff, and puts every light user before every heavy one.
-        """
-        member = "(cutoff, heavy, size(withheld) AS withheld, user_id) AS member"
-        probes = self.held.join(self.users, "user_id").where("popularity <= cutoff")
-        return probes.selectExpr(*HOLDING, "popularity", member)
-
-    def candidates(self) -> DataFrame:
-        """``user_id, other_id, probed`` for the pairs that withheld products could lift to ``min_shared``.
-
-        ``probed`` counts the products that both probe with, and ``user_id`` is the earlier ``member``.
-        """
-        found = self._light_candidates()
-        if self.heavy_rows:
-            found = found.unionByName(self.tiled_candidates(self.probes().where("member.heavy"), self.heavy_rows))
-        return found
-
-    def tiled_candidates(self, probes: DataFrame, size: int, also_on: Sequence[str] = ()) -> DataFrame:
-        """The candidates among about ``size`` probes of any users, which must also agree in ``also_on``."""
-        return (
-            tiled_pairs(probes.withColumnRenamed("popularity", "group_rows"), ["product_id", *also_on], size)
-            .groupBy(F.col("low.user_id").alias("user_id"), F.col("high.user_id").alias("other_id"))
-            .agg(F.count("*").alias("probed"), F.min("low.withheld").alias("withheld"))
-            .where(f"probed + withheld >= {self.min_shared}")
-            .drop("withheld")
-        )
-
-    def overlaps(self, candidates: DataFrame) -> DataFrame:
-        """``src < dst, shared`` for the candidates that share enough.
-
-        Common products up to the lower of the two cutoffs were probed by both users. All the others are
-        withheld by the user with that cutoff, so only this user's short list needs looking up.
-        """
-        hot = self.held.where("popularity > 0").selectExpr("user_id AS other_id", "product_id", "true AS found")
-        return (
-            candidates.join(self.users, "user_id")
-            .selectExpr("user_id", "other_id", "probed", "explode_outer(withheld) AS product_id")
-            .join(hot, ["other_id", "product_id"], "left")
-            .groupBy("user_id", "other_id")
-            .agg(F.expr("min(probed) + count(found) AS shared"))
-            .where(f"shared >= {self.min_shared}")
-            .selectExpr("least(user_id, other_id) AS src", "greatest(user_id, other_id) AS dst", "shared")
-        )
-
-    def _light_candidates(self) -> DataFrame:
-        """Send each light user the later raters of their products, and keep those who recur often enough.
-
-        Neither a list of raters nor a light user's products exceed the size of a hot group. Pairs that meet
-        too rarely, which are nearly all, are never shuffled or hashed as rows of their own.
-        """
-        size = row_count(self.held)
-        later_raters = (
-            spread(self.probes().where("popularity = 0"), size, "product_id")
-            .groupBy("product_id")
-            .agg(F.expr("sort_array(collect_list(member)) AS members"))
-            .selectExpr("members.user_id AS raters", "members")
-            .selectExpr("raters", "posexplode(members) AS (place, member)")
-            .where("NOT member.heavy AND place + 1 < size(raters)")
-            .selectExpr(
-                "member.user_id",
-                f"{self.min_shared} - member.withheld AS needed",
-                "slice(raters, place + 2, size(raters)) AS met",
-            )
-        )
-        return (
-            spread(later_raters, size, "user_id")
-            .groupBy("user_id", "needed")
-            .agg(F.expr("sort_array(flatten(collect_list(met))) AS met"))
-            .selectExpr("user_id", "needed", "met", "posexplode(met) AS (place, other_id)")
-            .where("get(met, place + needed - 1) = other_id")
-            .groupBy("user_id", "other_id")
-            .agg(F.expr("count(*) + min(needed) - 1 AS probed"))
-        )
-
-
-def counting_rows(interactions: DataFrame) -> DataFrame:
-    """The rows that name both a user and a product."""
-    return interactions.where("user_id IS NOT NULL AND product_id IS NOT NULL")
-
-
-def holdings(interactions: DataFrame) -> DataFrame:
-    """The distinct ``user_id, product_id`` pairs with neither null."""
-    return counting_rows(interactions).select(*HOLDING).distinct()
-
-
-def product_counts(held: DataFrame) -> DataFrame:
-    """``id, products``: the number of rows of each user."""
-    return materialize(held.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("products")))
-
-
-def probe_index(interactions: DataFrame, min_shared: int, min_share: float = 0.0, min_products: int = 1) -> ProbeIndex:
-    """Decide for each user with at least ``min_shared`` and ``min_products`` products which to withhold.
-
-    With ``min_share``, only pairs that have that share of each user's products in common are sure to be
-    found, which lets users with many products withhold more.
-    """
-    if min_shared < 1:
-        raise ValueError(f"min_shared must be at least 1, got {min_shared}")
-    hot_rows = HOT_GROUP_ROWS.of(interactions.sparkSession)
-    # Any order of the products gives the same result, so repeats need not be removed to count them.
-    popularity = counting_rows(interactions).groupBy("product_id").agg(F.count("*").alias("popularity"))
-    hot = materialize(popularity.where(f"popularity > {hot_rows}"))
-    held = materialize(holdings(interactions).join(hot, "product_id", "left").fillna(0, "popularity"))
-
-    longest = max(min_shared, _MOST_WITHHELD + 1) if min_share else min_shared
-    leading = (
-        top_per_group(held.where("popularity > 0"), ["user_id"], [F.desc("popularity")], longest)
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list((popularity, product_id)), false) AS leading"))
-    )
-    needed = f"int(least(greatest(floor(products * {min_share}D), {min_shared}), {longest}))"
-    users, heavy = materialize_measuring(
-        held.groupBy("user_id")
-        .agg(F.count("*").alias("products"))
-        .where(f"products >= {max(min_shared, min_products)}")
-        .join(leading, "user_id", "left")
-        .selectExpr("*", f"coalesce(get(leading, {needed} - 1).popularity, 0) AS cutoff")
-        .selectExpr(
-            "user_id",
-            "products",
-            "cutoff",
-            "coalesce(filter(leading, product -> product.popularity > cutoff).product_id, array()) AS withheld",
-            f"cutoff > 0 OR products > {hot_rows} AS heavy",
-        ),
-        held=F.expr("sum(IF(heavy, products, 0))"),
-    )
-    return ProbeIndex(held, users, min_shared, heavy["held"] or 0)
+
+    @classmethod
+    def of(cls, index: OverlapIndex) -> "Overlaps":
+        """The overlaps among the users of an index."""
+        crowd = find_crowd(index) if index.is_crowded else None
+        return cls(index.verified(index.candidates()), crowd, index.min_shared)
+
+    def stored(self) -> "Overlaps":
+        """The same overlaps, computed once for several uses."""
+        return Overlaps(materialize(self.listed), self.crowd, self.min_shared)
+
+    def pairs(self) -> DataFrame:
+        """``src < dst, shared`` for every pair."""
+        listed = self.listed.drop("hot")
+        return listed if self.crowd is None else _strongest(listed.union(self.crowd.pairs()))
+
+    def skeleton(self) -> DataFrame:
+        """Enough of :meth:`pairs` to hold their maximum spanning forest. Others may have too low a ``shared``."""
+        listed = self.listed.drop("hot")
+        return listed if self.crowd is None else _strongest(listed.union(self.crowd.skeleton()))
+
+    def pair_counts(self) -> DataFrame:
+        """``shared, pairs``: how many pairs have each overlap."""
+        counts = self.listed.selectExpr("shared", "1L AS pairs")
+        if self.crowd is not None:
+            counted_twice = self.listed.where(F.col("hot") >= self.min_shared).selectExpr("hot", "-1L")
+            counts = counts.union(self.crowd.pair_counts()).union(counted_twice)
+        return counts.groupBy("shared").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
+
+
+def find_overlaps(interactions: DataFrame, min_shared: int) -> Overlaps:
+    """The overlaps of at least ``min_shared`` distinct products in ``user_id, product_id`` rows."""
+    return Overlaps.of(overlap_index(with_popularity(interactions), min_shared))
 
 
 def pair_overlap(interactions: DataFrame, min_shared: int) -> DataFrame:
     """``src < dst, shared`` for every pair of users with at least ``min_shared`` distinct products in common."""
-    index = probe_index(interactions, min_shared)
-    return index.overlaps(index.candidates())
+    return find_overlaps(interactions, min_shared).pairs()
 
 
 def overlap_around(interactions: DataFrame, users: DataFrame, min_shared: int) -> DataFrame:
     """The rows of :func:`pair_overlap` with at least one end among ``users``, which has each ``user_id`` once.
 
-    Only the products of those users are matched, so the cost follows the size of a change.
+    Those users are matched against the other raters of their products, who never meet each other. Pass the
+    result of :func:`rows_around`, so that the cost follows the size of a change.
     """
-    return pairs_touching(pair_overlap(materialize(rows_around(interactions, users)), min_shared), users)
+    index = overlap_index(with_popularity(interactions), min_shared)
+    probes = index.probes().join(users.selectExpr("user_id", "true AS chosen"), "user_id", "left")
+    candidates = index.tiled_candidates(probes, row_count(index.held), asks="chosen IS NOT NULL")
+    return index.verified(candidates).drop("hot")
 
 
-def rows_around(interactions: DataFrame, users: DataFrame) -> DataFrame:
-    """Everyone's rows for the products that ``users`` rated: all that their overlaps depend on."""
-    return restrict(interactions, interactions.join(users, "user_id", "left_semi").select("product_id"))
+def rows_around(interactions: DataFrame, own: DataFrame, min_shared: int) -> DataFrame:
+    """The rows on which the overlaps of some users depend, given all of those users' ``own`` rows.
+
+    A user with fewer than ``min_shared`` products can have no edge, and so brings in no rows.
+    """
+    own = materialize(holdings(own))
+    active = restrict(own, own.groupBy("user_id").count().where(F.col("count") >= min_shared).select("user_id"))
+    return materialize(restrict(interactions, active.select("product_id")))
 
 
 def pairs_touching(pairs: DataFrame, users: DataFrame) -> DataFrame:
@@ -199,25 +91,5 @@ def pairs_touching(pairs: DataFrame, users: DataFrame) -> DataFrame:
     return marked.where("src_listed OR dst_listed").select(*pairs.columns)
 
 
-def common_products(pairs: DataFrame, held: DataFrame) -> DataFrame:
-    """``src, dst, product_id`` for each two rows of ``held`` in which the ends of a pair hold the same product.
-
-    Each further column ``x`` of ``held`` comes back as ``one_x`` and ``other_x``, for the two ends in no
-    fixed order. The end with fewer products is listed and the other is looked up, so a bulk account is
-    not read once per partner.
-    """
-    pairs = materialize(pairs)
-    held = materialize(restrict(held, arcs(pairs).selectExpr("id AS user_id")))
-    sides = with_ends(pairs, product_counts(held)).selectExpr(
-        "src",
-        "dst",
-        "IF(src_products <= dst_products, src, dst) AS one",
-        "IF(src_products <= dst_products, dst, src) AS other",
-    )
-
-    def held_by(side: str) -> DataFrame:
-        payload = {name: f"{side}_{name}" for name in held.columns if name not in HOLDING}
-        return held.withColumnsRenamed(payload | {"user_id": side})
-
-    listed = spread(sides, row_count(pairs), "src", "dst").join(held_by("one"), "one")
-    return listed.join(held_by("other"), ["other", "product_id"]).drop("one", "other")
+def _strongest(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("src", "dst").agg(F.max("shared").alias("shared"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.graph import Graph
-from cograph.operators.overlap import counting_rows, holdings, pair_overlap
+from cograph.operators.holdings import counting_rows, holdings
+from cograph.operators.overlap import pair_overlap
 from cograph.plans.ranking import id_lists
 from cograph.plans.scratch import materialize_alone, materialize_measuring
 

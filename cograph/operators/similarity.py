@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.graph import Graph, arcs
-from cograph.operators.overlap import HOLDING, ProbeIndex, holdings, probe_index, product_counts
+from cograph.operators.crowd import Crowd
+from cograph.operators.holdings import HOLDING, holdings, product_counts
+from cograph.operators.overlap import Overlaps
+from cograph.operators.overlap_index import OverlapIndex, overlap_index, with_popularity
 from cograph.operators.structure import degrees
 from cograph.plans.ranking import top_per_group, with_group_rank
 from cograph.plans.scratch import materialize, row_count
@@ -25,8 +28,13 @@ def similar_users(interactions: DataFrame, k: int = 10, min_shared: int = 3) ->
 
     Only users with at least ``min_shared`` products in common are considered.
     """
-    pairs = _similarities(probe_index(interactions, min_shared))
-    candidates = arcs(pairs, "shared", "similarity").withColumnsRenamed({"id": "user_id", "neighbor": "other_id"})
+    index = overlap_index(with_popularity(interactions), min_shared)
+    overlaps = Overlaps.of(index)
+    candidates = arcs(overlaps.listed, "shared").toDF("src", "dst", "shared")
+    if overlaps.crowd is not None:
+        candidates = candidates.union(_best_in_crowd(overlaps.crowd, k))
+        candidates = candidates.groupBy("src", "dst").agg(F.max("shared").alias("shared"))
+    candidates = _similarities(candidates, index).withColumnsRenamed({"src": "user_id", "dst": "other_id"})
     best = top_per_group(candidates, ["user_id"], [F.desc("similarity"), "other_id"], k)
     return best.select("user_id", "other_id", "rank", "shared", "similarity")
 
@@ -39,7 +47,8 @@ def lookalike_pairs(interactions: DataFrame, min_similarity: float = 0.5, min_pr
     cannot fill a bucket.
     """
     min_shared = max(1, math.floor(2 * min_products * min_similarity / (1 + min_similarity)))
-    pairs = _similarities(probe_index(interactions, min_shared, min_similarity, min_products))
+    index = overlap_index(with_popularity(interactions), min_shared, min_similarity, min_products)
+    pairs = _similarities(Overlaps.of(index).pairs(), index)
     return pairs.where(F.col("similarity") >= min_similarity).drop("shared")
 
 
@@ -58,8 +67,21 @@ def neighbor_recommendations(graph: Graph, interactions: DataFrame, k: int = 5)
     return best.select(*HOLDING, "rank", "votes")
 
 
-def _similarities(index: ProbeIndex) -> DataFrame:
-    pairs = with_ends(index.overlaps(index.candidates()), index.users.selectExpr("user_id AS id", "products"))
+def _best_in_crowd(crowd: Crowd, k: int) -> DataFrame:
+    """``src, dst, shared``: for each member, all others who could be among their ``k`` best by hot products alone.
+
+    At one overlap, similarity falls with the other's number of products. So the first ``k + 1`` users by that
+    number and their id serve every member of a profile, who may be one of them.
+    """
+    order = ["products", "dst"]
+    leaders = top_per_group(crowd.members.toDF("dst", "products", "neighbor"), ["neighbor"], order, k + 1)
+    offered = top_per_group(crowd.arcs().join(materialize(leaders), "neighbor"), ["id", "shared"], order, k + 1)
+    members = crowd.members.selectExpr("user_id AS src", "profile AS id")
+    return members.join(materialize(offered), "id").where("src <> dst").select("src", "dst", "shared")
+
+
+def _similarities(pairs: DataFrame, index: OverlapIndex) -> DataFrame:
+    pairs = with_ends(pairs, index.users.selectExpr("user_id AS id", "products"))
     return pairs.selectExpr("src", "dst", "shared", "shared / (src_products + dst_products - shared) AS similarity")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cograph.functions.times import microseconds, month_start, time_slot, utc_month
 from cograph.operators.components import cluster_members, cluster_sizes
-from cograph.operators.overlap import HOLDING, common_products, counting_rows, probe_index
+from cograph.operators.holdings import HOLDING, common_products, counting_rows
+from cograph.operators.overlap_index import overlap_index, with_popularity
 from cograph.operators.projection import MIN_SHARED, build_graph
 from cograph.plans.contraction import component_labels
 from cograph.plans.ranking import top_per_group
@@ -56,7 +57,7 @@ def lockstep_pairs(ratings: DataFrame, min_shared: int = MIN_SHARED, within: tim
         .groupBy(*HOLDING, time_slot("rated_at", within).alias("slot"))
         .agg(F.expr("min(unix_micros(rated_at)) AS first"), F.expr("max(unix_micros(rated_at)) AS last"))
     )
-    index = probe_index(spans, min_shared)
+    index = overlap_index(with_popularity(spans), min_shared)
     probes = index.probes().join(spans, HOLDING).withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
     candidates = index.tiled_candidates(probes, row_count(spans), also_on=["slot"])
     pairs = candidates.selectExpr("least(user_id, other_id) AS src", "greatest(user_id, other_id) AS dst")
@@ -107,7 +108,7 @@ def window_clusters(ratings: DataFrame, months: int = 6, min_shared: int = MIN_S
 def cluster_lineage(memberships: DataFrame) -> DataFrame:
     """Give the monthly clusters ``month, id, cluster_id`` identities that last.
 
-    Returns ``month, cluster_id, lineage, event, predecessors, size, members``. An earlier cluster is a
+    Returns ``month, cluster_id, lineage, event, predecessors, size``. An earlier cluster is a
     predecessor if at least half of the smaller of the two came straight from it, even after months in no
     cluster. Each cluster claims the predecessor that gave it most members, and the earliest, then largest,
     claim inherits the ``lineage``, which reads ``<first month>/<first cluster id>``. The ``event`` is
@@ -136,8 +137,7 @@ def cluster_lineage(memberships: DataFrame) -> DataFrame:
                     WHEN predecessors > 1 THEN 'merged'
                     WHEN add_months(earlier.month, 1) < cluster_id.month THEN 'returned' ELSE 'continued' END"""
     return (
-        cluster_members(members)
-        .join(claims, "cluster_id", "left")
+        sizes.join(claims, "cluster_id", "left")
         .join(founders, "cluster_id", "left")
         .withColumn("founder", F.coalesce("founder", "cluster_id"))
         .selectExpr(
@@ -147,6 +147,5 @@ def cluster_lineage(memberships: DataFrame) -> DataFrame:
             f"{event} AS event",
             "coalesce(predecessors, 0) AS predecessors",
             "size",
-            "members",
         )
     )

@@ -1,11 +1,12 @@
 """Help with choosing how many shared products make an edge."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cograph.graph import Graph
 from cograph.kernels.forests import heaviest_forest
-from cograph.operators.overlap import holdings, pair_overlap
+from cograph.operators.overlap import Overlaps, find_overlaps
+from cograph.operators.overlap_index import overlap_index, with_popularity
 from cograph.operators.projection import threshold_edges, vertices
 from cograph.plans.contraction import component_labels, merge_summaries
 from cograph.plans.pairing import tiled_pairs
@@ -40,18 +41,13 @@ def threshold_profile(interactions: DataFrame, lowest: int = 3, highest: int = 1
     """``min_shared, edges, linked_users, components, largest``: the co-rating graph at each threshold.
 
     Components of one user are not counted. Overlaps are computed once, and the components at all
-    thresholds come from a single labelling of their backbone.
+    thresholds come from a single labelling of their backbone. Cliques are counted, not listed.
     """
-    pairs = materialize(pair_overlap(interactions, lowest))
+    overlaps = find_overlaps(interactions, lowest).stored()
     reached = F.expr(f"explode(sequence({lowest}L, least(shared, {highest})))")
-    edges = (
-        pairs.groupBy("shared")
-        .count()
-        .withColumn("min_shared", reached)
-        .groupBy("min_shared")
-        .agg(F.sum("count").alias("edges"))
-    )
-    layers = overlap_backbone(pairs).withColumn("min_shared", reached)
+    edges = overlaps.pair_counts().withColumn("min_shared", reached).groupBy("min_shared").agg(F.sum("pairs"))
+    edges = edges.toDF("min_shared", "edges")
+    layers = overlap_backbone(overlaps.skeleton()).withColumn("min_shared", reached)
     layers = layers.selectExpr("struct(min_shared, src AS id) AS src", "struct(min_shared, dst AS id) AS dst")
     shapes = (
         component_labels(layers)
@@ -68,14 +64,14 @@ def strongest_pairs_graph(interactions: DataFrame, pairs: int) -> tuple[Graph, i
     """The co-rating graph at the highest threshold that at least ``pairs`` pairs reach, and that threshold.
 
     With fewer overlapping pairs than that, the threshold is 1. The far more numerous weak pairs are never
-    listed: the busiest users give a threshold that is sure to be reached, and the search starts above it.
+    listed: the busiest users give a threshold that is sure to be reached, and the search starts there.
     """
-    held = materialize(holdings(interactions))
+    held = with_popularity(interactions)
     assured = _nth_largest(_overlaps_of_busiest(held, 4 * pairs), pairs) or 1
-    overlaps = materialize(pair_overlap(held, assured + 1))
+    overlaps = materialize(Overlaps.of(overlap_index(held, max(assured, 2))).pairs())
     min_shared = _nth_largest(overlaps, pairs)
     if min_shared is None:
-        overlaps, min_shared = pair_overlap(held, assured), assured
+        overlaps, min_shared = Overlaps.of(overlap_index(held, 1)).pairs(), 1
     return Graph(vertices(held), materialize(threshold_edges(overlaps, min_shared))), min_shared
 
 
@@ -85,9 +81,9 @@ def _best_per(edges: DataFrame, *keys: str) -> DataFrame:
 
 def _overlaps_of_busiest(held: DataFrame, users: int) -> DataFrame:
     busiest = held.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(users)
-    rows = held.join(busiest, "user_id", "left_semi").selectExpr("product_id", "user_id AS member", "1 AS group_rows")
-    rows = materialize(rows)
-    return tiled_pairs(rows, ["product_id"], row_count(rows)).groupBy("low", "high").agg(F.count("*").alias("shared"))
+    rows = held.join(busiest, "user_id", "left_semi").selectExpr("product_id", "user_id AS member")
+    rows = rows.withColumn("group_rows", F.count("*").over(Window.partitionBy("product_id")))
+    return tiled_pairs(rows, ["product_id"], row_count(held)).groupBy("low", "high").agg(F.count("*").alias("shared"))
 
 
 def _nth_largest(overlaps: DataFrame, n: int) -> int | None:

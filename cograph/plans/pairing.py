@@ -9,27 +9,30 @@ from cograph.plans.shapes import most_tasks, spread
 from cograph.settings import HOT_GROUP_ROWS
 
 
-def tiled_pairs(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def tiled_pairs(rows: DataFrame, keys: Sequence[str], size: int, asks: str = "true") -> DataFrame:
     """Match about ``size`` rows on ``keys``; each match comes once, as ``keys, low, high``.
 
     ``rows`` has the keys, a ``member`` that is unique within its key, and ``group_rows``, one
     estimate per key of its number of rows. ``low`` and ``high`` are the two members, in order.
+    Two rows for neither of which the condition ``asks`` holds are not even compared.
 
     A hot key's members are hashed into blocks, and each pair of blocks is a tile with a join key of
-    its own. Both sides of the join read the same shuffle.
+    its own. If all rows ask, both sides of the join read the same shuffle.
     """
     spark = rows.sparkSession
     most_blocks = math.isqrt(4 * most_tasks(spark))
     blocks = f"CAST(greatest(1, least(ceil(group_rows / {HOT_GROUP_ROWS.of(spark)}), {most_blocks})) AS int)"
+    own, other = f"pmod(hash(member), {blocks}) AS block", f"explode(sequence(0, {blocks} - 1)) AS other"
     tile = [*keys, "tile_row", "tile_column"]
-    tiles = rows.selectExpr(
-        *keys, "member", f"pmod(hash(member), {blocks}) AS block", f"explode(sequence(0, {blocks} - 1)) AS other"
-    ).selectExpr(*keys, "least(block, other) AS tile_row", "greatest(block, other) AS tile_column", "member", "block")
+    tiles = rows.selectExpr(*keys, "member", f"{asks} AS asks", own, other).selectExpr(
+        *keys, "least(block, other) AS tile_row", "greatest(block, other) AS tile_column", "member", "block", "asks"
+    )
     tiles = spread(tiles, size, *tile)
     return (
-        tiles.toDF(*tile, "low", "low_block")
+        tiles.where("asks")
+        .toDF(*tile, "one", "one_block", "one_asks")
         .hint("merge")
-        .join(tiles.toDF(*tile, "high", "high_block"), tile)
-        .where("low < high AND (low_block <> high_block OR tile_row = tile_column)")
-        .select(*keys, "low", "high")
+        .join(tiles.toDF(*tile, "other", "other_block", "other_asks"), tile)
+        .where("(one < other OR NOT other_asks) AND (one_block <> other_block OR tile_row = tile_column)")
+        .selectExpr(*keys, "least(one, other) AS low", "greatest(one, other) AS high")
     )

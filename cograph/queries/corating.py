@@ -116,7 +116,8 @@ THRESHOLD_PROFILE_SQL = sql.statement(
 
 def overlap_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest of strongest overlaps, from which the components at any threshold from 3 up can be read."""
-    return thresholds.overlap_backbone(pair_overlap(spark, data_dir))
+    overlaps = overlap.find_overlaps(inputs.ratings(spark, data_dir), inputs.LOOSE_MIN_SHARED)
+    return thresholds.overlap_backbone(overlaps.skeleton())
 
 
 def club_graph(spark: SparkSession, data_dir: str) -> DataFrame:

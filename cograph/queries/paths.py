@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cograph.operators import distances, paths
-from cograph.operators.projection import build_graph
 from cograph.plans.scratch import scratch_path
 from cograph.queries import inputs, sql
 from cograph.sources.tables import read_table
@@ -99,4 +98,4 @@ def approx_path_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many users each user reaches within 1 to 4 hops, when 3 shared products make an edge."""
-    return distances.approx_reach(build_graph(inputs.ratings(spark, data_dir), inputs.LOOSE_MIN_SHARED))
+    return distances.approx_corating_reach(inputs.ratings(spark, data_dir), inputs.LOOSE_MIN_SHARED)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cograph.operators.overlap import HOLDING, common_products, pair_overlap, pairs_touching, rows_around
+from cograph.operators.holdings import HOLDING, common_products
+from cograph.operators.overlap import overlap_around, rows_around
 from cograph.operators.projection import MIN_SHARED
 from cograph.operators.temporal import timed_rows
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize
+from cograph.plans.shapes import restrict
 from cograph.sources.versioned import VersionedTable
 from cograph.streaming.batches import start_batches
 
@@ -17,7 +19,7 @@ class EdgeFormation:
     """Keeps ``src < dst, formed_at``: when each linked pair first had ``min_shared`` products in common.
 
     A user holds a product from their earliest rating of it, and two users share it from the later of their
-    two times. A batch revisits only the pairs of the users who appear in it.
+    two times. A batch revisits only the pairs of the users whose holdings it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_shared: int = MIN_SHARED):
@@ -36,16 +38,18 @@ class EdgeFormation:
         return self._edges.read()
 
     def _absorb(self, ratings: DataFrame, version: int) -> None:
-        users = materialize(ratings.select("user_id").distinct())
-        stored = self._held.read(version - 1).withColumn("stored", F.col("since"))
-        held = materialize(
-            rows_around(stored.unionByName(ratings, allowMissingColumns=True), users)
+        stored = restrict(self._held.read(version - 1, near=ratings), ratings.select("user_id"))
+        own = materialize(
+            stored.withColumn("stored", F.col("since"))
+            .unionByName(ratings, allowMissingColumns=True)
             .groupBy(*HOLDING)
             .agg(F.min("since").alias("since"), F.min("stored").alias("stored"))
         )
-        self._held.merge(held.where("NOT since <=> stored"), version=version)
-        pairs = pairs_touching(pair_overlap(held, self._min_shared), users)
-        sharing = common_products(pairs, held.drop("stored"))
+        news = own.where("NOT since <=> stored")
+        self._held.merge(news, version=version)
+        users = materialize(news.select("user_id").distinct())
+        around = rows_around(self._held.read(version), own.join(users, "user_id", "left_semi"), self._min_shared)
+        sharing = common_products(overlap_around(around, users, self._min_shared).drop("shared"), around)
         sharing = sharing.selectExpr("src", "dst", "greatest(one_since, other_since) AS formed_at")
         earliest = top_per_group(sharing, ["src", "dst"], ["formed_at"], self._min_shared)
         self._edges.merge(earliest.where(F.col("rank") == self._min_shared), version=version)

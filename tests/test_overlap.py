@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 from cograph.operators import overlap, projection, thresholds
+from cograph.operators.holdings import common_products, holdings
+from cograph.operators.overlap_index import overlap_index, with_popularity
 from cograph.session import session_settings
 from cograph.settings import HOT_GROUP_ROWS
 from tests import brute_force
@@ -42,9 +44,9 @@ def test_equally_popular_products_are_counted_once(spark, tight_bounds):
 
 def test_the_raters_of_best_sellers_are_never_paired(spark):
     everyone = spark.range(20_000).selectExpr("id AS user_id", "explode(array(-1L, -2L, id div 2)) AS product_id")
-    index = overlap.probe_index(everyone, 3)
+    index = overlap_index(with_popularity(everyone), 3)
     assert index.probes().where("product_id < 0").isEmpty()
-    assert_rows(index.overlaps(index.candidates()).groupBy("shared").count(), [(3, 10_000)])
+    assert_rows(index.verified(index.candidates()).groupBy("shared").count(), [(3, 10_000)])
 
 
 def test_a_threshold_below_one_is_refused(spark):
@@ -62,8 +64,8 @@ def test_overlaps_around_chosen_users(spark, any_bounds):
 def test_common_products(spark):
     pairs, asked = skewed_pairs(8), [(1, 2), (3, BIG), (4, 12345)]
     sets = brute_force.product_sets(pairs)
-    held = overlap.holdings(interactions_of(spark, pairs))
-    found = overlap.common_products(frame(spark, asked, "src long, dst long"), held)
+    held = holdings(interactions_of(spark, pairs))
+    found = common_products(frame(spark, asked, "src long, dst long"), held)
     expected = [(a, b, product) for a, b in asked for product in sets[a] & sets.get(b, set())]
     assert_rows(found.select("src", "dst", "product_id"), expected)
 

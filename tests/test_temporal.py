@@ -73,7 +73,5 @@ def test_identities_last_through_splits_merges_and_returns(spark):
         (4, [1, 30, 31], "2024-04/1", "born", 0),
     ]
     rows = [(date(2024, month, 1), member, members[0]) for month, members, *_ in history for member in members]
-    expected = [
-        (date(2024, month, 1), ids[0], *story, len(ids), ",".join(map(str, ids))) for month, ids, *story in history
-    ]
+    expected = [(date(2024, month, 1), ids[0], *story, len(ids)) for month, ids, *story in history]
     assert_rows(temporal.cluster_lineage(frame(spark, rows, "month date, id long, cluster_id long")), expected)
