@@ -2,25 +2,29 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cograph.graph import Graph, arcs
-from cograph.operators.overlap import holdings
+from cograph.operators.holdings import holdings
+from cograph.plans.messaging import Fanout
+from cograph.plans.ranking import with_rank
 from cograph.plans.scratch import materialize, row_count
 
-# Each kind of evidence is written as this many tokens, divided by share. That bounds a user's profile.
-_TOKENS_PER_KIND = 20
+_VOCABULARY = "rank long, kind string, value string"
 
 
 def user_profiles(
     users: DataFrame, interactions: DataFrame, products: DataFrame, graph: Graph, declared: DataFrame
 ) -> DataFrame:
-    """``user_id, tokens`` for all ``users``: the categories that they and their neighbours rate and declare.
+    """``user_id, kind, value, share``: each category's exact share in what users and their neighbours rate and declare.
 
-    ``declared`` is ``user_id, interest`` and must hold only labels that may be trained on. Popular products
-    say little about taste, so a product's weight falls with its number of raters.
+    A user without any evidence has one row with nulls. ``declared`` is ``user_id, interest`` and must hold only
+    labels that may be trained on. Popular products say little about taste, so a product's weight falls with its
+    number of raters.
     """
     held = materialize(holdings(interactions))
     telling = materialize(
@@ -33,37 +37,51 @@ def user_profiles(
     heard = own.selectExpr("user_id AS id", "'neighbor rates' AS kind", "value", "share AS weight").union(
         declared.where("interest IS NOT NULL").selectExpr("user_id", "'neighbor declares'", "interest", "1D")
     )
-    around = _shares(arcs(graph.edges).join(heard, "id").withColumnRenamed("neighbor", "user_id"))
-    tokens = f"array_repeat(concat(kind, ' ', value), int(round(share * {_TOKENS_PER_KIND})))"
-    profiles = own.union(around).groupBy("user_id").agg(F.expr(f"flatten(collect_list({tokens})) AS tokens"))
-    everyone = users.select("user_id").join(profiles, "user_id", "left")
-    return materialize(everyone.withColumn("tokens", F.expr("coalesce(tokens, array('no evidence'))")))
+    around = _shares(Fanout(arcs(graph.edges)).send(heard).withColumnRenamed("neighbor", "user_id"))
+    return materialize(users.select("user_id").join(own.union(around), "user_id", "left"))
 
 
 def train_interest_model(profiles: DataFrame, declared: DataFrame, model_path: str) -> None:
-    """Fit a multinomial logistic model from profiles to the non-null ``interest`` of ``declared``, and save it."""
-    examples = materialize(profiles.join(declared.select("user_id", "interest").dropna(), "user_id"))
+    """Fit a multinomial logistic model from profiles to the non-null ``interest`` of ``declared``, and save it.
+
+    Every kind and value that a labelled user has is a feature, however rare.
+    """
+    labelled = declared.select("user_id", "interest").dropna()
+    profiles = materialize(profiles.join(labelled, "user_id", "left_semi"))
+    vocabulary = with_rank(profiles.select("kind", "value").dropna().distinct(), ["kind", "value"])
+    vocabulary.write.parquet(f"{model_path}/vocabulary")
+    examples = materialize(feature_vectors(profiles, model_path).join(labelled, "user_id"))
     if row_count(examples):
         labels = StringIndexer(inputCol="interest", outputCol="label").fit(examples)
         stages = [
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=4096),
             LogisticRegression(family="multinomial", maxIter=20, regParam=0.02),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
         ]
         examples = labels.transform(examples)
     else:
         stages = [SQLTransformer(statement="SELECT *, string(NULL) AS predicted FROM __THIS__")]
-    Pipeline(stages=stages).fit(examples).save(model_path)
+    Pipeline(stages=stages).fit(examples).save(f"{model_path}/classifier")
 
 
 def predict_interests(profiles: DataFrame, model_path: str) -> DataFrame:
     """``user_id, predicted``: one of the training labels, or null if there were none."""
-    return PipelineModel.load(model_path).transform(profiles).select("user_id", "predicted")
+    classifier = PipelineModel.load(f"{model_path}/classifier")
+    return classifier.transform(feature_vectors(profiles, model_path)).select("user_id", "predicted")
+
+
+def feature_vectors(profiles: DataFrame, model_path: str) -> DataFrame:
+    """``user_id, features``: the shares as a sparse vector, each at its rank in the model's vocabulary."""
+    vocabulary = profiles.sparkSession.read.schema(_VOCABULARY).parquet(f"{model_path}/vocabulary")
+    known = "sort_array(collect_list(IF(rank IS NULL, NULL, (rank, share)))) AS known"
+    users = profiles.join(vocabulary, ["kind", "value"], "left").groupBy("user_id").agg(F.expr(known))
+    # Spark has no function that makes a sparse vector, but it reads one from the JSON of its stored form.
+    stored = f"named_struct('type', 0, 'size', {vocabulary.count() + 1}, 'indices', known.rank, 'values', known.share)"
+    parsed = F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), StructType().add("vector", VectorUDT()))
+    return users.select("user_id", parsed["vector"].alias("features"))
 
 
 def _shares(evidence: DataFrame) -> DataFrame:
-    """``user_id, kind, value, share``: each value's part of a kind's weight, where it is worth a token."""
+    """``user_id, kind, value, share``: each value's part of a kind's weight."""
     sums = materialize(evidence.groupBy("user_id", "kind", "value").agg(F.sum("weight").alias("weight")))
     totals = sums.groupBy("user_id", "kind").agg(F.sum("weight").alias("total"))
-    shares = sums.join(totals, ["user_id", "kind"]).selectExpr("user_id", "kind", "value", "weight / total AS share")
-    return shares.where(F.col("share") * _TOKENS_PER_KIND >= 0.5)
+    return sums.join(totals, ["user_id", "kind"]).selectExpr("user_id", "kind", "value", "weight / total AS share")

@@ -2,20 +2,22 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from cograph.learning import embeddings, tastes
+from cograph.learning import embeddings, interests, tastes
 from cograph.queries import learning
 from tests import brute_force
 from tests.support import (
     BIG,
     LONE,
     MIXED,
+    assert_rows,
     at,
+    frame,
     graph_of,
     interactions_of,
     random_edges,
@@ -78,15 +80,42 @@ def test_every_vertex_gets_a_unit_vector(spark, any_bounds):
     assert all(len(vector) == 32 and math.hypot(*vector) == pytest.approx(1) for vector in vectors.values())
 
 
-def test_memberships_are_graded_and_a_best_seller_says_nothing(spark):
+def test_memberships_are_graded_and_every_holding_counts(spark):
     groups = [(10 * g + member, 100 * g + item) for g in range(1, 13) for member in range(4) for item in range(8)]
     between = [(BIG, 100), (BIG, 101), (BIG, 102), (BIG, 200), (BIG, 200), (None, 100), (7, None)]
     best_seller = [(user, 42) for user, _ in groups] + [(BIG, 42), (5, 42)]
     model = tastes.fit_tastes(interactions_of(spark, groups + between + best_seller))
+    sets = brute_force.product_sets(groups + between + best_seller)
+    assert_rows(model.memberships.dropna().groupBy("user_id").sum("weight"), [(user, 1.0) for user in sets])
+    raters = Counter(product for products in sets.values() for product in products)
+    assert_rows(model.products.groupBy("product_id").sum("ratings"), [(item, float(raters[item])) for item in raters])
+
     weights = {row[:2]: row[2] for row in rows_of(model.memberships)}
-    members = {(user, user - user % 10): 1 for user, _ in groups}
-    assert weights == pytest.approx(members | {(BIG, 10): 0.75, (BIG, 20): 0.25, (5, None): 1})
-    assert dict(rows_of(model.typical_products(4)))[10] == "100,101,102,103"
+    assert all(weights[user, user // 10 - 1] > 0.99 for user, _ in groups)
+    assert (weights[BIG, 0], weights[BIG, 1]) == pytest.approx((0.75, 0.25), abs=0.02)
+    assert dict(rows_of(model.typical_products(5)))[2] in ("42,300,301,302,303", "300,301,302,303,304")
+
+
+def test_without_any_group_all_users_share_one_cluster(spark):
+    assert_rows(tastes.fit_tastes(interactions_of(spark, [(1, 5), (2, 6)])).memberships, [(1, 0, 1.0), (2, 0, 1.0)])
+    assert_rows(tastes.fit_tastes(interactions_of(spark, [])).memberships, [])
+
+
+def test_every_sample_user_has_whole_memberships_in_described_clusters(spark, tiny_dir):
+    users = brute_force.product_sets(table_rows(tiny_dir, "ratings", "user_id", "product_id"))
+    totals = learning.soft_memberships(spark, tiny_dir).dropna().groupBy("user_id").sum("weight")
+    assert_rows(totals, [(user, 1.0) for user in users])
+
+
+def test_tiny_shares_of_thousands_of_categories_are_all_evidence(spark, tmp_path):
+    common = [(user, "rates", f"common {n}", 0.999 / 5000) for user in range(4) for n in range(5000)]
+    telling = [(user, "rates", f"rare {user % 2}", 0.001) for user in range(4)]
+    profiles = frame(spark, common + telling, "user_id long, kind string, value string, share double")
+    declared = frame(spark, [(0, "even"), (1, "odd")], "user_id long, interest string")
+    interests.train_interest_model(profiles, declared, str(tmp_path))
+    assert_rows(interests.predict_interests(profiles, str(tmp_path)), enumerate(["even", "odd"] * 2))
+    features = interests.feature_vectors(profiles, str(tmp_path)).first().features
+    assert Counter(features.values) == {0.999 / 5000: 5000, 0.001: 1}
 
 
 def test_memberships_predict_hidden_products_better_than_popularity(spark, small_dir):
@@ -95,11 +124,10 @@ def test_memberships_predict_hidden_products_better_than_popularity(spark, small
     rng = random.Random(7)
     hidden = {user: rng.choice(sorted(sets[user] - {popular[0]})) for user in sorted(sets)[::5] if len(sets[user]) > 3}
     shown = [(user, item) for user, items in sets.items() for item in items if item != hidden.get(user)]
-    model, chances = tastes.fit_tastes(interactions_of(spark, shown)), defaultdict(Counter)
-    mixed = model.memberships.join(model.products, "cluster_id")
-    for user, item, chance in rows_of(mixed.selectExpr("user_id", "product_id", "weight * probability")):
-        chances[user][item] += chance
-    hits = sum(item in dict(chances[user].most_common(20)) for user, item in hidden.items())
+    model = tastes.fit_tastes(interactions_of(spark, shown))
+    mixes = model.memberships.toArrow().to_pandas().pivot(index="user_id", columns="cluster_id", values="weight")
+    picks = model.products.toArrow().to_pandas().pivot(index="product_id", columns="cluster_id", values="probability")
+    hits = sum(item in (picks @ mixes.loc[user]).nlargest(20) for user, item in hidden.items())
     assert hits > 2 * sum(item in popular for item in hidden.values())
 
 
