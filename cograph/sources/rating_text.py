@@ -1,7 +1,8 @@
 """Rating exports in text form.
 
-A line is a *header*, or *readable* if it names a user and a product, or else *malformed*. A byte order
-mark at the very start of a file belongs to the file's encoding; anywhere else it makes a line malformed.
+A line is a *header*, or *readable* if it names a user and a product, or else *malformed*. A file's first line
+is treated like any other, so a byte order mark makes it malformed too. Spark's reader drops such a mark, so
+the first bytes of each file are looked at, and the mark is put back.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cograph.functions import rating_lines as fields
 from cograph.plans.scratch import materialize
+from cograph.sources.folders import files_starting_with, name_inside
+
+_MARK = "\N{BYTE ORDER MARK}"
 
 
 class MalformedLineError(ValueError):
@@ -31,7 +35,11 @@ def read_interactions(spark: SparkSession, path: str, quarantine: str | None = N
     Malformed lines are written with their file name as a new table at ``quarantine``. Without one the read
     is strict: it raises :class:`MalformedLineError` before anything is written.
     """
-    lines = classify_lines(_scan(spark, path).selectExpr("_metadata.file_path AS file_name", "value AS line"))
+    text = _scan(spark, path)
+    lines = placed_lines(text)
+    if files_starting_with(spark, text.inputFiles(), _MARK.encode()):
+        lines = with_leading_marks(materialize(in_reading_order(lines)))
+    lines = classify_lines(lines)
     if quarantine is None and (bad := lines.where("is_malformed").first()):
         raise MalformedLineError(f"{bad.file_name}: cannot read {bad.line!r}")
     # The text is parsed once; only the lines that are set aside keep theirs.
@@ -45,23 +53,43 @@ def read_interactions(spark: SparkSession, path: str, quarantine: str | None = N
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, line`` for every line under ``path``, numbered from 1 in each file.
 
-    Large files are read in parallel splits, each of which is then shifted by the lines before it.
+    A file is named by its path inside the delivery's folder, so it keeps its name when it is delivered again
+    elsewhere. Large files are read in parallel splits, each of which is then shifted by the lines before it.
     """
-    lines = materialize(
-        _scan(spark, path).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS number",
-            "value AS line",
-        )
-    )
+    lines = materialize(in_reading_order(placed_lines(_scan(spark, path))))
     so_far = F.sum("length").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = materialize(
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("length"), F.max("number").alias("last"))
         .select("file_name", "split", (so_far - F.col("last")).alias("shift"))
+        .withColumn("name", name_inside(spark, path, F.col("file_name")))
     )
-    return lines.join(shifts, ["file_name", "split"]).selectExpr("file_name", "number + shift AS line_no", "line")
+    numbered = with_leading_marks(lines).join(shifts, ["file_name", "split"])
+    return numbered.selectExpr("name AS file_name", "number + shift AS line_no", "line")
+
+
+def placed_lines(text: DataFrame) -> DataFrame:
+    """``file_name, split, line`` from a text source, which may be a stream."""
+    return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value AS line")
+
+
+def in_reading_order(lines: DataFrame) -> DataFrame:
+    """Add a ``number`` that rises by one with each line of a split. Write the result before using it."""
+    return lines.withColumn("number", F.monotonically_increasing_id())
+
+
+def with_leading_marks(lines: DataFrame) -> DataFrame:
+    """Give back its byte order mark to each first line, in a written table of :func:`in_reading_order`.
+
+    One row for each file is collected and broadcast, which is no more than Spark's own list of the files.
+    """
+    spark = lines.sparkSession
+    firsts = dict(lines.where("split = 0").groupBy("file_name").agg(F.min("number")).collect())
+    marks = [(firsts[file], _MARK) for file in files_starting_with(spark, list(firsts), _MARK.encode())]
+    if not marks:
+        return lines
+    marked = lines.join(F.broadcast(spark.createDataFrame(marks, "number long, mark string")), "number", "left")
+    return marked.withColumn("line", F.concat_ws("", "mark", "line")).select(*lines.columns)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:

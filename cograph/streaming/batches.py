@@ -24,16 +24,22 @@ def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWrite
 
 
 def start_batches(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], interval: str | None
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+    interval: str | None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, version)`` with the new or updated rows of each batch; versions count from 1.
 
     After a failure Spark replays a batch with the same rows and version. A handler that reads its tables
     as of the version before, and writes them under this one, therefore takes effect exactly once.
+    ``prepare`` sees each batch in the order in which its source is read.
     """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch = prepare(batch) if prepare else batch
         with scratch_scope(spark):
             # The batch is computed once, and handled in the caller's session, where plans are adaptive.
             path = scratch_path(spark, "batch")

@@ -4,31 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cograph.operators.overlap import HOLDING
-from cograph.sources.rating_text import classify_lines
-from cograph.sources.versioned import VersionedTable
-from cograph.streaming.batches import large_state, start_batches, triggered
+from cograph.operators.holdings import HOLDING
+from cograph.plans.scratch import materialize
+from cograph.sources.rating_text import classify_lines, in_reading_order, placed_lines, with_leading_marks
+from cograph.sources.versioned import VersionedSums, VersionedTable
+from cograph.streaming.batches import start_batches
 
 
 class InteractionIngest:
-    """Keeps ``user_id, product_id, lines``: each pair with the number of lines that gave it."""
+    """Keeps ``user_id, product_id, lines``: each pair with the number of lines that gave it.
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
-        self._spark, self._folder, self._state_partitions = spark, folder, state_partitions
-        self._counts = VersionedTable(spark, f"{folder}/counts", "user_id long, product_id long, lines long", HOLDING)
+    A batch stores only its own counts, which the table adds up, so the stream needs no state of its own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self._counts = VersionedSums(spark, f"{folder}/counts", "user_id long, product_id long, lines long", HOLDING)
+        self._rejects = VersionedTable(spark, f"{folder}/quarantine", "file_name string, line string", ["file_name"])
 
     def start(self, text: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Follow a ``readStream.text`` source with one query for the counts and one for the quarantine."""
-        lines = classify_lines(text.selectExpr("_metadata.file_path AS file_name", "value AS line"))
-        rejects = triggered(lines.where("is_malformed").select("file_name", "line").writeStream, interval)
-        counts = lines.where("is_readable").groupBy(*HOLDING).agg(F.count("*").alias("lines"))
-        with large_state(self._spark, self._state_partitions):
-            return [
-                start_batches(counts, f"{self._folder}/checkpoint", self._store, interval),
-                rejects.start(
-                    f"{self._folder}/quarantine", "parquet", checkpointLocation=f"{self._folder}/quarantine-checkpoint"
-                ),
-            ]
+        """Follow a ``readStream.text`` source."""
+        checkpoint = f"{self._folder}/checkpoint"
+        return [start_batches(placed_lines(text), checkpoint, self._absorb, interval, prepare=in_reading_order)]
 
     def read(self) -> DataFrame:
         """The interactions as of the last finished batch."""
@@ -36,7 +33,12 @@ class InteractionIngest:
 
     def quarantine(self) -> DataFrame:
         """``file_name, line`` for every malformed line so far."""
-        return self._spark.read.schema("file_name string, line string").parquet(f"{self._folder}/quarantine")
-
-    def _store(self, updated: DataFrame, version: int) -> None:
-        self._counts.merge(updated, version=version)
+        return self._rejects.read()
+
+    def _absorb(self, lines: DataFrame, version: int) -> None:
+        classified = classify_lines(with_leading_marks(lines))
+        rejected = "IF(is_malformed, struct(file_name, line), NULL) AS rejected"
+        parsed = materialize(classified.selectExpr(*HOLDING, "is_readable", rejected))
+        self._rejects.merge(parsed.where("rejected IS NOT NULL").select("rejected.*"), version=version)
+        counts = parsed.where("is_readable").groupBy(*HOLDING).agg(F.count("*").alias("lines"))
+        self._counts.merge(counts, version=version)

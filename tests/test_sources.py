@@ -1,5 +1,6 @@
 """Rating text, result text, commits and versioned tables."""
 
+import gzip
 from datetime import UTC, datetime
 
 import pytest
@@ -7,11 +8,12 @@ import pytest
 from cograph.functions.rating_lines import HEADER
 from cograph.jobs.loading import LoadedRatings, validate_rating_files
 from cograph.session import session_settings
+from cograph.settings import TABLE_BUCKETS
 from cograph.sources import result_text
 from cograph.sources.commits import Commits
 from cograph.sources.graph_tables import load_graph, save_graph
 from cograph.sources.rating_text import MalformedLineError, read_interactions, read_numbered_lines
-from cograph.sources.versioned import VersionedTable
+from cograph.sources.versioned import VersionedSums, VersionedTable
 from tests.support import BIG, SQUARE, assert_rows, flat, frame, graph_of, rows_of, text_lines
 
 LINES = "file_name string, line_no long, line string"
@@ -57,7 +59,33 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         lines = rows_of(read_numbered_lines(spark, str(tmp_path)))
     assert len(lines) == 902
-    assert all(line == f"{path.rsplit('/', 1)[1]} {number}" for path, number, line in lines)
+    assert all(line == f"{name} {number}" for name, number, line in lines)
+
+
+@pytest.mark.parametrize(("name", "pack"), [("a 1+%.csv", bytes), ("a.csv.gz", gzip.compress)])
+def test_a_byte_order_mark_spoils_the_first_line_like_any_other(spark, tmp_path, name, pack):
+    lines, folder = ["\N{BYTE ORDER MARK}1,2", "3,4", "\N{BYTE ORDER MARK}5,6"], tmp_path / "in"
+    folder.mkdir()
+    (folder / name).write_bytes(pack("\n".join(lines).encode()))
+    (folder / "plain.csv").write_text("7,8")
+    assert_rows(read_interactions(spark, str(folder), str(tmp_path / "bad")), [(3, 4), (7, 8)])
+    assert_rows(spark.read.parquet(str(tmp_path / "bad")).select("line"), zip(lines[::2]))
+    report = validate_rating_files(read_numbered_lines(spark, str(folder)), str(tmp_path / "malformed"))
+    assert_rows(report, [(name, 3, 0, 1, 2, 1, False), ("plain.csv", 1, 0, 1, 0, None, True)])
+    (folder / name).write_bytes(pack(lines[0].encode()))
+    with pytest.raises(MalformedLineError, match="1,2"):
+        read_interactions(spark, str(folder))
+
+
+def test_a_file_delivered_again_in_another_folder_is_loaded_once(spark, tmp_path):
+    for delivery in ("monday", "on tuesday/late"):
+        (tmp_path / delivery / "eu").mkdir(parents=True)
+        (tmp_path / delivery / "a.csv").write_text("1,2")
+        (tmp_path / delivery / "eu" / "a.csv").write_text("3,4")
+    loaded = LoadedRatings(spark, str(tmp_path / "table"))
+    for path in ("monday", "on tuesday/late/", "monday/a.csv", "on tuesday/late/e*/*.csv"):
+        loaded.load(read_numbered_lines(spark, f"{tmp_path}/{path}"))
+    assert_rows(loaded.ratings.read().select("file_name", "user_id"), [("a.csv", 1), ("eu/a.csv", 3)])
 
 
 def test_validation_counts_every_line_and_finds_the_first_bad_one(spark, tmp_path):
@@ -134,3 +162,24 @@ def test_every_version_stays_readable_through_merges_and_compaction(spark, tmp_p
     assert table.version() == len(steps)
     for version, state in enumerate(states):
         assert_rows(table.read(version), [row[::-1] for row in flat(state)])
+
+
+def test_merges_of_one_key_read_and_rewrite_only_its_bucket(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key long, value long", ["key"], most_deltas=1)
+    with session_settings(spark, {TABLE_BUCKETS.key: 5}):
+        table.replace(spark.range(100).selectExpr("id AS key", "0L AS value"))
+    first = set(table.folders())
+    for value in (1, 2):
+        table.merge(frame(spark, [(7, value)], "key int, value long"))
+    assert len(first) == len(table.folders()) == 5 and len(first - set(table.folders())) == 1
+    assert len(list(tmp_path.glob("*delta*/*/*.parquet"))) == 2
+    assert_rows(table.read(), [(key, 2 * (key == 7)) for key in range(100)])
+    nearby = table.read(near=frame(spark, [(7,)], "key long"))
+    assert len(nearby.inputFiles()) == 1 and (7, 2) in rows_of(nearby)
+
+
+def test_sums_add_up_through_compaction_and_replays(spark, tmp_path):
+    table = VersionedSums(spark, str(tmp_path), "key long, n long", ["key"], most_deltas=1)
+    for version in (1, 2, 2, 3, 4):
+        table.merge(frame(spark, [(0, version), (version, 1)], "key long, n long"), version=version)
+    assert_rows(table.read(), [(0, 10), (1, 1), (2, 1), (3, 1), (4, 1)])

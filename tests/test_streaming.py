@@ -42,16 +42,16 @@ def deliver(spark, tmp_path):
 
 
 def test_lines_are_counted_once_through_a_failure(spark, tmp_path):
-    job, inbox = InteractionIngest(spark, str(tmp_path / "job"), state_partitions=2), tmp_path / "inbox"
+    job, inbox = InteractionIngest(spark, str(tmp_path / "job")), tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "a.csv").write_text(f"7,1\n{HEADER}\n007,+1,4.0\nfirst bad line\n8,1\n")
     catch_up(job, spark.readStream.text(str(inbox)))
     assert_rows(job.read(), [(7, 1, 2), (8, 1, 1)])
     (inbox / "b.csv").write_text("7,1\nsecond bad line\n9,1\n")
+    (inbox / "c.csv").write_text("\N{BYTE ORDER MARK}7,1\n")
     catch_up(job, spark.readStream.text(str(inbox)), crash_at="/counts/")
     assert_rows(job.read(), [(7, 1, 3), (8, 1, 1), (9, 1, 1)])
-    assert_rows(job.quarantine().select("line"), [("first bad line",), ("second bad line",)])
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert_rows(job.quarantine().select("line"), zip(["first bad line", "second bad line", "\N{BYTE ORDER MARK}7,1"]))
 
 
 def test_an_earlier_copy_that_arrives_later_makes_an_event_timely(spark, tmp_path, deliver):
@@ -66,6 +66,7 @@ def test_an_earlier_copy_that_arrives_later_makes_an_event_timely(spark, tmp_pat
         more = [(1, 1, 2.0, rated, on_time), (2, 1, 1.0, rated, rated), (1, 1, 1.0, at(1), at())]
         catch_up(job, deliver(more, SCHEMAS["ratings"]), crash_at="/counts/")
         assert_rows(job.read(), [(10, day, 3, 1, 2), (10, date(2024, 1, 2), 1, 0, 1)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_components_merge_as_links_arrive(spark, tmp_path, deliver):
