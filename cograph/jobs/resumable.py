@@ -1,7 +1,8 @@
 """Exact betweenness as a job that can be stopped at any moment and started again.
 
-The job's folder holds ``graph``, saved once with each root's batch; ``progress``, with the partial edge
-loads of every finished batch; and ``scores``, which appears only when all batches are in.
+The job's folder holds ``graph``, saved once with the scores that need no search and each remaining root's
+batch; ``progress``, with the partial edge loads of every finished batch; and ``scores``, which appears only
+when all batches are in.
 """
 
 import logging
@@ -9,11 +10,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.operators.centrality import total_scores
+from cograph.operators.centrality import reduced_graph, total_scores
 from cograph.operators.components import cluster_sizes
 from cograph.operators.projection import MIN_SHARED, corating_edges
-from cograph.plans.contraction import component_labels
-from cograph.plans.scratch import materialize, scratch_scope
+from cograph.plans.scratch import scratch_scope
 from cograph.plans.search import EDGE_LOADS, search
 from cograph.plans.split import split_graph
 from cograph.sources.commits import Commits
@@ -23,6 +23,8 @@ _log = logging.getLogger(__name__)
 # A component with at most this many vertices is cheap, and stays in one batch so that it is read once.
 _SMALL_COMPONENT = 256
 
+_SCORES = "src long, dst long, betweenness double"
+
 
 class ResumableBetweenness:
     """One scoring of one co-rating graph. Once the graph is saved, later starts do not read the input again."""
@@ -45,7 +47,7 @@ class ResumableBetweenness:
     def scores(self) -> DataFrame | None:
         """The published ``src, dst, betweenness``, or None while the job is unfinished."""
         published = self._scores.latest()
-        return None if published is None else self._read(published.path, "src long, dst long, betweenness double")
+        return None if published is None else self._read(published.path, _SCORES)
 
     def run(self, interactions: DataFrame, max_batches: int | None = None) -> DataFrame | None:
         """Carry on from the saved work, stopping after ``max_batches`` more batches, and return :meth:`scores`."""
@@ -59,18 +61,19 @@ class ResumableBetweenness:
         return self.scores()
 
     def _save_graph(self, interactions: DataFrame) -> None:
-        edges = materialize(corating_edges(interactions, self._min_shared))
-        labels = component_labels(edges)
+        parts, known_scores = reduced_graph(split_graph(corating_edges(interactions, self._min_shared)))
         batch = f"pmod(xxhash64(IF(size <= {_SMALL_COMPONENT}, cluster_id, id)), {self._batches}) AS batch"
-        roots = labels.join(cluster_sizes(labels), "cluster_id").selectExpr("id", "cluster_id", batch)
+        roots = parts.labels.join(cluster_sizes(parts.labels), "cluster_id").selectExpr("id", "cluster_id", batch)
         with self._graph.writing("graph") as path:
-            edges.write.parquet(f"{path}/edges")
+            parts.edges().write.parquet(f"{path}/edges")
+            known_scores.write.parquet(f"{path}/known")
             roots.write.parquet(f"{path}/roots")
 
     def _score(self, batches: list[int]) -> None:
         saved = self._graph.latest().path
         roots = self._read(f"{saved}/roots", "id long, cluster_id long, batch long")
-        split = split_graph(self._read(f"{saved}/edges", "src long, dst long"), roots.drop("batch"))
+        edges = self._read(f"{saved}/edges", "src long, dst long, src_mass double, dst_mass double")
+        split = split_graph(edges, roots.drop("batch"))
         for batch in batches:
             with self._progress.writing("batch", batch) as path, scratch_scope(self._spark):
                 loads = search(split, EDGE_LOADS, roots.where(F.col("batch") == batch).selectExpr("id AS root"))
@@ -80,8 +83,9 @@ class ResumableBetweenness:
     def _publish(self) -> None:
         one_per_batch = {commit.version: commit.path for commit in self._progress.newest_first()}
         loads = self._spark.read.schema(EDGE_LOADS.schema).parquet(*one_per_batch.values())
+        known_scores = self._read(f"{self._graph.latest().path}/known", _SCORES)
         with self._scores.writing("scores") as path:
-            total_scores(loads).drop("cluster_id").write.parquet(path)
+            total_scores(loads).drop("cluster_id").unionByName(known_scores).write.parquet(path)
 
     def _read(self, path: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(path)

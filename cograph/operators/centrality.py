@@ -39,6 +39,19 @@ def component_scores(split: SplitGraph) -> DataFrame:
     return cheap.unionByName(_scores_across_bridges(split.only(costly)))
 
 
+def reduced_graph(split: SplitGraph) -> tuple[SplitGraph, DataFrame]:
+    """What has to be searched to score a graph, and ``src, dst, betweenness`` for all of its other edges.
+
+    Edges to search have a ``src_mass`` and a ``dst_mass``: the number of vertices for which each end stands.
+    """
+    costly = _costly_components(split)
+    if costly is None:
+        edges = split.edges().selectExpr("src", "dst", "1D AS src_mass", "1D AS dst_mass")
+        return split_graph(edges, split.labels), edges.selectExpr("src", "dst", "0D AS betweenness").limit(0)
+    parts, bridge_scores = _cut_at_bridges(split, split.only(costly))
+    return split_graph(parts), bridge_scores
+
+
 def total_scores(loads: DataFrame) -> DataFrame:
     """Add up partial edge loads. Each pair of vertices was seen from both of its ends, so the sum is halved."""
     return loads.groupBy("cluster_id", "src", "dst").agg(F.expr("sum(load) / 2 AS betweenness"))
@@ -128,19 +141,23 @@ def _costly_components(split: SplitGraph) -> DataFrame | None:
 
 
 def _scores_across_bridges(split: SplitGraph) -> DataFrame:
-    """Score the parts between the bridges on their own (Sariyüce et al., 2013).
+    parts, bridge_scores = _cut_at_bridges(split, split)
+    scores = total_scores(search(split_graph(parts), EDGE_LOADS)).drop("cluster_id").unionByName(bridge_scores)
+    return materialize(scores).join(split.labels.toDF("src", "cluster_id"), "src")
+
+
+def _cut_at_bridges(split: SplitGraph, costly: SplitGraph) -> tuple[DataFrame, DataFrame]:
+    """The edges of ``split`` that are no bridges of ``costly``, and the bridges' scores (Sariyüce et al., 2013).
 
     A bridge carries exactly the pairs from its two sides. Within a part, a vertex stands in for everything
     beyond its bridges. So a hub's lone followers, or any other tree, cost no search at all.
     """
-    bridges = materialize(component_bridges(split))
+    bridges = materialize(component_bridges(costly))
     beyond = bridges.selectExpr("stack(2, src, dst_side, dst, src_side) AS (id, beyond)")
     masses = materialize(beyond.groupBy("id").agg(F.expr("1D + sum(beyond) AS mass")))
     on_cycles = split.edges().join(bridges, ["src", "dst"], "left_anti").select("src", "dst")
-    parts = split_graph(with_ends(on_cycles, masses, "left").fillna(1.0))
-    scores = total_scores(search(parts, EDGE_LOADS)).drop("cluster_id")
-    scores = scores.unionByName(bridges.selectExpr("src", "dst", "double(src_side) * dst_side AS betweenness"))
-    return materialize(scores).join(split.labels.toDF("src", "cluster_id"), "src")
+    scores = bridges.selectExpr("src", "dst", "double(src_side) * dst_side AS betweenness")
+    return with_ends(on_cycles, masses, "left").fillna(1.0), scores
 
 
 def _vertex_scores_from_edges(split: SplitGraph) -> DataFrame:

@@ -12,6 +12,7 @@ from cograph.jobs.changes import CurrentRatings
 from cograph.jobs.refresh import StoredGraph, StoredScores
 from cograph.jobs.resumable import ResumableBetweenness
 from cograph.jobs.text_jobs import betweenness_job, clustering_job, latest_output
+from cograph.operators import overlap_index
 from cograph.sources.rating_text import MalformedLineError
 from cograph.sources.tables import SCHEMAS
 from tests import brute_force
@@ -27,6 +28,7 @@ from tests.support import (
     interactions_of,
     random_changes,
     ratings_for,
+    rows_of,
     skewed_pairs,
     text_lines,
 )
@@ -107,6 +109,14 @@ def test_a_stopped_job_resumes_without_redoing_or_doubling_work(spark, tmp_path)
     assert files_under(tmp_path) == finished
 
 
+def test_a_resumable_job_does_not_search_from_each_follower_of_a_hub(spark, tmp_path):
+    star = spark.range(1, 200_001).selectExpr("explode(array(0L, id)) AS user_id", "id AS product_id")
+    triangle = interactions_of(spark, [(1, -1), (2, -1), (-5, -2), (-6, -2)])
+    scores = ResumableBetweenness(spark, str(tmp_path), batches=2, min_shared=1).run(star.union(triangle))
+    assert_rows(scores.where("betweenness > 1").groupBy("betweenness").count(), [(200_000.0, 199_998), (199_999.0, 2)])
+    assert_rows(scores.where("betweenness = 1").drop("betweenness"), [(1, 2), (-6, -5)])
+
+
 def test_the_latest_rating_starts_and_the_highest_change_decides(spark, tmp_path):
     ratings = [
         *[(1, 1, 5.0, None, at(9)), (1, 1, 1.0, at(1), at(1))],
@@ -149,6 +159,28 @@ def test_a_refreshed_graph_equals_one_built_afresh(spark, tmp_path):
     assert_rows(stored.edges.read(), flat(brute_force.overlaps(later, 3)))
 
 
+def test_a_change_of_one_user_pairs_no_others_and_rewrites_no_other_bucket(spark, tmp_path, monkeypatch):
+    earlier, stored = skewed_pairs(14), StoredGraph(spark, str(tmp_path), min_shared=3)
+    stored.holdings.initialize(interactions_of(spark, earlier))
+    stored.refresh()
+    before, compared, tiled_pairs = files_under(tmp_path), [], overlap_index.tiled_pairs
+
+    def watched(*arguments):
+        pairs = tiled_pairs(*arguments)
+        compared.extend(rows_of(pairs.select("low.user_id", "high.user_id").toDF("low", "high")))
+        return pairs
+
+    # User 78 rates only the best seller, and so can have no edge.
+    monkeypatch.setattr(overlap_index, "tiled_pairs", watched)
+    changes = [(n, *pair, "upsert", 3.0, at()) for n, pair in enumerate([(-77, 1), (-77, 2), (-77, 3), (78, 0)])]
+    stored.apply(frame(spark, changes, SCHEMAS["rating_changes"]))
+    assert compared and all(-77 in pair for pair in compared)
+    assert_rows(stored.edges.read(), flat(brute_force.overlaps(brute_force.after_changes(earlier, changes), 3)))
+    assert before.items() < files_under(tmp_path).items()
+    assert len(list(tmp_path.glob("edges/*delta*/_bucket=*"))) == 1
+    assert len(list(tmp_path.glob("holdings/*delta*/_bucket=*"))) <= 2
+
+
 def test_scores_follow_removed_and_added_edges(spark, tmp_path):
     stored = StoredScores(spark, str(tmp_path))
     first = stored.set_edges(graph_of(spark, MIXED).edges)
