@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.operators import communities, louvain, propagation, triangles
+from cograph.operators import communities, louvain, placement, propagation, stability, triangles
 from cograph.operators.components import cluster_members
 from cograph.operators.thresholds import strongest_pairs_graph
 from cograph.plans.scratch import scratch_path
@@ -139,3 +139,30 @@ OVERLAPPING_COMMUNITIES_SQL = sql.statement(
         count(*) OVER (PARTITION BY cluster_id) AS size
     FROM members""",
 )
+
+
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each cluster of the co-rating graph survives when each tenth of the products is left out in turn."""
+    return stability.cluster_stability(inputs.ratings(spark, data_dir))
+
+
+def lone_user_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user whom the clustering leaves alone, the cluster whose products are most like theirs."""
+    assignment = communities.detect_communities(inputs.rating_graph(spark, data_dir))
+    return placement.place_lone_users(inputs.ratings(spark, data_dir), assignment)
+
+
+LONE_USER_PLACEMENT_SQL = sql.statement(
+    sql.RATING_GRAPH,
+    sql.AFTER_TOP_CUT,
+    "sized AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY cluster_id) AS size FROM labels)",
+    """raters AS (
+        SELECT cluster_id, product_id, count(*) AS n, sqrt(sum(count(*) ** 2) OVER (PARTITION BY cluster_id)) AS length
+        FROM held JOIN sized ON id = user_id WHERE size > 1 GROUP BY 1, 2)""",
+    """lone AS (
+        SELECT id, product_id, count(*) OVER (PARTITION BY id) AS products
+        FROM held JOIN sized ON id = user_id WHERE size = 1)""",
+    """SELECT id, cluster_id, sum(n) / min(length) / sqrt(min(products)) AS fit
+    FROM lone LEFT JOIN raters USING (product_id) GROUP BY id, cluster_id
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(fit, 9) DESC NULLS LAST, cluster_id) = 1""",
+)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cograph.learning import backtest
 from cograph.operators import similarity
 from cograph.queries import inputs, sql
+from cograph.queries.learning import RATINGS_KNOWN_UNTIL
 
 _SIMILARITIES = (
     sql.HELD,
@@ -54,3 +56,38 @@ NEIGHBOR_RECOMMENDATIONS_SQL = sql.statement(
         row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, product_id) AS rank, votes
     FROM ballots ANTI JOIN held USING (user_id, product_id) QUALIFY rank <= 5""",
 )
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether advice from neighbours or the component would have beaten best sellers from October 2024 on."""
+    return backtest.recommendation_backtest(inputs.ratings(spark, data_dir), RATINGS_KNOWN_UNTIL)
+
+
+RECOMMENDATION_BACKTEST_SQL = sql.statement(
+    """firsts AS (
+        SELECT user_id, product_id, min(rated_at) < TIMESTAMPTZ '2024-10-01 00:00:00+00' AS known FROM ratings
+        WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND rated_at IS NOT NULL GROUP BY 1, 2)""",
+    "held AS (SELECT user_id, product_id FROM firsts WHERE known)",
+    sql.HELD_GRAPH,
+    sql.components(vertices="arcs"),
+    """tested AS (
+        SELECT id, cluster_id, count(*) AS later FROM labels JOIN firsts ON user_id = id AND NOT known GROUP BY ALL)""",
+    """voters(method, id, voter) AS (
+        SELECT 'neighbors', id, neighbor FROM tested JOIN arcs USING (id)
+        UNION ALL SELECT 'component', t.id, l.id FROM tested t JOIN labels l USING (cluster_id)
+        UNION ALL SELECT 'popular', t.id, v.id FROM tested t, vertices v)""",
+    """advice AS (
+        SELECT method, id, v.product_id, known IS NOT NULL AS hit,
+            row_number() OVER (PARTITION BY method, id ORDER BY votes DESC, v.product_id) AS place
+        FROM (SELECT method, id, product_id, count(*) AS votes FROM voters JOIN held ON user_id = voter GROUP BY ALL) v
+        LEFT JOIN firsts f ON user_id = id AND f.product_id = v.product_id
+        WHERE known IS NOT true QUALIFY place <= 10)""",
+    """outcomes AS (
+        SELECT method, count(*) AS hits, count(*) / min(later) AS recall, 1 / min(place) AS reciprocal
+        FROM advice JOIN tested USING (id) WHERE hit GROUP BY method, id)""",
+    """SELECT m.method, (SELECT count(*) FROM tested) AS users, coalesce(sum(hits), 0)::BIGINT AS hits,
+        (SELECT count(DISTINCT product_id) FROM advice a WHERE a.method = m.method) AS products,
+        coalesce(sum(recall), 0) / (SELECT nullif(count(*), 0) FROM tested) AS recall,
+        coalesce(sum(reciprocal), 0) / (SELECT nullif(count(*), 0) FROM tested) AS mrr
+    FROM (VALUES ('neighbors'), ('component'), ('popular')) m(method) LEFT JOIN outcomes USING (method) GROUP BY 1""",
+)

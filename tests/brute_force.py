@@ -204,6 +204,45 @@ def louvain(edges):
             return labels
 
 
+def stability(pairs, min_shared, k):
+    """``cluster_id, size, stability, dissolved``, by clustering afresh without each last digit of the products."""
+
+    def clusters(digit):
+        edges = overlaps([pair for pair in pairs if str(pair[1])[-1] != digit], min_shared)
+        return [set(members) for members in groups(after_cut(edges, k)).values() if len(members) > 1]
+
+    runs, rows = list(map(clusters, "0123456789")), []
+    for own in clusters(None):
+        matches = [max((Fraction(len(own & other), len(own | other)) for other in run), default=0) for run in runs]
+        rows.append((min(own), len(own), Fraction(sum(matches), 10), sum(2 * match <= 1 for match in matches)))
+    return rows
+
+
+def audiences(links):
+    """Whom each user reaches: themself, their followers, and the followers of those."""
+    near = {user: {user} for user in neighbors(simple(links))}
+    for src, dst in links:
+        if src in near and dst in near:
+            near[dst].add(src)
+    return {user: set().union(*map(near.get, near[user])) for user in near}
+
+
+def greedy_seeds(audiences, count):
+    seeds, reached = [], set()
+    for _ in range(count):
+        seeds.append(max(sorted(audiences.keys() - seeds), key=lambda user: len(audiences[user] - reached)))
+        reached |= audiences[seeds[-1]]
+    return seeds
+
+
+def seed_credits(audiences, seeds):
+    rows, reached = [], set()
+    for seed in sorted(seeds):
+        rows.append((seed, len(audiences[seed]), len(audiences[seed] - reached)))
+        reached |= audiences[seed]
+    return rows
+
+
 def area_under_curve(positive, negative):
     """The chance that a positive outscores a negative, with ties counting half."""
     negative = np.sort(negative)
