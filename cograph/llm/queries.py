@@ -9,7 +9,7 @@ from cograph.llm.language_id import identify_languages, train_text_model
 from cograph.llm.mixing import assign_copies, plan_mixture
 from cograph.llm.quality_classifier import train_quality_model, with_statistics
 from cograph.llm.quality_rules import judge_quality
-from cograph.llm.sentence_pieces import decode_pieces, encode_pieces
+from cograph.llm.sentence_pieces import encode_and_decode
 from cograph.llm.simhash import near_duplicates
 from cograph.llm.substring_dedup import remove_repeats
 from cograph.llm.token_counts import TokenCountCache, count_tokens
@@ -142,8 +142,7 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document into SentencePiece ids and decode them again, with digests of both."""
-    model = tokenizer_path(PIECE_MODEL)
-    return decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -2,9 +2,10 @@
 
 Normalisation rewrites a text before it is cut into pieces, so their lengths say nothing about the
 original. Here the model's character map is applied by longest prefix while the source of every byte is
-recorded, and each piece is projected through that record. Both operators are a scan without a shuffle.
+recorded, and each piece is projected through that record. Each operator is a scan without a shuffle.
 """
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from cograph.llm.batches import sliced_udf
 from cograph.llm.columns import valid_bytes, with_fields
 from cograph.llm.encoders import share_tokenizer
 
+_PIECES = "ids array<int>, starts array<int>, stops array<int>"
+
 
 def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = False, add_end: bool = True) -> DataFrame:
     """Add ``ids``, as ``sentencepiece`` gives them, and each piece's span of UTF-8 bytes as ``starts, stops``.
@@ -23,11 +26,7 @@ def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = False, add
     its own, so null and repeated ids do not matter and an empty table stays empty.
     """
     model = _share_model(docs.sparkSession, model_path)
-    pieces = sliced_udf(
-        lambda texts: model.value.load().pieces(texts, add_begin, add_end),
-        "ids array<int>, starts array<int>, stops array<int>",
-        valid_bytes(),
-    )
+    pieces = sliced_udf(lambda texts: model.value.load().pieces(texts, add_begin, add_end), _PIECES, valid_bytes())
     return with_fields(docs, pieces)
 
 
@@ -41,6 +40,18 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     return rows.withColumn("decoded", sliced_udf(lambda lists: model.value.load().decode(lists), "string", ids))
 
 
+def encode_and_decode(docs: DataFrame, model_path: str, add_begin: bool = False, add_end: bool = True) -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces`, in one Python worker for each task instead of two."""
+    model = _share_model(docs.sparkSession, model_path)
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids, starts, stops = model.value.load().pieces(texts, add_begin, add_end).flatten()
+        columns = [ids, starts, stops, model.value.load().decode(ids)]
+        return pa.StructArray.from_arrays(columns, ["ids", "starts", "stops", "decoded"])
+
+    return with_fields(docs, sliced_udf(both_ways, f"{_PIECES}, decoded string", valid_bytes()))
+
+
 def _share_model(spark: SparkSession, path: str) -> Broadcast:
     if not path.endswith(".model"):
         raise ValueError(f"expected a SentencePiece .model file, got {path}")
