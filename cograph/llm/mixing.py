@@ -1,7 +1,7 @@
 """Mixing sources to target weights by repeating and thinning documents, in built-in expressions only.
 
 Sizes are summed for each source and turned into repetition rates. A document then appears ``floor(rate)``
-times, and once more if a hash of it falls below the rate's fraction. Only the sums are shuffled.
+times, and once more if a seeded hash of it falls below the rate's fraction. Only sums are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cograph.llm.columns import WORD, attach, broadcast_if_small, whole_text
 from cograph.plans.ranking import with_rank
-from cograph.plans.scratch import materialize
+from cograph.plans.scratch import materialize, materialize_alone
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -19,26 +19,46 @@ _DRAW_BITS = 53
 
 
 def plan_mixture(
-    docs: DataFrame, weights: Weights, budget: float = 1.0, max_rate: float = 2.0, size: Column | None = None
+    docs: DataFrame,
+    weights: Weights,
+    budget: float = 1.0,
+    max_rate: float = 2.0,
+    size: Column | None = None,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
-    """``source, source_size, weight, target, rate``: the sources share ``budget`` times the corpus by weight.
+    """``source, source_size, weight, target, rate, seed``: the sources share ``budget`` times the corpus by weight.
 
     ``weights`` maps sources to weights, with 0 for any other, or is a sequence that is dealt out again and
     again to the sources in code point order, null last. No target exceeds ``max_rate`` times its source's
-    size; the excess is shared by the others. ``size`` measures a document, by default in words. A source
-    of size 0 has target and rate 0, repeated rows each count, and an empty table gives an empty plan.
+    size; the excess is shared by the others. ``size`` measures a document, by default in words.
+
+    By chance a small source can miss its target widely, so each source takes the one of ``seeds`` that comes
+    closest, and the smallest if several do. A source of size 0 has target and rate 0, repeated rows each
+    count, and an empty table gives an empty plan.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not values or min(budget, max_rate, *values) < 0:
-        raise ValueError("weights must be given, and weights, budget and max_rate must not be negative")
-    sources = materialize(docs.groupBy("source").agg(F.sum(_size(size)).alias("source_size")))
-    sources = materialize(_with_weights(sources, weights))
-    ceiling = F.col("source_size") * float(max_rate)
-    plan = sources.withColumn("target", F.least(ceiling, _fair_share(sources, ceiling, budget)))
-    return materialize(plan.withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size"))))
-
-
-def assign_copies(docs: DataFrame, plan: DataFrame, seed: int = 0, size: Column | None = None) -> DataFrame:
+    if not (values and seeds) or min(budget, max_rate, *values) < 0:
+        raise ValueError("weights and seeds must be given, and weights, budget and max_rate must not be negative")
+
+    def compute() -> DataFrame:
+        sized = materialize(docs.select("source", _size(size).alias("size"), _identity().alias("identity")))
+        sources = materialize(_with_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
+        ceiling = F.col("source_size") * float(max_rate)
+        targets = sources.withColumn("target", F.least(ceiling, _fair_share(sources, ceiling, budget)))
+        rates = materialize(targets.withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size"))))
+        return (
+            attach(sized, broadcast_if_small(rates), source=F.col("source"))
+            .withColumn("seed", F.explode(F.lit(list(seeds)).cast("array<long>")))
+            .groupBy(*rates.columns, "seed")
+            .agg(F.sum(F.col("size") * _copies(F.col("identity"))).alias("taken"))
+            .groupBy(*rates.columns)
+            .agg(F.expr("min((abs(taken - target), seed)).seed AS seed"))
+        )
+
+    return materialize_alone(docs.sparkSession, compute)
+
+
+def assign_copies(docs: DataFrame, plan: DataFrame, size: Column | None = None) -> DataFrame:
     """Add ``size``, the columns of the source's plan, and ``copies``, the times the mix takes the document.
 
     The extra copy depends only on the seed, id and text, so reruns agree and repeated rows fare alike.
@@ -47,18 +67,25 @@ def assign_copies(docs: DataFrame, plan: DataFrame, seed: int = 0, size: Column
     """
     sized = docs.withColumn("size", _size(size))
     planned = attach(sized, broadcast_if_small(materialize(plan)), source=F.col("source"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-    return planned.withColumn("copies", F.zeroifnull(copies))
+    return planned.withColumn("copies", F.zeroifnull(_copies(_identity())))
 
 
-def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each row as often as :func:`assign_copies` says, with its ``copy`` number from 1."""
-    counted = assign_copies(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), plan, seed)
+    counted = assign_copies(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), plan)
     numbered = counted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return numbered.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _copies(identity: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("seed", identity), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+
+
 def _size(size: Column | None) -> Column:
     return F.zeroifnull(F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size).cast("long")
 

@@ -37,9 +37,10 @@ def test_a_hot_source_and_a_small_one_meet_their_targets_under_any_partitioning(
     half = sum(row[2] for row in assigned) / 2
     assert taken == pytest.approx({"web": half, None: half, "spam": 0}, rel=0.02)
 
+    reseeded = plan.withColumn("seed", F.lit(99))
     expected = sorted((row[0], copy + 1) for row in assigned for copy in range(row[-1]))
     assert sorted(rows_of(mix_sources(docs.repartition(5), plan).select("doc_id", "copy"))) == expected
-    assert sorted(rows_of(mix_sources(docs, plan, seed=1).select("doc_id", "copy"))) != expected
+    assert sorted(rows_of(mix_sources(docs, reseeded).select("doc_id", "copy"))) != expected
     assert not re.search("Python|Arrow|Pandas|Exchange hash", plan_of(mix_sources(docs, plan)))
 
 
@@ -74,3 +75,5 @@ def test_the_sample_documents(spark, small_dir):
     sizes, taken = zip(*rows_of(mixture.select("size", "taken")))
     assert all(words in (0, size, 2 * size) for size, words in zip(sizes, taken))
     assert sum(taken) == pytest.approx(1.5 * sum(sizes), rel=0.05)
+    by_source = rows_of(mixture.groupBy("source", "target").sum("taken"))
+    assert all(words == pytest.approx(target, rel=0.05) for _, target, words in by_source)
