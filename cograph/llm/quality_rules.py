@@ -26,7 +26,7 @@ _GROUP = ("lang", "source")
 
 @dataclass(frozen=True)
 class Measure:
-    """A ratio of two counts. ``least_spread`` stands in for the quartile range where a group hardly varies."""
+    """A count per another, in SQL. ``least_spread`` stands in for the quartile range where a group hardly varies."""
 
     name: str
     count: str
@@ -40,7 +40,8 @@ MEASURES = (
     Measure("symbols", "n_symbols", "n_words", 0.05),
     Measure("capitals", "n_capital_runs", "n_words", 0.1),
     Measure("non_letters", "n_non_letter_runs", "n_words", 0.2),
-    Measure("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
+    # With a few lines more, one repeated line does not condemn a text of three.
+    Measure("duplicate_lines", "n_dup_lines", "nullif(n_lines, 0) + 5", 0.1),
 )
 
 
@@ -141,7 +142,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
 def _measures() -> Column:
     """A map from each measure's name to its value, which is null for a text without words."""
-    return _by_measure([F.try_divide(measure.count, measure.per) for measure in MEASURES])
+    return _by_measure([F.try_divide(measure.count, F.expr(measure.per)) for measure in MEASURES])
 
 
 def _by_measure(values: list) -> Column:

@@ -23,6 +23,7 @@ def with_symbols(seed):
 def corpus(spark):
     """Prose with a few junk pages, a forum in which symbols are normal, and two groups too small to judge by."""
     news = [(seed, prose(seed, 60), "en", "news") for seed in range(150)]
+    news.append((150, f"see also\n{prose(0, 60).replace(chr(10), ' ')}\nsee also", "en", "news"))
     forum = [(seed, with_symbols(seed), "en", None) for seed in range(200, 240)]
     junk = [
         (301, with_symbols(1), "en", "news"),
