@@ -2,56 +2,83 @@
 
 A window's *anchor* is the smallest hash among its shorter substrings. Neighbouring windows mostly have the
 same one, so a text has few runs of windows to route. A hash collision only puts more windows together.
+
+A longer anchor tells more windows apart. It starts where the short one does, modulo the places that it can
+have in the window, which gives about half as many runs as taking its own smallest hash (Groot Koerkamp and
+Pibiri, 2024).
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
 from cograph.llm.batches import lists_of, offsets_of, run_starts, sliced_udf
 
+_SHORT_ANCHOR_BYTES = 32
+_REFINEMENT = 4
 _WINDOWS_AT_ONCE = 1 << 15
 
 # Knuth's 64-bit multiplier for linear congruential generators.
 _MULTIPLIER = 6364136223846793005
 
 
-def anchor_runs(content: Column, window: int, anchor: int) -> Column:
-    """The runs ``anchor, start, stop, echoes`` of window starts that share their anchor of ``anchor`` bytes.
+def anchor_lengths(window: int) -> list[int]:
+    """The short anchor's bytes, then those of ever longer ones, of which the last is the whole window."""
+    places = [window - max(1, min(_SHORT_ANCHOR_BYTES, window // 3)) + 1]
+    while places[-1] > 1:
+        places.append(max(1, places[-1] // _REFINEMENT))
+    return [window - count + 1 for count in places]
 
-    ``echoes`` is 1 if the anchor occurs more than once in the run, as it must if two of its windows are equal.
-    """
+
+def anchor_runs(content: Column, window: int) -> Column:
+    """:func:`runs_in` for the short anchor, as an array of structs."""
+    anchor = anchor_lengths(window)[0]
 
     def runs_of(texts: pa.Array) -> pa.ListArray:
-        found = [_runs(text, window, anchor) for text in texts.to_pylist()]
+        found = [runs_in(text, window, anchor) for text in texts.to_pylist()]
         runs = pa.StructArray.from_arrays(list(np.hstack(found)), ["anchor", "start", "stop", "echoes"])
         return lists_of(runs, offsets_of(np.array([some.shape[1] for some in found])))
 
     return sliced_udf(runs_of, "array<struct<anchor long, start long, stop long, echoes long>>", content)
 
 
-def _runs(text: bytes, window: int, anchor: int) -> np.ndarray:
-    data, parts = np.frombuffer(text, np.uint8), [np.empty((4, 0), np.int64)]
+def runs_in(text: bytes, window: int, anchor: int) -> np.ndarray:
+    """Rows ``anchor, start, stop, echoes`` for the runs of window starts that share an anchor of ``anchor`` bytes.
+
+    ``echoes`` is 1 if the short anchor recurs in the run, as it must if two of the run's windows are equal.
+    """
+    short = anchor_lengths(window)[0]
+    parts = [np.empty((4, 0), np.int64)]
     for first in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
-        hashes = (data[first : first + _WINDOWS_AT_ONCE + window - 1] + np.int64(1)) * _MULTIPLIER
-        for step in _doubling_steps(anchor):
-            hashes = hashes[:-step] * pow(_MULTIPLIER, step, 1 << 63) + hashes[step:]
-        smallest = hashes
-        for step in _doubling_steps(window - anchor + 1):
-            smallest = np.minimum(smallest[:-step], smallest[step:])
-        starts = run_starts(smallest)
-        runs = np.zeros((4, len(starts)), np.int64)
-        runs[0], runs[1] = smallest[starts], first + starts
-        runs[2, :-1], runs[2, -1] = runs[1, 1:], first + len(smallest)
+        data = np.frombuffer(text, np.uint8)[first : first + _WINDOWS_AT_ONCE + window - 1]
+        anchors = hashes = _hashes(data, short)
+        for step in _doubling_steps(window - short + 1):
+            anchors = np.minimum(anchors[:-step], anchors[step:])
         # The anchor has just left the window, and yet the window still holds it.
-        echoes = (hashes[: len(smallest) - 1] == smallest[1:]).nonzero()[0]
+        echoes = (hashes[: len(anchors) - 1] == anchors[1:]).nonzero()[0]
+        if anchor > short:
+            places = sliding_window_view(hashes, window - short + 1).argmin(axis=1) % (window - anchor + 1)
+            anchors = _hashes(data, anchor)[np.arange(len(places)) + places]
+        starts = run_starts(anchors)
+        runs = np.zeros((4, len(starts)), np.int64)
+        runs[0], runs[1] = anchors[starts], first + starts
+        runs[2, :-1], runs[2, -1] = runs[1, 1:], first + len(anchors)
         runs[3, starts.searchsorted(echoes, "right") - 1] = 1
         parts.append(runs)
     return np.concatenate(parts, axis=1)
 
 
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each ``width`` adjacent bytes."""
+    hashes = (data + np.int64(1)) * _MULTIPLIER
+    for step in _doubling_steps(width):
+        hashes = hashes[:-step] * pow(_MULTIPLIER, step, 1 << 63) + hashes[step:]
+    return hashes
+
+
 def _doubling_steps(width: int) -> Iterator[int]:
     """Shifts by which values for single items combine into values for ``width`` adjacent items."""
     covered = 1

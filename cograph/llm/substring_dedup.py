@@ -13,7 +13,6 @@ A *window* is a string of a fixed number of bytes. No machine holds a suffix arr
 Windows are compared by their bytes, not by hashes, and no list of occurrences is ever gathered.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cograph.llm.anchors import anchor_runs
+from cograph.llm.anchors import anchor_lengths, anchor_runs, runs_in
 from cograph.llm.batches import bounded_ranges, joined_bytes, run_starts, sliced_udf, value_lengths, whole_groups
 from cograph.llm.columns import digest, let, look_up, text_bytes, unused_name
 from cograph.llm.suffix_array import suffix_arrays
@@ -35,6 +34,7 @@ _PIECE_WINDOWS = 1 << _STRETCH_BITS
 _SORTED_BYTES_AT_ONCE = 1 << 19
 
 _SPANS = "array<struct<start long, stop long>>"
+_CUTS = "array<struct<shard long, start long, bytes binary>>"
 _PIECE = pa.struct([("shard", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])
 
 
@@ -65,11 +65,11 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 16_384
 
 def _spans_by_text(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """``digest, first_id, spans``: each distinct text's first document, and what that document loses."""
-    anchor = max(1, min(32, window // 3))
-    suspects = _suspects(texts, window, anchor)
+    suspects = _suspects(texts, window)
     originals = texts.join(suspects.where("ranges IS NOT NULL").hint("merge"), "digest").where("doc_id <=> first_id")
-    pieces = _pieces(originals.withColumn("start", F.lit(0)), window)
-    firsts = _first_occurrences(_in_small_shards(pieces, window, anchor, shard_bytes), window)
+    cuts = sliced_udf(partial(_cut_ranges, window), _CUTS, F.col("bytes"), F.col("ranges"))
+    pieces = _first_of_equal_pieces(originals.withColumn("start", F.lit(0)), cuts)
+    firsts = _first_occurrences(_in_small_shards(pieces, window, shard_bytes), window)
     firsts = firsts.groupBy("digest").agg(F.collect_list(F.struct("start", "stop")).alias("firsts"))
 
     # The first occurrences lie inside the suspect ranges, so the ends of both pair up to the ranges between.
@@ -80,9 +80,9 @@ def _spans_by_text(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame
     return suspects.join(firsts, "digest", "left").select("digest", "first_id", _merged(covered).alias("spans"))
 
 
-def _suspects(texts: DataFrame, window: int, anchor: int) -> DataFrame:
+def _suspects(texts: DataFrame, window: int) -> DataFrame:
     """``digest, first_id, ranges``: the ``start, stop, shard`` of windows whose anchor occurs elsewhere too."""
-    anchored = materialize_bulk(texts.withColumn("runs", anchor_runs(F.col("bytes"), window, anchor)).drop("bytes"))
+    anchored = materialize_bulk(texts.withColumn("runs", anchor_runs(F.col("bytes"), window)).drop("bytes"))
     # Each text lies at a random address, so that one number names a place and copies share their places.
     runs = anchored.selectExpr("digest", "shiftright(xxhash64(digest), 1) AS address", "inline(runs)")
     places = ["count(*) AS places", "min(address + start) AS low", "max(address + start + echoes) AS high"]
@@ -119,21 +119,27 @@ def _merged(ranges: Column, *alike: str) -> Column:
     return let(ranges, merge)
 
 
-def _pieces(sources: DataFrame, window: int) -> DataFrame:
-    """Cut the ``ranges`` out of ``bytes``, which lie at ``start`` in their text, and keep the first of equal pieces."""
+def _cut_ranges(window: int, texts: pa.Array, ranges: pa.ListArray) -> pa.ListArray:
+    listed = (zip(*(own.values.field(name).to_pylist() for name in ("shard", "start", "stop"))) for own in ranges)
+    return pa.array(map(partial(_distinct_pieces, window), texts.to_pylist(), listed), pa.list_(_PIECE))
 
-    def cut(texts: pa.Array, ranges: pa.ListArray) -> pa.ListArray:
-        pieces = [
-            [
-                (one["shard"], start, text[start : min(start + _PIECE_WINDOWS, one["stop"]) + window - 1])
-                for one in own.as_py()
-                for start in range(one["start"], one["stop"], _PIECE_WINDOWS)
-            ]
-            for text, own in zip(texts.to_pylist(), ranges)
-        ]
-        return pa.array(pieces, pa.list_(_PIECE))
 
-    cuts = sliced_udf(cut, "array<struct<shard long, start long, bytes binary>>", F.col("bytes"), F.col("ranges"))
+def _cut_at_anchors(window: int, anchor: int, pieces: pa.Array) -> pa.ListArray:
+    cuts = [_distinct_pieces(window, one, runs_in(one, window, anchor)[:3].T.tolist()) for one in pieces.to_pylist()]
+    return pa.array(cuts, pa.list_(_PIECE))
+
+
+def _distinct_pieces(window: int, text: bytes, ranges: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, bytes]]:
+    """A text that says one word over and over has the same few pieces many times; only the first of each leaves."""
+    firsts = {}
+    for shard, first, stop in ranges:
+        for start in range(first, stop, _PIECE_WINDOWS):
+            firsts.setdefault((shard, text[start : min(start + _PIECE_WINDOWS, stop) + window - 1]), start)
+    return [(shard, start, piece) for (shard, piece), start in firsts.items()]
+
+
+def _first_of_equal_pieces(sources: DataFrame, cuts: Column) -> DataFrame:
+    """``shard, bytes, doc_id, digest, start`` for the distinct ``cuts`` of sources that lie at ``start`` in a text."""
     return materialize_bulk(
         sources.select("doc_id", "digest", F.col("start").alias("shift"), cuts.alias("cuts"))
         .select("doc_id", "digest", "shift", F.inline("cuts"))
@@ -143,19 +149,17 @@ def _pieces(sources: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _in_small_shards(pieces: DataFrame, window: int, anchor: int, shard_bytes: int) -> DataFrame:
+def _in_small_shards(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Split crowded shards by longer anchors. In the end a window is its own anchor, and its copies collapse."""
     settled, size = [], row_count(pieces)
-    for longer in (window - math.isqrt(window - anchor), window):
+    for anchor in anchor_lengths(window)[1:]:
         loads = pieces.groupBy("shard").agg(F.sum(F.length("bytes")).alias("load"))
         crowded = materialize(loads.where(F.col("load") > shard_bytes).select("shard"))
         if not row_count(crowded):
             break
         settled.append(pieces.join(crowded, "shard", "left_anti"))
-        moving = pieces.join(crowded, "shard", "left_semi")
-        moving = moving.withColumn("runs", anchor_runs(F.col("bytes"), window, longer))
-        ranges = F.transform("runs", lambda run: run.withField("shard", run.anchor))
-        pieces = _pieces(moving.withColumn("ranges", ranges), window)
+        cuts = sliced_udf(partial(_cut_at_anchors, window, anchor), _CUTS, F.col("bytes"))
+        pieces = _first_of_equal_pieces(pieces.join(crowded, "shard", "left_semi"), cuts)
         size += row_count(pieces)
     return spread(union_all([*settled, pieces]), size * window, "shard")
 
