@@ -72,10 +72,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page, with a text model trained on all documents."""
-    model = train_text_model(read_table(spark, data_dir, "documents"))
-    return identify_languages(read_table(spark, data_dir, "pages"), model)
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page and of every document; a row has a ``page_id`` or else a ``doc_id``.
+
+    The text model is trained on all documents, so for them the result is an audit of their own ``lang``. A
+    document declares nothing, and its source stands in for the host.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    escaped = "replace(replace(text, '&', '&amp;'), '<', '&lt;') AS html"
+    as_pages = docs.selectExpr("doc_id", "source AS url", escaped)
+    both = read_table(spark, data_dir, "pages").unionByName(as_pages, allowMissingColumns=True)
+    found = identify_languages(both.withColumn("page_id", F.struct("doc_id", "page_id")), train_text_model(docs))
+    return found.select("page_id.*", *found.columns[1:])
 
 
 MIXTURE_TARGETS_SQL = r"""

@@ -90,8 +90,11 @@ def test_held_out_documents_are_identified_without_any_declaration(spark, small_
     assert sum(truth[row[0]] == row[4] for row in found) >= 0.97 * len(found)
 
 
-def test_the_sample_pages_are_in_the_language_of_their_path(spark, tiny_dir):
-    urls = dict(table_rows(tiny_dir, "pages", "page_id", "url"))
-    found = dict(rows_of(queries.page_languages(spark, tiny_dir).select("page_id", "lang")))
-    assert found.keys() == urls.keys()
-    assert sum(f"/{language}/" in urls[page_id] for page_id, language in found.items()) >= 0.97 * len(urls)
+def test_sample_pages_are_in_the_language_of_their_path_and_documents_in_that_of_their_label(spark, tiny_dir):
+    truth = {(None, page_id): url.split("/")[3] for page_id, url in table_rows(tiny_dir, "pages", "page_id", "url")}
+    truth |= {(doc_id, None): lang for doc_id, lang in table_rows(tiny_dir, "documents", "doc_id", "lang")}
+    found = rows_of(queries.corpus_languages(spark, tiny_dir).select("doc_id", "page_id", "lang"))
+    assert len(found) == len(truth)
+    for unused_id in (0, 1):
+        verdicts = [truth[row[:2]] == row[2] for row in found if row[unused_id] is None]
+        assert sum(verdicts) >= 0.97 * len(verdicts)
