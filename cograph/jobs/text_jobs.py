@@ -19,7 +19,6 @@ from cograph.operators.centrality import CUT_SIZE, component_scores, edge_betwee
 from cograph.operators.components import cluster_members, label_vertices
 from cograph.operators.projection import MIN_SHARED, build_graph
 from cograph.operators.quality import modularity
-from cograph.operators.structure import remove_edges
 from cograph.plans.scratch import materialize, scratch_scope
 from cograph.plans.split import split_graph
 from cograph.sources.commits import Commits
@@ -94,7 +93,8 @@ def clustering_job(
         labels = materialize(split.labels_after(cut))
         write_betweenness(scores, f"{folder}/betweenness")
         write_communities(cluster_members(label_vertices(graph.vertices, labels)), f"{folder}/communities")
-        modularity(remove_edges(graph, cut), graph, labels).write.json(f"{folder}/report", ignoreNullFields=False)
+        pruned = Graph(graph.vertices, graph.edges.join(cut, ["src", "dst"], "left_anti"))
+        modularity(pruned, graph, labels).write.json(f"{folder}/report", ignoreNullFields=False)
     _log.info("wrote edge scores, clusters and their report to %s", folder)
     return JobOutput(spark, folder)
 

@@ -100,12 +100,11 @@ def _edges_inside(graph: Graph, labels: DataFrame) -> DataFrame:
 def _contributions(pruned: Graph, original: Graph, labels: DataFrame) -> DataFrame:
     """The sum over pairs in closed form: the degree products of a cluster add up to ``(sum k)^2 - sum k^2``."""
     edges = row_count(original.edges)
-    expected = (
-        degrees(pruned)
-        .join(labels, "id")
+    members = degrees(pruned).join(labels, "id").selectExpr("cluster_id", "degree", "0L AS inside")
+    inside = with_ends(original.edges, labels).where("src_cluster_id = dst_cluster_id")
+    products = "(pow(sum(degree), 2) - sum(double(degree) * degree))"
+    return (
+        members.union(inside.selectExpr("src_cluster_id", "0L", "1L"))
         .groupBy("cluster_id")
-        .agg(F.expr("pow(sum(degree), 2) - sum(double(degree) * degree) AS products"))
-    )
-    return expected.join(_edges_inside(original, labels), "cluster_id").selectExpr(
-        "cluster_id", f"try_divide(4D * {edges} * internal_edges - products, 4D * {edges} * {edges}) AS modularity"
+        .agg(F.expr(f"try_divide(4D * {edges} * sum(inside) - {products}, 4D * {edges} * {edges}) AS modularity"))
     )

@@ -28,16 +28,20 @@ def component_labels(edges: DataFrame) -> DataFrame:
     return materialize_alone(edges.sparkSession, lambda: _contract(materialize(edges)))
 
 
+def labels_without(edges: DataFrame, cut: DataFrame) -> DataFrame:
+    """``id, cluster_id`` for every end of ``edges`` once those in ``cut`` are gone."""
+    cut = materialize(cut)
+    remaining = edges.join(cut, ["src", "dst"], "left_anti").select("src", "dst")
+    return component_labels(remaining.union(arcs(cut).select("id", "id")))
+
+
 def labels_after_cut(labels: DataFrame, edges: DataFrame, cut: DataFrame) -> DataFrame:
     """Update ``labels`` for the removal of ``cut`` from ``edges``, which are both ``cluster_id, src, dst``.
 
     Components that lose no edge are not revisited.
     """
     cut = materialize(cut)
-    touched = restrict(edges, cut.select("cluster_id"))
-    remaining = touched.join(cut, ["src", "dst"], "left_anti").select("src", "dst")
-    loose_ends = arcs(cut).selectExpr("id AS src", "id AS dst")
-    fresh = component_labels(remaining.unionByName(loose_ends)).toDF("id", "fresh")
+    fresh = labels_without(restrict(edges, cut.select("cluster_id")), cut).toDF("id", "fresh")
     return labels.join(fresh, "id", "left").selectExpr("id", "coalesce(fresh, cluster_id) AS cluster_id")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cograph.plans.scratch import materialize
+from cograph.settings import MAX_TASK_EDGES
 
 Order = Sequence[Column | str]
 
@@ -55,7 +56,11 @@ def running_totals(
 
     Positions from 0 to ``last_position`` are cut into stretches. One window runs inside each stretch
     and another over the stretch totals; neither sees more than the square root of the positions.
+    Groups that are sure to fit a task need just one window.
     """
+    if group and last_position <= MAX_TASK_EDGES.of(rows.sparkSession):
+        so_far = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: F.sum(name).over(so_far) for name in columns})
     rows = rows.withColumn("_stretch", F.expr(f"{position} div {math.isqrt(last_position) + 1}"))
     stretch = [*group, "_stretch"]
     earlier = Window.partitionBy(*group).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)

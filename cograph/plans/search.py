@@ -71,7 +71,7 @@ def _slices(graph: SplitGraph, requests: DataFrame | None) -> DataFrame:
     """One packed row per bounded component and slice of its roots."""
     spark = graph.labels.sparkSession
     if requests is None:
-        pieces = pack(graph.bounded, "cluster_id").join(graph.sizes().toDF("cluster_id", "roots"), "cluster_id")
+        pieces = pack(graph.bounded, "cluster_id").withColumn("roots", F.size(F.array_union("edges.src", "edges.dst")))
     else:
         # One root has at most a request per vertex, but a component's requests together have no bound.
         lanes = math.ceil(row_count(requests) / MAX_TASK_EDGES.of(spark)) or 1

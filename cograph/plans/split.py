@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from cograph.kernels.batches import Solver, solve_pieces
-from cograph.plans.contraction import component_labels, labels_after_cut
+from cograph.plans.contraction import component_labels, labels_after_cut, labels_without
 from cograph.plans.scratch import materialize, row_count
 from cograph.plans.shapes import task_count
 from cograph.settings import MAX_TASK_EDGES
@@ -50,6 +50,9 @@ class SplitGraph:
 
     def labels_after(self, cut: DataFrame) -> DataFrame:
         """The labels once the edges ``cluster_id, src, dst`` of ``cut`` are gone."""
+        if self.edge_count <= MAX_TASK_EDGES.of(cut.sparkSession):
+            # Labelling so few edges afresh costs less than finding the components that the cut touches.
+            return labels_without(self.edges(), cut)
         return labels_after_cut(self.labels, self.edges(), cut)
 
     def solve_bounded(self, solver: Solver, schema: str) -> DataFrame:

@@ -44,6 +44,12 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, shared):
     assert scratch.materialize(table) is table
 
 
+def test_only_tables_known_to_be_large_are_compressed(spark):
+    small, large = (scratch.materialize(spark.range(5), expected_rows=rows) for rows in (10**6, 10**9))
+    assert not any("zstd" in path for path in small.inputFiles()) and all("zstd" in path for path in large.inputFiles())
+    assert scratch.row_count(large) == large.count() == 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
@@ -86,7 +92,7 @@ def test_ranks_run_across_partitions(spark, many_partitions):
     assert_rows(top_per_group(rows, ["key"], ["value"], 2).drop("key"), [row[:2] for row in expected if row[1] <= 2])
 
 
-def test_running_totals_carry_over_between_stretches(spark, many_partitions):
+def test_running_totals_carry_over_between_stretches(spark, many_partitions, any_bounds):
     positions = {0: range(100), 1: [3, 50, 99]}
     rows = frame(spark, [(key, at, at - 7) for key, ats in positions.items() for at in ats], "key int, at long, n long")
     expected = [(key, *pair) for key, ats in positions.items() for pair in zip(ats, accumulate(at - 7 for at in ats))]
