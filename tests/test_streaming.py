@@ -16,7 +16,17 @@ from cograph.streaming.components import ComponentTracker
 from cograph.streaming.edges import EdgeFormation
 from cograph.streaming.ingest import InteractionIngest
 from tests import brute_force
-from tests.support import assert_rows, at, failing_commit, flat, frame, interactions_of, random_changes, skewed_pairs
+from tests.support import (
+    assert_rows,
+    at,
+    failing_commit,
+    flat,
+    frame,
+    interactions_of,
+    random_changes,
+    ratings_for,
+    skewed_pairs,
+)
 
 
 def finish(queries):
@@ -103,3 +113,18 @@ def test_published_clusters_follow_changes_that_arrive_newest_first(spark, tmp_p
         present = brute_force.after_changes(ratings, changes[:stop])
         expected = brute_force.after_cut(brute_force.overlaps(present, 4), 12, brute_force.product_sets(present))
         assert_rows(job.read(), flat(expected))
+
+
+def test_a_cut_that_moves_to_another_component_rewrites_both_and_no_third(spark, tmp_path, deliver):
+    # User 20 comes between two chains, which then hold the top edge. User 30 leaves, and 31 stays alone.
+    edges = [(1, 2), (2, 3), (3, 4), (10, 11), (12, 13), (30, 31), (40, 41)]
+    ratings = [*ratings_for(edges, shared=1), (11, 100), (12, 101)]
+    feed = [(50, 50, "upsert"), (20, 100, "upsert"), (20, 101, "upsert"), (30, 5, "delete")]
+    changes = [(number, *change, 3.0, at()) for number, change in enumerate(feed)]
+    job = ClusterRefresh(spark, str(tmp_path / "job"), interactions_of(spark, ratings), min_shared=1, k=1)
+    catch_up(job, deliver(changes[:1], SCHEMAS["rating_changes"]))
+    catch_up(job, deliver(changes[1:], SCHEMAS["rating_changes"]), crash_at="/clusters/")
+    present = brute_force.after_changes(ratings, changes)
+    expected = brute_force.after_cut(brute_force.overlaps(present, 1), 1, brute_force.product_sets(present))
+    assert_rows(job.read(), flat(expected))
+    assert spark.read.parquet(str(next(tmp_path.glob("job/clusters/*delta*")))).where("id >= 40").isEmpty()
