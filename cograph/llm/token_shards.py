@@ -54,9 +54,10 @@ class TokenShards:
         if (commit := Commits(spark, folder).latest()) is None:
             raise FileNotFoundError(f"no complete token shards in {folder}")
         self.path = commit.path
+        self._parts = spark.read.schema("part int, first long").parquet(f"{self.path}/parts")
         # There is one part for each task of the write, which bounds the broadcast.
-        parts = F.broadcast(spark.read.schema("part int, first long").parquet(f"{self.path}/parts"))
-        self._shards = _read_shards(spark, self.path).join(parts, "part").withColumn("start", F.expr("first + offset"))
+        shards = _read_shards(spark, self.path).join(F.broadcast(self._parts), "part")
+        self._shards = shards.withColumn("start", F.expr("first + offset"))
 
     def documents(self) -> DataFrame:
         """``doc_id, start, n_tokens, tokens``; the last holds the ids as little-endian 32-bit integers."""
@@ -88,7 +89,10 @@ class TokenShards:
         return _ask(holding, lambda shard: shard.places(shard.matrix.occurrences(token)), _PLACE)
 
     def _overlapping(self, start: int, stop: int) -> DataFrame:
-        return self._shards.where((F.col("start") < stop) & (F.expr("start + n_tokens") > start))
+        """The shards with a position in the range. Naming their parts lets the scan skip all other files."""
+        holding = (F.max(F.when(F.col("first") <= max(0, position), F.col("part"))) for position in (start, stop))
+        nearby = self._shards.where(F.col("part").between(*self._parts.agg(*holding).first()))
+        return nearby.where((F.col("start") < stop) & (F.expr("start + n_tokens") > start))
 
 
 def write_token_shards(
