@@ -70,11 +70,13 @@ def assign_copies(docs: DataFrame, plan: DataFrame, size: Column | None = None)
     return planned.withColumn("copies", F.zeroifnull(_copies(_identity())))
 
 
-def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each row as often as :func:`assign_copies` says, with its ``copy`` number from 1."""
+def mix_sources(docs: DataFrame, plan: DataFrame, numbered: bool = True) -> DataFrame:
+    """The mix itself: each row as often as :func:`assign_copies` says, ``numbered`` from 1 in a ``copy`` column."""
     counted = assign_copies(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), plan)
-    numbered = counted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return numbered.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    copies = counted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    if numbered:
+        copies = copies.withColumn("row", F.col("row").withField("copy", F.col("copy")))
+    return copies.select("row.*")
 
 
 def _identity() -> Column:
