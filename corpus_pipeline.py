@@ -1,7 +1,7 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
-Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of the documents
-and drop any others. Texts of any length are handled whole, and an empty table stays empty.
+Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of the documents,
+including any extra ones. Texts of any length are handled whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,40 +16,44 @@ from cograph.llm.simhash import drop_near_duplicates
 from cograph.llm.substring_dedup import remove_repeats
 from cograph.plans.scratch import discard, materialize_bulk
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows fare alike."""
-    return filter_quality(docs.select(DOCUMENT_COLUMNS))
+    return filter_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, even of repeated rows: the smallest id, null last."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
+    """Keep one row of each group of near duplicates, even of repeated rows: the smallest id, null last.
+
+    Null and empty texts form one group.
+    """
+    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every 100-byte string that occurred before, and drop the documents of which nothing is left.
 
     ``n_chars`` follows a cut text. Documents that lose nothing, null and empty ones too, pass unchanged.
+    Null ids count as the latest, and repeated rows fare alike.
     """
-    cut = remove_repeats(docs.select(DOCUMENT_COLUMNS), window=100)
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), window=100)
     is_whole = F.size("removed_spans") == 0
-    n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("kept_text"))
+    shortened = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text"))
     remaining = cut.where(is_whole | (F.col("kept_text") != ""))
-    return remaining.withColumns({"text": F.col("kept_text"), "n_chars": n_chars}).select(DOCUMENT_COLUMNS)
+    return remaining.select(F.inline(F.array(F.when(is_whole, F.col("row")).otherwise(shortened))))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until the sources, null being one, meet their targets. Copies keep their id."""
-    docs = docs.select(DOCUMENT_COLUMNS)
-    return mix_sources(docs, plan_mixture(docs, **MIXTURE)).select(DOCUMENT_COLUMNS)
+    """Repeat and thin documents until the sources, null being one, meet their targets.
+
+    Copies keep their id. A null text has size 0, and repeated rows each count and fare alike.
+    """
+    return mix_sources(docs, plan_mixture(docs, **MIXTURE), numbered=False)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's SentencePiece ``ids`` and their number. They close with the end id; an empty text has only that."""
-    encoded = encode_pieces(docs.select(DOCUMENT_COLUMNS), tokenizer_path(PIECE_MODEL))
+    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL))
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
