@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from corpus_pipeline import STAGES
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose, sample_texts, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -19,8 +19,11 @@ def test_a_stage_takes_an_empty_table(spark, stage):
 @each_stage
 def test_a_stage_takes_odd_rows_and_extra_columns(spark, stage):
     rows = odd_rows()
-    result = stage(spark, with_clashing_columns(documents(spark, rows)), "")
-    assert result.columns == DOCUMENT_COLUMNS or stage is STAGES[-1][1]
+    docs = with_clashing_columns(documents(spark, rows))
+    result = stage(spark, docs, "")
+    found = rows_of(result)
+    if stage is not STAGES[-1][1]:
+        assert result.dtypes == docs.dtypes and {value for row in found for value in row[5:]} == {"extra"}
     fewest, most = {
         corpus_pipeline.keep_good_documents: (6, sum(not brute_force.base_counts(text)[-1] for _, text in rows)),
         corpus_pipeline.keep_one_of_each_group: (len({brute_force.simhash(text) for _, text in rows}),) * 2,
@@ -28,7 +31,7 @@ def test_a_stage_takes_odd_rows_and_extra_columns(spark, stage):
         corpus_pipeline.mix_to_weights: (len(rows) + 1, 2 * len(rows) - 1),
         corpus_pipeline.encode_documents: (len(rows),) * 2,
     }[stage]
-    assert fewest <= len(rows_of(result)) <= most
+    assert fewest <= len(found) <= most
 
 
 def test_a_cut_text_gets_its_new_length_and_an_emptied_one_goes(spark):

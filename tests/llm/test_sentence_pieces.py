@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from cograph.llm import queries
 from cograph.llm.piece_model import PieceModel
-from cograph.llm.sentence_pieces import decode_pieces, encode_pieces
+from cograph.llm.sentence_pieces import decode_pieces, encode_and_decode, encode_pieces
 from tests.llm.brute_force import encoded
 from tests.llm.support import ODD_TEXTS, documents, odd_rows, plan_of, sample_texts, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
@@ -76,6 +76,7 @@ def test_odd_rows_round_trip_and_their_spans_tile_the_text(spark, piece_path, pr
     result = decode_pieces(encode_pieces(docs, piece_path, add_begin=True), piece_path)
     assert result.columns == [*docs.columns, "starts", "stops", "decoded"]
     assert "Exchange" not in plan_of(result)
+    assert rows_of(encode_and_decode(docs, piece_path, add_begin=True)) == rows_of(result)
     rows = rows_of(result.select("doc_id", "text", "ids", "starts", "stops", "decoded"))
     assert [row[:2] for row in rows] == odd_rows()
     for _, text, ids, starts, stops, decoded in rows:
