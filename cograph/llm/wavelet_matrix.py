@@ -7,11 +7,15 @@ a token down, and finding the n-th one or zero (select) follows it up, so a look
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 
 _WORD_BITS = 64
 
+# Codes are moved in blocks whose index arrays stay in the processor's cache.
+_BLOCK = 1 << 16
+
 
 @dataclass(frozen=True)
 class WaveletMatrix:
@@ -34,7 +38,8 @@ class WaveletMatrix:
             bits = codes & (1 << shift) != 0
             packed = np.packbits(bits, bitorder="little")
             plane.view(np.uint8)[: len(packed)] = packed
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            blocks = _blocks(len(codes))
+            codes = np.concatenate([codes[block].compress(side[block]) for side in (~bits, bits) for block in blocks])
         return cls(len(tokens), alphabet, planes)
 
     @classmethod
@@ -47,9 +52,11 @@ class WaveletMatrix:
         codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
         for shift, plane in enumerate(self.planes[::-1]):
             bits = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little").view(bool)
-            zeros, above = self.length - np.count_nonzero(bits), np.empty_like(codes)
-            above[np.flatnonzero(~bits)] = codes[:zeros]
-            above[np.flatnonzero(bits)] = codes[zeros:] | (1 << shift)
+            codes[self.length - np.count_nonzero(bits) :] |= 1 << shift
+            above, taken = np.empty_like(codes), 0
+            for side, block in product((~bits, bits), _blocks(self.length)):
+                places = side[block].nonzero()[0]
+                above[block][places], taken = codes[taken : taken + len(places)], taken + len(places)
             codes = above
         return self.alphabet[codes]
 
@@ -122,5 +129,9 @@ class _Plane:
         return _WORD_BITS * word + inside
 
 
+def _blocks(length: int) -> list[slice]:
+    return [slice(start, start + _BLOCK) for start in range(0, max(1, length), _BLOCK)]
+
+
 def _ones_below(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return np.bitwise_count(words & ((1 << bits.astype(np.uint64)) - 1))
