@@ -14,13 +14,13 @@ import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from cograph.llm.batches import bounded_ranges, joined_bytes, lists_of, offsets_of
+from cograph.llm.batches import joined_bytes, lists_of, offsets_of
 from cograph.llm.piece_model import PieceModel
 from cograph.llm.sharing import share
 from cograph.llm.word_cache import WordCache
 
-# The library keeps about 100 bytes for each byte of one call.
-_CALL_BYTES = 8192
+# The library is over twice as fast on a line of words as on each word alone.
+_LINE_BYTES = 4096
 
 
 class JsonTokenizer:
@@ -30,24 +30,32 @@ class JsonTokenizer:
         spec = json.loads(content) | {"truncation": None, "padding": None}
         if spec["model"].get("dropout"):
             spec["model"]["dropout"] = None
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_str(json.dumps(spec))
-        self._may_cut = _safe_cuts(spec).ravel()
+        self._may_cut = _safe_cuts(spec)
+        self._widths = _token_bytes(spec) if self._may_cut.any() else None
         self._cache = WordCache(self._encode_words)
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text, given in well-formed UTF-8."""
         data, offsets = joined_bytes(texts)
         byte_pairs = np.roll(data, 1).astype(np.uint16) << 8 | data
-        return self._cache.encode(data, offsets, self._may_cut[byte_pairs])
+        return self._cache.encode(data, offsets, self._may_cut.ravel()[byte_pairs])
 
     def _encode_words(self, words: list[bytes]) -> pa.ListArray:
-        ids, counts = [], []
-        for start, stop in bounded_ranges(np.fromiter(map(len, words), int), _CALL_BYTES):
-            some = [word.decode() for word in words[start:stop]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return lists_of(np.concatenate(ids), offsets_of(np.concatenate(counts)))
+        if self._widths is None:
+            return pa.array(map(self._encode, words), pa.list_(pa.int32()))
+        # Words may be joined wherever they could be cut, and the tokens' widths tell them apart again.
+        text, offsets = b"".join(words), offsets_of(np.fromiter(map(len, words), int))
+        data, seams = np.frombuffer(text, np.uint8), offsets[1:-1]
+        ends_line = ~self._may_cut[data[seams - 1], data[seams]] | (np.diff(offsets[:-1] // _LINE_BYTES) > 0)
+        lines = pairwise([0, *seams[ends_line].tolist(), len(text)])
+        ids = np.fromiter(chain.from_iterable(self._encode(text[start:stop]) for start, stop in lines), np.int32)
+        return lists_of(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
+
+    def _encode(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
 
 class TokenizerFile:
@@ -87,13 +95,28 @@ def _safe_cuts(spec: dict) -> np.ndarray:
     with a space or line break. Other tokenizers get no cuts, and so see whole texts.
     """
     may_cut = np.zeros((256, 256), bool)
-    splitter, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    looks_around = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if is_plain and not (splitter["add_prefix_space"] or spec.get("normalizer") or looks_around):
+    if _is_plain_byte_level(spec):
         ends_space = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
         may_cut[np.ix_([byte for byte in range(256) if byte not in ends_space], list(b" \n"))] = True
         may_cut[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-        for pair in chain.from_iterable(pairwise(token["content"].encode()) for token in added):
+        for pair in chain.from_iterable(pairwise(token["content"].encode()) for token in spec["added_tokens"]):
             may_cut[pair] = False
     return may_cut
+
+
+def _is_plain_byte_level(spec: dict) -> bool:
+    """Whether the tokens spell out exactly the bytes of a text, and none depends on what stands beside it."""
+    splitter, model = spec.get("pre_tokenizer") or {}, spec["model"]
+    if (splitter.get("type"), splitter.get("use_regex", True), model.get("type")) != ("ByteLevel", True, "BPE"):
+        return False
+    rewrites = [spec.get("normalizer"), splitter["add_prefix_space"]]
+    rewrites += [model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")]
+    rewrites += [token[option] for token in spec["added_tokens"] for option in ("lstrip", "rstrip", "single_word")]
+    return not any(rewrites) and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+
+
+def _token_bytes(spec: dict) -> np.ndarray:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    widths = {token_id: len(token) for token, token_id in spec["model"]["vocab"].items()}
+    widths |= {token["id"]: len(token["content"].encode()) for token in spec["added_tokens"]}
+    return np.array([widths.get(token_id, 0) for token_id in range(max(widths) + 1)])
