@@ -93,7 +93,7 @@ def test_memberships_are_graded_and_every_holding_counts(spark):
     weights = {row[:2]: row[2] for row in rows_of(model.memberships)}
     assert all(weights[user, user // 10 - 1] > 0.99 for user, _ in groups)
     assert (weights[BIG, 0], weights[BIG, 1]) == pytest.approx((0.75, 0.25), abs=0.02)
-    assert dict(rows_of(model.typical_products(5)))[2] in ("42,300,301,302,303", "300,301,302,303,304")
+    assert dict(rows_of(model.typical_products(4)))[0] == "100,101,102,103"
 
 
 def test_without_any_group_all_users_share_one_cluster(spark):
