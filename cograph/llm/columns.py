@@ -1,4 +1,4 @@
-"""Column expressions and join shapes that the text operators share."""
+"""Column expressions that the text operators share."""
 
 import uuid
 from collections.abc import Callable
@@ -6,12 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cograph.plans.scratch import row_count
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 _DIGEST_BYTES = 16
-_MOST_BROADCAST_ROWS = 100_000
 
 
 def whole_text() -> Column:
@@ -44,25 +41,6 @@ def unused_name(stem: str) -> str:
     return f"_{stem}_{uuid.uuid4().int % 10**12}"
 
 
-def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
-    """Left-join ``table``, which is unique in the columns named by ``keys``; null matches null.
-
-    Its other columns arrive as one struct, whose name is returned and clashes with no column of ``rows``.
-    """
-    found, aliases = unused_name("found"), {name: unused_name(name) for name in keys}
-    payload = F.struct(*(name for name in table.columns if name not in keys)).alias(found)
-    table = table.select(payload, *(F.col(name).alias(alias) for name, alias in aliases.items()))
-    own = {f"{aliases[name]}_own": key for name, key in keys.items()}
-    matches = [F.col(f"{alias}_own").eqNullSafe(F.col(alias)) for alias in aliases.values()]
-    return rows.withColumns(own).join(table, matches, "left").drop(*own, *aliases.values()), found
-
-
-def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
-    """Like :func:`look_up`, but add the columns of ``table`` under their own names."""
-    rows, found = look_up(rows, table, **keys)
-    return unpack(rows, found)
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Evaluate ``struct`` once for each row and add its fields as columns."""
     name = unused_name("fields")
@@ -72,8 +50,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def unpack(rows: DataFrame, struct: str) -> DataFrame:
     """Replace a struct column by its fields."""
     return rows.withColumns({name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}).drop(struct)
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a scratch table of narrow rows for broadcast if its counted rows are few; else leave it to a shuffle."""
-    return F.broadcast(table) if row_count(table) <= _MOST_BROADCAST_ROWS else table

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cograph.llm.batches import lists_of, sliced_udf
 from cograph.llm.columns import let, text_bytes
+from cograph.llm.lookups import salted_join
 from cograph.llm.sharing import share
 from cograph.plans.scratch import materialize
 
@@ -124,7 +125,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10
         return F.element_at(F.lit(list(model.languages)), F.array_position(shares, F.array_max(shares)).cast("int"))
 
     return (
-        voters.join(hosts, "host")
+        salted_join(voters, hosts, "host")
         .withColumn("posterior", posterior)
         .select(
             "page_id",
@@ -187,7 +188,7 @@ def _host_counts(voters: DataFrame, languages: tuple[str, ...], smoothing: float
     above = materialize(domains.groupBy("suffix").agg(votes).select("suffix", counts(by_country)))
     for level, name, parent in ((domains, "domain", "suffix"), (hosts, "host", "domain")):
         prior = _normalized(_without(F.col("counts"), F.col("votes")))
-        above = materialize(level.join(above, parent).select(name, counts(prior)))
+        above = materialize(salted_join(level, above, parent).select(name, counts(prior)))
     return above
 
 

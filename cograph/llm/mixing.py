@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cograph.llm.columns import WORD, attach, broadcast_if_small, whole_text
+from cograph.llm.columns import WORD, whole_text
+from cograph.llm.lookups import attach
 from cograph.plans.ranking import with_rank
 from cograph.plans.scratch import materialize, materialize_alone
 
@@ -45,9 +46,9 @@ def plan_mixture(
         sources = materialize(_with_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
         ceiling = F.col("source_size") * float(max_rate)
         targets = sources.withColumn("target", F.least(ceiling, _fair_share(sources, ceiling, budget)))
-        rates = materialize(targets.withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size"))))
+        rates = targets.withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
         return (
-            attach(sized, broadcast_if_small(rates), source=F.col("source"))
+            attach(sized, rates, source=F.col("source"))
             .withColumn("seed", F.explode(F.lit(list(seeds)).cast("array<long>")))
             .groupBy(*rates.columns, "seed")
             .agg(F.sum(F.col("size") * _copies(F.col("identity"))).alias("taken"))
@@ -65,8 +66,7 @@ def assign_copies(docs: DataFrame, plan: DataFrame, size: Column | None = None)
     A null id, text or source is a value like any other; a source that the plan lacks gets no copies.
     Documents of any length are taken whole or not at all.
     """
-    sized = docs.withColumn("size", _size(size))
-    planned = attach(sized, broadcast_if_small(materialize(plan)), source=F.col("source"))
+    planned = attach(docs.withColumn("size", _size(size)), plan, source=F.col("source"))
     return planned.withColumn("copies", F.zeroifnull(_copies(_identity())))
 
 

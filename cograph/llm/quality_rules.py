@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cograph.llm import quantile_sketch
-from cograph.llm.columns import WORD, attach, broadcast_if_small, let, look_up, whole_text, with_fields
+from cograph.llm.columns import WORD, let, whole_text, with_fields
+from cograph.llm.lookups import attach, look_up
 from cograph.plans.scratch import materialize
 
 MIN_WORDS = 10
@@ -79,17 +80,17 @@ def judge_quality(docs: DataFrame, thresholds: DataFrame | None = None) -> DataF
     language or source is a group like any other, a value on a fence passes, repeated rows each count, ids
     are not read, and an empty table stays empty. Texts of any length are measured whole.
     """
-    thresholds = fit_thresholds(sketch_measures(docs)) if thresholds is None else materialize(thresholds)
+    thresholds = fit_thresholds(sketch_measures(docs)) if thresholds is None else thresholds
+    joined, found = look_up(docs, thresholds, **{name: F.col(name) for name in _GROUP})
     # Behind a generator, the counts are not copied into later filters and computed again.
-    counted = with_fields(docs, F.explode(F.array(_counts(with_repeats=True))))
-    joined, found = look_up(counted, broadcast_if_small(thresholds), **{name: F.col(name) for name in _GROUP})
+    counted = with_fields(joined, F.explode(F.array(_counts(with_repeats=True))))
     crossed = F.filter(F.col(found).fences, lambda fence: ~_measures()[fence.measure].between(fence.low, fence.high))
     verdicts = {
         "base_failed": F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
         "failed_measures": F.coalesce(crossed.measure, F.array()),
     }
     kept = F.expr("NOT base_failed AND size(failed_measures) = 0")
-    return joined.withColumns(verdicts).withColumn("kept", kept).drop(found)
+    return counted.withColumns(verdicts).withColumn("kept", kept).drop(found)
 
 
 def filter_quality(docs: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from cograph.kernels.forests import stars
 from cograph.llm.batches import sliced_udf, whole_groups
-from cograph.llm.columns import broadcast_if_small, digest, text_bytes
+from cograph.llm.columns import digest, text_bytes
+from cograph.llm.lookups import attach, salted_join
 from cograph.plans.contraction import component_labels
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, materialize_alone, row_count
@@ -68,8 +69,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     ignored, and an empty table gives no rows.
     """
     rows = materialize(docs.select("doc_id", fingerprint(text_bytes(), shingle_words)))
-    firsts = smallest_in_group(rows, "doc_id", max_distance)
-    return rows.join(firsts, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+    grouped = salted_join(rows, smallest_in_group(rows, "doc_id", max_distance), "fingerprint")
+    return grouped.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -98,7 +99,7 @@ def smallest_in_group(rows: DataFrame, value: str, max_distance: int, block: int
         distinct = materialize(rows.groupBy("fingerprint").agg(F.min(value).alias("own")))
         labels = component_labels(_links(distinct, max_distance, block)).toDF("fingerprint", "cluster_id")
         firsts = labels.join(distinct, "fingerprint").groupBy("cluster_id").agg(F.min("own").alias("first"))
-        shared = labels.join(materialize(firsts), "cluster_id")
+        shared = salted_join(labels, materialize(firsts), "cluster_id")
         return distinct.join(shared, "fingerprint", "left").selectExpr("fingerprint", "coalesce(first, own) AS first")
 
     return materialize_alone(rows.sparkSession, compute)
@@ -114,7 +115,7 @@ def _links(distinct: DataFrame, max_distance: int, block: int) -> DataFrame:
     if row_count(crowded):
         # A crowded bucket is hashed into blocks, and each two blocks become a bucket of their own.
         entries = (
-            entries.join(broadcast_if_small(crowded), "bucket", "left")
+            attach(entries, crowded, bucket=F.col("bucket"))
             .fillna({"blocks": 1})
             .selectExpr("*", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
             .where("own <> other OR blocks = 1")

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from cograph.llm.anchors import anchor_lengths, anchor_runs, runs_in
 from cograph.llm.batches import bounded_ranges, joined_bytes, run_starts, sliced_udf, value_lengths, whole_groups
-from cograph.llm.columns import digest, let, look_up, text_bytes, unused_name
+from cograph.llm.columns import digest, let, text_bytes, unused_name
+from cograph.llm.lookups import attach, salted_join
 from cograph.llm.suffix_array import suffix_arrays
 from cograph.plans.scratch import discard, materialize, materialize_alone, materialize_bulk, row_count
 from cograph.plans.shapes import spread, union_all
@@ -56,7 +57,9 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 16_384
     texts = texts.where(F.length("bytes") >= window)
     verdicts = materialize_alone(docs.sparkSession, lambda: _spans_by_text(texts, window, shard_bytes))
 
-    joined, found = look_up(docs, verdicts, digest=digest(text_bytes()))
+    key, found = unused_name("digest"), unused_name("found")
+    verdicts = verdicts.select(F.col("digest").alias(key), F.struct("first_id", "spans").alias(found))
+    joined = salted_join(docs.withColumn(key, digest(text_bytes())), verdicts, key, "left").drop(key)
     is_copy = F.col(found).isNotNull() & ~F.col("doc_id").eqNullSafe(F.col(found).first_id)
     everything = F.array(F.struct(F.lit(0).alias("start"), F.length(text_bytes()).alias("stop")))
     spans = F.coalesce(F.when(is_copy, everything.cast(_SPANS)), F.col(found).spans, F.array().cast(_SPANS))
@@ -93,7 +96,7 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
         .selectExpr("anchor", f"IF(places <= {_RARE_PLACES}, shiftright(low, {_STRETCH_BITS}), anchor) AS shard")
     )
     ranges = (
-        runs.join(shards.hint("merge"), "anchor")
+        salted_join(runs, shards.hint("merge"), "anchor")
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop", "shard"))).alias("ranges"))
         .withColumn("ranges", _merged(F.col("ranges"), "shard"))
@@ -154,12 +157,13 @@ def _in_small_shards(pieces: DataFrame, window: int, shard_bytes: int) -> DataFr
     settled, size = [], row_count(pieces)
     for anchor in anchor_lengths(window)[1:]:
         loads = pieces.groupBy("shard").agg(F.sum(F.length("bytes")).alias("load"))
-        crowded = materialize(loads.where(F.col("load") > shard_bytes).select("shard"))
+        crowded = materialize(loads.where(F.col("load") > shard_bytes))
         if not row_count(crowded):
             break
-        settled.append(pieces.join(crowded, "shard", "left_anti"))
+        marked = attach(pieces, crowded, shard=F.col("shard"))
+        settled.append(marked.where("load IS NULL").drop("load"))
         cuts = sliced_udf(partial(_cut_at_anchors, window, anchor), _CUTS, F.col("bytes"))
-        pieces = _first_of_equal_pieces(pieces.join(crowded, "shard", "left_semi"), cuts)
+        pieces = _first_of_equal_pieces(marked.where("load IS NOT NULL"), cuts)
         size += row_count(pieces)
     return spread(union_all([*settled, pieces]), size * window, "shard")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cograph.llm.batches import sliced_udf
 from cograph.llm.columns import digest, valid_bytes, whole_text
 from cograph.llm.encoders import share_tokenizer
+from cograph.llm.lookups import salted_join
 from cograph.plans.scratch import materialize, row_count
 from cograph.plans.shapes import no_rows
 from cograph.sources.commits import Commits
@@ -56,7 +57,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: TokenCountCache) -
         cache.append(_encode(docs, misses, tokenizer))
     stored = cache.entries().where(is_current).join(wanted, "content", "left_semi")
     counts = materialize(stored.groupBy("content").agg(F.min("n_tokens").alias("n_tokens")))
-    return keys.join(counts, "content").select("doc_id", "n_bytes", "n_tokens")
+    return salted_join(keys, counts, "content").select("doc_id", "n_bytes", "n_tokens")
 
 
 def _encode(docs: DataFrame, misses: DataFrame, tokenizer: Broadcast) -> DataFrame:
