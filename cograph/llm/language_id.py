@@ -9,6 +9,7 @@ country and the whole crawl. A long text decides alone; a short or empty one lea
 """
 
 import html
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -57,6 +58,9 @@ _DECLARATIONS = (
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#@]*@)?+([^/?#:\s]*[^/?#:\s.])"
 _DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+))$"
 
+# Python refuses to parse a number of thousands of digits, and eight already lie beyond every character.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Turns every ASCII byte that is not a letter into a space.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters else ord(" ") for byte in range(256))
 
@@ -215,7 +219,7 @@ def _normalized(weights: Column) -> Column:
 
 def _trigram_buckets(text: bytes) -> np.ndarray:
     """The buckets of the trigrams around each letter, once character references are resolved and case is folded."""
-    plain = html.unescape(text.decode(errors="replace")).lower().encode()
+    plain = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text.decode(errors="replace"))).lower().encode()
     data = np.frombuffer(b" " + plain.translate(_LETTERS_ONLY) + b" ", np.uint8).astype(np.uint32)
     trigrams = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]).compress(data[1:-1] != ord(" "))
     # Multiplicative hashing by 2**32 over the golden ratio.

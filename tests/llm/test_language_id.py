@@ -66,6 +66,12 @@ def test_odd_pages_each_get_a_row(spark, model):
     assert all(row[4] in SYLLABLES and 1 / 3 <= row[5] <= 1 for row in found)
 
 
+def test_character_references_may_have_any_number_of_digits(spark, model):
+    # Deliberately corrupted references: one beyond every character, and an é padded with zeros.
+    rows = [(1, None, f"&#{'7' * 5000}; {page('de')}"), (2, None, f"&#{'0' * 5000}233;&ccedil; " * 9)]
+    assert_rows(identify_languages(pages(spark, rows), model).select("page_id", "text_lang"), [(1, "de"), (2, "fr")])
+
+
 def test_a_tie_goes_to_the_first_language(spark, model):
     found = identify_languages(pages(spark, [(1, None, None)]), model)
     assert_rows(found, [(1, None, None, None, "de", 1 / 3)])
