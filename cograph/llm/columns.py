@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_DIGEST_BYTES = 16
+DIGEST_BYTES = 16
 
 
 def whole_text() -> Column:
@@ -28,7 +28,7 @@ def valid_bytes() -> Column:
 
 def digest(content: Column) -> Column:
     """The first 128 bits of the SHA-256 of ``content``, which stand for it in joins."""
-    return F.substring(F.unhex(F.sha2(content, 256)), 1, _DIGEST_BYTES)
+    return F.substring(F.unhex(F.sha2(content, 256)), 1, DIGEST_BYTES)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

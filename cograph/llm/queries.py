@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from cograph.llm.columns import text_bytes
 from cograph.llm.encoders import tokenizer_path
 from cograph.llm.language_id import identify_languages, train_text_model
+from cograph.llm.lexical_search import search_documents
+from cograph.llm.minhash import similar_groups
 from cograph.llm.mixing import assign_copies, plan_mixture
 from cograph.llm.quality_classifier import train_quality_model, with_statistics
 from cograph.llm.quality_rules import judge_quality
 from cograph.llm.sentence_pieces import encode_and_decode
+from cograph.llm.shingle_sketch import Sketcher
 from cograph.llm.simhash import near_duplicates
 from cograph.llm.substring_dedup import remove_repeats
 from cograph.llm.token_counts import TokenCountCache, count_tokens
@@ -18,6 +21,8 @@ from cograph.llm.vector_search import quantize, top_inner_products
 from cograph.plans.scratch import materialize, scratch_path
 
 SCHEMAS = {
+    "benchmark": "item_id long, text string",
+    "conversations": "conv_id long, turn long, role string, text string",
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "embeddings": "vec_id long, embedding array<double>",
     "labels": "doc_id long, quality long",
@@ -171,3 +176,42 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_quality_model(described, read_table(spark, data_dir, "labels").where(~is_held_out))
     predicted = (F.col("score") >= 0.3).cast("int")
     return model.score(described).select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM (SELECT DISTINCT item_id, text FROM benchmark)
+    UNION ALL SELECT false, doc_id, text FROM documents
+), folded AS (
+    SELECT row_number() OVER () AS n, is_item, id,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM texts
+), counts AS MATERIALIZED (
+    SELECT n, is_item, id, term, count(*) AS tf, (sum(count(*)) OVER (PARTITION BY n))::BIGINT AS length
+    FROM (
+        SELECT n, is_item, id, unnest(regexp_extract_all(body, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM folded
+    ) GROUP BY n, is_item, id, term
+), corpus AS (
+    SELECT count(DISTINCT n) AS size, sum(tf)::BIGINT AS total FROM counts WHERE NOT is_item
+), postings AS (
+    SELECT n, id, term, floor(1000 * ln((2 * size + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+           * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * length * size // total))) AS gain
+    FROM counts, corpus WHERE NOT is_item
+), scores AS (
+    SELECT item.n, item.id AS item_id, doc.id AS doc_id, sum(item.tf * gain)::BIGINT AS score
+    FROM counts item JOIN postings doc USING (term) WHERE is_item GROUP BY item.n, item.id, doc.n, doc.id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY n ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best, in which to look for contamination."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of four-word shingles, and its group at a Jaccard similarity of 80%."""
+    return similar_groups(read_table(spark, data_dir, "documents"), Sketcher(words=4), percent=80)

@@ -1,9 +1,19 @@
-"""Broadcasting a model together with its code."""
+"""Broadcasting what is known to be small: a model together with its code, or one block of a query set."""
 
+import math
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cograph.plans.scratch import materialize, materialize_measuring, row_count
+
+# Rows are hashed into parts that are this full on average, so that few parts spill into a second block.
+_FILL = 0.9
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -11,6 +21,31 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+@contextmanager
+def sharing(spark: SparkSession, model: object) -> Iterator[Broadcast]:
+    """Like :func:`share`, for the length of a block. What depends on the object must be written by its end."""
+    shared = share(spark, model)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def bounded_blocks(rows: DataFrame, size: Column, limit: int) -> Iterator[pa.Table]:
+    """All rows, one block at a time. The total ``size`` of a block exceeds ``limit`` by at most one row's."""
+    numbered = rows.withColumns({"_row": F.monotonically_increasing_id(), "_size": size})
+    numbered, measured = materialize_measuring(numbered, total=F.zeroifnull(F.sum("_size")))
+    if measured["total"] <= limit:
+        if row_count(numbered):
+            yield numbered.select(rows.columns).toArrow().combine_chunks()
+        return
+    part = F.pmod(F.xxhash64("_row"), F.lit(math.ceil(measured["total"] / (_FILL * limit))))
+    block = F.expr(f"(sum(_size) OVER (PARTITION BY _part ORDER BY _row) - _size) div {limit}")
+    placed = materialize(numbered.withColumn("_part", part).withColumn("_block", block))
+    for part, block in placed.select("_part", "_block").distinct().collect():
+        yield placed.where(f"_part = {part} AND _block = {block}").select(rows.columns).toArrow().combine_chunks()
+
+
 class _WithCode:
     """Unpickles as the object it wraps. Broadcasts use plain pickle, which would only name the class."""
 

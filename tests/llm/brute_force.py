@@ -1,7 +1,9 @@
 """The definitions of the corpus operators, written down in the plainest way."""
 
+import hashlib
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import xxhash
@@ -79,3 +81,73 @@ def smallest_reached(rows, max_distance):
         ids = [own for own, value in rows if value in members and own is not None]
         smallest |= dict.fromkeys(group, min(ids, default=None))
     return smallest
+
+
+def best_matches(docs, items, k, k1_tenths=8, b_percent=75):
+    """``item_id, rank, doc_id, score`` for ``id, text`` rows."""
+
+    def terms(text):
+        return re.findall(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", encoded(text).lower())
+
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in docs if terms(text)]
+    size, total = len(counted), sum(counts.total() for _, counts in counted)
+    holders, found = Counter(term for _, counts in counted for term in counts), []
+
+    def score(asked, counts):
+        norm = 100 - b_percent + b_percent * counts.total() * size // total
+        return sum(
+            asked[term]
+            * math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1)))
+            * (10**9 * counts[term] // (1000 * counts[term] + k1_tenths * norm))
+            for term in asked.keys() & counts.keys()
+        )
+
+    for item_id, text in set(items):
+        asked = Counter(terms(text))
+        ranked = sorted((-score(asked, counts), doc_id is None, doc_id) for doc_id, counts in counted)
+        found += [(item_id, rank, doc_id, -loss) for rank, (loss, _, doc_id) in enumerate(ranked[:k], 1) if loss]
+    return found
+
+
+def trie_nodes(conversations):
+    """A row for each opening of conversations that are given by id as lists of ``role, text``."""
+    members, children = defaultdict(list), defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    leaves, saved, rows = {}, {}, []
+    for node in sorted(members, key=len, reverse=True):
+        ids, below = members[node], children[node]
+        leaves[node] = sum(leaves[child] for child in below) or 1
+        saved[node] = sum(saved[child] for child in below) + (len(ids) - 1) * len(encoded(node and node[-1][1]))
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))
+        sums = len(ids), len(below), leaves[node], saved[node], hashlib.sha256(ends.encode()).hexdigest()
+        rows.append((ids[0], len(node), members[node[:-1]][0] if node else None, *sums))
+        children[node[:-1]].append(node)
+    return rows
+
+
+def shingle_set(text, size):
+    words = encoded(text).lower().split()
+    return {tuple(words[start : start + size]) for start in range(max(1, len(words) - size + 1))} - {()}
+
+
+def similar_groups(rows, size, percent, are_candidates=lambda one, other: True):
+    """``doc_id, n_shingles, component_id, kept``, from all pairs of ``doc_id, text`` rows."""
+    sets = [shingle_set(text, size) for _, text in rows]
+
+    def are_linked(one, other):
+        shared = len(sets[one] & sets[other])
+        is_similar = 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared) > 0
+        return is_similar and are_candidates(one, other)
+
+    unvisited, found = set(range(len(rows))), []
+    while unvisited:
+        group = [unvisited.pop()]
+        for member in group:
+            close = {other for other in unvisited if are_linked(member, other)}
+            unvisited -= close
+            group += close
+        first = min((rows[member][0] for member in group if rows[member][0] is not None), default=None)
+        found += [(rows[member][0], len(sets[member]), first, rows[member][0] == first) for member in group]
+    return found

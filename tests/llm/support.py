@@ -31,7 +31,8 @@ ODD_TEXTS = [
 CLASHING_NAMES = [
     *("bytes", "digest", "content", "start", "shard", "part", "row", "rank", "count", "value", "measure", "bucket"),
     *("N_WORDS", "kept", "fences", "size", "rate", "copy", "ids", "score", "label", "statistics", "fingerprint"),
-    *("host", "votes", "spans", "first_id", "kept_text", "n_tokens", "vector.x"),
+    *("host", "votes", "spans", "first_id", "kept_text", "n_tokens", "vector.x", "weight", "seed", "id", "sketch"),
+    *("terms", "path", "step", "depth", "lot", "fold"),
 ]
 
 
