@@ -5,11 +5,47 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The two lowest longs stand for no score, and for any score that is as low or lower.
 NO_SCORE = np.iinfo(np.int64).min
+TOO_LOW = NO_SCORE + 1
+
+BEYOND_LONG = "a component or a returned score is beyond the range of a long"
 
 _QUERIES_AT_ONCE = 256
 
 
+@dataclass(frozen=True)
+class Regions:
+    """The median splits of a sample, as rows of ``axis, value, lot`` in heap order. Lots part equal values."""
+
+    splits: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, lots: np.ndarray, least_points: int) -> "Regions":
+        """Halve all regions along their widest side for as long as each half keeps ``least_points``."""
+        regions, splits = [np.arange(len(points))], []
+        while len(regions[0]) >= 2 * least_points:
+            halves = []
+            for inside in regions:
+                axis = np.argmax(np.ptp(points[inside].astype(np.float64), axis=0))
+                halves += np.split(inside[np.lexsort((lots[inside], points[inside, axis]))], [len(inside) // 2])
+                splits.append((axis, points[halves[-1][0], axis], lots[halves[-1][0]]))
+            regions = halves
+        return cls(np.array(splits, np.int64))
+
+    def __len__(self) -> int:
+        return len(self.splits) + 1
+
+    def find(self, points: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """The number of each point's region."""
+        node = np.zeros(len(points), np.int64)
+        for _ in range(len(self.splits).bit_length()):
+            axis, value, lot = self.splits[node].T
+            own = points[np.arange(len(points)), axis]
+            node = 2 * node + 1 + ((own > value) | (own == value) & (lots >= lot))
+        return node - len(self.splits)
+
+
 @dataclass(frozen=True)
 class KdTree:
     """A complete binary tree in heap order. Node ``n`` has the tight box from ``low[n]`` to ``high[n]``.
@@ -46,7 +82,7 @@ class KdTree:
         found, scores = np.empty((2, len(queries), k), np.int64)
         order = KdTree.of(np.arange(len(queries)), queries, _QUERIES_AT_ONCE).ids
         # Doubles multiply fastest and are exact up to 2**53; beyond that, Python's integers take over.
-        largest = int(np.abs(queries).max()) * int(np.abs(self.points).max()) * queries.shape[1]
+        largest = _magnitude(queries) * _magnitude(self.points) * queries.shape[1]
         exact = queries.astype(np.float64 if largest < 1 << 53 else object)
         for start in range(0, len(order), _QUERIES_AT_ONCE):
             some = order[start : start + _QUERIES_AT_ONCE]
@@ -61,7 +97,7 @@ class KdTree:
 
         def offer(node: int, start: int, stop: int, asking: np.ndarray) -> None:
             high, low = self.high[node].astype(queries.dtype), self.low[node].astype(queries.dtype)
-            bounds = rising[asking] @ high + falling[asking] @ low
+            bounds = np.maximum(rising[asking] @ high + falling[asking] @ low, TOO_LOW)
             heapq.heappush(boxes, (-bounds.max(), node, start, stop, asking, bounds))
 
         offer(0, 0, len(self.points), np.arange(len(queries)))
@@ -74,13 +110,23 @@ class KdTree:
                 offer(2 * node + 1, start, (start + stop) // 2, asking)
                 offer(2 * node + 2, (start + stop) // 2, stop, asking)
                 continue
-            fresh = (queries[asking] @ self.points[start:stop].astype(queries.dtype).T).astype(np.int64)
+            fresh = np.maximum(queries[asking] @ self.points[start:stop].astype(queries.dtype).T, TOO_LOW)
             counts = (fresh >= floors[asking, None]) & (self.ids[start:stop] != ids[asking, None])
             gains = counts.any(axis=1)
-            asking, fresh = asking[gains], np.where(counts[gains], fresh[gains], NO_SCORE)
+            asking, fresh = asking[gains], _longs(np.where(counts[gains], fresh[gains], NO_SCORE))
             rivals = np.hstack([found[asking], np.broadcast_to(self.ids[start:stop], fresh.shape)])
             fresh = np.hstack([scores[asking], fresh])
             best = np.lexsort((rivals, ~fresh))[:, :k]
             found[asking], scores[asking] = np.take_along_axis(rivals, best, 1), np.take_along_axis(fresh, best, 1)
             floors[asking] = np.maximum(floors[asking], scores[asking, -1])
         return found, scores
+
+
+def _magnitude(values: np.ndarray) -> int:
+    return max(int(values.max()), -int(values.min()))
+
+
+def _longs(scores: np.ndarray) -> np.ndarray:
+    if scores.max(initial=0) > np.iinfo(np.int64).max:
+        raise OverflowError(BEYOND_LONG)
+    return scores.astype(np.int64)

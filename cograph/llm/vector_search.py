@@ -1,110 +1,169 @@
 """Exact top-k search by inner product, with one KD-tree for each shard of the vectors.
 
-Blocks of queries visit the shards in waves that grow eightfold. Each wave starts from the k-th score that
-the earlier ones reached, so it skips boxes that cannot beat it and returns few rows however many shards it
-has. Boxes prune well in few dimensions or on clustered data. On evenly spread vectors in many dimensions
-nearly every leaf is scored, and the cost approaches queries times vectors, as for any exact search.
+Vectors are shuffled once, into shards that each cover a region of space, and their trees are stored. Queries are
+broadcast in blocks of bounded size, so nothing is shuffled for a block but its matches. A query first visits a shard
+of its own region. Its k-th score there travels with it to the other shards, where it skips every box, the root's
+included, that cannot reach that score.
+
+Boxes prune well in few dimensions or on clustered data. On evenly spread vectors in many dimensions nearly every
+leaf is scored, and the cost approaches queries times vectors, as for any exact search.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cograph.llm.batches import value_lengths
-from cograph.llm.kd_tree import NO_SCORE, KdTree
+from cograph.llm.batches import sliced_udf, value_lengths
+from cograph.llm.kd_tree import BEYOND_LONG, NO_SCORE, TOO_LOW, KdTree, Regions
+from cograph.llm.sharing import bounded_blocks, sharing
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize, materialize_alone, materialize_bulk, materialize_measuring, row_count
-from cograph.plans.shapes import no_rows
+from cograph.plans.shapes import no_rows, union_all
 
-_WAVE_GROWTH = 8
+_SAMPLES_PER_REGION = 64
+_MOST_SAMPLE_COMPONENTS = 1 << 22
 _TREE_ARRAYS = ("ids", "points", "low", "high")
 _TREE = "shard long, ids binary, points binary, low binary, high binary"
 _MATCH = "query long, query_id long, vec_id long, score long"
-
-# By the Cauchy-Schwarz inequality, inner products of vectors below this squared length fit in a long.
-_MOST_SQUARED_LENGTH = 9.2e18
+_RESULT = "query_id long, rank int, vec_id long, score long"
 
 
 def quantize(embeddings: DataFrame, scale: float = 1024) -> DataFrame:
-    """``vec_id, vector``: each component ``x`` of ``embedding`` as ``floor(scale * x)``, or null if not finite."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * float(scale))
-    floored = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**62, F.floor(x)))
-    return embeddings.select("vec_id", floored.alias("vector"))
+    """``vec_id, vector``: each component ``x`` of ``embedding`` as ``floor(scale * x)``.
+
+    The vector is null if the embedding is, or has a null or non-finite component. Otherwise a component that no long
+    can hold is an error. Every row gives a row, and other columns are ignored.
+    """
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * float(scale)
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(BEYOND_LONG))
+
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    return embeddings.select("vec_id", F.when(is_finite, F.transform("embedding", floored)).alias("vector"))
 
 
 def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, shard_components: int = 1 << 20, leaf_size: int = 128
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    shard_components: int = 1 << 20,
+    leaf_size: int = 128,
+    block_components: int = 1 << 22,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query, the ``k`` best vectors with an id other than its own.
 
     Both inputs are ``vec_id, vector`` with integer components; other columns are ignored. Ties go to the
     smaller id, and a query with fewer candidates gets them all. Shorter vectors are padded with zeros. Rows
-    with a null id, vector or component take no part, nor do vectors so long (3e9) that a score could overflow.
-    Repeated vectors are each a candidate, whereas queries equal in id and vector are answered once. If
-    either input is empty there are no rows. The last two parameters only change how the work is split.
+    with a null id, vector or component take no part. Scores are exact, and it is an error if one that would be
+    returned is beyond a long. Repeated vectors are each a candidate, whereas queries equal in id and vector are
+    answered once. If either input is empty there are no rows. The last three parameters only split the work.
     """
     if k < 1 or leaf_size < 2:
         raise ValueError("k must be at least 1 and leaf_size at least 2")
-    search = partial(_search, _usable(vectors), _usable(queries).distinct(), k, shard_components, leaf_size)
-    return materialize_alone(vectors.sparkSession, search)
+    spark = vectors.sparkSession
+
+    def compute() -> DataFrame:
+        layout, trees = _build_trees(_usable(vectors), shard_components, leaf_size)
+        asked = _usable(queries).distinct().withColumn("vector", F.slice("vector", 1, layout.width))
+        blocks = bounded_blocks(asked, F.lit(layout.width + k), block_components)
+        found = [materialize_alone(spark, partial(_search_block, layout, trees, block, k)) for block in blocks]
+        return union_all(found or [no_rows(spark, _RESULT)])
+
+    return materialize_alone(spark, compute)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Vectors of up to ``width`` components lie in ``regions``, each of which is dealt out to ``parts`` shards."""
+
+    width: int
+    regions: Regions
+    parts: int
+
+    def shards_of(self, vectors: pa.ListArray, lots: pa.Array) -> pa.Array:
+        lots = lots.to_numpy()
+        return pa.array(self.regions.find(_matrix(vectors, self.width), lots) * self.parts + lots % self.parts)
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """A block of queries that visit either just their ``homes``, or all other shards."""
+
+    ids: np.ndarray
+    points: np.ndarray
+    homes: np.ndarray
+    floors: np.ndarray
+    k: int
+    at_home: bool
+
+    def matches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Search the trees of one task. Each starts from the k-th scores of those before it."""
+        floors, width = self.floors.copy(), self.points.shape[1]
+        for stored in (batch[row : row + 1] for batch in batches for row in range(batch.num_rows)):
+            asking = np.flatnonzero((self.homes == stored["shard"][0].as_py()) == self.at_home)
+            if len(asking):
+                ids, *matrices = (np.frombuffer(stored[name][0].as_py(), np.int64) for name in _TREE_ARRAYS)
+                tree = KdTree(ids, *(matrix.reshape(-1, width) for matrix in matrices))
+                found, scores = tree.search(self.ids[asking], self.points[asking], floors[asking], self.k)
+                floors[asking] = np.maximum(floors[asking], scores[:, -1])
+                used = np.nonzero(scores != NO_SCORE)
+                asked = {"query": asking[used[0]], "query_id": self.ids[asking[used[0]]]}
+                yield pa.record_batch(asked | {"vec_id": found[used], "score": scores[used]})
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < _MOST_SQUARED_LENGTH))
+    return rows.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int, shard_components: int, leaf_size: int) -> DataFrame:
-    spark = vectors.sparkSession
-    # Rows are numbered as they are written, so that even equal rows spread evenly and retries deal them alike.
-    (vectors, of_vectors), (queries, of_queries) = (
-        materialize_measuring(rows.withColumn("row", F.monotonically_increasing_id()), width=F.max(F.size("vector")))
-        for rows in (vectors, queries)
-    )
-    width = max(1, of_vectors["width"] or 0, of_queries["width"] or 0)
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil(row_count(vectors) * width / shard_components))
-    blocks = max(1, math.ceil(row_count(queries) * (width + k) / shard_components))
-    by_shard = vectors.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).groupBy("shard")
-    trees = materialize_bulk(by_shard.applyInArrow(lambda rows: _build_tree(rows, width, leaf_size), _TREE))
-    trees = trees.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
-    queries = queries.selectExpr("row AS query", "vec_id", "vector", f"pmod(xxhash64(row), {blocks}) AS block")
-
-    best, done = no_rows(spark, f"{_MATCH}, rank long"), 0
-    while done < shards:
-        last = min(shards, max(1, _WAVE_GROWTH * done)) - 1
-        floors = best.where(F.col("rank") == k).selectExpr("query", "score AS floor")
-        asking = queries.join(floors, "query", "left").selectExpr("*", f"explode(sequence({done}L, {last}L)) AS shard")
-        wave = trees.where(F.col("shard").between(done, last))
-        tiles = wave.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-        found = tiles.applyInArrow(lambda tree, block: _search_tree(tree, block, width, k), _MATCH)
-        rivals = found.unionByName(best.drop("rank"))
-        best, done = materialize(top_per_group(rivals, ["query"], [F.desc("score"), "vec_id"], k)), last + 1
-    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
-
-
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks()
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < value_lengths(vectors)[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _build_trees(vectors: DataFrame, shard_components: int, leaf_size: int) -> tuple[_Layout, DataFrame]:
+    # Rows draw lots as they are written, so that even equal rows spread evenly and retries deal them alike.
+    vectors = vectors.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    vectors, measured = materialize_measuring(vectors, width=F.max(F.size("vector")))
+    width, cores = max(1, measured["width"] or 0), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(row_count(vectors) * width / shard_components))
+    sample_size = min(2 * shards * _SAMPLES_PER_REGION - 1, _MOST_SAMPLE_COMPONENTS // width)
+    sample = vectors.orderBy(F.xxhash64("lot")).limit(sample_size).toArrow()
+    points = _matrix(sample["vector"].combine_chunks(), width)
+    regions = Regions.of(points, sample["lot"].to_numpy(), _SAMPLES_PER_REGION)
+    layout = _Layout(width, regions, math.ceil(shards / len(regions)))
+    shard = sliced_udf(layout.shards_of, "long", F.col("vector"), F.col("lot"))
+    by_shard = vectors.select(shard.alias("shard"), "vec_id", "vector").groupBy("shard")
+    return layout, materialize_bulk(by_shard.applyInArrow(lambda rows: _build_tree(rows, width, leaf_size), _TREE))
 
 
 def _build_tree(rows: pa.Table, width: int, leaf_size: int) -> pa.Table:
-    tree = KdTree.of(rows["vec_id"].to_numpy(), _matrix(rows, width), leaf_size)
+    tree = KdTree.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width), leaf_size)
     return pa.table({"shard": rows["shard"][:1]} | {name: [getattr(tree, name).tobytes()] for name in _TREE_ARRAYS})
 
 
-def _search_tree(stored: pa.Table, block: pa.Table, width: int, k: int) -> pa.Table:
-    query_ids, (found, scores) = block["vec_id"].to_numpy(), np.empty((2, 0, k), np.int64)
-    if stored.num_rows and block.num_rows:
-        ids, *matrices = (np.frombuffer(stored[name][0].as_py(), np.int64) for name in _TREE_ARRAYS)
-        tree = KdTree(ids, *(matrix.reshape(-1, width) for matrix in matrices))
-        found, scores = tree.search(query_ids, _matrix(block, width), block["floor"].fill_null(NO_SCORE).to_numpy(), k)
-    used = np.nonzero(scores != NO_SCORE)
-    asked = {"query": block["query"].take(used[0]), "query_id": query_ids[used[0]]}
-    return pa.table(asked | {"vec_id": found[used], "score": scores[used]})
+def _search_block(layout: _Layout, trees: DataFrame, block: pa.Table, k: int) -> DataFrame:
+    ids, vectors = (block[name].combine_chunks() for name in ("vec_id", "vector"))
+    homes, floors = layout.shards_of(vectors, ids).to_numpy(), np.full(len(ids), NO_SCORE)
+    wave = _Wave(ids.to_numpy(), _matrix(vectors, layout.width), homes, floors, k, at_home=True)
+    near = _best(trees, wave)
+    reached = near.where(F.col("rank") == k).select("query", "score").toArrow()
+    floors[reached["query"].to_numpy()] = reached["score"].to_numpy()
+    score = F.when(F.col("score") > TOO_LOW, F.col("score")).otherwise(F.raise_error(BEYOND_LONG))
+    best = _best(trees, replace(wave, floors=floors, at_home=False), near.drop("rank"))
+    return best.select("query_id", F.col("rank").cast("int"), "vec_id", score.alias("score"))
+
+
+def _best(trees: DataFrame, wave: _Wave, *earlier: DataFrame) -> DataFrame:
+    with sharing(trees.sparkSession, wave) as shared:
+        found = trees.mapInArrow(lambda batches: shared.value.matches(batches), _MATCH)
+        return materialize(top_per_group(union_all([found, *earlier]), ["query"], [F.desc("score"), "vec_id"], wave.k))
+
+
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < value_lengths(vectors)[:, None]] = vectors.flatten().to_numpy()
+    return matrix

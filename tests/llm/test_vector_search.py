@@ -1,19 +1,23 @@
 """The KD-tree and the exact search over its shards."""
 
 import math
+import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
-from cograph.llm import kd_tree, queries
-from cograph.llm.kd_tree import NO_SCORE, KdTree
+from cograph.llm import kd_tree, queries, vector_search
+from cograph.llm.kd_tree import BEYOND_LONG, NO_SCORE, KdTree, Regions
 from cograph.llm.vector_search import quantize, top_inner_products
 from tests.llm import brute_force
-from tests.llm.support import sql_rows, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
+from tests.llm.support import plan_of, sql_rows, with_clashing_columns
+from tests.support import assert_rows, frame, rows_of, table_rows
 
+EMBEDDINGS = "vec_id long, embedding array<float>"
 VECTORS = "vec_id long, vector array<long>"
 
 
@@ -39,26 +43,57 @@ def test_boxes_below_the_kth_score_are_never_opened(monkeypatch):
     assert len(offered) == 1 and (scores == NO_SCORE).all()
 
 
-@pytest.mark.parametrize("shard_components", [90, 1 << 20])
-def test_any_sharding_is_exact_when_a_third_of_the_vectors_are_equal(spark, shard_components):
+def test_regions_are_even_even_where_a_third_of_the_points_are_equal():
+    rng = np.random.default_rng(2)
+    points, lots = rng.integers(-99, 99, (30_000, 3)), rng.integers(-(2**62), 2**62, 30_000)
+    points[::3] = 7
+    sizes = np.bincount(Regions.of(points[:1100], lots[:1100], 64).find(points, lots))
+    assert len(sizes) == 16 and sizes.max() < 1.5 * sizes.mean()
+
+
+@pytest.mark.parametrize("components", [40, 1 << 20], ids=["many shards and blocks", "one block"])
+def test_any_sharding_is_exact_when_a_third_of_the_vectors_are_equal(spark, monkeypatch, components):
+    merge = Mock(wraps=vector_search.top_per_group)
+    monkeypatch.setattr(vector_search, "top_per_group", merge)
     points = np.random.default_rng(1).integers(-4, 5, (300, 4)).tolist()
     vectors = [(vec_id - 20, point if vec_id % 3 else [3, 3, 3, 3]) for vec_id, point in enumerate(points)]
-    asked = vectors[::20]
-    found = top_inner_products(frame(spark, vectors, VECTORS), frame(spark, asked, VECTORS), 7, shard_components, 4)
-    assert_rows(found, brute_force.top_inner_products(vectors, asked, 7))
+    inputs = frame(spark, vectors, VECTORS), frame(spark, vectors[::10], VECTORS)
+    found = top_inner_products(*inputs, k=7, shard_components=components, leaf_size=4, block_components=components)
+    assert_rows(found, brute_force.top_inner_products(vectors, vectors[::10], 7))
+    # Two waves for each block, none of which copies or shuffles a vector.
+    assert merge.call_count >= (16 if components == 40 else 2)
+    assert not any(re.search("Exchange|Generate|Join", plan_of(call.args[0])) for call in merge.call_args_list)
 
 
 def test_odd_vectors(spark):
     usable = [(1, [2, -3]), (2, [5]), (3, []), (4, [3 * 10**9, 1]), (5, [3 * 10**9 - 1, 0, 7]), (6, [1] * 3000)]
-    unusable = [(None, [9, 9]), (7, None), (8, [1, None]), (9, [2**40])]
+    usable.append((9, [0, 0, 0, 2**62]))
+    unusable = [(None, [9, 9]), (7, None), (8, [1, None])]
     vectors = with_clashing_columns(frame(spark, [*usable, usable[0], *unusable], VECTORS))
     assert_rows(top_inner_products(vectors, vectors), brute_force.top_inner_products([*usable, usable[0]], usable, 10))
 
 
-def test_quantising_floors_and_turns_what_is_not_finite_into_null(spark):
-    rows = [(1, [0.5, -0.0001, 0.9999]), (2, [math.nan, math.inf, -math.inf, None, 3e38]), (3, None)]
-    found = quantize(frame(spark, rows, "vec_id long, embedding array<float>"))
-    assert rows_of(found) == [(1, [512, -1, 1023]), (2, [None] * 5), (3, None)]
+def test_a_very_long_vector_is_a_candidate_like_any_other(spark):
+    vectors = quantize(frame(spark, [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [2.0, 0.0])], EMBEDDINGS))
+    found = top_inner_products(vectors, vectors.where("vec_id = 0"))
+    assert_rows(found, [(0, 1, 1, 3 * 10**6 * 1024**2), (0, 2, 2, 2 * 1024**2)])
+
+
+def test_a_score_beyond_a_long_is_an_error_only_if_it_would_be_returned(spark):
+    vectors = frame(spark, [(1, [-(2**40)]), (2, [5])], VECTORS)
+    assert_rows(top_inner_products(vectors, frame(spark, [(0, [2**40])], VECTORS), k=1), [(0, 1, 2, 5 * 2**40)])
+    for query, k in [(2**40, 2), (-(2**40), 1)]:
+        with pytest.raises(PySparkException, match=BEYOND_LONG):
+            top_inner_products(vectors, frame(spark, [(0, [query])], VECTORS), k)
+
+
+def test_quantising_floors_and_leaves_out_only_what_is_not_finite(spark):
+    rows = [(1, [0.5, -0.0001, 0.9999, -(2.0**53)]), (2, None), (2, [])]
+    rows += [(3, [3e38, odd]) for odd in (math.nan, math.inf, -math.inf, None)]
+    expected = [(1, [512, -1, 1023, -(2**63)]), (2, None), (2, []), *[(3, None)] * 4]
+    assert rows_of(quantize(frame(spark, rows, EMBEDDINGS))) == expected
+    with pytest.raises(PySparkException, match=BEYOND_LONG):
+        quantize(frame(spark, [(1, [2.0**53])], EMBEDDINGS)).collect()
 
 
 def test_without_vectors_or_queries_there_are_no_rows(spark):
@@ -68,4 +103,8 @@ def test_without_vectors_or_queries_there_are_no_rows(spark):
 
 
 def test_the_sample_embeddings(spark, small_dir):
-    assert_rows(queries.nearest_vectors(spark, small_dir), sql_rows(small_dir, queries.NEAREST_VECTORS_SQL))
+    embeddings = table_rows(small_dir, "embeddings", "vec_id", "embedding")
+    vectors = [(vec_id, [math.floor(1024 * x) for x in embedding]) for vec_id, embedding in embeddings]
+    found = sorted(rows_of(queries.nearest_vectors(spark, small_dir)))
+    assert found == sorted(brute_force.top_inner_products(vectors, [row for row in vectors if row[0] % 100 == 0], 10))
+    assert found == sorted(sql_rows(small_dir, queries.NEAREST_VECTORS_SQL))
