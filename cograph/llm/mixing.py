@@ -20,74 +20,59 @@ _DRAW_BITS = 53
 
 
 def plan_mixture(
-    docs: DataFrame,
-    weights: Weights,
-    budget: float = 1.0,
-    max_rate: float = 2.0,
-    size: Column | None = None,
-    seeds: Sequence[int] = range(16),
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_rate: float = 2.0, size: Column | None = None
 ) -> DataFrame:
-    """``source, source_size, weight, target, rate, seed``: the sources share ``budget`` times the corpus by weight.
+    """``source, source_size, weight, target, rate``: the sources share ``budget`` times the corpus by weight.
 
     ``weights`` maps sources to weights, with 0 for any other, or is a sequence that is dealt out again and
     again to the sources in code point order, null last. No target exceeds ``max_rate`` times its source's
     size; the excess is shared by the others. ``size`` measures a document, by default in words.
 
-    By chance a small source can miss its target widely, so each source takes the one of ``seeds`` that comes
-    closest, and the smallest if several do. A source of size 0 has target and rate 0, repeated rows each
-    count, and an empty table gives an empty plan.
+    A source of size 0 has target and rate 0, repeated rows each count, other columns are ignored, and an
+    empty table gives an empty plan.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not (values and seeds) or min(budget, max_rate, *values) < 0:
-        raise ValueError("weights and seeds must be given, and weights, budget and max_rate must not be negative")
+    if not values or min(budget, max_rate, *values) < 0:
+        raise ValueError("weights must be given, and weights, budget and max_rate must not be negative")
 
     def compute() -> DataFrame:
-        sized = materialize(docs.select("source", _size(size).alias("size"), _identity().alias("identity")))
-        sources = materialize(_with_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
+        sizes = docs.groupBy("source").agg(F.sum(_size(size)).alias("source_size"))
+        sources = materialize(_with_weights(sizes, weights))
         ceiling = F.col("source_size") * float(max_rate)
         targets = sources.withColumn("target", F.least(ceiling, _fair_share(sources, ceiling, budget)))
-        rates = targets.withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
-        return (
-            attach(sized, rates, source=F.col("source"))
-            .withColumn("seed", F.explode(F.lit(list(seeds)).cast("array<long>")))
-            .groupBy(*rates.columns, "seed")
-            .agg(F.sum(F.col("size") * _copies(F.col("identity"))).alias("taken"))
-            .groupBy(*rates.columns)
-            .agg(F.expr("min((abs(taken - target), seed)).seed AS seed"))
-        )
+        return targets.withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
 
     return materialize_alone(docs.sparkSession, compute)
 
 
-def assign_copies(docs: DataFrame, plan: DataFrame, size: Column | None = None) -> DataFrame:
-    """Add ``size``, the columns of the source's plan, and ``copies``, the times the mix takes the document.
+def assign_copies(docs: DataFrame, plan: DataFrame, size: Column | None = None, seed: int = 0) -> DataFrame:
+    """Add or replace ``size``, its source's ``source_size``, ``target`` and ``rate``, and ``copies`` in the mix.
 
-    The extra copy depends only on the seed, id and text, so reruns agree and repeated rows fare alike.
-    A null id, text or source is a value like any other; a source that the plan lacks gets no copies.
-    Documents of any length are taken whole or not at all.
+    The extra copy is drawn from the seed, id and text alone, so reruns agree and repeated rows fare alike. A source
+    meets its target on average; with n like documents its standard error is at most ``source_size / sqrt(4 n)``.
+    A null id, text or source is a value like any other, and a source that the plan lacks gets no copies.
+    Documents of any length are taken whole or not at all, and an empty table stays empty.
     """
-    planned = attach(docs.withColumn("size", _size(size)), plan, source=F.col("source"))
-    return planned.withColumn("copies", F.zeroifnull(_copies(_identity())))
+    rates = plan.select("source", "source_size", "target", "rate")
+    planned = attach(docs.withColumn("size", _size(size)), rates, source=F.col("source"))
+    lot = F.xxhash64(F.lit(seed).cast("long"), "doc_id", "text")
+    draw = F.shiftrightunsigned(lot, 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+    return planned.withColumn("copies", F.zeroifnull(copies))
 
 
-def mix_sources(docs: DataFrame, plan: DataFrame, numbered: bool = True) -> DataFrame:
-    """The mix itself: each row as often as :func:`assign_copies` says, ``numbered`` from 1 in a ``copy`` column."""
-    counted = assign_copies(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), plan)
+def mix_sources(docs: DataFrame, plan: DataFrame, numbered: bool = True, seed: int = 0) -> DataFrame:
+    """The mix itself: each row, with all its columns, as often as :func:`assign_copies` says.
+
+    If ``numbered``, a ``copy`` column that counts from 1 is added or replaced.
+    """
+    counted = assign_copies(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), plan, seed=seed)
     copies = counted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     if numbered:
         copies = copies.withColumn("row", F.col("row").withField("copy", F.col("copy")))
     return copies.select("row.*")
 
 
-def _identity() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
-def _copies(identity: Column) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64("seed", identity), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
-    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-
-
 def _size(size: Column | None) -> Column:
     return F.zeroifnull(F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size).cast("long")
 

@@ -4,8 +4,11 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import groupby
 
+import numpy as np
+import regex
 import xxhash
 
 
@@ -25,6 +28,44 @@ def base_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def quality_verdicts(rows, reach=3, prior_documents=20):
+    """Whether each ``text, lang, source`` is kept. Sorted lists stand in for sketches, with their rounding."""
+    growth, bases = 1.01 / 0.99, [base_counts(text) for text, *_ in rows]
+    patterns = r"\p{Lu}{2,}", r"[^\p{L}\p{M} \t-\r]+"
+    runs = [[len(regex.findall(pattern, text or "")) for pattern in patterns] for text, *_ in rows]
+    kept = [not base[-1] for base in bases]
+
+    def quantile(values, share):
+        return values[math.ceil(share * len(values)) - 1]
+
+    for measure, counts in enumerate(zip(*([*base[1:4], *more] for base, more in zip(bases, runs)))):
+        values = defaultdict(list)
+        for (_, *group), (words, *_), count in zip(rows, bases, counts):
+            for depth in range(3 if words else 0):
+                bucket = math.ceil(math.log((count + 0.5) / words, growth))
+                values[tuple(group[:depth])].append(2 * growth**bucket / (growth + 1))
+        for group in sorted(values, key=len):
+            shares = [Fraction(2 * place + 1, 2 * prior_documents) for place in range(prior_documents) if group]
+            lent = [quantile(values[group[:-1]], min(max(share, 0.25), 0.75)) for share in shares]
+            values[group] = sorted(values[group] + lent)
+        for row, ((_, *group), (words, *_), count) in enumerate(zip(rows, bases, counts)):
+            if kept[row]:
+                first, third = (quantile(values[tuple(group)], share) for share in (0.25, 0.75))
+                low, high = max(0, first - reach * (third - first)) * (measure == 0), third + reach * (third - first)
+                kept[row] = math.sqrt(low * words) - 1 <= math.sqrt(count) <= math.sqrt(high * words) + 1
+    return kept
+
+
+def copies(doc_id, text, rate, seed=0):
+    """Spark hashes columns one after the other, each with the hash so far as its seed, and skips nulls."""
+    state = 42
+    for value in (seed, doc_id, text):
+        if value is not None:
+            data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+            state = xxhash.xxh64_intdigest(data, state)
+    return math.floor(rate) + ((state >> 11) / 2**53 < rate % 1)
+
+
 def capped_targets(sizes, weights, budget, max_rate):
     """Share the budget by weight, then pass on any excess over a ceiling until there is none."""
     targets, excess, open_sources = dict.fromkeys(sizes, 0.0), budget * sum(sizes.values()), set(sizes)
@@ -38,6 +79,29 @@ def capped_targets(sizes, weights, budget, max_rate):
     return targets
 
 
+def language_posteriors(pages, countries, smoothing):
+    """For pages as ``host, domain, suffix, declared language, text likelihoods``, with languages as numbers."""
+    size = len(pages[0][-1])
+    says = smoothing * (0.9 * np.eye(size) + 0.1 / size)
+    for *_, declared, of_text in pages:
+        if declared is not None:
+            says[declared] += np.maximum(2 * of_text - 1, 0)
+    says /= says.sum(axis=0)
+
+    def normalized(weights):
+        return weights / weights.sum()
+
+    votes = [normalized(of_text * (1 if declared is None else says[declared])) for *_, declared, of_text in pages]
+    crawl, places, posteriors = normalized(1 + sum(votes)), [(row, *page[:3]) for row, page in enumerate(pages)], []
+    for own, vote in zip(places, votes):
+        prior = 0.7 * np.eye(size)[countries[own[3]]] + 0.3 * crawl if own[3] in countries else crawl
+        for level in (3, 2, 1):
+            others = [place[0] for place in places if place[level] == own[level] and place[level - 1] != own[level - 1]]
+            prior = normalized(smoothing * prior + sum(votes[row] for row in others))
+        posteriors.append(normalized(vote * prior))
+    return posteriors
+
+
 def top_inner_products(vectors, queries, k):
     found = []
     for query_id, query in queries:

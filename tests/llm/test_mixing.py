@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cograph.llm import queries
 from cograph.llm.mixing import assign_copies, mix_sources, plan_mixture
 from tests.llm import brute_force
-from tests.llm.support import documents, odd_rows, plan_of, sql_rows, with_clashing_columns
+from tests.llm.support import documents, odd_rows, plan_of, sample_texts, sql_rows, with_clashing_columns
 from tests.support import assert_rows, flat, rows_of
 
 # In code point order, which is neither alphabetical nor that of UTF-16.
@@ -37,13 +37,28 @@ def test_a_hot_source_and_a_small_one_meet_their_targets_under_any_partitioning(
     half = sum(row[2] for row in assigned) / 2
     assert taken == pytest.approx({"web": half, None: half, "spam": 0}, rel=0.02)
 
-    reseeded = plan.withColumn("seed", F.lit(99))
     expected = sorted((row[0], copy + 1) for row in assigned for copy in range(row[-1]))
     assert sorted(rows_of(mix_sources(docs.repartition(5), plan).select("doc_id", "copy"))) == expected
-    assert sorted(rows_of(mix_sources(docs, reseeded).select("doc_id", "copy"))) != expected
+    assert sorted(rows_of(mix_sources(docs, plan, seed=99).select("doc_id", "copy"))) != expected
     assert not re.search("Python|Arrow|Pandas|Exchange hash", plan_of(mix_sources(docs, plan)))
 
 
+@pytest.mark.parametrize("rate", [0.4, 1.3])
+def test_sources_of_one_document_draw_with_the_probability_of_the_fraction(spark, rate):
+    docs = documents(spark, [(doc_id, "w", None, str(doc_id)) for doc_id in range(1000)])
+    copies = dict(rows_of(assign_copies(docs, plan_mixture(docs, [1], budget=rate)).select("doc_id", "copies")))
+    assert copies == {doc_id: brute_force.copies(doc_id, "w", rate) for doc_id in range(1000)}
+    assert sum(copies.values()) == pytest.approx(1000 * rate, abs=3 * math.sqrt(1000 * (rate % 1) * (1 - rate % 1)))
+
+
+def test_assigning_copies_touches_only_the_columns_that_it_names(spark):
+    docs = with_clashing_columns(documents(spark, [(1, "w")]))
+    assigned = assign_copies(docs, plan_mixture(docs, [1]))
+    named = ["size", "source_size", "target", "rate", "copies"]
+    assert rows_of(assigned.drop(*named)) == rows_of(docs.drop(*named))
+    assert_rows(assigned.select(named), [(1, 1, 1.0, 1.0, 1)])
+
+
 def test_odd_rows_are_repeated_as_they_are(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mixed = mix_sources(docs, plan_mixture(docs, [1], budget=2))
@@ -72,8 +87,13 @@ def test_unusable_weights_are_refused(spark, weights):
 def test_the_sample_documents(spark, small_dir):
     mixture = queries.source_mixture(spark, small_dir)
     assert_rows(mixture.select(mixture.columns[:4]), sql_rows(small_dir, queries.MIXTURE_TARGETS_SQL))
-    sizes, taken = zip(*rows_of(mixture.select("size", "taken")))
-    assert all(words in (0, size, 2 * size) for size, words in zip(sizes, taken))
-    assert sum(taken) == pytest.approx(1.5 * sum(sizes), rel=0.05)
-    by_source = rows_of(mixture.groupBy("source", "target").sum("taken"))
-    assert all(words == pytest.approx(target, rel=0.05) for _, target, words in by_source)
+    texts, missed, variance, longest = dict(sample_texts(small_dir)), Counter(), Counter(), Counter()
+    for doc_id, size, source_size, target, taken, source, _ in rows_of(mixture):
+        rate = target / source_size
+        assert taken == size * brute_force.copies(doc_id, texts[doc_id], rate) <= 2 * size
+        missed[source] += taken - size * rate
+        variance[source] += size**2 * (rate % 1) * (1 - rate % 1)
+        longest[source] = max(longest[source], size)
+    # A sum of few draws is skewed, so as in Bernstein's inequality one document is allowed beyond the standard errors.
+    assert all(abs(missed[source]) <= 3 * math.sqrt(variance[source]) + longest[source] for source in missed)
+    assert abs(missed.total()) <= 3 * math.sqrt(variance.total())
