@@ -1,12 +1,11 @@
 """Quality rules whose thresholds are learned from each language and source, in built-in expressions only.
 
 Long words are normal in German and symbols are normal in a code forum, so no single cutoff suits all.
-One pass sketches each measure for each group. The quartiles give fences, which junk cannot move far while
-it is less than a quarter of a group. A second pass joins every document to its group's fences.
+One pass sketches, for each group, how often each measure occurs per word. The quartiles set both the place and the
+width of the fences, and junk cannot move them far while it is less than a quarter of a group. A second pass joins
+every document to its group's fences.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,57 +23,59 @@ _CAPITALS = r"\p{Lu}{2,}"
 _NOT_LETTERS = r"[^\p{L}\p{M}\s]+"
 _GROUP = ("lang", "source")
 
-
-@dataclass(frozen=True)
-class Measure:
-    """A count per another, in SQL. ``least_spread`` stands in for the quartile range where a group hardly varies."""
-
-    name: str
-    count: str
-    per: str
-    least_spread: float
-    may_be_too_low: bool = False
-
-
-MEASURES = (
-    Measure("word_length", "word_chars", "n_words", 1.0, may_be_too_low=True),
-    Measure("symbols", "n_symbols", "n_words", 0.05),
-    Measure("capitals", "n_capital_runs", "n_words", 0.1),
-    Measure("non_letters", "n_non_letter_runs", "n_words", 0.2),
-    # With a few lines more, one repeated line does not condemn a text of three.
-    Measure("duplicate_lines", "n_dup_lines", "nullif(n_lines, 0) + 5", 0.1),
-)
+# Each measure is one of the counts per word. All can be too high, and word length also too low.
+MEASURES = {
+    "word_length": "word_chars",
+    "symbols": "n_symbols",
+    "capitals": "n_capital_runs",
+    "non_letters": "n_non_letter_runs",
+    "duplicate_lines": "n_dup_lines",
+}
+_TWO_SIDED = ["word_length"]
 
 
 def sketch_measures(docs: DataFrame) -> DataFrame:
-    """A quantile sketch for each ``lang, source, measure``. Unions of such tables are valid sketches too."""
+    """A quantile sketch for each ``lang, source, measure``. Unions of such tables are valid sketches too.
+
+    Every count enters with a half added, so that even what a group never has gets a spread: that of the rates
+    which its texts are too short to tell from zero. Texts without words are left out.
+    """
     counts = docs.select(*_GROUP, F.inline(F.array(_counts(with_repeats=False))))
-    values = counts.select(*_GROUP, F.explode(_measures()).alias("measure", "value"))
+    measured = counts.select(*_GROUP, "n_words", F.explode(_measured_counts()).alias("measure", "occurrences"))
+    values = measured.withColumn("value", F.expr("try_divide(occurrences + 0.5D, n_words)"))
     return quantile_sketch.sketch(values, [*_GROUP, "measure"], "value")
 
 
-def fit_thresholds(sketches: DataFrame, reach: float = 3.0, min_documents: int = 30) -> DataFrame:
+def fit_thresholds(sketches: DataFrame, reach: float = 3.0, prior_documents: int = 20) -> DataFrame:
     """``lang, source, fences``: for each measure, the limits ``reach`` quartile ranges beyond the quartiles.
 
-    A group with fewer than ``min_documents`` uses the merged sketch of its language, or else of the corpus.
+    Every group's sketch is merged with ``prior_documents`` typical values of its language, and every language's
+    with as many of the corpus. So each document of a group gives it a little more say.
     """
-    sketches = materialize(sketches)
-    own, language, corpus = (_fences(sketches, _GROUP[:depth], reach) for depth in (2, 1, 0))
-    levels = attach(own, language.withColumnRenamed("fence", "language"), lang=F.col("lang"), measure=F.col("measure"))
-    # The corpus has one row for each measure, which bounds the broadcast.
-    levels = levels.join(F.broadcast(corpus.withColumnRenamed("fence", "corpus")), "measure")
-    trusted = [F.when(F.col(level)["count"] >= min_documents, F.col(level)) for level in ("fence", "language")]
-    chosen = F.coalesce(*trusted, "corpus")
-    return materialize(levels.groupBy(*_GROUP).agg(F.sort_array(F.collect_list(chosen)).alias("fences")))
+    sketches, keys = materialize(sketches), ["measure"]
+    blended = quantile_sketch.merge(sketches, keys)
+    for finer in _GROUP:
+        prior = quantile_sketch.typical_values(blended, keys, prior_documents).groupBy(*keys)
+        prior = prior.agg(F.collect_list(F.struct("bucket", "count")).alias("prior"))
+        lent = attach(sketches.select(*keys, finer).distinct(), prior, **{name: F.col(name) for name in keys})
+        keys = [*keys, finer]
+        own = sketches.select(*keys, "bucket", "count")
+        blended = quantile_sketch.merge(own.union(lent.select(*keys, F.inline("prior"))), keys)
+    margin = float(reach) * F.expr("third - first")
+    low = F.when(F.col("measure").isin(_TWO_SIDED), F.col("first") - margin)
+    fence = F.struct("measure", F.greatest(low, F.lit(0.0)).alias("low"), (F.col("third") + margin).alias("high"))
+    quartiles = quantile_sketch.quantiles(blended, keys, first=0.25, third=0.75)
+    return materialize(quartiles.groupBy(*_GROUP).agg(F.sort_array(F.collect_list(fence)).alias("fences")))
 
 
 def judge_quality(docs: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
-    """Add each text's counts, ``base_failed``, the names of its ``failed_measures``, and ``kept``.
+    """Add or replace each text's counts, ``base_failed``, the names of its ``failed_measures``, and ``kept``.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_capital_runs``, ``n_non_letter_runs``,
     ``n_lines`` (those with a word), ``n_dup_lines`` (equal to an earlier one) and ``n_repeat_words`` (in a
     five-word window that occurs twice). ``base_failed`` marks fewer than ten words or over 20% repeated
-    ones, so null and empty texts fail. A document is kept if it fails neither that nor a measure.
+    ones, so null and empty texts fail. A measure fails if its count lies beyond the fence by more than
+    chance explains in a text of that length. A document is kept if it fails neither the base rule nor a measure.
 
     Thresholds are fitted to ``docs`` unless given; a group that they lack faces only the base rule. A null
     language or source is a group like any other, a value on a fence passes, repeated rows each count, ids
@@ -84,7 +85,7 @@ def judge_quality(docs: DataFrame, thresholds: DataFrame | None = None) -> DataF
     joined, found = look_up(docs, thresholds, **{name: F.col(name) for name in _GROUP})
     # Behind a generator, the counts are not copied into later filters and computed again.
     counted = with_fields(joined, F.explode(F.array(_counts(with_repeats=True))))
-    crossed = F.filter(F.col(found).fences, lambda fence: ~_measures()[fence.measure].between(fence.low, fence.high))
+    crossed = F.filter(F.col(found).fences, _is_crossed)
     verdicts = {
         "base_failed": F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
         "failed_measures": F.coalesce(crossed.measure, F.array()),
@@ -141,20 +142,11 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(starts, covered))
 
 
-def _measures() -> Column:
-    """A map from each measure's name to its value, which is null for a text without words."""
-    return _by_measure([F.try_divide(measure.count, F.expr(measure.per)) for measure in MEASURES])
-
-
-def _by_measure(values: list) -> Column:
-    return F.create_map(*(F.lit(part) for measure, value in zip(MEASURES, values) for part in (measure.name, value)))
+def _measured_counts() -> Column:
+    return F.create_map(*(part for measure, count in MEASURES.items() for part in (F.lit(measure), F.col(count))))
 
 
-def _fences(sketches: DataFrame, group: tuple[str, ...], reach: float) -> DataFrame:
-    keys = [*group, "measure"]
-    quartiles = quantile_sketch.quantiles(quantile_sketch.merge(sketches, keys), keys, first=0.25, third=0.75)
-    least_spread = _by_measure([measure.least_spread for measure in MEASURES])[F.col("measure")]
-    is_two_sided = _by_measure([measure.may_be_too_low for measure in MEASURES])[F.col("measure")]
-    margin = reach * F.greatest(F.expr("third - first"), least_spread)
-    low, high = F.when(is_two_sided, F.col("first") - margin).otherwise(0.0), F.col("third") + margin
-    return quartiles.select(*keys, F.struct("measure", low.alias("low"), high.alias("high"), "count").alias("fence"))
+def _is_crossed(fence: Column) -> Column:
+    """The root of a count has a standard error of about a half, whatever the count. Two of them are allowed."""
+    lowest, highest = (F.sqrt(rate * F.col("n_words")) for rate in (fence.low, fence.high))
+    return ~F.sqrt(_measured_counts()[fence.measure]).between(lowest - 1, highest + 1)

@@ -28,6 +28,19 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def typical_values(sketches: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """For each sketch, one of ``size`` values at its evenly spaced quantiles, moved in to the quartiles if beyond."""
+
+    def values_up_to(rank: str) -> str:
+        spaced = f"(2 * {size} * {rank} + total) div (2 * total)"
+        return f"CASE WHEN 4 * {rank} < total THEN 0 WHEN 4 * {rank} < 3 * total THEN {spaced} ELSE {size} END"
+
+    group = Window.partitionBy(*keys)
+    ranks = {"reached": F.sum("count").over(group.orderBy("bucket")), "total": F.sum("count").over(group)}
+    count = f"{values_up_to('reached')} - {values_up_to('(reached - count)')} AS count"
+    return sketches.withColumns(ranks).selectExpr(*keys, "bucket", count).where("count > 0")
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """``keys, count`` and, under each name in ``shares``, the smallest value that reaches that share."""
     group = Window.partitionBy(*keys)

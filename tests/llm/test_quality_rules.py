@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cograph.llm import quantile_sketch, queries
 from cograph.llm.quality_rules import filter_quality, fit_thresholds, judge_quality, sketch_measures
@@ -59,8 +60,8 @@ def test_counts_of_odd_and_repetitive_texts(spark):
     texts += [ten + " ".join(map(str, range(more))) for more in (39, 40)] + ["w " * 6, "1 2 3 4 5 6 7 8 9"]
     rows = [*odd_rows(), *enumerate(texts, 100)]
     judged = judge_quality(with_clashing_columns(documents(spark, rows))).select(*BASE, "kept")
-    assert_rows(judged.drop("kept"), [(doc_id, *brute_force.base_counts(text)) for doc_id, text in rows])
-    assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
+    verdicts = brute_force.quality_verdicts([(text, None, None) for _, text in rows])
+    assert_rows(judged, [(row[0], *brute_force.base_counts(row[1]), kept) for row, kept in zip(rows, verdicts)])
 
 
 def test_fences_follow_each_group_and_small_groups_borrow_theirs(corpus, thresholds):
@@ -70,6 +71,19 @@ def test_fences_follow_each_group_and_small_groups_borrow_theirs(corpus, thresho
     assert all(reason in rejected[doc_id] for doc_id, reason in reasons.items())
 
 
+def test_a_forum_of_any_size_but_the_smallest_is_judged_by_its_own_habits(spark):
+    rows = [(seed, prose(seed, 60), "en", "news") for seed in range(900)]
+    rows += [(size, with_symbols(seed), "en", f"forum {size}") for size in (2, 10, 29, 30) for seed in range(size)]
+    forums = filter_quality(documents(spark, rows)).where("source <> 'news'")
+    assert_rows(forums.groupBy("doc_id").count(), [(10, 10), (29, 29), (30, 30)])
+
+
+def test_the_width_of_every_fence_differs_even_within_a_language(spark, small_dir):
+    fences = fit_thresholds(sketch_measures(queries.read_table(spark, small_dir, "documents")))
+    distinct = fences.selectExpr("inline(fences)").groupBy("measure").agg(F.count_distinct(F.expr("high - low")))
+    assert all(widths > fences.select("lang").distinct().count() for _, widths in rows_of(distinct))
+
+
 def test_sketches_of_separate_deliveries_give_the_same_thresholds(corpus, thresholds):
     first, second = (sketch_measures(corpus.where(f"doc_id % 2 = {half}")) for half in (0, 1))
     assert sorted(map(str, rows_of(fit_thresholds(first.union(second))))) == sorted(map(str, rows_of(thresholds)))
@@ -91,7 +105,10 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_sample_documents_lose_their_junk_and_keep_their_prose(spark, small_dir):
     verdicts = queries.quality_verdicts(spark, small_dir)
     assert_rows(verdicts.select(BASE), sql_rows(small_dir, queries.BASE_QUALITY_SQL))
-    kept = dict(rows_of(verdicts.where("NOT base_failed").select("doc_id", "kept")))
+    docs, found = table_rows(small_dir, "documents", "doc_id", "text", "lang", "source"), rows_of(verdicts)
+    expected = brute_force.quality_verdicts([row[1:] for row in docs])
+    assert {row[0]: row[7] for row in found} == {row[0]: is_kept for row, is_kept in zip(docs, expected)}
+    kept = {row[0]: row[7] for row in found if not row[6]}
     labels = [(kept[row[0]], row[1]) for row in table_rows(small_dir, "labels", "doc_id", "quality") if row[0] in kept]
     good, bad = ([is_kept for is_kept, quality in labels if quality == wanted] for wanted in (1, 0))
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.3 * len(bad)
