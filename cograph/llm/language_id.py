@@ -49,8 +49,11 @@ _POOLED_SHARE = 0.01
 _DECLARATION_TRUST = 0.9
 _COUNTRY_TRUST = 0.7
 
-# Markup that holds no prose of the page's own: comments, code, site furniture, and any other tag.
-_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)(?=[\s>]).*?(?:</\1\s*>|\z)|<[^<>]*>"
+# Markup that holds no prose of the page's own. Comments and code run to the end of the page unless they are closed,
+# site furniture counts only if it is closed, and a "<" opens a tag only where a browser would see one.
+_COMMENT_OR_CODE = r"<!--.*?(?:-->|\z)|<(?<code>script|style)(?=[\s>]).*?(?:</\k<code>\s*>|\z)"
+_FURNITURE = r"<(?<part>nav|footer|aside)(?=[\s>])(?:[^<]++|<(?!/?\k<part>[\s>]))*+</\k<part>\s*>"
+_MARKUP = rf"(?is){_COMMENT_OR_CODE}|{_FURNITURE}|<[a-z/!?][^<>]*>"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
@@ -67,59 +70,70 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters el
 
 @dataclass(frozen=True)
 class TextModel:
-    """For each of ``languages``, the log probability of each bucket of hashed byte trigrams."""
+    """For each of ``languages``, the log probability of each bucket of hashed byte trigrams.
+
+    There is one such table from all training texts, and then one without each of their folds.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
-    def likelihoods(self, texts: pa.Array) -> pa.ListArray:
+    def fold(self) -> Column:
+        """The fold into which a document's ``text`` fell in training, from 1; 0 if there were no folds."""
+        return _fold(len(self.log_probabilities) - 1)
+
+    def likelihoods(self, texts: pa.Array, left_out: pa.Array) -> pa.ListArray:
         """Each text's likelihood under each language, scaled to a sum of 1."""
         scores = np.zeros((len(texts), len(self.languages)))
-        for row, text in enumerate(texts.to_pylist()):
+        for row, (text, fold) in enumerate(zip(texts.to_pylist(), left_out.to_pylist())):
             buckets, counts = np.unique(_trigram_buckets(text), return_counts=True)
             # Every byte is in three trigrams, and would otherwise count as three pieces of evidence.
-            scores[row] = self.log_probabilities[:, buckets] @ counts / 3
+            scores[row] = self.log_probabilities[fold][:, buckets] @ counts / 3
         shares = np.exp(scores - scores.max(axis=1, keepdims=True))
         shares /= shares.sum(axis=1, keepdims=True)
         return lists_of(shares.ravel(), len(self.languages) * np.arange(len(texts) + 1))
 
 
-def train_text_model(docs: DataFrame, max_languages: int = 256) -> TextModel:
+def train_text_model(docs: DataFrame, max_languages: int = 256, folds: int = 0) -> TextModel:
     """Count the trigrams of all whole texts that have a ``lang``; repeated rows each count.
 
-    The model takes 256 KB for each language, and more than ``max_languages`` of them are an error.
+    With ``folds``, the model can also judge each of these texts as if it had seen neither it nor its copies.
+    It takes 256 KB for each language and table, and more than ``max_languages`` languages are an error.
     Without any labelled text, it knows only ``und``.
     """
-    labelled = docs.where("lang IS NOT NULL").select("lang", text_bytes().alias("bytes"))
-    by_task = labelled.mapInArrow(_count_trigrams, "lang string, bucket long, count long")
-    totals = materialize(by_task.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
+    labelled = docs.where("lang IS NOT NULL").select(_fold(folds).alias("fold"), "lang", text_bytes().alias("bytes"))
+    by_task = labelled.mapInArrow(_count_trigrams, "fold long, lang string, bucket long, count long")
+    totals = materialize(by_task.groupBy("fold", "lang", "bucket").agg(F.sum("count").alias("count")))
     languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1)) or [UNDETERMINED]
     if len(languages) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
-    found = totals.select(F.array_position(F.lit(languages), F.col("lang")) - 1, "bucket", "count")
-    row, bucket, count = (column.to_numpy() for column in found.toArrow().columns)
-    counts = np.zeros((len(languages), 1 << _BUCKET_BITS))
-    counts[row, bucket] = count
-    shares = counts / np.maximum(1, counts.sum(axis=1, keepdims=True))
-    pooled = shares.mean(axis=0) + 1 / counts.shape[1]
-    log_probabilities = np.log((1 - _POOLED_SHARE) * shares + _POOLED_SHARE * pooled / pooled.sum())
-    return TextModel(tuple(languages), log_probabilities.astype(np.float32))
-
-
-def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10.0) -> DataFrame:
+    found = totals.select("fold", F.array_position(F.lit(languages), F.col("lang")) - 1, "bucket", "count")
+    fold, row, bucket, count = (column.to_numpy() for column in found.toArrow().columns)
+    counts = np.zeros((1 + folds, len(languages), 1 << _BUCKET_BITS))
+    counts[fold, row, bucket] = count
+    whole = counts.sum(axis=0)
+    tables = [_log_probabilities(whole), *(_log_probabilities(whole - own) for own in counts[1:])]
+    return TextModel(tuple(languages), np.stack(tables))
+
+
+def identify_languages(
+    pages: DataFrame, model: TextModel, smoothing: float = 10.0, left_out: Column | None = None
+) -> DataFrame:
     """``page_id, host, declared_lang, text_lang, lang, confidence`` for each ``page_id, url, html`` row.
 
     ``lang`` is the likeliest language of the model and ``confidence`` its posterior probability; ties go to
     the first in code point order. ``text_lang`` is the verdict of the text alone, or null if it favours none.
-    ``smoothing`` is the weight, in pages, that each level's prior gives to the level above.
+    ``smoothing`` is the weight, in pages, that each level's prior gives to the level above. For pages that the
+    model was trained on, ``left_out`` gives their :meth:`TextModel.fold`, and for others null.
 
     Null or empty markup is judged by its address. Pages without a host pool their evidence and show a null
-    one. A declared language that the model lacks is shown but not used. Pages are read whole, rows with
-    null or repeated ids each count and get a row, other columns are ignored, and no pages give no rows.
+    one. A declared language that the model lacks is shown but not used. All text counts but comments,
+    code, and closed ``nav``, ``footer`` and ``aside`` elements. Rows with null or repeated ids each count and get a
+    row, other columns are ignored, and no pages give no rows.
     """
     if smoothing <= 0:
         raise ValueError(f"smoothing must be positive, got {smoothing}")
-    evidence = materialize(_evidence(pages, model))
+    evidence = materialize(_evidence(pages, model, F.lit(0) if left_out is None else F.zeroifnull(left_out)))
     declared = _declaration_likelihoods(evidence, model.languages, smoothing)
     voters = evidence.withColumn("votes", _normalized(_times(F.col("of_text"), declared)))
     hosts = _host_counts(voters, model.languages, smoothing)
@@ -142,7 +156,17 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10
     )
 
 
-def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
+def _fold(folds: int) -> Column:
+    return 1 + F.pmod(F.xxhash64("text"), F.lit(folds)) if folds else F.lit(0)
+
+
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    shares = counts / np.maximum(1, counts.sum(axis=1, keepdims=True))
+    pooled = shares.mean(axis=0) + 1 / counts.shape[1]
+    return np.log((1 - _POOLED_SHARE) * shares + _POOLED_SHARE * pooled / pooled.sum()).astype(np.float32)
+
+
+def _evidence(pages: DataFrame, model: TextModel, left_out: Column) -> DataFrame:
     shared = share(pages.sparkSession, model)
     markup = F.coalesce("html", F.lit(""))
     prose = F.regexp_replace(markup, _MARKUP, " ").cast("binary")
@@ -151,7 +175,7 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
         "page_id",
         F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1).alias("host"),
         F.lower(declared).alias("declared_lang"),
-        sliced_udf(lambda texts: shared.value.likelihoods(texts), "array<double>", prose).alias("of_text"),
+        sliced_udf(lambda *some: shared.value.likelihoods(*some), "array<double>", prose, left_out).alias("of_text"),
     )
 
 
@@ -229,11 +253,12 @@ def _trigram_buckets(text: bytes) -> np.ndarray:
 def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows_of = defaultdict(list)
-        for row, language in enumerate(batch["lang"].to_pylist()):
-            rows_of[language].append(row)
-        for language, rows in rows_of.items():
+        for row, key in enumerate(zip(batch["fold"].to_pylist(), batch["lang"].to_pylist())):
+            rows_of[key].append(row)
+        for (fold, language), rows in rows_of.items():
             counts = np.zeros(1 << _BUCKET_BITS, np.int64)
             for text in batch["bytes"].take(rows):
                 np.add.at(counts, _trigram_buckets(text.as_py()), 1)
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "count": counts[seen]})
+            keys = {"fold": pa.repeat(fold, len(seen)), "lang": pa.repeat(language, len(seen))}
+            yield pa.record_batch(keys | {"bucket": seen, "count": counts[seen]})

@@ -80,14 +80,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page and of every document; a row has a ``page_id`` or else a ``doc_id``.
 
-    The text model is trained on all documents, so for them the result is an audit of their own ``lang``. A
-    document declares nothing, and its source stands in for the host.
+    The text model is trained on the documents, each of which is judged without its own fold of them. So the result
+    is an audit of their ``lang``. A document declares nothing, and its source stands in for the host.
     """
     docs = read_table(spark, data_dir, "documents")
-    escaped = "replace(replace(text, '&', '&amp;'), '<', '&lt;') AS html"
-    as_pages = docs.selectExpr("doc_id", "source AS url", escaped)
+    model = train_text_model(docs, folds=3)
+    escaped = F.expr("replace(replace(text, '&', '&amp;'), '<', '&lt;') AS html")
+    as_pages = docs.select("doc_id", F.col("source").alias("url"), escaped, model.fold().alias("fold"))
     both = read_table(spark, data_dir, "pages").unionByName(as_pages, allowMissingColumns=True)
-    found = identify_languages(both.withColumn("page_id", F.struct("doc_id", "page_id")), train_text_model(docs))
+    found = identify_languages(both.withColumn("page_id", F.struct("doc_id", "page_id")), model, left_out=F.col("fold"))
     return found.select("page_id.*", *found.columns[1:])
 
 

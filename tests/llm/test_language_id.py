@@ -1,11 +1,16 @@
 """Language identification: from the text where it speaks, and from the other evidence where it does not."""
 
+import random
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cograph.llm import queries
 from cograph.llm.language_id import UNDETERMINED, identify_languages, train_text_model
+from tests.llm import brute_force
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of, table_rows
+from tests.support import arrow_table, assert_rows, frame, rows_of, table_rows
 
 # Made-up languages under real codes.
 SYLLABLES = {
@@ -51,6 +56,42 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     assert {name: found[number] for number, name in enumerate(cases)} == {name: case[2] for name, case in cases.items()}
 
 
+def test_confidence_is_the_posterior_of_text_declaration_and_address(spark, model):
+    rng, rows, crawl = random.Random(3), [], []
+    for page_id in range(90):
+        suffix, declared = rng.choice(["com", "de", "fr"]), rng.choice([None, 0, 1, 1, 2])
+        domain = f"site{rng.randrange(3)}.{suffix}"
+        host, text = rng.choice(["", "www.", "blog."]) + domain, rng.choice(["", "", "e", "ei ea", "é th", "sch", "ly"])
+        trigrams = [f" {word} ".encode() for word in text.split()]
+        trigrams = [int.from_bytes(word[start : start + 3]) for word in trigrams for start in range(len(word) - 2)]
+        buckets = [trigram * 0x9E3779B1 % 2**32 >> 16 for trigram in trigrams]
+        of_text = np.exp(model.log_probabilities[0][:, buckets].astype(float).sum(axis=1) / 3)
+        crawl.append((host, domain, suffix, declared, of_text / of_text.sum()))
+        rows.append((page_id, host, text if declared is None else f"<html lang={model.languages[declared]}>{text}"))
+    posteriors = brute_force.language_posteriors(crawl, {"de": 0, "fr": 2}, smoothing=4)
+    expected = [(page_id, model.languages[own.argmax()], own.max()) for page_id, own in enumerate(posteriors)]
+    assert_rows(identify_languages(pages(spark, rows), model, 4).select("page_id", "lang", "confidence"), expected)
+    assert sum(row[2] < 0.9 for row in expected) > 20
+
+
+def test_prose_after_unclosed_furniture_or_between_bare_angle_brackets_counts(spark, model):
+    text, menu = prose(5, 300, SYLLABLES["fr"]), prose(6, 900, SYLLABLES["en"])
+    markups = [f"<div><nav>Home</div>{text}", f"1 < 2 {text} 3 > 2", f"{'<aside>' * 20_000}{text}"]
+    markups += [f"<footer>{text}<footer>{menu}</footer>", f"<NAV>{'<a>the</a>' * 20_000}</nav >{text}"]
+    found = identify_languages(pages(spark, [(1, None, markup) for markup in markups]), model)
+    assert_rows(found.select("text_lang"), [("fr",)] * len(markups))
+
+
+def test_no_document_is_judged_by_a_model_that_saw_its_label(spark, tmp_path):
+    rows = [(seed, prose(seed, 80, SYLLABLES[lang]), lang, "web") for seed in range(12) for lang in ("de", "en")]
+    # The only French text, twice: a model that has seen either copy would confirm their label.
+    rows += [(99, prose(0, 80, SYLLABLES["fr"]) + " schung" * 40, "fr", "web")] * 2
+    for name, content in {"documents": rows, "pages": [(7, None, rows[-1][1])]}.items():
+        pq.write_table(arrow_table(content, queries.SCHEMAS[name]), tmp_path / f"{name}.parquet")
+    found = queries.corpus_languages(spark, str(tmp_path))
+    assert_rows(found.where("lang = 'fr'").select("doc_id", "page_id"), [(None, 7)])
+
+
 def test_a_declaration_that_every_template_makes_is_not_believed(spark, model):
     crawl = [(None, f"https://{language}-site.com/", page(language, "en")) for language in SYLLABLES] * 30
     found = identify_languages(pages(spark, [*crawl, (1, "https://neu.de/", page(None, "en"))]), model)
