@@ -68,7 +68,7 @@ class QualityModel:
     probabilities: np.ndarray
 
     def score(self, described: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of good quality, to rows from :func:`with_statistics`."""
+        """Add or replace ``score``, the probability of good quality, to rows from :func:`with_statistics`."""
 
         def scores(statistics: pa.ListArray) -> pa.Array:
             ridge = np.concatenate([self.features(some) @ self.weights for some in _in_steps(_matrix(statistics))])
@@ -78,7 +78,10 @@ class QualityModel:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """Add ``statistics``, the values named in ``STATISTICS``, of each whole text. Null and empty texts have zeros."""
+    """Add or replace ``statistics``, the values named in ``STATISTICS``, of each whole text.
+
+    Null and empty texts have zeros, repeated rows each keep their row, and an empty table stays empty.
+    """
 
     def describe(texts: pa.Array) -> pa.ListArray:
         return pa.array(map(_statistics, texts.to_pylist()), pa.list_(pa.float64()))

@@ -18,7 +18,7 @@ _PIECES = "ids array<int>, starts array<int>, stops array<int>"
 
 
 def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = False, add_end: bool = True) -> DataFrame:
-    """Add ``ids``, as ``sentencepiece`` gives them, and each piece's span of UTF-8 bytes as ``starts, stops``.
+    """Add or replace ``ids``, as ``sentencepiece`` gives them, and their spans of UTF-8 bytes as ``starts, stops``.
 
     Where several pieces come from one character or rule, the last has the span and the others are empty.
     A null or empty text gets only the requested begin and end ids. Stray bytes are first replaced by
@@ -31,7 +31,7 @@ def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = False, add
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add ``decoded``, the text of the ``ids`` column.
+    """Add or replace ``decoded``, the text of the ``ids`` column.
 
     Null ids are skipped, and a null or empty list gives the empty text. An id outside the model fails the job.
     """

@@ -40,7 +40,7 @@ _PIECE = pa.struct([("shard", pa.int64()), ("start", pa.int64()), ("bytes", pa.b
 
 
 def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 16_384) -> DataFrame:
-    """Add ``removed_spans``, ``kept_bytes`` and ``kept_text``: what goes from each text, and what remains.
+    """Add or replace ``removed_spans``, ``kept_bytes`` and ``kept_text``: what goes from each text, and what remains.
 
     A byte goes if it lies in a string of ``window`` UTF-8 bytes that also starts earlier, in a document
     with a smaller id or in the same one. Strings never cross documents, may overlap, and are judged on the

@@ -1,11 +1,13 @@
 """The stages of the corpus pipeline, one by one and together."""
 
+from itertools import compress
+
 import pytest
 
 import corpus_pipeline
 from corpus_pipeline import STAGES
 from tests.llm import brute_force
-from tests.llm.support import documents, odd_rows, prose, sample_texts, with_clashing_columns
+from tests.llm.support import CLASHING_NAMES, documents, odd_rows, prose, sample_texts, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
 each_stage = pytest.mark.parametrize("stage", [stage for _, stage in STAGES], ids=[name for name, _ in STAGES])
@@ -16,22 +18,43 @@ def test_a_stage_takes_an_empty_table(spark, stage):
     assert_rows(stage(spark, documents(spark, []), ""), [])
 
 
-@each_stage
-def test_a_stage_takes_odd_rows_and_extra_columns(spark, stage):
-    rows = odd_rows()
+def assert_stage_leaves(spark, stage, rows, expected):
+    """Assert the ``doc_id, text`` that remain, and that extra columns with clashing names pass through."""
     docs = with_clashing_columns(documents(spark, rows))
     result = stage(spark, docs, "")
-    found = rows_of(result)
-    if stage is not STAGES[-1][1]:
-        assert result.dtypes == docs.dtypes and {value for row in found for value in row[5:]} == {"extra"}
-    fewest, most = {
-        corpus_pipeline.keep_good_documents: (6, sum(not brute_force.base_counts(text)[-1] for _, text in rows)),
-        corpus_pipeline.keep_one_of_each_group: (len({brute_force.simhash(text) for _, text in rows}),) * 2,
-        corpus_pipeline.cut_repeated_passages: (len(rows) - 2,) * 2,
-        corpus_pipeline.mix_to_weights: (len(rows) + 1, 2 * len(rows) - 1),
-        corpus_pipeline.encode_documents: (len(rows),) * 2,
-    }[stage]
-    assert fewest <= len(found) <= most
+    assert result.dtypes == docs.dtypes
+    assert_rows(result.drop("n_chars"), [(*row, None, None, *["extra"] * len(CLASHING_NAMES)) for row in expected])
+
+
+def test_the_quality_stage_on_odd_rows(spark):
+    rows = odd_rows()
+    kept = compress(rows, brute_force.quality_verdicts([(text, None, None) for _, text in rows]))
+    assert_stage_leaves(spark, corpus_pipeline.keep_good_documents, rows, kept)
+
+
+def test_the_near_duplicate_stage_on_odd_rows(spark):
+    prints = {row: brute_force.simhash(row[1]) for row in odd_rows()}
+    firsts = brute_force.smallest_reached([(doc_id, value) for (doc_id, _), value in prints.items()], 4)
+    kept = [row for row, value in prints.items() if firsts[value] == row[0]]
+    assert_stage_leaves(spark, corpus_pipeline.keep_one_of_each_group, odd_rows(), kept)
+
+
+def test_the_passage_stage_on_odd_rows(spark):
+    rows = sorted(odd_rows(), key=lambda row: (row[0] is None, row[0] or 0))
+    cuts = brute_force.removals([text for _, text in rows], 100)
+    left = [(row[0], kept.decode()) if spans else row for row, (spans, kept) in zip(rows, cuts) if kept or not spans]
+    assert_stage_leaves(spark, corpus_pipeline.cut_repeated_passages, rows, left)
+
+
+def test_the_mixing_stage_on_odd_rows(spark):
+    mixed = [row for row in odd_rows() for _ in range(brute_force.copies(*row, 1.5))]
+    assert_stage_leaves(spark, corpus_pipeline.mix_to_weights, odd_rows(), mixed)
+
+
+def test_the_encoding_stage_on_odd_rows(spark, processor):
+    encoded = corpus_pipeline.encode_documents(spark, with_clashing_columns(documents(spark, odd_rows())), "")
+    expected = [(doc_id, processor.encode(text or "", add_eos=True)) for doc_id, text in odd_rows()]
+    assert_rows(encoded, [(doc_id, None, None, len(ids), ids) for doc_id, ids in expected])
 
 
 def test_a_cut_text_gets_its_new_length_and_an_emptied_one_goes(spark):

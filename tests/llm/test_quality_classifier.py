@@ -1,7 +1,10 @@
 """The kernel ridge quality score: its algebra, its held-out accuracy, and odd inputs."""
 
+import re
 import shutil
 import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,6 +13,7 @@ import pytest
 from cograph.llm import queries
 from cograph.llm.quality_classifier import STATISTICS, isotonic_curve, train_quality_model, with_statistics
 from tests.brute_force import area_under_curve
+from tests.llm.brute_force import encoded
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import arrow_table, assert_rows, frame, rows_of, table_rows
 
@@ -41,6 +45,38 @@ def test_summed_equations_solve_a_problem_that_no_linear_model_can(spark):
     assert np.mean([abs(score - good[doc_id]) for doc_id, score in unseen]) < 0.06
 
 
+def test_the_statistics_of_odd_texts(spark):
+    rows, expected = [*odd_rows(), (30, "Buy NOW now now!\n$5\n \n$5")], []
+    classes = [rb"[A-Z]", rb"[0-9]", rb"[.,;:]", rb"[!?]", rb"[#$%&*+<=>@\\^_`{|}~]", rb"\s"]
+    for data in (encoded(text) for _, text in rows):
+        words, lines = data.split(), [line for line in data.split(b"\n") if line.split()]
+        if not words:
+            expected.append([0] * len(STATISTICS))
+            continue
+        sizes = [len(words), np.mean(list(map(len, words))), len(words) / len(lines)]
+        counts = [len(set(words)), Counter(words).most_common(1)[0][1], sum(a == b for a, b in pairwise(words))]
+        shares = [*np.divide(counts, len(words)), 1 - len(set(lines)) / len(lines)]
+        shares += [len(re.findall(members, data)) / len(data) for members in classes]
+        expected.append([*np.log1p(sizes), *np.sqrt(shares)])
+    found = [row[0] for row in rows_of(with_statistics(documents(spark, rows)).select("statistics"))]
+    assert np.array(found) == pytest.approx(np.array(expected))
+
+
+def test_the_calibration_is_fitted_to_scores_from_training_without_each_row(spark):
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(60, len(STATISTICS)))
+    good = (points[:, 0] + rng.normal(size=60) > 0).astype(int)
+    described = frame(spark, list(enumerate(points.tolist())), "doc_id long, statistics array<double>")
+    model = train_quality_model(described, frame(spark, list(enumerate(good.tolist())), LABELS), n_features=24)
+    features, bins = model.features(points), defaultdict(int)
+    for row, others in enumerate(~np.eye(60, dtype=bool)):
+        inverse = np.linalg.pinv(features[others].T @ features[others] + 0.1 * np.eye(25), hermitian=True)
+        score = features[row] @ inverse @ features[others].T @ good[others]
+        bins[np.floor(256 * score)] += np.array([1, score, good[row]])
+    scores, probabilities = isotonic_curve(bins[key] for key in sorted(bins))
+    assert model.ridge_scores == pytest.approx(scores) and model.probabilities == pytest.approx(probabilities)
+
+
 def test_bins_that_break_the_order_are_pooled_by_their_weights():
     scores, probabilities = isotonic_curve([(2, 0.2, 0), (1, 0.3, 0.5), (1, 0.4, 1), (3, 1.5, 0), (2, 1.8, 2)])
     assert scores == pytest.approx([0.1, 0.44, 0.9]) and probabilities == pytest.approx([0, 0.3, 1])
