@@ -52,7 +52,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ``ids`` and their number. They close with the end id; an empty text has only that."""
+    """Each row's SentencePiece ``ids`` and their number, beside its id, language and source.
+
+    The ids close with the end id, and a null or empty text has only that. Repeated rows each keep their row.
+    """
     encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL))
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
