@@ -15,7 +15,7 @@ from cograph.operators.components import cluster_sizes
 from cograph.operators.projection import MIN_SHARED, corating_edges
 from cograph.plans.scratch import scratch_scope
 from cograph.plans.search import EDGE_LOADS, search
-from cograph.plans.split import split_graph
+from cograph.plans.split import split_graph, split_parts
 from cograph.sources.commits import Commits
 
 _log = logging.getLogger(__name__)
@@ -23,6 +23,7 @@ _log = logging.getLogger(__name__)
 # A component with at most this many vertices is cheap, and stays in one batch so that it is read once.
 _SMALL_COMPONENT = 256
 
+_EDGES = "cluster_id long, src long, dst long, src_mass double, dst_mass double"
 _SCORES = "src long, dst long, betweenness double"
 
 
@@ -72,11 +73,11 @@ class ResumableBetweenness:
     def _score(self, batches: list[int]) -> None:
         saved = self._graph.latest().path
         roots = self._read(f"{saved}/roots", "id long, cluster_id long, batch long")
-        edges = self._read(f"{saved}/edges", "src long, dst long, src_mass double, dst_mass double")
-        split = split_graph(edges, roots.drop("batch"))
+        split = split_parts(self._read(f"{saved}/edges", _EDGES))
         for batch in batches:
             with self._progress.writing("batch", batch) as path, scratch_scope(self._spark):
-                loads = search(split, EDGE_LOADS, roots.where(F.col("batch") == batch).selectExpr("id AS root"))
+                requests = roots.where(F.col("batch") == batch).selectExpr("id AS root", "cluster_id")
+                loads = search(split, EDGE_LOADS, requests)
                 loads.groupBy("cluster_id", "src", "dst").agg(F.sum("load").alias("load")).write.parquet(path)
             _log.info("saved batch %d of %d", batch + 1, self._batches)
 

@@ -25,7 +25,7 @@ def cores(piece: Piece) -> Iterator[Columns]:
 
 
 def blocks(piece: Piece) -> Iterator[Columns]:
-    """Yield ``top, child, below, size, is_bridge`` from a breadth-first tree (Tarjan and Vishkin, 1985)."""
+    """Yield ``id, top, child, below, size, is_bridge`` from a breadth-first tree (Tarjan and Vishkin, 1985)."""
     graph = Adjacency(piece["src"], piece["dst"])
     parent, levels, level = np.append(0, np.full(graph.size - 1, -1)), [], np.zeros(1, np.int64)
     while len(arc := (arc := graph.arcs_from(level))[parent[graph.head[arc]] < 0]):
@@ -52,5 +52,6 @@ def blocks(piece: Piece) -> Iterator[Columns]:
     highest = np.flatnonzero(block != block[parent])
     names, one = np.unique(block[highest], return_index=True)
     child, hanging = highest[one], np.bincount(block[highest], below[highest])[names].astype(np.int64)
-    is_bridge = np.bincount(block)[names] == 1
-    yield graph.ids[parent[child]], graph.ids[child], hanging, np.full(len(child), graph.size), is_bridge
+    own, is_bridge = np.searchsorted(names, block[1:]), np.bincount(block)[block[1:]] == 1
+    ends = graph.ids[parent[child[own]]], graph.ids[child[own]]
+    yield graph.ids[1:], *ends, hanging[own], np.full(len(own), graph.size), is_bridge

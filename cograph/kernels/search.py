@@ -93,11 +93,18 @@ def vertex_weights(piece: Piece) -> Iterator[Columns]:
 
 
 def steps(piece: Piece) -> Iterator[Columns]:
-    """Yield ``root, parent, child, depth, paths, credit``."""
+    """Yield ``root, parent, child, depth, paths``."""
     for search in _searches(_graph(piece), piece):
-        for parent, child, _, credit in search.credits(np.ones(len(search.paths))):
+        for parent, child, _ in search.levels:
             ends = search.vertex_id(parent), search.vertex_id(child)
-            yield search.root_id(child), *ends, search.depth[child], search.paths[parent], credit
+            yield search.root_id(child), *ends, search.depth[child], search.paths[parent]
+
+
+def step_credits(piece: Piece) -> Iterator[Columns]:
+    """Yield ``root, parent, child, credit``."""
+    for search in _searches(_graph(piece), piece):
+        for parent, child, _, credit in search.credits(np.ones(len(search.paths))):
+            yield search.root_id(child), search.vertex_id(parent), search.vertex_id(child), credit
 
 
 def depth_counts(piece: Piece) -> Iterator[Columns]:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from cograph.functions.ordering import SCORE_DECIMALS, removal_order
 from cograph.graph import Graph, arcs
-from cograph.operators.cohesion import component_bridges
+from cograph.operators.cohesion import block_edges
 from cograph.plans.ranking import with_rank
 from cograph.plans.scratch import materialize, materialize_measuring
 from cograph.plans.search import DEPTH_COUNTS, EDGE_LOADS, VERTEX_LOADS, search
-from cograph.plans.shapes import union_all, with_ends
-from cograph.plans.split import SplitGraph, split_graph
+from cograph.plans.shapes import union_all
+from cograph.plans.split import SplitGraph, split_graph, split_parts
 from cograph.settings import MAX_TASK_EDGES, MAX_WHOLE_VERTICES
 
 # The number of edges that a clustering cuts unless told otherwise.
@@ -36,7 +36,7 @@ def component_scores(split: SplitGraph) -> DataFrame:
     if costly is None:
         return total_scores(search(split, EDGE_LOADS))
     cheap = total_scores(search(split.without(costly), EDGE_LOADS))
-    return cheap.unionByName(_scores_across_bridges(split.only(costly)))
+    return cheap.unionByName(_scores_by_block(split.only(costly)))
 
 
 def reduced_graph(split: SplitGraph) -> tuple[SplitGraph, DataFrame]:
@@ -45,11 +45,12 @@ def reduced_graph(split: SplitGraph) -> tuple[SplitGraph, DataFrame]:
     Edges to search have a ``src_mass`` and a ``dst_mass``: the number of vertices for which each end stands.
     """
     costly = _costly_components(split)
+    whole = (split if costly is None else split.without(costly)).edges()
+    whole = whole.selectExpr("cluster_id", "src", "dst", "1D AS src_mass", "1D AS dst_mass")
     if costly is None:
-        edges = split.edges().selectExpr("src", "dst", "1D AS src_mass", "1D AS dst_mass")
-        return split_graph(edges, split.labels), edges.selectExpr("src", "dst", "0D AS betweenness").limit(0)
-    parts, bridge_scores = _cut_at_bridges(split, split.only(costly))
-    return split_graph(parts), bridge_scores
+        return split_parts(whole), whole.selectExpr("src", "dst", "0D AS betweenness").limit(0)
+    blocks, bridge_scores = _cut_into_blocks(split.only(costly))
+    return split_parts(whole.unionByName(blocks)), bridge_scores
 
 
 def total_scores(loads: DataFrame) -> DataFrame:
@@ -140,24 +141,22 @@ def _costly_components(split: SplitGraph) -> DataFrame | None:
     return None if split.edge_count < bound or costly.isEmpty() else materialize(costly)
 
 
-def _scores_across_bridges(split: SplitGraph) -> DataFrame:
-    parts, bridge_scores = _cut_at_bridges(split, split)
-    scores = total_scores(search(split_graph(parts), EDGE_LOADS)).drop("cluster_id").unionByName(bridge_scores)
+def _scores_by_block(split: SplitGraph) -> DataFrame:
+    blocks, bridge_scores = _cut_into_blocks(split)
+    scores = total_scores(search(split_parts(blocks), EDGE_LOADS)).drop("cluster_id").unionByName(bridge_scores)
     return materialize(scores).join(split.labels.toDF("src", "cluster_id"), "src")
 
 
-def _cut_at_bridges(split: SplitGraph, costly: SplitGraph) -> tuple[DataFrame, DataFrame]:
-    """The edges of ``split`` that are no bridges of ``costly``, and the bridges' scores (Sariyüce et al., 2013).
+def _cut_into_blocks(split: SplitGraph) -> tuple[DataFrame, DataFrame]:
+    """The edges on cycles, by block and with their masses, and the scores of the bridges (Puzis et al., 2012).
 
-    A bridge carries exactly the pairs from its two sides. Within a part, a vertex stands in for everything
-    beyond its bridges. So a hub's lone followers, or any other tree, cost no search at all.
+    A shortest path that leaves a block never returns to it, so each block is searched by itself, with every vertex
+    standing in for all beyond it. The cost falls from vertices times edges of the component to the sum of that over
+    its blocks. A bridge carries exactly the pairs from its two sides, so trees cost no search at all.
     """
-    bridges = materialize(component_bridges(costly))
-    beyond = bridges.selectExpr("stack(2, src, dst_side, dst, src_side) AS (id, beyond)")
-    masses = materialize(beyond.groupBy("id").agg(F.expr("1D + sum(beyond) AS mass")))
-    on_cycles = split.edges().join(bridges, ["src", "dst"], "left_anti").select("src", "dst")
-    scores = bridges.selectExpr("src", "dst", "double(src_side) * dst_side AS betweenness")
-    return with_ends(on_cycles, masses, "left").fillna(1.0), scores
+    edges = materialize(block_edges(split))
+    scores = edges.where("is_bridge").selectExpr("src", "dst", "src_mass * dst_mass AS betweenness")
+    return edges.where("NOT is_bridge").drop("is_bridge"), scores
 
 
 def _vertex_scores_from_edges(split: SplitGraph) -> DataFrame:
@@ -166,7 +165,7 @@ def _vertex_scores_from_edges(split: SplitGraph) -> DataFrame:
     A vertex on any path scores at least ``1 / size``, so what is well below that is rounding noise.
     """
     return (
-        arcs(_scores_across_bridges(split), "cluster_id", "betweenness")
+        arcs(_scores_by_block(split), "cluster_id", "betweenness")
         .join(materialize(split.sizes()), "cluster_id")
         .groupBy("id", "size")
         .agg(F.expr("(sum(betweenness) - (size - 1)) / 2 AS passing"))

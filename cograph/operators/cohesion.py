@@ -24,13 +24,8 @@ def core_numbers(graph: Graph) -> DataFrame:
 
 def bridge_edges(graph: Graph) -> DataFrame:
     """``src < dst, src_side, dst_side``: each edge on no cycle, with the numbers of vertices on its two sides."""
-    return component_bridges(split_graph(graph.edges))
-
-
-def component_bridges(split: SplitGraph) -> DataFrame:
-    """The rows of :func:`bridge_edges` for a graph that is already split into components."""
     return (
-        _blocks(split)
+        _block_members(split_graph(graph.edges))
         .where("is_bridge")
         .selectExpr(
             "least(top, child) AS src",
@@ -47,7 +42,8 @@ def articulation_points(graph: Graph) -> DataFrame:
     ``cut_off`` counts the vertices outside the largest piece.
     """
     return (
-        _blocks(split_graph(graph.edges))
+        _block_members(split_graph(graph.edges))
+        .where("id = child")
         .groupBy("top", "size")
         .agg(F.count("*").alias("blocks"), F.expr("size - 1 - sum(below) AS above"), F.max("below").alias("largest"))
         .selectExpr(
@@ -57,6 +53,29 @@ def articulation_points(graph: Graph) -> DataFrame:
     )
 
 
+def block_edges(split: SplitGraph) -> DataFrame:
+    """``cluster_id, src, dst, src_mass, dst_mass, is_bridge``: each edge with the name of its biconnected block.
+
+    A vertex's mass in a block counts itself and all who reach the block through it, so the masses of every block
+    add up to the size of its component.
+    """
+    members = materialize(_block_members(split))
+    hanging = members.where("id = child").groupBy(F.col("top").alias("id")).agg(F.sum("below").alias("hanging"))
+    places = members.join(hanging, "id", "left").selectExpr(
+        "id", "(top, child, is_bridge, 1D + coalesce(hanging, 0) AS mass, double(size - below) AS top_mass) AS place"
+    )
+    # An edge lies in the block of either end, except that a block's top belongs to the block above.
+    return (
+        with_ends(split.edges().select("src", "dst"), materialize(places), "left")
+        .withColumn("block", F.expr("IF(src_place.top = dst, src_place, dst_place)"))
+        .selectExpr(
+            *("block.child AS cluster_id", "src", "dst"),
+            *(f"IF({end} = block.top, block.top_mass, {end}_place.mass) AS {end}_mass" for end in ("src", "dst")),
+            "block.is_bridge",
+        )
+    )
+
+
 def _cores_by_joins(edges: DataFrame) -> DataFrame:
     """Lower each vertex's bound to the h-index of its neighbours' bounds until none falls (Lü et al., 2016)."""
     fanout = Fanout(arcs(edges))
@@ -79,13 +98,13 @@ def _cores_by_joins(edges: DataFrame) -> DataFrame:
             return bounds
 
 
-def _blocks(split: SplitGraph) -> DataFrame:
-    """One row per biconnected block, with each component hung from its smallest vertex.
+def _block_members(split: SplitGraph) -> DataFrame:
+    """With each component hung from its smallest vertex, each other ``id`` and the biconnected block above it.
 
-    ``top`` is the vertex from which the block hangs and ``child`` a neighbour of it in the block. ``below``
-    counts the vertices that reach the top only through the block, and ``size`` those of the component.
+    ``top`` is the vertex from which the block hangs, and ``child`` one neighbour of it, which names the block.
+    ``below`` counts the vertices that reach the top only through the block, and ``size`` those of the component.
     """
-    found = split.solve_bounded(blocks, "top long, child long, below long, size long, is_bridge boolean")
+    found = split.solve_bounded(blocks, "id long, top long, child long, below long, size long, is_bridge boolean")
     return found if split.large is None else found.unionByName(_blocks_by_joins(split.large))
 
 
@@ -97,22 +116,25 @@ def _blocks_by_joins(edges: DataFrame) -> DataFrame:
     tree = _tree(edges)
     on_cycles = component_labels(_cycle_ties(edges, tree.select("id", "depth", "via")))
     sizes = tree.where("depth = 0").selectExpr("root", "below AS size")
-    return (
+    members = materialize(
         tree.where("depth > 0")
         .join(on_cycles, "id", "left")
         .withColumns({"block": F.coalesce("cluster_id", "id"), "is_bridge": F.isnull("cluster_id")})
-        .groupBy("root", "block", "is_bridge", "depth")
+    )
+    found = materialize(
+        members.groupBy("root", "block", "is_bridge", "depth")
         .agg(F.min("via").alias("top"), F.min("id").alias("child"), F.sum("below").alias("below"))
         .groupBy("root", "block", "is_bridge")
         .agg(F.expr("min_by((top, child, below), depth) AS highest"))
         .join(sizes, "root")
-        .select("highest.*", "size", "is_bridge")
+        .select("block", "highest.*", "size", "is_bridge")
     )
+    return members.select("block", "id").join(found, "block").drop("block")
 
 
 def _tree(edges: DataFrame) -> DataFrame:
     """``root, id, depth, via, below``: each vertex's parent and the size of its subtree."""
-    search = FrontierSearch(Fanout(arcs(edges, "cluster_id")), edges.selectExpr("cluster_id AS root"))
+    search = FrontierSearch(Fanout(arcs(edges)), edges.selectExpr("cluster_id AS root"))
     levels: list[DataFrame] = []
     for level in reversed(search.levels):
         level = level.selectExpr("root", "id", "depth", "via", "1L AS below")

@@ -1,7 +1,8 @@
 """Shortest paths from chosen roots.
 
 ``roots`` is a DataFrame with a ``root`` column; nulls and repeats are ignored, and a root without edges
-reaches only itself. Path counts grow exponentially with depth, so they are doubles.
+reaches only itself. Path counts grow exponentially with depth, so they are doubles. A count beyond
+their range is infinite, which is an error only where credit has to be divided by it.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cograph.graph import Graph
 from cograph.plans.scratch import materialize
-from cograph.plans.search import REACHED, ROUTES, STEPS, VERTEX_WEIGHTS, Report, search
+from cograph.plans.search import REACHED, ROUTES, STEP_CREDITS, STEPS, VERTEX_WEIGHTS, Report, search
 from cograph.plans.shapes import with_ends
 from cograph.plans.split import split_graph
 
@@ -29,12 +30,13 @@ def shortest_path_dag(graph: Graph, roots: DataFrame) -> DataFrame:
 
     ``depth`` is the child's, and ``paths`` counts the shortest paths that end with this edge.
     """
-    return _steps(graph, roots).drop("credit")
+    return search(split_graph(graph.edges), STEPS, _distinct(roots))
 
 
 def dag_degrees(graph: Graph, roots: DataFrame) -> DataFrame:
     """``root, id, parents, children, is_leaf``: where each root's shortest paths merge, branch and end."""
-    ends = _steps(graph, roots).selectExpr("root", "stack(2, child, 1L, 0L, parent, 0L, 1L) AS (id, parents, children)")
+    steps = shortest_path_dag(graph, roots)
+    ends = steps.selectExpr("root", "stack(2, child, 1L, 0L, parent, 0L, 1L) AS (id, parents, children)")
     return (
         ends.union(_distinct(roots).selectExpr("root", "root", "0L", "0L"))
         .groupBy("root", "id")
@@ -53,7 +55,7 @@ def vertex_credits(graph: Graph, roots: DataFrame) -> DataFrame:
 
 def edge_credits(graph: Graph, roots: DataFrame) -> DataFrame:
     """``root, parent, child, credit``: over all targets, the share of the root's shortest paths that use the edge."""
-    return _steps(graph, roots).drop("depth", "paths")
+    return search(split_graph(graph.edges), STEP_CREDITS, _distinct(roots))
 
 
 def requested_paths(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -79,10 +81,6 @@ def _distinct(roots: DataFrame) -> DataFrame:
     return roots.selectExpr("CAST(root AS bigint) AS root").where("root IS NOT NULL").distinct()
 
 
-def _steps(graph: Graph, roots: DataFrame) -> DataFrame:
-    return search(split_graph(graph.edges), STEPS, _distinct(roots))
-
-
 def _per_vertex(graph: Graph, roots: DataFrame, report: Report, *alone: str) -> DataFrame:
     """A report with a row per root and vertex; ``alone`` gives its values for a root without edges."""
     split, roots = split_graph(graph.edges), _distinct(roots)

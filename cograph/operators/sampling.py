@@ -4,7 +4,7 @@ Each component is searched from about ``roots`` of its vertices, chosen by hash;
 scored exactly. A path's credit rises from nothing at the root to full at the far end, which keeps the edges
 near a root from being overrated (Geisberger, Sanders and Schultes, 2008). The 1 that each edge earns from
 its own two ends is added afterwards. Where the errors may exceed ``tolerance`` of the scores, the sample
-is enlarged. The same input and ``seed`` give the same estimates.
+is enlarged, and only its new roots are searched. The same input and ``seed`` give the same estimates.
 """
 
 from collections.abc import Callable
@@ -19,6 +19,7 @@ from cograph.plans.search import SCALED_EDGE_LOADS, search
 from cograph.plans.shapes import union_all
 from cograph.plans.split import SplitGraph, split_graph
 
+_EDGE = ["cluster_id", "src", "dst"]
 _GROWTH = 4
 
 # Credit that comes from only a few roots is too high where one was drawn and missing everywhere else.
@@ -44,11 +45,12 @@ def approx_top_edges(
 def _refine(
     graph: Graph, roots: int, tolerance: float, seed: int, checked: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Estimate all edges, and redo each component whose ``checked`` edges are too uncertain with more roots."""
+    """Estimate all edges, and draw more roots in each component whose ``checked`` edges are too uncertain."""
     if roots < 2:
         raise ValueError(f"an error estimate needs at least 2 roots, got {roots}")
     whole = split_graph(graph.edges)
-    estimates = materialize(_estimates(whole, roots, seed))
+    unvisited = whole.edges().selectExpr("*", "0 AS load", "0D AS squares")
+    estimates = materialize(_estimates(whole, unvisited, range(roots), seed))
     while True:
         uncertain = materialize(
             union_all([checked(estimates), estimates.where("error IS NULL")])
@@ -58,30 +60,32 @@ def _refine(
         )
         if not row_count(uncertain):
             return estimates.select("src", "dst", "betweenness")
-        roots *= _GROWTH
-        settled = estimates.join(uncertain, "cluster_id", "left_anti")
-        estimates = materialize(settled.unionByName(_estimates(whole.only(uncertain), roots, seed)))
+        settled, earlier = (estimates.join(uncertain, "cluster_id", how) for how in ("left_anti", "left_semi"))
+        refined = _estimates(whole.only(uncertain), earlier, range(roots, _GROWTH * roots), seed)
+        estimates, roots = materialize(settled.unionByName(refined)), _GROWTH * roots
 
 
-def _estimates(split: SplitGraph, roots: int, seed: int) -> DataFrame:
-    """``cluster_id, src, dst, betweenness, error``; the standard error is null if under 2 roots were drawn."""
+def _estimates(split: SplitGraph, earlier: DataFrame, lots: range, seed: int) -> DataFrame:
+    """``cluster_id, src, dst, load, squares, betweenness, error``, with the roots that drew ``lots`` added.
+
+    Every vertex draws a lot below the size of its component. ``earlier`` has the sums from all lower lots, for each
+    edge. The standard error is null if under 2 roots were drawn.
+    """
     sample = split.labels.join(materialize(split.sizes()), "cluster_id")
-    sample = sample.withColumn("chosen", F.expr(f"pmod(xxhash64({seed}, id), size) < {roots}"))
-    sample = materialize(sample.where("chosen OR id = cluster_id"))
-    drawn = materialize(sample.groupBy("cluster_id", "size").agg(F.expr("count_if(chosen) AS drawn")))
-    loads = search(split, SCALED_EDGE_LOADS, sample.where("chosen").selectExpr("id AS root"))
-    unvisited = split.edges().selectExpr("cluster_id", "src", "dst", "0D AS load", "0D AS squares")
+    sample = sample.withColumn("lot", F.expr(f"pmod(xxhash64({seed}, id), size)"))
+    sample = materialize(sample.where(f"lot < {lots.stop} OR id = cluster_id"))
+    drawn = materialize(sample.groupBy("cluster_id", "size").agg(F.expr(f"count_if(lot < {lots.stop}) AS drawn")))
+    fresh = sample.where(F.col("lot").between(lots.start, lots.stop - 1)).selectExpr("id AS root")
     # Decimal sums do not depend on the order of their terms, so a rerun gives the same estimates.
+    terms = [*_EDGE, "CAST(load AS decimal(28, 9)) AS load", "squares"]
     totals = (
-        loads.unionByName(unvisited)
-        .groupBy("cluster_id", "src", "dst")
-        .agg(F.expr("double(sum(CAST(load AS decimal(28, 9)))) AS load"), F.sum("squares").alias("squares"))
+        union_all(sums.selectExpr(*terms) for sums in (earlier, search(split, SCALED_EDGE_LOADS, fresh)))
+        .groupBy(*_EDGE)
+        .agg(F.sum("load").alias("load"), F.sum("squares").alias("squares"))
     )
-    variance = "try_divide(greatest(squares - try_divide(load * load, drawn), 0D), drawn - 1)"
+    variance = "try_divide(greatest(squares - try_divide(pow(load, 2), drawn), 0D), drawn - 1)"
     return totals.join(drawn, "cluster_id").selectExpr(
-        "cluster_id",
-        "src",
-        "dst",
-        "1 + load * try_divide(size, drawn) AS betweenness",
+        *(*_EDGE, "load", "squares"),
+        "1 + double(load) * try_divide(size, drawn) AS betweenness",
         f"sqrt({variance} * size * try_divide(size - drawn, drawn)) AS error",
     )

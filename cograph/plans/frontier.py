@@ -1,4 +1,7 @@
-"""Shortest paths by joins, one level at a time, for components too large for a task (Brandes, 2001)."""
+"""Shortest paths by joins, one level at a time, for components too large for a task (Brandes, 2001).
+
+This is for results with a row for each root and vertex. Sums over all roots come from :mod:`cograph.plans.tiles`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +12,18 @@ from cograph.plans.scratch import discard, materialize, row_count
 from cograph.plans.shapes import union_all
 
 _FINITE_PATHS = f"IF(paths < double('inf'), paths, raise_error('{TOO_MANY_PATHS}'))"
-_RECEIVER = ["root", "parent"]
-_EDGE = ["cluster_id", "src", "dst"]
 
 
 class FrontierSearch:
     """Breadth-first search from a batch of roots, each of which has at least one edge.
 
-    The arcs carry their ``cluster_id``. ``requests`` has a ``root`` column, and ``origin`` if routes
-    are wanted. ``masses``, if given, is ``id, mass``: for how many vertices each stands in the edge loads.
-
-    Each level is a scratch table of ``root, id, depth, paths, via``, where ``via`` is the vertex's smallest
-    neighbour one step nearer the root.
+    ``requests`` has a ``root`` column, and ``origin`` if routes are wanted. Each level is a scratch table of
+    ``root, id, depth, paths, via``, where ``via`` is the vertex's smallest neighbour one step nearer the root.
     """
 
-    def __init__(self, fanout: Fanout, requests: DataFrame, masses: DataFrame | None = None):
+    def __init__(self, fanout: Fanout, requests: DataFrame):
         self._fanout = fanout
         self._requests = requests
-        self._masses = masses
         self._tables: list[DataFrame] = []
         self.levels: list[DataFrame] = []
         roots = requests.select("root").distinct()
@@ -48,31 +45,27 @@ class FrontierSearch:
         return union_all(self.levels[1:]).groupBy("root", "depth").agg(F.count("*").alias("reached"))
 
     def steps(self) -> DataFrame:
-        """``root, parent, child, depth, paths, credit`` for every edge that leads one level deeper."""
-        return self._credits("1D", ["root", "parent", "child", "depth", "paths"], credit="credit")
+        """``root, parent, child, depth, paths`` for every edge that leads one level deeper, in one join."""
+        onward = self._fanout.send(self.reached())
+        onward = onward.selectExpr("root", "id AS parent", "neighbor AS child", "depth + 1 AS depth", "paths")
+        children = self.reached().withColumnRenamed("id", "child")
+        return onward.join(children, ["root", "child", "depth"], "left_semi").select(onward.columns)
+
+    def step_credits(self) -> DataFrame:
+        """``root, parent, child, credit`` for each of the :meth:`steps`."""
+        credited = self.steps().join(self._per_path().withColumnRenamed("id", "child"), ["root", "child"])
+        return credited.selectExpr("root", "parent", "child", "paths * per_path AS credit")
 
     def vertex_weights(self) -> DataFrame:
         """``root, id, weight``."""
-        own = self.reached().selectExpr("root", "id", "1D AS credit")
-        passed_on = self._credits("1D", _RECEIVER, credit="credit")
-        return own.union(passed_on).groupBy("root", "id").agg(F.sum("credit").alias("weight"))
+        weighed = self.reached().join(self._per_path(), ["root", "id"])
+        return weighed.selectExpr("root", "id", "1 + paths * received AS weight")
 
     def vertex_loads(self) -> DataFrame:
         """``id, load``: the paths that pass through the vertex, summed over the roots."""
         passing = F.expr("IF(id = root, 0D, weight - 1)")
         return self.vertex_weights().groupBy("id").agg(F.sum(passing).alias("load"))
 
-    def edge_loads(self) -> DataFrame:
-        """``cluster_id, src, dst, load``: the edge's credit, summed over the roots."""
-        if self._masses is None:
-            return self._credits("1D", _EDGE, load="credit")
-        return self._credits("mass * root_mass", _EDGE, load="credit")
-
-    def scaled_edge_loads(self) -> DataFrame:
-        """``cluster_id, src, dst, load, squares``, with credit that grows from 0 to 1 along each path."""
-        own_weight, scaled = "coalesce(try_divide(1D, depth - 1), 0D)", "credit * (depth - 1)"
-        return self._credits(own_weight, _EDGE, load=scaled, squares=f"pow({scaled}, 2)")
-
     def routes(self) -> DataFrame:
         """``root, origin, hops, paths, route``: the smallest shortest path from each origin to its root."""
         starts = self._keep(
@@ -103,33 +96,17 @@ class FrontierSearch:
             .join(union_all(self.levels[-2:]), ["root", "id"], "left_anti")
         )
 
-    def _credits(self, own_weight: str, keys: list[str], **sums: str) -> DataFrame:
-        """From the deepest level up, split each vertex's weight among its parents by their path counts.
+    def _per_path(self) -> DataFrame:
+        """``root, id, per_path, received``: each vertex's weight for each path to it, and its children's part in that.
 
-        Returns ``sums`` over the credited steps by ``keys``. A level writes only these sums and what each
-        parent received, not a row for every root and edge.
+        This is the backward pass, from the deepest level up.
         """
-        groupings = [_RECEIVER] if keys == _RECEIVER else [_RECEIVER, keys]
-        columns = list(dict.fromkeys(_RECEIVER + keys))
-        totals = [F.expr(f"sum({value}) AS {name}") for name, value in (sums | {"received": "per_path"}).items()]
-        is_receipt = " AND ".join(f"{name} IS {'NOT NULL' if name in _RECEIVER else 'NULL'}" for name in columns)
         tables: list[DataFrame] = []
-        for depth in range(len(self.levels) - 1, 0, -1):
-            level = self.levels[depth]
-            if self._masses is not None:
-                level = level.join(self._masses, "id").join(self._masses.toDF("root", "root_mass"), "root")
-            weights = level.selectExpr("root", "id", f"{own_weight} / {_FINITE_PATHS} AS per_path")
+        for level in reversed(self.levels):
             if tables:
-                weights = weights.union(tables[-1].where(is_receipt).select(*_RECEIVER, "received"))
-                weights = weights.groupBy("root", "id").agg(F.sum("per_path").alias("per_path"))
-            parents = self.levels[depth - 1].selectExpr("root", "id AS parent", "depth + 1 AS depth", "paths")
-            steps = (
-                self._fanout.send(weights)
-                .withColumnsRenamed({"id": "child", "neighbor": "parent"})
-                .join(parents, _RECEIVER)
-                .withColumns({"src": F.least("parent", "child"), "dst": F.greatest("parent", "child")})
-                .withColumn("credit", F.expr("paths * per_path"))
-            )
-            tables.append(self._keep(steps.groupingSets(groupings, *columns).agg(*totals)))
-        by_level = union_all(tables).dropna(subset=keys)
-        return by_level.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+                sent = self._fanout.send(tables[-1]).groupBy("root", F.col("neighbor").alias("id"))
+                level = level.join(sent.agg(F.sum("per_path").alias("received")), ["root", "id"], "left")
+            level = level.withColumn("received", F.zeroifnull("received") if tables else F.lit(0.0))
+            per_path = f"1 / {_FINITE_PATHS} + received AS per_path"
+            tables.append(self._keep(level.selectExpr("root", "id", per_path, "received")))
+        return union_all(tables)

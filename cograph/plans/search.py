@@ -1,12 +1,13 @@
 """Shortest-path searches from many roots, spread over the cluster by component and by root.
 
 A bounded component is copied to as many tasks as its work deserves, and each searches from a slice of
-the roots. Large components are searched by joins, a batch of roots at a time. Both give the same rows.
+the roots. A large component stays spread over tasks, and is searched level by level. Both give the same rows.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from cograph.kernels.batches import Solver
 from cograph.plans.frontier import FrontierSearch
 from cograph.plans.messaging import Fanout
 from cograph.plans.scratch import materialize, materialize_measuring, row_count, scratch_path
-from cograph.plans.shapes import end_values, most_tasks, restrict
+from cograph.plans.shapes import most_tasks, restrict
 from cograph.plans.split import SplitGraph, pack, solve
+from cograph.plans.tiles import tiled_edge_loads
 from cograph.settings import MAX_BATCH_VISITS, MAX_TASK_EDGES
 
 # A slice must have enough roots and (root, edge) visits to be worth its copy of the component.
@@ -33,38 +35,50 @@ class Report:
 
     schema: str
     bounded: Solver
-    large: Callable[[FrontierSearch], DataFrame]
+    large: Callable[[DataFrame, DataFrame], DataFrame]
 
+    @classmethod
+    def by_joins(cls, schema: str, bounded: Solver, read: Callable[[FrontierSearch], DataFrame]) -> "Report":
+        """A report that for large components is ``read`` off a search by joins."""
+        return cls(schema, bounded, lambda edges, requests: _search_by_joins(edges, requests, read, schema))
 
-REACHED = Report("root long, id long, depth long, paths double", in_task.reached, FrontierSearch.reached)
-VERTEX_WEIGHTS = Report("root long, id long, weight double", in_task.vertex_weights, FrontierSearch.vertex_weights)
-STEPS = Report(
-    "root long, parent long, child long, depth long, paths double, credit double", in_task.steps, FrontierSearch.steps
+
+REACHED = Report.by_joins("root long, id long, depth long, paths double", in_task.reached, FrontierSearch.reached)
+STEPS = Report.by_joins(
+    "root long, parent long, child long, depth long, paths double", in_task.steps, FrontierSearch.steps
+)
+STEP_CREDITS = Report.by_joins(
+    "root long, parent long, child long, credit double", in_task.step_credits, FrontierSearch.step_credits
+)
+VERTEX_WEIGHTS = Report.by_joins(
+    "root long, id long, weight double", in_task.vertex_weights, FrontierSearch.vertex_weights
+)
+DEPTH_COUNTS = Report.by_joins("root long, depth long, reached long", in_task.depth_counts, FrontierSearch.depth_counts)
+ROUTES = Report.by_joins(
+    "root long, origin long, hops long, paths double, route string", in_task.routes, FrontierSearch.routes
 )
-DEPTH_COUNTS = Report("root long, depth long, reached long", in_task.depth_counts, FrontierSearch.depth_counts)
-ROUTES = Report("root long, origin long, hops long, paths double, route string", in_task.routes, FrontierSearch.routes)
 
 # These give partial sums, one per slice or batch of roots, for the caller to add up.
-VERTEX_LOADS = Report("id long, load double", in_task.vertex_loads, FrontierSearch.vertex_loads)
-EDGE_LOADS = Report("cluster_id long, src long, dst long, load double", in_task.edge_loads, FrontierSearch.edge_loads)
+VERTEX_LOADS = Report.by_joins("id long, load double", in_task.vertex_loads, FrontierSearch.vertex_loads)
+EDGE_LOADS = Report("cluster_id long, src long, dst long, load double", in_task.edge_loads, tiled_edge_loads)
 SCALED_EDGE_LOADS = Report(
-    f"{EDGE_LOADS.schema}, squares double", in_task.scaled_edge_loads, FrontierSearch.scaled_edge_loads
+    f"{EDGE_LOADS.schema}, squares double", in_task.scaled_edge_loads, partial(tiled_edge_loads, scaled=True)
 )
 
 
 def search(graph: SplitGraph, report: Report, requests: DataFrame | None = None) -> DataFrame:
     """Search from every vertex, or from the ``root`` of each distinct row of ``requests``.
 
-    Roots without edges give no rows.
+    Roots without edges give no rows. A request with a ``cluster_id`` is for that one of the root's parts.
     """
+    roots = graph.labels.withColumnRenamed("id", "root")
     if requests is not None:
-        requests = materialize(requests.join(graph.labels.withColumnRenamed("id", "root"), "root"))
+        roots = requests = materialize(requests.join(roots, [key for key in roots.columns if key in requests.columns]))
     found = solve(_slices(graph, requests), report.bounded, report.schema, graph.edge_count)
     if graph.large is None:
         return found
-    roots = graph.labels.withColumnRenamed("id", "root") if requests is None else requests
-    folders = _search_large(graph.large, report, roots)
-    return found.unionByName(found.sparkSession.read.schema(report.schema).parquet(*folders)) if folders else found
+    edges = graph.large if requests is None else materialize(restrict(graph.large, requests.select("cluster_id")))
+    return found.unionByName(report.large(edges, roots)) if row_count(edges) else found
 
 
 def _slices(graph: SplitGraph, requests: DataFrame | None) -> DataFrame:
@@ -84,21 +98,19 @@ def _slices(graph: SplitGraph, requests: DataFrame | None) -> DataFrame:
     return pieces.withColumn("slices", slices).withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
 
 
-def _search_large(edges: DataFrame, report: Report, requests: DataFrame) -> list[str]:
-    """Write the report of each batch of roots to a scratch folder, and list the folders."""
+def _search_by_joins(
+    edges: DataFrame, requests: DataFrame, read: Callable[[FrontierSearch], DataFrame], schema: str
+) -> DataFrame:
+    """Write what is read off each batch of roots to a scratch folder, and scan the folders."""
     spark = edges.sparkSession
     sizes = materialize(edges.groupBy("cluster_id").agg(F.count("*").cast("double").alias("visits")))
     requests, total = materialize_measuring(requests.join(sizes, "cluster_id"), visits=F.sum("visits"))
-    if not row_count(requests):
-        return []
     batches = min(math.ceil(total["visits"] / MAX_BATCH_VISITS.of(spark)), row_count(requests))
-    fanout = Fanout(arcs(restrict(edges, requests.select("cluster_id")), "cluster_id"))
-    masses = materialize(end_values(edges, "mass")) if "src_mass" in edges.columns else None
-    folders = []
+    fanout, folders = Fanout(arcs(edges)), []
     for batch in range(batches):
-        frontier = FrontierSearch(fanout, requests.where(f"pmod(xxhash64(root), {batches}) = {batch}"), masses)
+        frontier = FrontierSearch(fanout, requests.where(f"pmod(xxhash64(root), {batches}) = {batch}"))
         if frontier.levels:
             folders.append(scratch_path(spark, "search"))
-            report.large(frontier).write.parquet(folders[-1])
+            read(frontier).write.parquet(folders[-1])
         frontier.close()
-    return folders
+    return spark.read.schema(schema).parquet(*folders)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from cograph.graph import arcs
 from cograph.kernels.batches import Solver, solve_pieces
 from cograph.plans.contraction import component_labels, labels_after_cut, labels_without
 from cograph.plans.scratch import materialize, row_count
@@ -76,14 +77,14 @@ def split_graph(edges: DataFrame, labels: DataFrame | None = None, footprint: in
     edges = materialize(edges)
     labels = component_labels(edges) if labels is None else labels
     labelled = edges.join(labels.selectExpr("id AS src", "cluster_id"), "src")
-    total, bound = row_count(edges), MAX_TASK_EDGES.of(edges.sparkSession) // footprint
-    if total > bound:
-        labelled = materialize(labelled)
-        oversized = materialize(labelled.groupBy("cluster_id").count().where(F.col("count") > bound))
-        if row_count(oversized):
-            bounded = labelled.join(oversized, "cluster_id", "left_anti")
-            return SplitGraph(labels, bounded, materialize(labelled.join(oversized, "cluster_id", "left_semi")), total)
-    return SplitGraph(labels, labelled, None, total)
+    return _by_size(labelled, labels, row_count(edges), MAX_TASK_EDGES.of(edges.sparkSession) // footprint)
+
+
+def split_parts(edges: DataFrame) -> SplitGraph:
+    """Split edges by the ``cluster_id`` that they have. These parts must be connected, and may share vertices."""
+    edges = materialize(edges)
+    labels = arcs(edges, "cluster_id").select("id", "cluster_id").distinct()
+    return _by_size(edges, labels, row_count(edges), MAX_TASK_EDGES.of(edges.sparkSession))
 
 
 def pack(rows: DataFrame, *keys: str, name: str = "edges") -> DataFrame:
@@ -104,3 +105,13 @@ def solve(pieces: DataFrame, solver: Solver, schema: str, edge_count: int) -> Da
     dealt = pieces.repartitionById(tasks, F.pmod(place, F.lit(tasks)).cast("int"))
     result = StructType.fromDDL(schema)
     return dealt.mapInArrow(partial(solve_pieces, solver, to_arrow_schema(result)), result)
+
+
+def _by_size(labelled: DataFrame, labels: DataFrame, total: int, bound: int) -> SplitGraph:
+    if total > bound:
+        labelled = materialize(labelled)
+        oversized = materialize(labelled.groupBy("cluster_id").count().where(F.col("count") > bound))
+        if row_count(oversized):
+            bounded = labelled.join(oversized, "cluster_id", "left_anti")
+            return SplitGraph(labels, bounded, materialize(labelled.join(oversized, "cluster_id", "left_semi")), total)
+    return SplitGraph(labels, labelled, None, total)
