@@ -1,15 +1,10 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
-from itertools import compress
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_FILES_AT_ONCE = 16
-
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -37,22 +32,6 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def files_starting_with(spark: SparkSession, uris: list[str], prefix: bytes) -> list[str]:
-    """The files whose content, once decompressed, begins with ``prefix``. No more than that is read of each."""
-    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
-    as_path, as_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
-
-    def starts_with_prefix(uri: str) -> bool:
-        location = as_path(as_uri(uri))
-        stream, codec = location.getFileSystem(settings).open(location), codecs.getCodec(location)
-        with closing(stream if codec is None else codec.createInputStream(stream)) as content:
-            return all(content.read() == byte for byte in prefix)
-
-    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-        return list(compress(uris, pool.map(starts_with_prefix, uris)))
-
-
 def name_inside(spark: SparkSession, path: str, uri: Column) -> Column:
     """The path of a file that was found under ``path``, from the last folder that ``path`` names in full."""
     file_system, location = locate(spark, re.sub(r"[^/]*[*?{\[].*", "", path) or ".")

@@ -2,17 +2,18 @@
 
 A line is a *header*, or *readable* if it names a user and a product, or else *malformed*. A file's first line
 is treated like any other, so a byte order mark makes it malformed too. Spark's reader drops such a mark, so
-the first bytes of each file are looked at, and the mark is put back.
+executors look at the first bytes of each file, and the mark is put back.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cograph.functions import rating_lines as fields
-from cograph.plans.scratch import materialize
-from cograph.sources.folders import files_starting_with, name_inside
+from cograph.plans.scratch import materialize, row_count
+from cograph.sources.folders import name_inside
+from cograph.sources.marks import marked_files, with_leading_marks
 
-_MARK = "\N{BYTE ORDER MARK}"
+_PAIR = ["user_id", "product_id"]
 
 
 class MalformedLineError(ValueError):
@@ -33,21 +34,35 @@ def read_interactions(spark: SparkSession, path: str, quarantine: str | None = N
     """``user_id, product_id`` for every readable line under ``path``; repeats stay and headers are dropped.
 
     Malformed lines are written with their file name as a new table at ``quarantine``. Without one the read
-    is strict: it raises :class:`MalformedLineError` before anything is written.
+    is strict: it raises :class:`MalformedLineError` before any output is written.
     """
-    text = _scan(spark, path)
-    lines = placed_lines(text)
-    if files_starting_with(spark, text.inputFiles(), _MARK.encode()):
-        lines = with_leading_marks(materialize(in_reading_order(lines)))
-    lines = classify_lines(lines)
-    if quarantine is None and (bad := lines.where("is_malformed").first()):
-        raise MalformedLineError(f"{bad.file_name}: cannot read {bad.line!r}")
-    # The text is parsed once; only the lines that are set aside keep theirs.
-    rejected = "IF(is_malformed, struct(file_name, line), NULL) AS rejected"
-    parsed = materialize(lines.selectExpr("user_id", "product_id", "is_readable", rejected))
+    # This source lists the files for the executors, and opens none unless their content is selected.
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr("_metadata.file_path AS file_name")
+    interactions, malformed = parse_lines(in_reading_order(placed_lines(_scan(spark, path))), marked_files(files))
     if quarantine is not None:
-        parsed.where("rejected IS NOT NULL").select("rejected.*").write.parquet(quarantine)
-    return parsed.where("is_readable").select("user_id", "product_id")
+        malformed.write.parquet(quarantine)
+    elif bad := malformed.first():
+        raise MalformedLineError(f"{bad.file_name}: cannot read {bad.line!r}")
+    return interactions
+
+
+def parse_lines(lines: DataFrame, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For lines :func:`in_reading_order`, the readable ``user_id, product_id`` and the malformed ``file_name, line``.
+
+    The text is read once. Only malformed lines keep theirs, and those in the first split of one of the ``marked``
+    files, which are classified again once the first of them has its mark back.
+    """
+    is_doubtful = F.col("is_malformed")
+    if row_count(marked):
+        lines = lines.join(marked.withColumn("split", F.lit(0)), ["file_name", "split"], "left")
+        is_doubtful |= F.isnotnull("is_marked")
+    doubtful = F.when(is_doubtful, F.struct("file_name", "split", "number", "line")).alias("doubtful")
+    parsed = materialize(classify_lines(lines).select(*_PAIR, "is_readable", doubtful))
+    rest = classify_lines(with_leading_marks(parsed.where("doubtful IS NOT NULL").select("doubtful.*"), marked))
+    readable = parsed.where("is_readable AND doubtful IS NULL").select(_PAIR)
+    if row_count(marked):
+        readable = readable.union(rest.where("is_readable").select(_PAIR))
+    return readable, rest.where("is_malformed").select("file_name", "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +79,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", "split", (so_far - F.col("last")).alias("shift"))
         .withColumn("name", name_inside(spark, path, F.col("file_name")))
     )
-    numbered = with_leading_marks(lines).join(shifts, ["file_name", "split"])
+    numbered = with_leading_marks(lines, marked_files(shifts.where("split = 0"))).join(shifts, ["file_name", "split"])
     return numbered.selectExpr("name AS file_name", "number + shift AS line_no", "line")
 
 
@@ -78,19 +93,5 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("number", F.monotonically_increasing_id())
 
 
-def with_leading_marks(lines: DataFrame) -> DataFrame:
-    """Give back its byte order mark to each first line, in a written table of :func:`in_reading_order`.
-
-    One row for each file is collected and broadcast, which is no more than Spark's own list of the files.
-    """
-    spark = lines.sparkSession
-    firsts = dict(lines.where("split = 0").groupBy("file_name").agg(F.min("number")).collect())
-    marks = [(firsts[file], _MARK) for file in files_starting_with(spark, list(firsts), _MARK.encode())]
-    if not marks:
-        return lines
-    marked = lines.join(F.broadcast(spark.createDataFrame(marks, "number long, mark string")), "number", "left")
-    return marked.withColumn("line", F.concat_ws("", "mark", "line")).select(*lines.columns)
-
-
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)

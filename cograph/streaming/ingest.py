@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cograph.operators.holdings import HOLDING
-from cograph.plans.scratch import materialize
-from cograph.sources.rating_text import classify_lines, in_reading_order, placed_lines, with_leading_marks
+from cograph.sources.marks import marked_files
+from cograph.sources.rating_text import in_reading_order, parse_lines, placed_lines
 from cograph.sources.versioned import VersionedSums, VersionedTable
 from cograph.streaming.batches import start_batches
 
@@ -36,9 +36,6 @@ class InteractionIngest:
         return self._rejects.read()
 
     def _absorb(self, lines: DataFrame, version: int) -> None:
-        classified = classify_lines(with_leading_marks(lines))
-        rejected = "IF(is_malformed, struct(file_name, line), NULL) AS rejected"
-        parsed = materialize(classified.selectExpr(*HOLDING, "is_readable", rejected))
-        self._rejects.merge(parsed.where("rejected IS NOT NULL").select("rejected.*"), version=version)
-        counts = parsed.where("is_readable").groupBy(*HOLDING).agg(F.count("*").alias("lines"))
-        self._counts.merge(counts, version=version)
+        interactions, malformed = parse_lines(lines, marked_files(lines.select("file_name").distinct()))
+        self._rejects.merge(malformed, version=version)
+        self._counts.merge(interactions.groupBy(*HOLDING).agg(F.count("*").alias("lines")), version=version)
