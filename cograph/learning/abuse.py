@@ -7,10 +7,10 @@ from cograph.functions.times import utc_day
 from cograph.graph import arcs
 from cograph.learning.scorer import apply_scorer, train_scorer
 from cograph.operators.holdings import counting_rows
-from cograph.operators.temporal import lockstep_pairs
+from cograph.operators.overlap import find_overlaps
 from cograph.plans.scratch import materialize
 
-# Two accounts are partners if they rated this many products within a day of each other.
+# Two accounts are partners if they rated this many products, each on the same day as the other.
 _PARTNER_PRODUCTS = 3
 
 # "Burst" is the share of a product's other ratings that fell on the same day as the account's own.
@@ -48,16 +48,24 @@ def account_features(accounts: DataFrame, ratings: DataFrame) -> DataFrame:
             F.avg("day").alias("mean_day"),
         )
     )
-    ties = (
-        arcs(lockstep_pairs(ratings, _PARTNER_PRODUCTS), "shared")
-        .groupBy(F.col("id").alias("user_id"))
-        .agg(F.count("*").alias("partners"), F.max("shared").alias("closest_partner"))
-    )
+    ties = partner_counts(rated)
     joined = accounts.select("user_id", "joined_at").join(behaviour, "user_id", "left").join(ties, "user_id", "left")
     features = [f"coalesce({sql}, 0D) AS {name}" for name, sql in _FEATURES.items()]
     return materialize(joined.selectExpr("user_id", *features))
 
 
+def partner_counts(rated: DataFrame) -> DataFrame:
+    """``user_id, partners, closest_partner`` from ``user_id, product_id, day``; the last is the largest overlap.
+
+    Accounts that joined the same rushes are counted by profile, so the pairs within a ring are never listed.
+    """
+    visits = rated.where("day IS NOT NULL").selectExpr("user_id", "xxhash64(product_id, day) AS product_id")
+    overlaps = find_overlaps(visits, _PARTNER_PRODUCTS).stored()
+    closest = materialize(arcs(overlaps.skeleton(), "shared").groupBy("id").agg(F.max("shared").alias("shared")))
+    partners = overlaps.partners_by_group(closest.selectExpr("id", "0 AS group"))
+    return partners.join(closest, "id").selectExpr("id AS user_id", "partners", "shared AS closest_partner")
+
+
 def train_abuse_model(features: DataFrame, verdicts: DataFrame, model_path: str) -> None:
     """Learn from ``user_id, is_abusive``. A null verdict means unchecked, not innocent, and is left out."""
     labels = verdicts.where("is_abusive IS NOT NULL").selectExpr("user_id", "is_abusive AS label")

@@ -40,6 +40,15 @@ class Crowd:
         pairs = "IF(src = dst, src_size * (src_size - 1) div 2, src_size * dst_size) AS pairs"
         return self.links.selectExpr("shared", pairs)
 
+    def partners_by_group(self, groups: DataFrame) -> DataFrame:
+        """``user_id, group, count`` rows that add up to each member's partners with each ``group`` of ``id, group``."""
+        members = materialize(self.members.join(groups.toDF("user_id", "group"), "user_id"))
+        tallies = materialize(members.groupBy(F.col("profile").alias("neighbor"), "group").count())
+        around = self.arcs().join(tallies, "neighbor").groupBy(F.col("id").alias("profile"), "group").sum("count")
+        counted = members.drop("group").join(materialize(around.toDF("profile", "group", "count")), "profile")
+        own_partners = members.join(self.links.where("src = dst").selectExpr("src AS profile"), "profile")
+        return counted.select("user_id", "group", "count").union(own_partners.selectExpr("user_id", "group", "-1L"))
+
     def pairs(self) -> DataFrame:
         """``src < dst, shared`` for all of those pairs. The members of the smaller profile go through the larger."""
         sides = self.links.selectExpr(

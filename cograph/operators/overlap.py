@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cograph.graph import arcs
 from cograph.operators.crowd import Crowd, find_crowd
-from cograph.operators.holdings import holdings
 from cograph.operators.overlap_index import OverlapIndex, overlap_index, with_popularity
 from cograph.plans.scratch import materialize, row_count
-from cograph.plans.shapes import restrict, with_ends
 
 
 @dataclass(frozen=True)
@@ -52,6 +51,14 @@ class Overlaps:
             counts = counts.union(self.crowd.pair_counts()).union(counted_twice)
         return counts.groupBy("shared").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
 
+    def partners_by_group(self, groups: DataFrame) -> DataFrame:
+        """``id, group, partners``: how many of each user's partners have each ``group`` in ``id, group`` rows."""
+        listed = self.listed if self.crowd is None else self.listed.where(F.col("hot") < self.min_shared)
+        counts = arcs(listed).join(groups.toDF("neighbor", "group"), "neighbor").selectExpr("id", "group", "1L AS n")
+        if self.crowd is not None:
+            counts = counts.union(self.crowd.partners_by_group(groups))
+        return counts.groupBy("id", "group").agg(F.sum("n").alias("partners")).where("partners > 0")
+
 
 def find_overlaps(interactions: DataFrame, min_shared: int) -> Overlaps:
     """The overlaps of at least ``min_shared`` distinct products in ``user_id, product_id`` rows."""
@@ -66,8 +73,8 @@ def pair_overlap(interactions: DataFrame, min_shared: int) -> DataFrame:
 def overlap_around(interactions: DataFrame, users: DataFrame, min_shared: int) -> DataFrame:
     """The rows of :func:`pair_overlap` with at least one end among ``users``, which has each ``user_id`` once.
 
-    Those users are matched against the other raters of their products, who never meet each other. Pass the
-    result of :func:`rows_around`, so that the cost follows the size of a change.
+    Those users are matched against the other raters of their products, who never meet each other. Pass only
+    the rows that matter to them, so that the cost follows the size of a change.
     """
     index = overlap_index(with_popularity(interactions), min_shared)
     probes = index.probes().join(users.selectExpr("user_id", "true AS chosen"), "user_id", "left")
@@ -75,21 +82,5 @@ def overlap_around(interactions: DataFrame, users: DataFrame, min_shared: int) -
     return index.verified(candidates).drop("hot")
 
 
-def rows_around(interactions: DataFrame, own: DataFrame, min_shared: int) -> DataFrame:
-    """The rows on which the overlaps of some users depend, given all of those users' ``own`` rows.
-
-    A user with fewer than ``min_shared`` products can have no edge, and so brings in no rows.
-    """
-    own = materialize(holdings(own))
-    active = restrict(own, own.groupBy("user_id").count().where(F.col("count") >= min_shared).select("user_id"))
-    return materialize(restrict(interactions, active.select("product_id")))
-
-
-def pairs_touching(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` whose ``src`` or ``dst`` is among ``users``, which has each ``user_id`` once."""
-    marked = with_ends(pairs, users.selectExpr("user_id AS id", "true AS listed"), "left")
-    return marked.where("src_listed OR dst_listed").select(*pairs.columns)
-
-
 def _strongest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.max("shared").alias("shared"))

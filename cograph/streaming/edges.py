@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cograph.jobs.held import HoldingsTable
 from cograph.operators.holdings import HOLDING, common_products
-from cograph.operators.overlap import overlap_around, rows_around
+from cograph.operators.overlap import overlap_around
 from cograph.operators.projection import MIN_SHARED
 from cograph.operators.temporal import timed_rows
 from cograph.plans.ranking import top_per_group
 from cograph.plans.scratch import materialize
-from cograph.plans.shapes import restrict
 from cograph.sources.versioned import VersionedTable
 from cograph.streaming.batches import start_batches
 
@@ -24,7 +24,7 @@ class EdgeFormation:
 
     def __init__(self, spark: SparkSession, folder: str, min_shared: int = MIN_SHARED):
         self._folder, self._min_shared = folder, min_shared
-        self._held = VersionedTable(spark, f"{folder}/held", "user_id long, product_id long, since timestamp", HOLDING)
+        self._held = HoldingsTable(spark, f"{folder}/held", "user_id long, product_id long, since timestamp")
         schema = "src long, dst long, formed_at timestamp"
         self._edges = VersionedTable(spark, f"{folder}/edges", schema, ["src", "dst"])
 
@@ -38,7 +38,7 @@ class EdgeFormation:
         return self._edges.read()
 
     def _absorb(self, ratings: DataFrame, version: int) -> None:
-        stored = restrict(self._held.read(version - 1, near=ratings), ratings.select("user_id"))
+        stored = self._held.lookup(ratings.select("user_id"), version - 1)
         own = materialize(
             stored.withColumn("stored", F.col("since"))
             .unionByName(ratings, allowMissingColumns=True)
@@ -48,7 +48,9 @@ class EdgeFormation:
         news = own.where("NOT since <=> stored")
         self._held.merge(news, version=version)
         users = materialize(news.select("user_id").distinct())
-        around = rows_around(self._held.read(version), own.join(users, "user_id", "left_semi"), self._min_shared)
+        around = own.drop("stored")
+        if version > 1:
+            around = materialize(self._held.around(own.join(users, "user_id", "left_semi"), self._min_shared, version))
         sharing = common_products(overlap_around(around, users, self._min_shared).drop("shared"), around)
         sharing = sharing.selectExpr("src", "dst", "greatest(one_since, other_since) AS formed_at")
         earliest = top_per_group(sharing, ["src", "dst"], ["formed_at"], self._min_shared)

@@ -43,6 +43,12 @@ def tight_bounds(spark):
         yield
 
 
+@pytest.fixture
+def lasting_scratch(monkeypatch):
+    """Keep scratch tables until the session ends, so that intermediate results can be read afterwards."""
+    monkeypatch.setattr("cograph.plans.scratch._remove", lambda *_: None)
+
+
 @pytest.fixture(params=["default bounds", "tight bounds"])
 def any_bounds(request):
     """Run a test twice: once with everything fitting a task, and once with the paths for large inputs."""

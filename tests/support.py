@@ -146,6 +146,20 @@ def text_lines(folder):
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
 
 
+@contextmanager
+def recording(owner, name):
+    """List what a function of a module or class returns each time that it is called."""
+    function, results = getattr(owner, name), []
+
+    def call_and_record(*arguments, **options):
+        results.append(function(*arguments, **options))
+        return results[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, call_and_record)
+        yield results
+
+
 @contextmanager
 def failing_commit(part_of_path):
     """Stop a job between writing the files of a commit and marking it complete."""

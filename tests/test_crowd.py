@@ -7,13 +7,14 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from cograph.learning import abuse
 from cograph.operators import crowd, distances, similarity, thresholds
 from cograph.operators.overlap import Overlaps, find_overlaps
 from cograph.operators.overlap_index import overlap_index, with_popularity
 from cograph.session import session_settings
 from cograph.settings import HOT_GROUP_ROWS
 from tests import brute_force
-from tests.support import BIG, assert_rows, flat, interactions_of, rows_of
+from tests.support import BIG, assert_rows, flat, frame, interactions_of, rows_of
 
 USERS = 50_000
 
@@ -47,6 +48,20 @@ def test_pairs_their_counts_and_their_backbone_are_exact(spark, mixed, few_rater
     assert_rows(thresholds.overlap_backbone(overlaps.skeleton()), flat(brute_force.heaviest_forest(expected)))
 
 
+@pytest.mark.parametrize("hot_rows", [6, 1000], ids=["crowd", "no crowd"])
+def test_partners_are_counted_exactly_by_group(spark, mixed, hot_rows):
+    around = brute_force.neighbors(brute_force.overlaps(mixed, 2))
+    with session_settings(spark, {HOT_GROUP_ROWS.key: hot_rows}):
+        overlaps = find_overlaps(interactions_of(spark, mixed), 2)
+    found = overlaps.partners_by_group(frame(spark, [(user, user % 3) for user in around], "id long, group long"))
+    assert_rows(found, flat(Counter((user, other % 3) for user in around for other in around[user])))
+
+
+def test_accounts_that_all_rate_on_one_day_are_partners_without_being_paired(clique):
+    ties = abuse.partner_counts(clique.selectExpr("*", "7 AS day"))
+    assert_rows(ties.groupBy("partners", "closest_partner").count(), [(USERS - 1, 4, USERS)])
+
+
 def test_similar_users_are_exact(spark, mixed, few_raters_are_hot):
     sets, expected = brute_force.product_sets(mixed), []
     for user, others in brute_force.neighbors(brute_force.overlaps(mixed, 2)).items():

@@ -8,13 +8,17 @@ import pytest
 
 from cograph import cli
 from cograph.functions.rating_lines import HEADER
+from cograph.jobs import refresh
 from cograph.jobs.changes import CurrentRatings
 from cograph.jobs.refresh import StoredGraph, StoredScores
 from cograph.jobs.resumable import ResumableBetweenness
 from cograph.jobs.text_jobs import betweenness_job, clustering_job, latest_output
 from cograph.operators import overlap_index
+from cograph.session import session_settings
+from cograph.settings import TABLE_BUCKETS
 from cograph.sources.rating_text import MalformedLineError
 from cograph.sources.tables import SCHEMAS
+from cograph.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.support import (
     MIXED,
@@ -28,6 +32,7 @@ from tests.support import (
     interactions_of,
     random_changes,
     ratings_for,
+    recording,
     rows_of,
     skewed_pairs,
     text_lines,
@@ -181,6 +186,35 @@ def test_a_change_of_one_user_pairs_no_others_and_rewrites_no_other_bucket(spark
     assert len(list(tmp_path.glob("holdings/*delta*/_bucket=*"))) <= 2
 
 
+def test_a_change_of_one_user_loads_neither_a_best_sellers_raters_nor_other_buckets(spark, tmp_path, lasting_scratch):
+    # Users come in pairs that share two products and the best seller.
+    earlier = spark.range(4000).selectExpr("id AS user_id", "explode(array(-1L, id | 1, id & -2)) AS product_id")
+    changes = [(number, 7, product, "upsert", 3.0, at()) for number, product in enumerate([100, 101])]
+    stored = StoredGraph(spark, str(tmp_path), min_shared=3)
+    with session_settings(spark, {TABLE_BUCKETS.key: 24}):
+        stored.holdings.initialize(earlier)
+        stored.refresh()
+    with recording(VersionedTable, "_rows") as scans, recording(VersionedTable, "lookup") as lookups:
+        stored.apply(frame(spark, changes, SCHEMAS["rating_changes"]))
+    assert max(len(scan.inputFiles()) for scan in scans) <= 7 and max(rows.count() for rows in lookups) <= 14
+    assert_rows(stored.edges.read(), [(7, 100, 3), (7, 101, 3), *((user, user + 1, 3) for user in range(0, 4000, 2))])
+
+
+def test_the_top_edges_stay_exact_without_reading_all_scores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "_MOST_LEADERS", 12)
+    monkeypatch.setattr(refresh, "_FEWEST_LEADERS", 4)
+    edges = {(100 * length + step, 100 * length + step + 1) for length in range(1, 9) for step in range(length)}
+    stored = StoredScores(spark, str(tmp_path))
+    stored.set_edges(graph_of(spark, edges).edges)
+    # The first removal leaves enough leaders, and the second so few that the list is refilled.
+    for removed, full_reads in [([(801, 802)], 0), ([(703, 704), (603, 604), (804, 805), (502, 503)], 1)]:
+        edges -= set(removed)
+        with recording(VersionedTable, "read") as reads:
+            stored.remove_links(frame(spark, removed, "src long, dst long"))
+            assert [row[:2] for row in rows_of(stored.top(4))] == brute_force.ranking(edges)[:4]
+        assert len(reads) == 1 + full_reads
+
+
 def test_scores_follow_removed_and_added_edges(spark, tmp_path):
     stored = StoredScores(spark, str(tmp_path))
     first = stored.set_edges(graph_of(spark, MIXED).edges)

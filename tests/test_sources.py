@@ -1,6 +1,8 @@
 """Rating text, result text, commits and versioned tables."""
 
+import bz2
 import gzip
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -9,12 +11,13 @@ from cograph.functions.rating_lines import HEADER
 from cograph.jobs.loading import LoadedRatings, validate_rating_files
 from cograph.session import session_settings
 from cograph.settings import TABLE_BUCKETS
-from cograph.sources import result_text
+from cograph.sources import marks, result_text
 from cograph.sources.commits import Commits
 from cograph.sources.graph_tables import load_graph, save_graph
+from cograph.sources.indexed import EdgeTable
 from cograph.sources.rating_text import MalformedLineError, read_interactions, read_numbered_lines
 from cograph.sources.versioned import VersionedSums, VersionedTable
-from tests.support import BIG, SQUARE, assert_rows, flat, frame, graph_of, rows_of, text_lines
+from tests.support import BIG, SQUARE, assert_rows, failing_commit, flat, frame, graph_of, rows_of, text_lines
 
 LINES = "file_name string, line_no long, line string"
 
@@ -62,7 +65,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert all(line == f"{name} {number}" for name, number, line in lines)
 
 
-@pytest.mark.parametrize(("name", "pack"), [("a 1+%.csv", bytes), ("a.csv.gz", gzip.compress)])
+@pytest.mark.parametrize(
+    ("name", "pack"), [("a 1+%.csv", bytes), ("a.csv.gz", gzip.compress), ("a [1]+%.csv.deflate", zlib.compress)]
+)
 def test_a_byte_order_mark_spoils_the_first_line_like_any_other(spark, tmp_path, name, pack):
     lines, folder = ["\N{BYTE ORDER MARK}1,2", "3,4", "\N{BYTE ORDER MARK}5,6"], tmp_path / "in"
     folder.mkdir()
@@ -77,6 +82,23 @@ def test_a_byte_order_mark_spoils_the_first_line_like_any_other(spark, tmp_path,
         read_interactions(spark, str(folder))
 
 
+def test_executors_probe_the_files_and_only_a_marked_one_has_its_lines_copied(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "in 100%"
+    folder.mkdir()
+    for number in range(30):
+        (folder / f"{number}.csv").write_text(f"{number},1\n" * 50)
+    (folder / "empty.csv").touch()
+    (folder / "marked +.csv.bz2").write_bytes(bz2.compress("\N{BYTE ORDER MARK}77,1\n78,1".encode()))
+    monkeypatch.setattr(marks, "_read_openings", None)
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toArrow", "toLocalIterator", "inputFiles"):
+            patch.setattr(type(spark.range(0)), action, None)
+        found = read_interactions(spark, str(folder), str(tmp_path / "bad"))
+    assert_rows(found, [(number, 1) for number in range(30)] * 50 + [(78, 1)])
+    stored = spark.read.parquet(*found.inputFiles(), mergeSchema=True)
+    assert_rows(stored.select("doubtful.line").dropna(), [("77,1",), ("78,1",)])
+
+
 def test_a_file_delivered_again_in_another_folder_is_loaded_once(spark, tmp_path):
     for delivery in ("monday", "on tuesday/late"):
         (tmp_path / delivery / "eu").mkdir(parents=True)
@@ -178,6 +200,16 @@ def test_merges_of_one_key_read_and_rewrite_only_its_bucket(spark, tmp_path):
     assert len(nearby.inputFiles()) == 1 and (7, 2) in rows_of(nearby)
 
 
+def test_edges_are_found_from_either_end_at_any_version_and_after_a_failure(spark, tmp_path):
+    table, schema = EdgeTable(spark, str(tmp_path / "edges"), "weight long"), "src long, dst long, weight long"
+    table.replace(frame(spark, [(1, 5, 0), (1, 2, 0), (5, 9, 0), (3, 4, 0)], schema))
+    with pytest.raises(InterruptedError), failing_commit("/edges/00000002"):
+        table.merge(frame(spark, [(3, 5, 1)], schema))
+    table.merge(frame(spark, [(2, 5, 2)], schema), deletes=frame(spark, [(1, 5)], schema))
+    assert_rows(table.touching(spark.range(5, 6)), [(2, 5, 2), (5, 9, 0)])
+    assert_rows(table.touching(spark.range(5, 5000), as_of=1), [(1, 5, 0), (5, 9, 0)])
+
+
 def test_sums_add_up_through_compaction_and_replays(spark, tmp_path):
     table = VersionedSums(spark, str(tmp_path), "key long, n long", ["key"], most_deltas=1)
     for version in (1, 2, 2, 3, 4):
