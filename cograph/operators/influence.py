@@ -1,18 +1,11 @@
-"""How products and messages travel along directed links, in which ``src`` follows ``dst``."""
-
-import math
-from fractions import Fraction
+"""How products travel along directed links, in which ``src`` follows ``dst``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.graph import arcs
 from cograph.operators.holdings import HOLDING, common_products
 from cograph.operators.temporal import timed_rows
-from cograph.plans.messaging import Fanout
-from cograph.plans.ranking import with_rank
-from cograph.plans.scratch import discard, materialize, materialize_measuring, row_count
-from cograph.plans.shapes import restrict, splittable, union_all
+from cograph.plans.scratch import discard, materialize, materialize_measuring
 
 
 def adoption_sources(ratings: DataFrame, links: DataFrame) -> DataFrame:
@@ -61,39 +54,3 @@ def adoption_cascades(ratings: DataFrame, links: DataFrame) -> DataFrame:
         F.min("source_at").alias("started_at"),
         F.max("adopted_at").alias("ended_at"),
     )
-
-
-def campaign_seeds(links: DataFrame, share: Fraction = Fraction(1, 50), slack: float = 0.02) -> DataFrame:
-    """``id, reach, credited`` for the ``share`` of all linked users, rounded up, who together reach the most.
-
-    A user reaches themself, their followers and their followers' followers. ``credited`` counts those whom no
-    seed with a smaller id reaches. Seeds are picked greedily, but many at once: every unreached user votes for
-    their best candidate, and whoever loses at most ``slack`` of their votes is taken. With no slack this
-    gives the seeds of picking one at a time. The work follows the number of pairs within two steps.
-    """
-    follows = materialize(links.where("src <> dst").select("src", "dst").distinct())
-    users = materialize(arcs(follows).select("id").distinct())
-    audiences = Fanout(follows.selectExpr("dst AS id", "src AS neighbor").union(users.select("id", "id")))
-    reached = audiences.send(audiences.arcs.toDF("seed", "id")).selectExpr("seed AS id", "neighbor AS member")
-    reached, wanted = materialize(reached.distinct()), math.ceil(share * row_count(users))
-    gains = users.join(_greedy_gains(reached, wanted, slack), "id", "left")
-    seeds = with_rank(gains, [F.desc_nulls_last("gain"), "id"]).where(F.col("rank") <= wanted)
-    covered = materialize(restrict(reached, seeds.select("id")))
-    credited = covered.groupBy("member").agg(F.min("id").alias("id")).groupBy("id").agg(F.count("*").alias("credited"))
-    return covered.groupBy("id").agg(F.count("*").alias("reach")).join(credited, "id", "left").fillna(0)
-
-
-def _greedy_gains(reached: DataFrame, wanted: int, slack: float) -> DataFrame:
-    """``id, gain`` for picks, until ``wanted`` of them gain more than anyone else still could."""
-    picks, remaining = [], reached
-    while True:
-        gains = remaining.groupBy("id").agg(F.count("*").alias("hope"))
-        gains, best = materialize_measuring(gains, hope=F.max("hope"))
-        if picks and (not best["hope"] or union_all(picks).where(F.col("gain") > best["hope"]).count() >= wanted):
-            return union_all(picks)
-        votes = remaining.join(gains, "id").groupBy("member").agg(F.expr("min((-hope, id, hope)) AS vote"))
-        won = votes.groupBy("vote.id", "vote.hope").agg(F.count("*").alias("gain"))
-        picks.append(materialize(won.where(F.col("gain") >= (1 - slack) * F.col("hope")).drop("hope")))
-        covered = splittable(remaining.join(picks[-1], "id", "left_semi").select("member").distinct())
-        previous, remaining = remaining, materialize(remaining.join(covered, "member", "left_anti"))
-        discard(gains, *([previous] if previous is not reached else []))

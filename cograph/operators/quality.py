@@ -43,6 +43,21 @@ def modularity(pruned: Graph, original: Graph, components: DataFrame | None = No
     )
 
 
+def modularity_terms(kept: DataFrame, original: DataFrame, labels: DataFrame, edges: int) -> DataFrame:
+    """``cluster_id, modularity`` for the components ``labels`` of the ``kept`` edges, out of ``edges`` in a graph.
+
+    The sum over pairs has a closed form: the degree products of a cluster add up to ``(sum k)^2 - sum k^2``.
+    """
+    members = degrees(Graph.from_edges(kept)).join(labels, "id").selectExpr("cluster_id", "degree", "0L AS inside")
+    inside = with_ends(original, labels).where("src_cluster_id = dst_cluster_id")
+    products = "(pow(sum(degree), 2) - sum(double(degree) * degree))"
+    return (
+        members.union(inside.selectExpr("src_cluster_id", "0L", "1L"))
+        .groupBy("cluster_id")
+        .agg(F.expr(f"try_divide(4D * {edges} * sum(inside) - {products}, 4D * {edges} * {edges}) AS modularity"))
+    )
+
+
 def textbook_modularity(graph: Graph, assignment: DataFrame) -> DataFrame:
     """``cluster_id, size, internal_edges, boundary_edges, modularity, conductance`` for any grouping.
 
@@ -98,13 +113,4 @@ def _edges_inside(graph: Graph, labels: DataFrame) -> DataFrame:
 
 
 def _contributions(pruned: Graph, original: Graph, labels: DataFrame) -> DataFrame:
-    """The sum over pairs in closed form: the degree products of a cluster add up to ``(sum k)^2 - sum k^2``."""
-    edges = row_count(original.edges)
-    members = degrees(pruned).join(labels, "id").selectExpr("cluster_id", "degree", "0L AS inside")
-    inside = with_ends(original.edges, labels).where("src_cluster_id = dst_cluster_id")
-    products = "(pow(sum(degree), 2) - sum(double(degree) * degree))"
-    return (
-        members.union(inside.selectExpr("src_cluster_id", "0L", "1L"))
-        .groupBy("cluster_id")
-        .agg(F.expr(f"try_divide(4D * {edges} * sum(inside) - {products}, 4D * {edges} * {edges}) AS modularity"))
-    )
+    return modularity_terms(pruned.edges, original.edges, labels, row_count(original.edges))

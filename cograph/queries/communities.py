@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.operators import communities, louvain, placement, propagation, stability, triangles
+from cograph.operators import communities, louvain, placement, propagation, sharding, significance, stability, triangles
 from cograph.operators.components import cluster_members
 from cograph.operators.thresholds import strongest_pairs_graph
 from cograph.plans.scratch import scratch_path
@@ -166,3 +166,13 @@ LONE_USER_PLACEMENT_SQL = sql.statement(
     FROM lone LEFT JOIN raters USING (product_id) GROUP BY id, cluster_id
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(fit, 9) DESC NULLS LAST, cluster_id) = 1""",
 )
+
+
+def cluster_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link graph's top-50 cut beside those of 19 rewirings, and how often chance reaches its modularity."""
+    return significance.cluster_significance(inputs.link_graph(spark, data_dir))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users of the loose co-rating graph in 16 shards of nearly equal size, with few edges between them."""
+    return sharding.balanced_shards(inputs.ratings(spark, data_dir), inputs.LOOSE_MIN_SHARED)

@@ -1,8 +1,8 @@
-"""How products spread along the follow graph, and whom a campaign should start with."""
+"""How the follow graph is layered, how products spread along it, and whom a campaign should start with."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cograph.operators import influence
+from cograph.operators import campaigns, directed, influence
 from cograph.queries import inputs, sql
 from cograph.sources.tables import read_table
 
@@ -33,4 +33,9 @@ ADOPTION_CASCADES_SQL = sql.statement(
 
 def campaign_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2% of users who together reach the most others through followers and followers of followers."""
-    return influence.campaign_seeds(read_table(spark, data_dir, "user_links"))
+    return campaigns.campaign_seeds(read_table(spark, data_dir, "user_links"))
+
+
+def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of users who all reach each other by following, in tiers from the followed to their followers."""
+    return directed.strong_components(read_table(spark, data_dir, "user_links"))

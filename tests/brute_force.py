@@ -218,6 +218,56 @@ def stability(pairs, min_shared, k):
     return rows
 
 
+def strong_components(links):
+    """``id, cluster_id, size, tier``, from whom each user reaches."""
+    onward = {user: set() for user in neighbors(simple(links))}
+    for src, dst in links:
+        if src in onward and dst in onward:
+            onward[src].add(dst)
+    reached, tiers = {user: set(distances(onward, user)) for user in onward}, {}
+    clusters = {user: {other for other in reached[user] if user in reached[other]} for user in onward}
+    for user in sorted(onward, key=lambda user: len(reached[user])):
+        tiers[user] = max((1 + tiers[other] for other in reached[user] - clusters[user]), default=0)
+    return [(user, min(clusters[user]), len(clusters[user]), tiers[user]) for user in onward]
+
+
+def cascades(ratings, links):
+    """``product_id, origin, size, depth, started_at, ended_at``, by following the adoptions in order of time."""
+    adopted, trees = {}, defaultdict(list)
+    for when, user, product in sorted((when, user, product) for user, product, when in complete(ratings)):
+        if (user, product) not in adopted:
+            followed = sorted(dst for src, dst, since in complete(links) if src == user and since <= when)
+            earlier = [adopted[dst, product] for dst in followed if adopted.get((dst, product), (when,))[0] < when]
+            _, origin, depth = max(earlier, key=lambda source: source[0], default=(None, user, -1))
+            adopted[user, product] = when, origin, depth + 1
+            trees[product, origin].append((depth + 1, when))
+    return [(*key, len(tree), max(tree)[0], tree[0][1], tree[-1][1]) for key, tree in trees.items() if len(tree) > 1]
+
+
+def backtest(ratings, until):
+    """``method, users, hits, products, recall, mrr`` for ten products from each of three circles of raters."""
+    pairs = {row[:2] for row in complete(ratings) if row[2] < until}
+    known, later = product_sets(pairs), product_sets({row[:2] for row in complete(ratings)} - pairs)
+    around, rows = neighbors(overlaps(pairs, 7)), []
+    tested = around.keys() & later.keys()
+    circles = {"neighbors": around.get, "component": lambda user: distances(around, user), "popular": lambda _: known}
+    for method, circle in circles.items():
+        offered, places = set(), {}
+        for user in tested:
+            counts = Counter(product for rater in circle(user) for product in known[rater] - known[user])
+            best = [product for _, product in sorted((-count, product) for product, count in counts.items())[:10]]
+            offered.update(best)
+            places[user] = [place for place, product in enumerate(best, 1) if product in later[user]]
+        recall = sum(Fraction(len(places[user]), len(later[user])) for user in tested) / len(tested)
+        mrr = sum(Fraction(1, hits[0]) for hits in places.values() if hits) / len(tested)
+        rows.append((method, len(tested), sum(map(len, places.values())), len(offered), recall, mrr))
+    return rows
+
+
+def complete(rows):
+    return [row for row in rows if None not in row]
+
+
 def audiences(links):
     """Whom each user reaches: themself, their followers, and the followers of those."""
     near = {user: {user} for user in neighbors(simple(links))}
@@ -227,10 +277,11 @@ def audiences(links):
     return {user: set().union(*map(near.get, near[user])) for user in near}
 
 
-def greedy_seeds(audiences, count):
+def greedy_seeds(audiences, count, tie_break=None):
     seeds, reached = [], set()
     for _ in range(count):
-        seeds.append(max(sorted(audiences.keys() - seeds), key=lambda user: len(audiences[user] - reached)))
+        candidates = sorted(audiences.keys() - seeds, key=tie_break)
+        seeds.append(max(candidates, key=lambda user: len(audiences[user] - reached)))
         reached |= audiences[seeds[-1]]
     return seeds
 

@@ -50,6 +50,7 @@ def test_a_backtest_with_repeats_nulls_and_few_products(spark, tmp_path):
     data_dir = write_tables(tmp_path, ratings=ratings)
     backtest = similarity.recommendation_backtest(spark, data_dir)
     assert_matches_sql(backtest, data_dir, similarity.RECOMMENDATION_BACKTEST_SQL)
+    assert_rows(backtest, brute_force.backtest([(*row[:2], row[3]) for row in ratings], at(274)))
     assert backtest.where("hits > 0").count() == 3
 
 

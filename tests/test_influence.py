@@ -1,9 +1,6 @@
-"""Adoption cascades and campaign seeds."""
+"""Adoption cascades."""
 
 import random
-from fractions import Fraction
-
-import pytest
 
 from cograph.operators import influence
 from cograph.queries import influence as queries
@@ -22,6 +19,7 @@ def test_cascades_with_ties_late_links_and_nulls(spark, tmp_path):
     data_dir = write_tables(tmp_path, ratings=ratings, user_links=links)
     cascades = queries.adoption_cascades(spark, data_dir)
     assert_matches_sql(cascades, data_dir, queries.ADOPTION_CASCADES_SQL)
+    assert_rows(cascades, brute_force.cascades([(*row[:2], row[3]) for row in ratings], links))
     assert not cascades.where("depth > 1").isEmpty()
 
 
@@ -31,16 +29,5 @@ def test_a_long_chain_is_one_cascade(spark):
     assert_rows(influence.adoption_cascades(ratings, links), [(5, 0, 300, 299, at(), at(299))])
 
 
-@pytest.mark.parametrize("share", [Fraction(1, 10), Fraction(4, 5)], ids=["few", "more than can gain"])
-def test_without_slack_the_seeds_are_those_picked_one_at_a_time(spark, share):
-    rng = random.Random(2)
-    links = [(rng.choice([None, *range(-3, 50)]), rng.randrange(50)) for _ in range(70)] + [(60, 60)]
-    audiences = brute_force.audiences(links)
-    expected = brute_force.seed_credits(audiences, brute_force.greedy_seeds(audiences, -(-len(audiences) * share // 1)))
-    assert_rows(influence.campaign_seeds(frame(spark, links, LINKS), share, slack=0), expected)
-
-
-def test_without_links_there_are_no_cascades_and_no_seeds(spark):
-    links = frame(spark, [], LINKS)
-    assert_rows(influence.adoption_cascades(frame(spark, [(1, 1, at())], RATINGS), links), [])
-    assert_rows(influence.campaign_seeds(links), [])
+def test_without_links_there_are_no_cascades(spark):
+    assert_rows(influence.adoption_cascades(frame(spark, [(1, 1, at())], RATINGS), frame(spark, [], LINKS)), [])

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cograph.kernels import cohesion, forests, merges, search
+from cograph.kernels import cohesion, directed, forests, merges, search
 from tests import brute_force
 from tests.support import flat, tuples
 
@@ -86,12 +86,19 @@ def test_cores_and_bridges(edges):
     assert dict(run(cohesion.cores, edges)) == brute_force.cores(edges)
     found = {
         (min(top, child), max(top, child)): (below, size - below) if child < top else (size - below, below)
-        for top, child, below, size, is_bridge in run(cohesion.blocks, edges)
+        for _, top, child, below, size, is_bridge in run(cohesion.blocks, edges)
         if is_bridge
     }
     assert found == brute_force.bridges(edges)
 
 
+@many
+@given(st.lists(st.tuples(ids, ids).filter(lambda link: link[0] != link[1]), min_size=1, max_size=30, unique=True))
+def test_strong_components_and_their_tiers(links):
+    expected = [(vertex, label, tier) for vertex, label, _, tier in brute_force.strong_components(links)]
+    assert sorted(run(directed.tiered_components, links)) == sorted(expected)
+
+
 @many
 @given(connected_graphs())
 def test_merges_enclose_the_edges_whose_ends_they_connect(edges):
