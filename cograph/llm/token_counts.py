@@ -14,28 +14,43 @@ from cograph.plans.shapes import no_rows
 from cograph.sources.commits import Commits
 
 _ENTRY = "tokenizer string, content binary, n_tokens long"
+_APPEND = "counts"
+_WHOLE = "all"
 
 
 class TokenCountCache:
     """Counts by tokenizer version and content digest, in a folder that only grows.
 
-    An append counts once it is complete, so a failed run leaves nothing half done. Runs that overlap may
-    store an entry twice, which changes no result.
+    An append counts once it is complete, so a failed run leaves nothing half done. After ``most_appends`` of them,
+    all entries are rewritten as one table, and the folders before it are no longer read. Runs that overlap may
+    store an entry twice or lose one, which changes no result.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, most_appends: int = 32):
         self._spark = spark
         self._commits = Commits(spark, folder)
+        self._most_appends = most_appends
 
     def entries(self) -> DataFrame:
         """``tokenizer, content, n_tokens`` for everything stored so far."""
-        paths = [commit.path for commit in self._commits.newest_first()]
+        paths = self._paths()
         return self._spark.read.schema(_ENTRY).parquet(*paths) if paths else no_rows(self._spark, _ENTRY)
 
     def append(self, entries: DataFrame) -> None:
         """Store further entries, all or none."""
-        with self._commits.writing("counts") as path:
-            entries.select("tokenizer", "content", "n_tokens").write.parquet(path)
+        entries, kind = entries.select("tokenizer", "content", "n_tokens"), _APPEND
+        if len(self._paths()) >= self._most_appends:
+            entries, kind = entries.union(self.entries()), _WHOLE
+        with self._commits.writing(kind) as path:
+            entries.write.parquet(path)
+
+    def _paths(self) -> list[str]:
+        paths = []
+        for commit in self._commits.newest_first():
+            paths.append(commit.path)
+            if commit.kind == _WHOLE:
+                break
+        return paths
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache: TokenCountCache) -> DataFrame:
@@ -52,11 +67,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: TokenCountCache) -
     n_bytes = F.octet_length(whole_text()).cast("long")
     keys = materialize(docs.select("doc_id", n_bytes.alias("n_bytes"), digest(valid_bytes()).alias("content")))
     wanted = keys.select("content").distinct()
-    misses = materialize(wanted.join(cache.entries().where(is_current), "content", "left_anti"))
-    if row_count(misses):
-        cache.append(_encode(docs, misses, tokenizer))
     stored = cache.entries().where(is_current).join(wanted, "content", "left_semi")
     counts = materialize(stored.groupBy("content").agg(F.min("n_tokens").alias("n_tokens")))
+    misses = materialize(wanted.join(counts, "content", "left_anti"))
+    if row_count(misses):
+        fresh = materialize(_encode(docs, misses, tokenizer))
+        cache.append(fresh)
+        counts = counts.union(fresh.drop("tokenizer"))
     return salted_join(keys, counts, "content").select("doc_id", "n_bytes", "n_tokens")
 
 

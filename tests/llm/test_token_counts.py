@@ -81,6 +81,14 @@ def test_only_distinct_misses_are_encoded(spark, tmp_path, byte_path, piece_path
     assert_rows(counts.drop("n_bytes"), [(doc_id, len(processor.encode(text))) for doc_id, text in both])
 
 
+def test_many_appends_are_compacted_without_loss(spark, tmp_path):
+    cache = TokenCountCache(spark, str(tmp_path), most_appends=2)
+    for number in range(4):
+        cache.append(spark.sql(f"SELECT 'v' AS tokenizer, binary('{number}') AS content, {number}L AS n_tokens"))
+    assert_rows(cache.entries().select("n_tokens"), zip(range(4)))
+    assert len({Path(file).parent for file in cache.entries().inputFiles()}) == 2
+
+
 def test_stray_bytes_count_as_replacement_characters(spark, tmp_path, byte_path, byte_ids):
     # Deliberately corrupted text.
     docs = spark.sql("SELECT 1L AS doc_id, CAST(x'61FF62' AS string) AS text")
