@@ -10,7 +10,6 @@ from cograph.graph import Graph, arcs, canonical_edges
 from cograph.kernels.swaps import swap_ends
 from cograph.operators.centrality import CUT_SIZE, component_scores
 from cograph.operators.quality import modularity_terms
-from cograph.plans.contraction import component_labels
 from cograph.plans.ranking import top_per_group, with_rank
 from cograph.plans.scratch import discard, materialize, row_count
 from cograph.plans.shapes import with_ends
@@ -32,9 +31,10 @@ def cluster_significance(graph: Graph, rewirings: int = 19, k: int = CUT_SIZE, s
     ranks = materialize(with_rank(arcs(edges).select("id").distinct(), ["id"]))
     # A copy's vertices are numbered in the order of their ids, which keeps the order of tied edges.
     stride = row_count(ranks) + 1
-    copies = with_ends(edges, ranks).withColumn("run", F.expr(f"explode(sequence(0L, {rewirings}L))"))
-    copies = copies.selectExpr("run", *(f"run * {stride} + {end}_rank AS {end}" for end in ("src", "dst")))
-    split = split_graph(copies.where("run = 0").drop("run").union(rewire(copies.where("run > 0"), seed)))
+    numbered = split_graph(with_ends(edges, ranks).selectExpr("src_rank AS src", "dst_rank AS dst")).edges()
+    copies = numbered.withColumn("shift", F.expr(f"explode(sequence(0L, {rewirings * stride}L, {stride}L))"))
+    copies = copies.where("shift > 0").selectExpr(*(f"{name} + shift AS {name}" for name in numbered.columns))
+    split = split_graph(numbered.select("src", "dst").union(rewire(copies, seed)))
 
     run = F.expr(f"src div {stride}")
     cut = materialize(top_per_group(component_scores(split).withColumn("run", run), ["run"], removal_order(), k))
@@ -58,10 +58,11 @@ def rewire(edges: DataFrame, seed: int = 0, sweeps: int = 24, cell_edges: int =
 
     Two edges swap ends again and again (Maslov and Sneppen, 2002), about ``sweeps`` times each. A component with more
     than ``cell_edges`` edges is dealt out to cells of that size, anew for each sweep. The same arguments give the same
-    graph. The cells decide which graph is drawn, but not how likely any is.
+    graph. The cells decide which graph is drawn, but not how likely any is. Edges that have their component as
+    ``cluster_id`` save finding it.
     """
-    edges = materialize(edges.select("src", "dst"))
-    edges = materialize(edges.join(component_labels(edges).toDF("src", "cluster_id"), "src"))
+    labelled = edges if "cluster_id" in edges.columns else split_graph(edges).edges()
+    edges = materialize(labelled.select("cluster_id", "src", "dst"))
     large = edges.groupBy("cluster_id").agg(F.expr(f"ceil(count(*) / {cell_edges}) AS cells")).where("cells > 1")
     large = materialize(large)
     whole = edges.join(large, "cluster_id", "left_anti").withColumn("lot", F.xxhash64(F.lit(seed), "cluster_id"))
