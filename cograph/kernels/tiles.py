@@ -1,6 +1,6 @@
 """One level of a search in one tile: the arcs into some vertices, times a batch of roots.
 
-See :mod:`cograph.plans.tiles` for the rows. Values of the same vertex and root add up.
+See :mod:`cograph.plans.tiles` for the rows, which come sorted by depth. Values of one vertex and root add up.
 """
 
 from collections.abc import Callable
@@ -13,21 +13,23 @@ from cograph.kernels.search import TOO_MANY_PATHS
 
 ROOT_MASSES = -1
 
+_NO_DEPTH = -2
 _CELLS_AT_ONCE = 1 << 16
 
 
 def forward(width: int, depth: int, rows: pa.Table) -> pa.Table:
     """Keep the rows of the tile's own vertices, and add the path counts of those first reached at ``depth + 1``."""
-    vertices = rows.filter(pc.is_null(rows["depth"]))
-    own = rows.filter(pc.is_in(rows["node"], vertices["node"]))
-    paths = _gather(width, vertices, _level(rows, depth))
+    vertices, frontier = _level(rows, _NO_DEPTH), _level(rows, depth)
+    own_frontier = frontier.filter(pc.is_in(frontier["node"], vertices["node"]))
+    own = pa.concat_tables([_level(rows, _NO_DEPTH, depth - 1), own_frontier])
+    paths = _gather(width, vertices, frontier)
     paths[_matrix(width, vertices["node"], _level(own, depth - 1, depth)) > 0] = 0
     return _with_level(own, vertices, paths, depth + 1)
 
 
 def backward(width: int, scaled: bool, depth: int, rows: pa.Table) -> pa.Table:
     """Add the credit from the level below to each arc's load, and pass on each vertex's weight per path."""
-    vertices = rows.filter(pc.is_null(rows["depth"]))
+    vertices = _level(rows, _NO_DEPTH)
     paths = _matrix(width, vertices["node"], _level(rows, depth))
     if np.isinf(paths).any():
         raise OverflowError(TOO_MANY_PATHS)
@@ -50,7 +52,9 @@ def backward(width: int, scaled: bool, depth: int, rows: pa.Table) -> pa.Table:
 
 
 def _level(rows: pa.Table, *depths: int) -> pa.Table:
-    return rows.select(["node", "roots", "values"]).filter(pc.is_in(rows["depth"], pa.array(depths, pa.int32())))
+    """The rows from the first of ``depths`` to the last."""
+    start, stop = np.searchsorted(rows["depth"].fill_null(_NO_DEPTH).to_numpy(), [depths[0], depths[-1] + 1])
+    return rows[start:stop]
 
 
 def _matrix(width: int, nodes: pa.Array, level: pa.Table) -> np.ndarray:

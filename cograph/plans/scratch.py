@@ -8,7 +8,7 @@ plain scan on both sides of a join, which is the shape in which it can split hot
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
@@ -70,6 +70,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, delete the shuffle files of each query as soon as it ends, not when they are collected."""
+    return session_settings(spark, _FREE_SHUFFLES)
+
+
 def materialize(rows: DataFrame, expected_rows: int = 0) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result. A scratch table is returned as it is.
 
@@ -91,7 +96,7 @@ def materialize_bulk(rows: DataFrame) -> DataFrame:
     It is compressed, and the shuffles that led to it are freed at once. Spark underrates the size of
     compressed files, so do not offer such a table as the small side of a join.
     """
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(rows.sparkSession):
         return _write(rows, scratch_path(rows.sparkSession, "table"), {}, _COMPRESSED_PAGES)[0]
 
 

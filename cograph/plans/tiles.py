@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from cograph.kernels.forests import summarize
 from cograph.kernels.tiles import ROOT_MASSES, backward, forward
-from cograph.plans.scratch import discard, materialize, materialize_alone, materialize_bulk, materialize_measuring
+from cograph.plans.scratch import discard, freeing_shuffles, materialize, materialize_alone, materialize_measuring
 from cograph.plans.shapes import union_all
 from cograph.settings import MAX_TASK_EDGES, MAX_TILE_CELLS
 
@@ -41,11 +41,11 @@ def tiled_edge_loads(edges: DataFrame, requests: DataFrame, scaled: bool = False
     A vertex may lie in several parts, and stands for as many as its ``src_mass`` or ``dst_mass`` says, if there is one.
     If ``scaled``, credit grows from 0 to 1 along each path, and the sums of its ``squares`` are returned too.
     """
-    search = _TiledSearch(edges, requests, scaled)
-    totals = []
-    for batches in search.waves():
-        earlier, totals = totals, [materialize_alone(edges.sparkSession, partial(search.loads, batches, *totals))]
-        discard(*earlier)
+    spark, search, totals = edges.sparkSession, _TiledSearch(edges, requests, scaled), []
+    with freeing_shuffles(spark):
+        for batches in search.waves():
+            earlier, totals = totals, [materialize_alone(spark, partial(search.loads, batches, *totals))]
+            discard(*earlier)
     sums = ["load", "squares"] if scaled else ["load"]
     return totals[0].join(search.arcs, ["node", "source"]).select("cluster_id", "src", "dst", *sums)
 
@@ -88,15 +88,14 @@ class _TiledSearch:
             .agg(F.expr("collect_list((slot, mass)) AS masses"))
             .selectExpr("*", "masses.slot AS roots", "masses.mass AS values")
         )
-        masses = self._rows(masses, depth=str(ROOT_MASSES), shards=f"sequence(0, {self._shards - 1})")
+        masses = materialize(self._rows(masses, depth=str(ROOT_MASSES), shards=f"sequence(0, {self._shards - 1})"))
         levels, zeros = self._levels(vertices, roots), "array_repeat(0D, size(sources))"
         rows = self._rows(vertices, load=zeros, squares=zeros if self._scaled else "array()")
-        masses = materialize(masses)
         for done, depth in enumerate(reversed(range(len(levels))), 1):
             rows = union_all([rows, levels[depth], masses])
             rows = self._step(rows, partial(backward, self._width, self._scaled, depth))
             if depth and done % _LEVELS_PER_TABLE == 0:
-                rows = materialize_bulk(rows)
+                rows = materialize(rows)
         arcs = rows.selectExpr("node", "inline(arrays_zip(sources, load, squares)) AS (source, load, squares)")
         sums = (F.sum(name).alias(name) for name in ("load", "squares"))
         return union_all([arcs.where("load > 0"), *earlier]).groupBy("node", "source").agg(*sums)
@@ -120,7 +119,8 @@ class _TiledSearch:
         sent = rows.withColumn("shards", F.explode("shards"))
         tiles = len(self.waves()[0]) * self._shards
         dealt = sent.repartitionById(tiles, F.col("batch") * self._shards + F.col("shards"))
-        return dealt.withColumn("shards", F.array("shards")).mapInArrow(partial(summarize, routine), self._row)
+        arrived = dealt.sortWithinPartitions("depth").withColumn("shards", F.array("shards"))
+        return arrived.mapInArrow(partial(summarize, routine), self._row)
 
     def _rows(self, table: DataFrame, **values: str) -> DataFrame:
         """``table`` in the common schema of all rows, with ``values`` in SQL for some of the columns that it lacks."""
