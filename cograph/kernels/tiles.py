@@ -84,9 +84,9 @@ def _with_level(kept: pa.Table, vertices: pa.Table, matrix: np.ndarray, depth: i
     """``kept``, and for each vertex with values a row of them that is addressed to its readers."""
     filled = matrix != 0
     counts = filled.sum(axis=1)
-    level = vertices.select(["batch", "readers", "node"]).rename_columns({"readers": "shards"}).filter(counts > 0)
+    level = vertices.select(["batch", "readers", "node", "cluster_id", "is_hub"]).filter(counts > 0)
     offsets = np.append(0, np.cumsum(counts[counts > 0])).astype(np.int32)
     level = level.append_column("depth", [np.full(level.num_rows, depth, np.int32)])
     for name, values in {"roots": filled.nonzero()[1].astype(np.int32), "values": matrix[filled]}.items():
         level = level.append_column(name, pa.ListArray.from_arrays(offsets, values))
-    return pa.concat_tables([kept, level], promote_options="permissive")
+    return pa.concat_tables([kept, level.rename_columns({"readers": "shards"})], promote_options="permissive")

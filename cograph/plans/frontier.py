@@ -40,10 +40,6 @@ class FrontierSearch:
         """``root, id, depth, paths``."""
         return union_all(self.levels).drop("via")
 
-    def depth_counts(self) -> DataFrame:
-        """``root, depth, reached`` for every depth from 1."""
-        return union_all(self.levels[1:]).groupBy("root", "depth").agg(F.count("*").alias("reached"))
-
     def steps(self) -> DataFrame:
         """``root, parent, child, depth, paths`` for every edge that leads one level deeper, in one join."""
         onward = self._fanout.send(self.reached())

@@ -20,7 +20,7 @@ from cograph.plans.messaging import Fanout
 from cograph.plans.scratch import materialize, materialize_measuring, row_count, scratch_path
 from cograph.plans.shapes import most_tasks, restrict
 from cograph.plans.split import SplitGraph, pack, solve
-from cograph.plans.tiles import tiled_edge_loads
+from cograph.plans.tiles import tiled_depth_counts, tiled_edge_loads
 from cograph.settings import MAX_BATCH_VISITS, MAX_TASK_EDGES
 
 # A slice must have enough roots and (root, edge) visits to be worth its copy of the component.
@@ -53,7 +53,7 @@ STEP_CREDITS = Report.by_joins(
 VERTEX_WEIGHTS = Report.by_joins(
     "root long, id long, weight double", in_task.vertex_weights, FrontierSearch.vertex_weights
 )
-DEPTH_COUNTS = Report.by_joins("root long, depth long, reached long", in_task.depth_counts, FrontierSearch.depth_counts)
+DEPTH_COUNTS = Report("root long, depth long, reached long", in_task.depth_counts, tiled_depth_counts)
 ROUTES = Report.by_joins(
     "root long, origin long, hops long, paths double, route string", in_task.routes, FrontierSearch.routes
 )

@@ -1,4 +1,4 @@
-"""Edge loads from many roots at once, in components too large for a task.
+"""Edge loads and distance counts from many roots at once, in components too large for a task.
 
 A level of the search is a product of the adjacency matrix and a matrix of vertices by roots. The arcs are cut into
 *shards* and the roots into *batches*; each pair of them is a *tile*, which fits a task. There are two kinds of rows:
@@ -25,8 +25,10 @@ from cograph.plans.scratch import discard, freeing_shuffles, materialize, materi
 from cograph.plans.shapes import union_all
 from cograph.settings import MAX_TASK_EDGES, MAX_TILE_CELLS
 
-_ROW = """batch int, shards array<int>, node long, depth int, roots array<int>, values array<double>,
-    cluster_id long, mass double, readers array<int>, sources array<long>, load array<double>, squares array<double>"""
+_ROW = """batch int, shards array<int>, node long, cluster_id long, is_hub boolean,
+    depth int, roots array<int>, values array<double>,
+    mass double, readers array<int>, sources array<long>, load array<double>, squares array<double>"""
+_SLOT = ["cluster_id", "batch", "slot"]
 
 # With fewer roots in a batch, moving the arcs would cost more than the search along them.
 _FEWEST_ROOTS = 32
@@ -41,20 +43,22 @@ def tiled_edge_loads(edges: DataFrame, requests: DataFrame, scaled: bool = False
     A vertex may lie in several parts, and stands for as many as its ``src_mass`` or ``dst_mass`` says, if there is one.
     If ``scaled``, credit grows from 0 to 1 along each path, and the sums of its ``squares`` are returned too.
     """
-    spark, search, totals = edges.sparkSession, _TiledSearch(edges, requests, scaled), []
-    with freeing_shuffles(spark):
-        for batches in search.waves():
-            earlier, totals = totals, [materialize_alone(spark, partial(search.loads, batches, *totals))]
-            discard(*earlier)
-    sums = ["load", "squares"] if scaled else ["load"]
-    return totals[0].join(search.arcs, ["node", "source"]).select("cluster_id", "src", "dst", *sums)
+    search, sums = _TiledSearch(edges, requests), ["load", "squares"] if scaled else ["load"]
+    totals = search.in_waves(partial(search.loads, scaled))
+    return totals.join(search.arcs, ["node", "source"]).select("cluster_id", "src", "dst", *sums)
+
+
+def tiled_depth_counts(edges: DataFrame, requests: DataFrame) -> DataFrame:
+    """``root, depth, reached`` for every depth from 1, for one or more ``cluster_id, root`` requests."""
+    search = _TiledSearch(edges, requests)
+    return search.in_waves(search.depth_counts)
 
 
 class _TiledSearch:
     """Each vertex of each part is a ``node``, and each root has a ``slot`` within its part and batch."""
 
-    def __init__(self, edges: DataFrame, requests: DataFrame, scaled: bool):
-        spark, self._scaled = edges.sparkSession, scaled
+    def __init__(self, edges: DataFrame, requests: DataFrame):
+        spark = edges.sparkSession
         self._cores, self._row = spark.sparkContext.defaultParallelism, StructType.fromDDL(_ROW)
         if "src_mass" not in edges.columns:
             edges = edges.selectExpr("*", "1D AS src_mass", "1D AS dst_mass")
@@ -72,17 +76,30 @@ class _TiledSearch:
         self.arcs = materialize(self._placed_arcs(ends, nodes, math.ceil(shard_arcs / _LANES_PER_SHARD)))
         self._vertices = materialize(self._vertex_rows())
         self._deal_roots(nodes.where("is_root"), MAX_TILE_CELLS.of(spark) // min(shard_arcs, size["nodes"]))
-
-    def waves(self) -> list[range]:
-        """The batches in groups that are searched together, each with enough tiles for all cores."""
-        together = max(1, _TILES_PER_CORE * self._cores // self._shards)
-        return [range(self._batches)[first : first + together] for first in range(0, self._batches, together)]
-
-    def loads(self, batches: range, *earlier: DataFrame) -> DataFrame:
+        self._together = min(self._batches, max(1, _TILES_PER_CORE * self._cores // self._shards))
+
+    def in_waves(self, report: Callable[..., DataFrame]) -> DataFrame:
+        """Call ``report`` for as many batches together as fill the cores, handing each call the previous result."""
+        spark, result = self.arcs.sparkSession, []
+        with freeing_shuffles(spark):
+            for first in range(0, self._batches, self._together):
+                batches = range(self._batches)[first : first + self._together]
+                earlier, result = result, [materialize_alone(spark, partial(report, batches, *result))]
+                discard(*earlier)
+        return result[0]
+
+    def depth_counts(self, batches: range, *earlier: DataFrame) -> DataFrame:
+        """``root, depth, reached`` for the roots of some batches, after the ``earlier`` such rows."""
+        vertices, roots = self._wave(batches)
+        cells = union_all(self._levels(vertices, roots) or [self._rows(vertices)]).where("depth > 0")
+        cells = cells.select("cluster_id", "batch", F.explode("roots").alias("slot"), "depth", "node", "is_hub")
+        once_each = cells.where("NOT is_hub").union(cells.where("is_hub").distinct())
+        counts = once_each.groupBy(*_SLOT, "depth").count().join(roots, _SLOT)
+        return union_all([counts.selectExpr("id AS root", "depth", "count AS reached"), *earlier])
+
+    def loads(self, scaled: bool, batches: range, *earlier: DataFrame) -> DataFrame:
         """``node, source, load, squares`` from the roots of some batches, added to the ``earlier`` such sums."""
-        roots = self._roots.withColumn("batch", F.col("batch") - batches.start)
-        roots = roots.where(F.col("batch").between(0, len(batches) - 1))
-        vertices = self._vertices.withColumn("batch", F.expr(f"explode(sequence(0, {len(batches) - 1}))"))
+        vertices, roots = self._wave(batches)
         masses = (
             roots.groupBy("batch", F.col("cluster_id").alias("node"))
             .agg(F.expr("collect_list((slot, mass)) AS masses"))
@@ -90,16 +107,22 @@ class _TiledSearch:
         )
         masses = materialize(self._rows(masses, depth=str(ROOT_MASSES), shards=f"sequence(0, {self._shards - 1})"))
         levels, zeros = self._levels(vertices, roots), "array_repeat(0D, size(sources))"
-        rows = self._rows(vertices, load=zeros, squares=zeros if self._scaled else "array()")
+        rows = self._rows(vertices, load=zeros, squares=zeros if scaled else "array()")
         for done, depth in enumerate(reversed(range(len(levels))), 1):
             rows = union_all([rows, levels[depth], masses])
-            rows = self._step(rows, partial(backward, self._width, self._scaled, depth))
+            rows = self._step(rows, partial(backward, self._width, scaled, depth))
             if depth and done % _LEVELS_PER_TABLE == 0:
                 rows = materialize(rows)
         arcs = rows.selectExpr("node", "inline(arrays_zip(sources, load, squares)) AS (source, load, squares)")
         sums = (F.sum(name).alias(name) for name in ("load", "squares"))
         return union_all([arcs.where("load > 0"), *earlier]).groupBy("node", "source").agg(*sums)
 
+    def _wave(self, batches: range) -> tuple[DataFrame, DataFrame]:
+        """The vertex rows and the roots of some batches, which are numbered anew from 0."""
+        roots = self._roots.where(F.col("batch").between(batches[0], batches[-1]))
+        vertices = self._vertices.withColumn("batch", F.expr(f"explode(sequence(0, {len(batches) - 1}))"))
+        return vertices, roots.withColumn("batch", F.col("batch") - batches[0])
+
     def _levels(self, vertices: DataFrame, roots: DataFrame) -> list[DataFrame]:
         """For each depth, the level rows of path counts, addressed to the shards of the arcs into their vertices."""
         starts = self._rows(roots, shards="readers", depth="0", roots="array(slot)", values="array(1D)")
@@ -117,8 +140,7 @@ class _TiledSearch:
     def _step(self, rows: DataFrame, routine: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Send each row to its ``shards``, where it stays unless readdressed, and run ``routine`` on each tile."""
         sent = rows.withColumn("shards", F.explode("shards"))
-        tiles = len(self.waves()[0]) * self._shards
-        dealt = sent.repartitionById(tiles, F.col("batch") * self._shards + F.col("shards"))
+        dealt = sent.repartitionById(self._together * self._shards, F.col("batch") * self._shards + F.col("shards"))
         arrived = dealt.sortWithinPartitions("depth").withColumn("shards", F.array("shards"))
         return arrived.mapInArrow(partial(summarize, routine), self._row)
 
@@ -129,7 +151,7 @@ class _TiledSearch:
         return table.selectExpr(*casts).toDF(*self._row.names)
 
     def _placed_arcs(self, ends: DataFrame, nodes: DataFrame, lane_arcs: int) -> DataFrame:
-        """``cluster_id, src, dst, node, source, shard, mass``; the arcs into a vertex share its mass."""
+        """``cluster_id, src, dst, node, source, shard, mass, is_hub``; the arcs into a vertex share its mass."""
         lane = f"pmod(xxhash64(source), ceil(degree / {lane_arcs}))"
         return (
             ends.drop("mass")
@@ -138,7 +160,7 @@ class _TiledSearch:
             .selectExpr(
                 *("cluster_id", "least(id, other) AS src", "greatest(id, other) AS dst", "node", "source"),
                 f"int(pmod(xxhash64(node, {lane}), {self._shards})) AS shard",
-                "mass / degree AS mass",
+                *("mass / degree AS mass", f"degree > {lane_arcs} AS is_hub"),
             )
         )
 
@@ -146,7 +168,7 @@ class _TiledSearch:
         """A vertex's ``readers`` are the shards with an arc from it or into it."""
         ends = self.arcs.selectExpr("stack(2, node, source) AS node", "shard")
         return (
-            self.arcs.groupBy("cluster_id", "node", "shard")
+            self.arcs.groupBy("cluster_id", "node", "is_hub", "shard")
             .agg(F.collect_list("source").alias("sources"), F.sum("mass").alias("mass"))
             .join(ends.groupBy("node").agg(F.collect_set("shard").alias("readers")), "node")
             .withColumn("shards", F.array("shard"))
