@@ -112,7 +112,7 @@ def _greedy_gains(circles: Circles, wanted: int, slack: float) -> DataFrame:
         if picks and (not best["hope"] or union_all(picks).where(F.col("gain") >= best["hope"]).count() >= wanted):
             return union_all(picks)
         # Votes are counted by the same sketch as hopes, so its error cancels for a candidate who loses none.
-        votes = circles.first_to_reach(hopes, _PREFERENCE)
+        votes = circles.first_to_reach(hopes, _PREFERENCE).join(unreached, "id", "left_semi")
         won = votes.groupBy("first.candidate", "first.hope").agg(F.hll_sketch_agg("id", _PRECISION).alias("sketch"))
         won = won.selectExpr("candidate AS id", f"{_ESTIMATE} AS gain", "hope")
         is_taken = (F.col("gain") >= (1 - slack) * F.col("hope")) | (F.col("id") == best["id"])

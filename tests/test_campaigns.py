@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from cograph.operators import campaigns
 from cograph.operators.campaigns import Circles, campaign_seeds
 from cograph.plans.messaging import Fanout
 from tests import brute_force
@@ -29,6 +30,12 @@ def test_without_slack_the_seeds_reach_as_many_as_those_picked_one_at_a_time(spa
     assert len(found) == len(greedy) and sum(row[2] for row in found) == len(set().union(*map(audiences.get, greedy)))
 
 
+def test_each_user_counts_towards_the_gain_of_one_pick_only(spark):
+    links = dirty_links(4, 160)
+    gains = campaigns._greedy_gains(Circles(frame(spark, links, LINKS)), wanted=99, slack=0.5)
+    assert sum(gain for _, gain in rows_of(gains)) <= len(brute_force.audiences(links))
+
+
 def test_reach_is_exact_whichever_circles_are_hot(spark, any_bounds):
     links = dirty_links(3, 130)
     circles = Circles(frame(spark, links, LINKS))
