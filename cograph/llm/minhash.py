@@ -19,7 +19,7 @@ from cograph.llm.columns import digest, text_bytes
 from cograph.llm.lookups import attach, salted_join
 from cograph.llm.shingle_sketch import PARITY_WORDS, SKETCH, Sketcher
 from cograph.plans.contraction import component_labels
-from cograph.plans.scratch import materialize, materialize_alone, row_count
+from cograph.plans.scratch import discard, freeing_shuffles, materialize, materialize_alone, row_count
 from cograph.plans.shapes import spread, union_all
 
 _BUCKET = ["bucket", "size"]
@@ -62,7 +62,8 @@ def similar_groups(docs: DataFrame, sketcher: Sketcher = Sketcher(), percent: in
             .withColumn("kept", F.expr("doc_id <=> component_id"))
         )
 
-    return materialize_alone(docs.sparkSession, compute)
+    with freeing_shuffles(docs.sparkSession):
+        return materialize_alone(docs.sparkSession, compute)
 
 
 class _Search:
@@ -118,13 +119,15 @@ class _Search:
         sets = materialize(self._texts.join(grouped, "id").select("id", "cluster_id", hashes.alias("hashes")))
         held = sets.select("id", "cluster_id", F.explode("hashes").alias("shingle"))
         shingles = held.groupBy("shingle").agg(F.expr("min(cluster_id) < max(cluster_id) AS is_common"))
-        return materialize(
+        outgoing = materialize(
             attach(held, shingles.where("is_common"), shingle=F.col("shingle"))
             .groupBy("id")
             .agg(F.expr(f"100 * count(is_common) >= {self._percent} * count(*) AS has_enough"))
             .where("has_enough")
             .select("id")
         )
+        discard(sets)
+        return outgoing
 
     def _further_stars(self, members: DataFrame, past_hubs: int, hubs: int) -> DataFrame:
         """``hub, id`` for the members whose turn has come and the *strays*, which have not joined the main group.
@@ -165,13 +168,15 @@ class _Search:
     def _confirmed(self, candidates: DataFrame) -> DataFrame:
         """``src, dst`` for those ``hub, id`` whose whole sets are similar."""
         candidates = materialize(candidates)
-        if row_count(candidates):
-            with_text = materialize(salted_join(candidates, self._texts, "id"))
-            with_both = salted_join(with_text, self._texts.toDF("hub", "hub_text"), "hub")
-            are_similar = partial(self._sketcher.are_similar, self._percent)
-            is_link = sliced_udf(are_similar, "boolean", F.col("text"), F.col("hub_text"))
-            candidates = with_both.withColumn("is_link", is_link).where("is_link")
-        return materialize(candidates.selectExpr("hub AS src", "id AS dst"))
+        if not row_count(candidates):
+            return candidates.toDF("src", "dst")
+        with_text = materialize(salted_join(candidates, self._texts, "id"))
+        with_both = salted_join(with_text, self._texts.toDF("hub", "hub_text"), "hub")
+        are_similar = partial(self._sketcher.are_similar, self._percent)
+        is_link = sliced_udf(are_similar, "boolean", F.col("text"), F.col("hub_text")).alias("is_link")
+        links = materialize(with_both.select("hub", "id", is_link).where("is_link").drop("is_link").toDF("src", "dst"))
+        discard(with_text)
+        return links
 
 
 def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
