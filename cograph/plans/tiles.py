@@ -17,7 +17,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cograph.kernels.forests import summarize
 from cograph.kernels.tiles import ROOT_MASSES, backward, forward
@@ -141,7 +141,10 @@ class _TiledSearch:
         """Send each row to its ``shards``, where it stays unless readdressed, and run ``routine`` on each tile."""
         sent = rows.withColumn("shards", F.explode("shards"))
         dealt = sent.repartitionById(self._together * self._shards, F.col("batch") * self._shards + F.col("shards"))
-        arrived = dealt.sortWithinPartitions("depth").withColumn("shards", F.array("shards"))
+        # Spark converts a run of null lists to Arrow in quadratic time, so they are sent as empty ones.
+        lists = [field.name for field in self._row if isinstance(field.dataType, ArrayType)]
+        filled = {name: f"coalesce(`{name}`, array())" for name in lists} | {"shards": "array(shards)"}
+        arrived = self._rows(dealt.sortWithinPartitions("depth"), **filled)
         return arrived.mapInArrow(partial(summarize, routine), self._row)
 
     def _rows(self, table: DataFrame, **values: str) -> DataFrame:
