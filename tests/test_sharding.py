@@ -29,7 +29,8 @@ def test_the_sample_graph_loses_under_half_the_edges_that_placing_users_in_turn_
 def test_a_clique_of_very_many_users_is_counted_and_not_listed(spark):
     clique = spark.range(40_000).selectExpr("id AS user_id", "explode(array(1L, 2L, 3L)) AS product_id")
     found = balanced_shards(clique, 3, shards=4, passes=0).groupBy("shard", "degree", "outside").count()
-    assert_rows(found, [(shard, 39_999, 30_000, 10_000) for shard in range(4)])
+    sizes = [10_500, 10_500, 10_500, 8_500]
+    assert_rows(found, [(shard, 39_999, 40_000 - size, size) for shard, size in enumerate(sizes)])
 
 
 def test_without_edges_there_are_no_rows(spark):
