@@ -11,6 +11,7 @@ from cograph.operators.similarity import neighbor_recommendations
 from cograph.operators.temporal import timed_rows
 from cograph.plans.contraction import component_labels
 from cograph.plans.ranking import top_per_group, with_group_rank
+from cograph.plans.salting import salted_join
 from cograph.plans.scratch import materialize, row_count
 from cograph.plans.shapes import union_all
 
@@ -58,5 +59,6 @@ def _group_favourites(users: DataFrame, held: DataFrame, k: int) -> DataFrame:
     counts = held.groupBy("cluster_id", "product_id").count()
     ranking = materialize(with_group_rank(counts, "cluster_id", [F.desc("count"), "product_id"]))
     heads = users.withColumn("place", F.expr(f"explode(sequence(1, products + {k}))"))
-    heads = heads.join(ranking.withColumnRenamed("rank", "place"), ["cluster_id", "place"])
+    entries = ranking.selectExpr("(cluster_id, rank AS place) AS entry", "product_id")
+    heads = salted_join(heads.selectExpr("user_id", "place", "(cluster_id, place) AS entry"), entries, "entry")
     return top_per_group(heads.join(held, HOLDING, "left_anti"), ["user_id"], ["place"], k)

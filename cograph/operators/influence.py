@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cograph.operators.holdings import HOLDING, common_products
 from cograph.operators.temporal import timed_rows
+from cograph.plans.salting import salted_join
 from cograph.plans.scratch import discard, materialize, materialize_measuring
 
 
@@ -35,8 +36,9 @@ def adoption_cascades(ratings: DataFrame, links: DataFrame) -> DataFrame:
     """
     trees, moved = materialize(adoption_sources(ratings, links).withColumn("depth", F.lit(1).cast("long"))), True
     while moved:
-        above = trees.selectExpr("product_id", "id AS source", "struct(source, source_at, depth) AS up")
-        jumped = trees.join(above, ["product_id", "source"], "left").selectExpr(
+        above = trees.selectExpr("(product_id, id) AS adoption", "struct(source, source_at, depth) AS up")
+        below = trees.selectExpr("*", "(product_id, source AS id) AS adoption")
+        jumped = salted_join(below, above, "adoption", "left").selectExpr(
             "product_id",
             "id",
             "adopted_at",

@@ -12,6 +12,7 @@ from cograph.functions.ordering import settled
 from cograph.operators.components import cluster_sizes
 from cograph.operators.holdings import holdings, product_counts
 from cograph.plans.ranking import top_per_group, with_group_rank
+from cograph.plans.salting import HotKeys
 from cograph.plans.scratch import materialize, row_count
 from cograph.plans.shapes import splittable, union_all
 from cograph.settings import HOT_GROUP_ROWS
@@ -56,13 +57,13 @@ def _product_lists(held: DataFrame) -> DataFrame:
 
 
 def _best_clusters(baskets: DataFrame, lists: DataFrame) -> DataFrame:
-    placed, depth = [], _FIRST_DEPTH
+    placed, depth, best_sellers = [], _FIRST_DEPTH, HotKeys(baskets, "product_id")
     while not placed or row_count(baskets):
         is_long = F.col("group_rows") > max(depth, HOT_GROUP_ROWS.of(lists.sparkSession))
         heads = lists.where(~is_long | (F.col("rank") <= depth))
-        seen = baskets.join(heads, "product_id").groupBy("id", "products", "cluster_id")
+        seen = best_sellers.join(baskets, heads, "product_id").groupBy("id", "products", "cluster_id")
         seen = seen.agg(F.sum(F.when(is_long, 0.0).otherwise(F.col("weight"))).alias("from_short"))
-        unread = baskets.join(lists.where(is_long & (F.col("rank") == depth + 1)), "product_id")
+        unread = best_sellers.join(baskets, lists.where(is_long & (F.col("rank") == depth + 1)), "product_id")
         unread = materialize(unread.selectExpr("id", "product_id", "weight AS next_weight"))
         fits = (
             seen.join(unread, "id", "left")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cograph.graph import arcs
 from cograph.kernels.forests import stars, summarize
-from cograph.plans.scratch import materialize, materialize_alone, row_count
+from cograph.plans.salting import task_share, with_salted_ends
+from cograph.plans.scratch import materialize, materialize_alone, materialize_measuring, row_count
 from cograph.plans.shapes import restrict, with_ends
 from cograph.settings import MAX_TASK_EDGES
 
@@ -59,9 +60,11 @@ def _contract(links: DataFrame) -> DataFrame:
     """Merge vertices until the links that remain fit a task, then hand the labels back down."""
     merges = []
     while row_count(links) > MAX_TASK_EDGES.of(links.sparkSession):
-        merges.append(materialize(_leaders(links, seed=len(merges))))
+        leaders, most = materialize_measuring(_leaders(links, seed=len(merges)), degree=F.max("degree"))
+        merges.append(leaders.drop("degree"))
+        has_hub = most["degree"] > task_share(links.sparkSession, 2 * row_count(links))
         links = materialize(
-            with_ends(links, merges[-1])
+            (with_salted_ends if has_hub else with_ends)(links, merges[-1])
             .where("src_leader <> dst_leader")
             .selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
             .distinct()
@@ -79,10 +82,11 @@ def _named_by_smallest_member(labels: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """``id, leader``: the vertex with the smallest hash among a vertex and its neighbours."""
+    """``id, leader, degree``; the leader has the smallest hash among a vertex and its neighbours."""
     return (
         arcs(links)
         .groupBy("id")
-        .agg(F.expr(f"min_by(neighbor, xxhash64({seed}, neighbor)) AS best"))
-        .selectExpr("id", f"IF((xxhash64({seed}, best), best) < (xxhash64({seed}, id), id), best, id) AS leader")
+        .agg(F.expr(f"min_by(neighbor, xxhash64({seed}, neighbor)) AS best"), F.count("*").alias("degree"))
+        .withColumn("leader", F.expr(f"IF((xxhash64({seed}, best), best) < (xxhash64({seed}, id), id), best, id)"))
+        .select("id", "leader", "degree")
     )

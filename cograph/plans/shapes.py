@@ -1,7 +1,7 @@
 """Small plan shapes that recur: unions, lookups and spreading rows over tasks."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +57,14 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.coalesce(most_tasks(aggregate.sparkSession))
 
 
-def with_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
+def with_ends(
+    edges: DataFrame, vertices: DataFrame, how: str = "inner", join: Callable[..., DataFrame] = DataFrame.join
+) -> DataFrame:
     """Attach each column ``x`` of ``vertices``, keyed by ``id``, to edges as ``src_x`` and ``dst_x``."""
     payload = [name for name in vertices.columns if name != "id"]
     for end in ("src", "dst"):
         renamed = [F.col(name).alias(f"{end}_{name}") for name in payload]
-        edges = edges.join(vertices.select(F.col("id").alias(end), *renamed), end, how)
+        edges = join(edges, vertices.select(F.col("id").alias(end), *renamed), end, how)
     return edges
 
 
