@@ -24,21 +24,18 @@ def cores(piece: Piece) -> Iterator[Columns]:
     yield graph.ids, core
 
 
+def subtrees(piece: Piece) -> Iterator[Columns]:
+    """Yield ``cluster_id, id, below, first, stop, parent, up_first, up_stop`` for a tree."""
+    graph = Adjacency(piece["src"], piece["dst"])
+    parent, _, first, below = _numbered_tree(graph)
+    above = graph.ids[parent], first[parent], (first + below)[parent]
+    yield np.full(graph.size, piece["cluster_id"]), graph.ids, below, first, first + below, *above
+
+
 def blocks(piece: Piece) -> Iterator[Columns]:
     """Yield ``id, top, child, below, size, is_bridge`` from a breadth-first tree (Tarjan and Vishkin, 1985)."""
     graph = Adjacency(piece["src"], piece["dst"])
-    parent, levels, level = np.append(0, np.full(graph.size - 1, -1)), [], np.zeros(1, np.int64)
-    while len(arc := (arc := graph.arcs_from(level))[parent[graph.head[arc]] < 0]):
-        parent[graph.head[arc]] = graph.tail[arc]
-        levels.append(level := graph.head[arc[parent[graph.head[arc]] == graph.tail[arc]]])
-
-    # A subtree is the range of ``below`` numbers from its ``first``. Siblings are adjacent in their level.
-    below, first = np.ones(graph.size, np.int64), np.zeros(graph.size, np.int64)
-    for level in reversed(levels):
-        np.add.at(below, parent[level], below[level])
-    for level in levels:
-        before, above = np.cumsum(below[level]) - below[level], first[parent[level]]
-        first[level] = above + 1 + before - before[np.searchsorted(above, above)]
+    parent, levels, first, below = _numbered_tree(graph)
     low, high = (extreme.reduceat(first[graph.head], graph.start) for extreme in (np.minimum, np.maximum))
     for level in reversed(levels):
         np.minimum.at(low, parent[level], low[level])
@@ -55,3 +52,20 @@ def blocks(piece: Piece) -> Iterator[Columns]:
     own, is_bridge = np.searchsorted(names, block[1:]), np.bincount(block)[block[1:]] == 1
     ends = graph.ids[parent[child[own]]], graph.ids[child[own]]
     yield graph.ids[1:], *ends, hanging[own], np.full(len(own), graph.size), is_bridge
+
+
+def _numbered_tree(graph: Adjacency) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """``parent, levels, first, below`` of a breadth-first tree from the smallest vertex."""
+    parent, levels, level = np.append(0, np.full(graph.size - 1, -1)), [], np.zeros(1, np.int64)
+    while len(arc := (arc := graph.arcs_from(level))[parent[graph.head[arc]] < 0]):
+        parent[graph.head[arc]] = graph.tail[arc]
+        levels.append(level := graph.head[arc[parent[graph.head[arc]] == graph.tail[arc]]])
+
+    # A subtree is the range of ``below`` numbers from its ``first``. Siblings are adjacent in their level.
+    below, first = np.ones(graph.size, np.int64), np.zeros(graph.size, np.int64)
+    for level in reversed(levels):
+        np.add.at(below, parent[level], below[level])
+    for level in levels:
+        before, above = np.cumsum(below[level]) - below[level], first[parent[level]]
+        first[level] = above + 1 + before - before[np.searchsorted(above, above)]
+    return parent, levels, first, below

@@ -135,9 +135,14 @@ def distance_counts(split: SplitGraph) -> DataFrame:
 
 
 def _costly_components(split: SplitGraph) -> DataFrame | None:
-    """The components with so many vertices that it pays to reduce them before searching, if there are any."""
+    """The components that it pays to reduce before searching, if there are any.
+
+    Those are the ones with many vertices, and all that exceed a task, since their blocks may not.
+    """
     bound = MAX_WHOLE_VERTICES.of(split.labels.sparkSession)
-    costly = split.sizes().where(f"size > {bound}")
+    costly = split.sizes().where(f"size > {bound}").select("cluster_id")
+    if split.large is not None:
+        return materialize(costly.union(split.large.select("cluster_id")).distinct())
     return None if split.edge_count < bound or costly.isEmpty() else materialize(costly)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cograph.graph import Graph, arcs
 from cograph.kernels.cohesion import blocks, cores
 from cograph.plans.contraction import component_labels
-from cograph.plans.frontier import FrontierSearch
 from cograph.plans.messaging import Fanout
-from cograph.plans.scratch import discard, materialize, materialize_measuring, row_count
-from cograph.plans.shapes import union_all, with_ends
+from cograph.plans.salting import salted_join, with_salted_ends
+from cograph.plans.scratch import discard, materialize, materialize_measuring
 from cograph.plans.split import SplitGraph, split_graph
+from cograph.plans.trees import rooted_trees, spanning_forest, subtree_extremes
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -66,7 +66,7 @@ def block_edges(split: SplitGraph) -> DataFrame:
     )
     # An edge lies in the block of either end, except that a block's top belongs to the block above.
     return (
-        with_ends(split.edges().select("src", "dst"), materialize(places), "left")
+        with_salted_ends(split.edges().select("src", "dst"), materialize(places), "left")
         .withColumn("block", F.expr("IF(src_place.top = dst, src_place, dst_place)"))
         .selectExpr(
             *("block.child AS cluster_id", "src", "dst"),
@@ -109,61 +109,36 @@ def _block_members(split: SplitGraph) -> DataFrame:
 
 
 def _blocks_by_joins(edges: DataFrame) -> DataFrame:
-    """Group the edges of a breadth-first tree into blocks (after Tarjan and Vishkin, 1985).
+    """Group the edges of a spanning tree into blocks, in passes that do not depend on its depth.
 
     Each vertex stands for the tree edge above it. Tree edges on a common cycle are in one block.
     """
-    tree = _tree(edges)
-    on_cycles = component_labels(_cycle_ties(edges, tree.select("id", "depth", "via")))
-    sizes = tree.where("depth = 0").selectExpr("root", "below AS size")
+    forest = spanning_forest(edges.selectExpr("src", "dst", "0 AS weight"))
+    trees = rooted_trees(edges.join(forest, ["src", "dst"], "left_semi").select("cluster_id", "src", "dst"))
     members = materialize(
-        tree.where("depth > 0")
-        .join(on_cycles, "id", "left")
-        .withColumns({"block": F.coalesce("cluster_id", "id"), "is_bridge": F.isnull("cluster_id")})
+        trees.where("id <> parent")
+        .join(component_labels(_cycle_ties(edges, trees)).toDF("id", "tied"), "id", "left")
+        .withColumns({"block": F.coalesce("tied", "id"), "is_bridge": F.isnull("tied")})
     )
-    found = materialize(
-        members.groupBy("root", "block", "is_bridge", "depth")
-        .agg(F.min("via").alias("top"), F.min("id").alias("child"), F.sum("below").alias("below"))
-        .groupBy("root", "block", "is_bridge")
-        .agg(F.expr("min_by((top, child, below), depth) AS highest"))
-        .join(sizes, "root")
+    found = (
+        members.groupBy("cluster_id", "block", "is_bridge", "up_first")
+        .agg(F.min("parent").alias("top"), F.min("id").alias("child"), F.sum("below").alias("below"))
+        .groupBy("cluster_id", "block", "is_bridge")
+        .agg(F.expr("min_by((top, child, below), up_first) AS highest"))
+        .join(trees.where("id = parent").selectExpr("cluster_id", "below AS size"), "cluster_id")
         .select("block", "highest.*", "size", "is_bridge")
     )
-    return members.select("block", "id").join(found, "block").drop("block")
-
-
-def _tree(edges: DataFrame) -> DataFrame:
-    """``root, id, depth, via, below``: each vertex's parent and the size of its subtree."""
-    search = FrontierSearch(Fanout(arcs(edges)), edges.selectExpr("cluster_id AS root"))
-    levels: list[DataFrame] = []
-    for level in reversed(search.levels):
-        level = level.selectExpr("root", "id", "depth", "via", "1L AS below")
-        if levels:
-            deeper = levels[-1].groupBy(F.col("via").alias("id")).agg(F.sum("below").alias("deeper"))
-            level = level.join(deeper, "id", "left").withColumn("below", 1 + F.zeroifnull("deeper")).drop("deeper")
-        levels.append(materialize(level))
-    tree = materialize(union_all(levels))
-    search.close()
-    discard(*levels)
-    return tree
-
-
-def _cycle_ties(edges: DataFrame, tree: DataFrame) -> DataFrame:
-    """Climb from both ends of each edge outside the tree until they meet, tying together what is passed."""
-    ends = with_ends(edges.select("src", "dst"), tree).where("src_via <> dst AND dst_via <> src")
-    ties = []
-    while True:
-        climbed = materialize(
-            ends.selectExpr(
-                "src",
-                "dst",
-                "IF(src_depth >= dst_depth, src_via, src) AS src_up",
-                "IF(dst_depth >= src_depth, dst_via, dst) AS dst_up",
-            )
-        )
-        apart = climbed.where("src_up <> dst_up")
-        ties += [climbed.select("src", "dst"), apart.selectExpr("src", "src_up AS dst")]
-        if not row_count(climbed):
-            return union_all(ties)
-        higher = apart.selectExpr("least(src_up, dst_up) AS src", "greatest(src_up, dst_up) AS dst").distinct()
-        ends = with_ends(higher, tree)
+    return salted_join(members.select("block", "id"), found, "block").drop("block")
+
+
+def _cycle_ties(edges: DataFrame, trees: DataFrame) -> DataFrame:
+    """``src, dst``: enough pairs of tree edges on a common cycle to connect each block (Tarjan and Vishkin, 1985).
+
+    An edge between two separate subtrees ties their tops. A vertex is tied to its parent if an edge leads from its
+    own subtree out of the parent's.
+    """
+    ends = with_salted_ends(edges.select("cluster_id", "src", "dst"), trees.select("id", "first", "stop"))
+    across = ends.where("src_stop <= dst_first OR dst_stop <= src_first")
+    seen = ends.selectExpr("cluster_id", "stack(2, src_first, dst_first, dst_first, src_first) AS (first, value)")
+    escaping = subtree_extremes(trees, seen).where("low < up_first OR high >= up_stop")
+    return across.select("src", "dst").union(escaping.select("id", "parent"))

@@ -4,37 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cograph.graph import Graph
-from cograph.kernels.forests import heaviest_forest
 from cograph.operators.overlap import Overlaps, find_overlaps
 from cograph.operators.overlap_index import overlap_index, with_popularity
 from cograph.operators.projection import threshold_edges, vertices
-from cograph.plans.contraction import component_labels, merge_summaries
+from cograph.plans.contraction import component_labels
 from cograph.plans.pairing import tiled_pairs
 from cograph.plans.scratch import materialize, row_count
-from cograph.plans.shapes import union_all
-from cograph.settings import MAX_TASK_EDGES
-
-_BEST_EDGE = "min((-weight AS lightness, src, dst, weight, src_tree, dst_tree)) AS best"
+from cograph.plans.trees import spanning_forest
 
 
 def overlap_backbone(pairs: DataFrame) -> DataFrame:
     """The maximum spanning forest of ``src < dst, shared``; ties go to the smaller ``src``, then ``dst``.
 
-    At every threshold, the forest connects the same users as all the pairs do. While the pairs exceed a
-    task, every tree takes its best outgoing edge and the trees are contracted (Borůvka, 1926).
+    At every threshold, the forest connects the same users as all the pairs do.
     """
-    remaining = materialize(pairs.selectExpr("src", "dst", "shared AS weight", "src AS src_tree", "dst AS dst_tree"))
-    forest = []
-    while row_count(remaining) > MAX_TASK_EDGES.of(pairs.sparkSession):
-        per_tree = remaining.withColumn("tree", F.expr("stack(2, src_tree, dst_tree)"))
-        forest.append(materialize(_best_per(per_tree, "tree").distinct()))
-        merged = component_labels(forest[-1].selectExpr("src_tree AS src", "dst_tree AS dst"))
-        for end in ("src_tree", "dst_tree"):
-            remaining = remaining.join(merged.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        between = remaining.where("src_tree <> dst_tree")
-        remaining = materialize(_best_per(between, "least(src_tree, dst_tree)", "greatest(src_tree, dst_tree)"))
-    forest.append(merge_summaries(remaining, remaining.columns, heaviest_forest))
-    return union_all(forest).selectExpr("src", "dst", "weight AS shared")
+    return spanning_forest(pairs.selectExpr("src", "dst", "shared AS weight")).withColumnRenamed("weight", "shared")
 
 
 def threshold_profile(interactions: DataFrame, lowest: int = 3, highest: int = 12) -> DataFrame:
@@ -75,10 +59,6 @@ def strongest_pairs_graph(interactions: DataFrame, pairs: int) -> tuple[Graph, i
     return Graph(vertices(held), materialize(threshold_edges(overlaps, min_shared))), min_shared
 
 
-def _best_per(edges: DataFrame, *keys: str) -> DataFrame:
-    return edges.groupBy(*map(F.expr, keys)).agg(F.expr(_BEST_EDGE)).select("best.*").drop("lightness")
-
-
 def _overlaps_of_busiest(held: DataFrame, users: int) -> DataFrame:
     busiest = held.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(users)
     rows = held.join(busiest, "user_id", "left_semi").selectExpr("product_id", "user_id AS member")
