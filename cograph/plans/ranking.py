@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cograph.plans.scratch import materialize
+from cograph.plans.salting import salted_join, task_share
+from cograph.plans.scratch import materialize, materialize_measuring
 from cograph.settings import MAX_TASK_EDGES
 
 Order = Sequence[Column | str]
@@ -45,8 +46,13 @@ def with_rank(rows: DataFrame, order: Order) -> DataFrame:
 def with_group_rank(rows: DataFrame, group: str, order: Order) -> DataFrame:
     """Add ``rank`` from 1 within each group, however large, and the group's ``group_rows``."""
     ranked = with_rank(rows, [group, *order])
-    groups = materialize(ranked.groupBy(group).agg(F.min("rank").alias("_first"), F.count("*").alias("group_rows")))
-    return ranked.join(groups, group).withColumn("rank", F.expr("rank - _first + 1")).drop("_first")
+    groups, sizes = materialize_measuring(
+        ranked.groupBy(group).agg(F.min("rank").alias("_first"), F.count("*").alias("group_rows")),
+        total=F.zeroifnull(F.sum("group_rows")),
+        largest=F.zeroifnull(F.max("group_rows")),
+    )
+    join = salted_join if sizes["largest"] > task_share(rows.sparkSession, sizes["total"]) else DataFrame.join
+    return join(ranked, groups, group).withColumn("rank", F.expr("rank - _first + 1")).drop("_first")
 
 
 def running_totals(

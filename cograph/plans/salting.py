@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cograph.graph import arcs
-from cograph.plans.scratch import materialize_measuring
+from cograph.plans.scratch import materialize, materialize_measuring, row_count
 from cograph.plans.shapes import most_tasks, with_ends
 from cograph.settings import HOT_GROUP_ROWS
 
@@ -71,3 +71,12 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 def with_salted_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
     """:func:`~cograph.plans.shapes.with_ends`, with the edges of a hub dealt out to several tasks."""
     return with_ends(edges, vertices, how, HotKeys(arcs(edges), "id").join)
+
+
+def split_by_group_size(rows: DataFrame, key: str, bound: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ``key``, which is never null, occurs at most ``bound`` times; and the others, if there are any."""
+    large = materialize(rows.groupBy(key).agg(F.expr(f"count(*) > {bound} AS _is_large")).where("_is_large"))
+    if not row_count(large):
+        return rows, None
+    marked = salted_join(rows, large, key, "left")
+    return marked.where("_is_large IS NULL").select(rows.columns), marked.where("_is_large").select(rows.columns)
