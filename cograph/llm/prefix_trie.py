@@ -1,11 +1,15 @@
 """The trie of conversations: which openings they share, and how much a trainer or a cache saves by sharing them.
 
-A conversation becomes a *path*, the digests of its turns end to end, so no text is shuffled. Sampled paths split
+A conversation becomes a *path*, a root and the digests of its turns, so no text is shuffled. Sampled paths split
 the sorted order into shards. A node whose members lie in several shards must be a prefix of the splitter between
 them, so the small trie of the splitters, the *skeleton*, holds all such nodes. It is broadcast. Each shard finishes
 every other node in one walk over its paths, and leaves partial sums for those of the skeleton, which are added up.
 
 A splitter includes its conversation's id, so even copies of one conversation spread over shards.
+
+A very long conversation is cut into *bands* of turns. Each band is a path of its own, from a root that stands for all
+earlier turns, so the bands spread over shards too. The node at a cut is both the last of one band and the root of
+the next, and its two halves are joined at the end.
 """
 
 import hashlib
@@ -17,19 +21,22 @@ from itertools import accumulate, groupby, islice, takewhile
 from operator import attrgetter, itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cograph.llm.batches import sliced_udf
 from cograph.llm.columns import DIGEST_BYTES, digest, text_bytes
 from cograph.llm.sharing import sharing
-from cograph.plans.scratch import discard, materialize, materialize_measuring, row_count
+from cograph.plans.ranking import with_group_rank
+from cograph.plans.salting import split_by_group_size
+from cograph.plans.scratch import discard, materialize, materialize_measuring
 from cograph.plans.shapes import most_tasks
 
 _ROOT = bytes(DIGEST_BYTES)
 _LOWEST_ID = -(1 << 63)
 
+_TURNS_PER_BAND = 1024
 _TURNS_PER_SHARD = 500_000
 _MOST_SHARDS = 1 << 15
 _MOST_SKELETON_NODES = 1 << 20
@@ -42,6 +49,7 @@ _PART = pa.schema(
     | dict.fromkeys(("conv_id", "depth", "parent_conv_id", *_SUMS), pa.int64())
     | {"in_skeleton": pa.bool_(), "conv_ids": pa.list_(pa.int64())}
 )
+_ROOTS = pa.schema({"conv_id": pa.int64(), "top": pa.int64(), "root": pa.binary()})
 _DIGESTS = pa.schema({"node_id": pa.binary(), "ends_sha256": pa.string()})
 
 
@@ -80,18 +88,37 @@ def prefix_trie(
 
     Turns are ordered by ``turn``, null first, and ties by their digests. A null role or text is empty, repeated
     rows are each a turn, and a row without a ``conv_id`` belongs to no conversation. Other columns are ignored.
-    Without conversations there is not even a root. A path is one row, of 24 bytes for each turn.
+    Without conversations there is not even a root. A conversation may have any number of turns.
+    """
+    short, long = split_by_group_size(_steps(turns, cost), "conv_id", _TURNS_PER_BAND - 1)
+    bands = None if long is None else _bands(long)
+    if conversations is not None:
+        listed = conversations.select(F.col("conv_id").cast("long")).where("conv_id IS NOT NULL")
+        listed = listed if bands is None else listed.distinct().join(bands.where("top = 0"), "conv_id", "left_anti")
+        short = short.unionByName(listed, allowMissingColumns=True)
+    paths = _packed(short.withColumn("top", F.lit(0).cast("long"))).withColumn("root", F.lit(_ROOT))
+    paths = paths.withColumn("below", F.lit(None).cast("struct<n_leaves: long, saved_tokens: long>"))
+    if bands is None:
+        return _forest(paths, shards)
+    cut = _forest(paths.unionByName(_with_sums_below(bands, shards)), shards)
+    return PrefixTrie(_rejoined(cut.nodes), cut.endings)
+
+
+def _forest(paths: DataFrame, shards: int | None) -> PrefixTrie:
+    """One trie for each ``root`` of ``conv_id, top, root, turns, costs, below`` rows; ``top`` is the root's depth.
+
+    ``below`` is null where a conversation ends, and otherwise has sums to be added at the path's last node.
     """
-    spark = turns.sparkSession
-    paths, measured = materialize_measuring(_paths(turns, conversations, cost), turns=F.sum(F.size("costs")))
+    spark = paths.sparkSession
+    paths = paths.selectExpr("root || turns AS path", "conv_id", "top", "array_prepend(costs, 0L) AS costs", "below")
+    paths, measured = materialize_measuring(paths, nodes=F.zeroifnull(F.sum(F.size("costs"))))
     if shards is None:
-        needed = math.ceil((row_count(paths) + (measured["turns"] or 0)) / _TURNS_PER_SHARD)
-        shards = min(max(most_tasks(spark), needed), _MOST_SHARDS)
+        shards = min(max(most_tasks(spark), math.ceil(measured["nodes"] / _TURNS_PER_SHARD)), _MOST_SHARDS)
     splitters = _splitters(paths, shards)
     with sharing(spark, _Skeleton.of(splitters)) as skeleton:
         shard = sliced_udf(lambda *keys: skeleton.value.shards_of(*keys), "int", F.col("path"), F.col("conv_id"))
         parts = materialize(
-            paths.select(shard.alias("shard"), "path", "conv_id", "costs")
+            paths.select(shard.alias("shard"), *paths.columns)
             .repartitionById(len(splitters) + 1, "shard")
             .sortWithinPartitions("path", "conv_id")
             .mapInArrow(lambda batches: _batches(skeleton.value.parts(batches), _PART), from_arrow_schema(_PART))
@@ -100,33 +127,71 @@ def prefix_trie(
     return PrefixTrie(_nodes(parts), parts.where("size(conv_ids) > 0").select("node_id", "conv_ids"))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, cost: Column | None) -> DataFrame:
-    """``conv_id, path, costs``."""
+def _steps(turns: DataFrame, cost: Column | None) -> DataFrame:
+    """``conv_id, step``; a step is a turn's number, digest and cost."""
     role = F.coalesce("role", F.lit("")).cast("binary")
     cost = F.zeroifnull(F.length(text_bytes()) if cost is None else cost).cast("long")
     step = F.struct("turn", digest(F.concat(digest(role), text_bytes())).alias("digest"), cost.alias("cost"))
-    steps = turns.select("conv_id", step.alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
+    return turns.select(F.col("conv_id").cast("long"), step.alias("step")).where("conv_id IS NOT NULL")
+
+
+def _packed(steps: DataFrame) -> DataFrame:
+    """``conv_id, top, turns, costs`` for groups of at most one band of steps."""
     return (
-        steps.where("conv_id IS NOT NULL")
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
+        steps.groupBy("conv_id", "top")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .withColumn("path", F.unhex(F.concat_ws("", F.transform("steps", lambda step: F.hex(step.digest)))))
-        .selectExpr("conv_id", "path", "steps.cost AS costs")
+        .withColumn("turns", F.unhex(F.concat_ws("", F.transform("steps", lambda step: F.hex(step.digest)))))
+        .selectExpr("conv_id", "top", "turns", "steps.cost AS costs")
+    )
+
+
+def _bands(steps: DataFrame) -> DataFrame:
+    """Long conversations as paths of one band each. A full band is followed by another, even if that is empty.
+
+    Only one digest for each band passes through the task that chains a conversation's roots.
+    """
+    ranked = with_group_rank(steps, "conv_id", ["step"])
+    placed = ranked.selectExpr("conv_id", f"rank - 1 - (rank - 1) % {_TURNS_PER_BAND} AS top", "step")
+    last = ranked.where("rank = group_rows").selectExpr("conv_id", f"rank - rank % {_TURNS_PER_BAND} AS top")
+    bands = materialize(_packed(placed.unionByName(last, allowMissingColumns=True)))
+    roots = (
+        bands.select("conv_id", "top", digest(F.col("turns")).alias("digest"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "top")
+        .mapInArrow(lambda batches: _batches(_chained_roots(batches), _ROOTS), from_arrow_schema(_ROOTS))
     )
+    below = f"IF(size(costs) = {_TURNS_PER_BAND}, (0L AS n_leaves, 0L AS saved_tokens), NULL) AS below"
+    return materialize(bands.join(roots, ["conv_id", "top"]).selectExpr("*", below))
+
+
+def _with_sums_below(bands: DataFrame, shards: int | None) -> DataFrame:
+    """Sum up each lower trie by itself, and let its smallest member carry the sums to all bands above."""
+    lower = _forest(bands.where("top > 0"), shards).nodes.where("parent_id IS NULL").withColumnRenamed("depth", "top")
+    deeper = Window.partitionBy("conv_id").orderBy(F.desc("top")).rowsBetween(Window.unboundedPreceding, -1)
+    sums = F.struct(*(F.zeroifnull(F.sum(name).over(deeper)).alias(name) for name in ("n_leaves", "saved_tokens")))
+    band = ["conv_id", "top"]
+    carried = bands.select(*band, "below").join(lower, band, "left")
+    return bands.drop("below").join(carried.select(*band, F.when(F.isnotnull("below"), sums).alias("below")), band)
+
+
+def _rejoined(nodes: DataFrame) -> DataFrame:
+    """A node at a cut has its parent and its sums from the band above, and its id and children from the one below."""
+    at_cut = F.expr(f"depth > 0 AND depth % {_TURNS_PER_BAND} = 0")
+    upper = nodes.where(at_cut & F.isnotnull("parent_id")).drop("node_id", "n_children")
+    lower = nodes.where(at_cut & F.isnull("parent_id")).select("conv_id", "depth", "node_id", "n_children")
+    return nodes.where(~at_cut).unionByName(upper.join(lower, ["conv_id", "depth"]))
 
 
 def _splitters(paths: DataFrame, shards: int) -> list[tuple[bytes, int]]:
-    """The ``path, conv_id`` at which each shard but the first begins, spaced evenly over a sample.
+    """The ``path, conv_id`` at which each shard but the first begins, spaced evenly over a sample of the turns.
 
     To bound the skeleton, a very long splitter is cut short, and then stands before all paths that start with it.
     """
-    most_bytes = DIGEST_BYTES * max(1, _MOST_SKELETON_NODES // shards)
+    most_bytes = DIGEST_BYTES * max(2, _MOST_SKELETON_NODES // shards)
     keys = paths.selectExpr(
         f"substring(path, 1, {most_bytes}) AS path",
         f"IF(length(path) < {most_bytes}, conv_id, {_LOWEST_ID}L) AS conv_id",
-        "xxhash64(conv_id) AS lot",
+        "(xxhash64(conv_id, top) >>> 1) / length(path) AS lot",
     )
     sample = keys.orderBy("lot").limit(_SAMPLES_PER_SHARD * shards)
     ranges = sample.selectExpr("(path, conv_id) AS key", f"ntile({shards}) OVER (ORDER BY path, conv_id) AS shard")
@@ -174,7 +239,7 @@ class _Skeleton:
 
     @classmethod
     def of(cls, splitters: list[tuple[bytes, int]]) -> "_Skeleton":
-        on_paths = (accumulate(_turns(path), _child_id, initial=_ROOT) for path, _ in splitters)
+        on_paths = (accumulate(_turns(path), _child_id) for path, _ in splitters)
         return cls(splitters, frozenset().union(*on_paths))
 
     def shards_of(self, paths: pa.Array, conv_ids: pa.Array) -> pa.Array:
@@ -182,22 +247,27 @@ class _Skeleton:
         return pa.array([bisect_right(self.splitters, key) for key in keys], pa.int32())
 
     def parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        """A row for each shard and node, from sorted ``shard, path, conv_id, costs``."""
+        """A row for each shard and node, from sorted ``shard, path, conv_id, top, costs, below``."""
         for shard, conversations in groupby(_rows(batches), itemgetter(0)):
             yield from map(attrgetter(*_PART.names), self._walk(shard, conversations))
 
     def _walk(self, shard: int, conversations: Iterable[tuple]) -> Iterator[_Part]:
         """Keep the nodes of the current path on a stack, and leave each when a path no longer starts with it."""
         stack, previous = [], []
-        for _, path, conv_id, costs in conversations:
+        for _, path, conv_id, top, costs, below in conversations:
             turns = _turns(path)
             yield from _leave(stack, _shared_nodes(previous, turns), for_good=True)
             if not stack:
-                stack.append(_Part(_ROOT, None, conv_id, 0, 0, _ROOT in self.nodes))
-            for turn, cost in islice(zip(turns, costs), len(stack) - 1, None):
+                stack.append(_Part(turns[0], None, conv_id, top, 0, turns[0] in self.nodes))
+            for turn, cost in islice(zip(turns, costs), len(stack), None):
                 node_id = _child_id(stack[-1].node_id, turn)
-                stack.append(_Part(node_id, stack[-1].node_id, conv_id, len(stack), cost, node_id in self.nodes))
-            stack[-1].conv_ids.append(conv_id)
+                stack.append(_Part(node_id, stack[-1].node_id, conv_id, top + len(stack), cost, node_id in self.nodes))
+            if below is None:
+                stack[-1].conv_ids.append(conv_id)
+            else:
+                stack[-1].n_convs += 1
+                stack[-1].n_leaves += below["n_leaves"]
+                stack[-1].saved_tokens += below["saved_tokens"]
             previous = turns
         continued = _shared_nodes(previous, _turns(self.splitters[shard][0])) if shard < len(self.splitters) else 0
         yield from _leave(stack, continued, for_good=True)
@@ -240,7 +310,15 @@ def _child_id(parent_id: bytes, turn: bytes) -> bytes:
 
 def _shared_nodes(turns: list[bytes], other_turns: list[bytes]) -> int:
     """The number of nodes on both paths, the root included."""
-    return 1 + sum(takewhile(bool, map(bytes.__eq__, turns, other_turns)))
+    return sum(takewhile(bool, map(bytes.__eq__, turns, other_turns)))
+
+
+def _chained_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+    for _, bands in groupby(_rows(batches), itemgetter(0)):
+        root = _ROOT
+        for conv_id, top, turns in bands:
+            yield conv_id, top, root
+            root = _child_id(root, b"band" + turns)
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, str]]:

@@ -10,7 +10,7 @@ from cograph.llm.prefix_trie import prefix_trie
 from cograph.llm.queries import SCHEMAS
 from tests.llm import brute_force
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, recording, rows_of
 
 GREETING = [("user", "hello"), ("assistant", "grüß dich")]
 
@@ -43,6 +43,26 @@ def test_splitters_may_be_cut_short(spark, monkeypatch):
     assert_trie(trie_of(spark, chats, shards=12), chats)
 
 
+@pytest.mark.parametrize(("band", "shards"), [(1, 5), (2, 19), (3, 1)])
+def test_conversations_cut_into_bands_give_the_same_nodes(spark, monkeypatch, band, shards):
+    monkeypatch.setattr(tries, "_TURNS_PER_BAND", band)
+    chats = branching_chats(200)
+    trie = trie_of(spark, chats, shards=shards)
+    assert_trie(trie, chats)
+    nodes = {node.node_id: node for node in trie.nodes.collect()}
+    links = [(node, nodes[node.parent_id]) for node in nodes.values() if node.depth]
+    assert all((node.parent_conv_id, node.depth - 1) == (parent.conv_id, parent.depth) for node, parent in links)
+
+
+def test_one_conversation_with_a_third_of_all_turns_spreads_over_the_shards(spark):
+    columns = "IF(id < 30000, 0, id div 10) AS conv_id", "id AS turn", "'user' AS role", "'ab' AS text"
+    with recording(tries, "_splitters") as splitters:
+        nodes = prefix_trie(spark.range(90_000).selectExpr(*columns), shards=12).nodes
+    assert sum(not path.startswith(tries._ROOT) for path, _ in splitters[-1]) >= 1
+    totals = "count(DISTINCT depth)", "count(*)", "sum(n_children)", "sum(n_leaves)", "max(saved_tokens)"
+    assert_rows(nodes.selectExpr(*totals), [(30_001, 30_001, 30_000, 30_001, 6000 * 10 * 2)])
+
+
 def test_copies_of_one_conversation_spread_over_the_shards(spark):
     trie = trie_of(spark, dict.fromkeys(range(2000), GREETING), shards=10)
     runs = sorted(ids for _, ids in rows_of(trie.endings))
