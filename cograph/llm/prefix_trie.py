@@ -90,7 +90,8 @@ def prefix_trie(
     rows are each a turn, and a row without a ``conv_id`` belongs to no conversation. Other columns are ignored.
     Without conversations there is not even a root. A conversation may have any number of turns.
     """
-    short, long = split_by_group_size(_steps(turns, cost), "conv_id", _TURNS_PER_BAND - 1)
+    steps = materialize(_steps(turns, cost))
+    short, long = split_by_group_size(steps, "conv_id", _TURNS_PER_BAND - 1)
     bands = None if long is None else _bands(long)
     if conversations is not None:
         listed = conversations.select(F.col("conv_id").cast("long")).where("conv_id IS NOT NULL")
@@ -98,10 +99,9 @@ def prefix_trie(
         short = short.unionByName(listed, allowMissingColumns=True)
     paths = _packed(short.withColumn("top", F.lit(0).cast("long"))).withColumn("root", F.lit(_ROOT))
     paths = paths.withColumn("below", F.lit(None).cast("struct<n_leaves: long, saved_tokens: long>"))
-    if bands is None:
-        return _forest(paths, shards)
-    cut = _forest(paths.unionByName(_with_sums_below(bands, shards)), shards)
-    return PrefixTrie(_rejoined(cut.nodes), cut.endings)
+    trie = _forest(paths if bands is None else paths.unionByName(_with_sums_below(bands, shards)), shards)
+    discard(steps)
+    return trie if bands is None else PrefixTrie(_rejoined(trie.nodes), trie.endings)
 
 
 def _forest(paths: DataFrame, shards: int | None) -> PrefixTrie:
