@@ -5,6 +5,8 @@ operators here skip what provably need not be searched, and :mod:`cograph.operat
 edge scores where the rest is still too much.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +34,9 @@ def edge_betweenness(graph: Graph) -> DataFrame:
 
 def component_scores(split: SplitGraph) -> DataFrame:
     """``cluster_id, src, dst, betweenness`` for a graph that is already split into components."""
-    costly = _costly_components(split)
-    if costly is None:
-        return total_scores(search(split, EDGE_LOADS))
-    cheap = total_scores(search(split.without(costly), EDGE_LOADS))
-    return cheap.unionByName(_scores_by_block(split.only(costly)))
+    cheap, costly = _by_cost(split)
+    scores = total_scores(search(cheap, EDGE_LOADS))
+    return scores if costly is None else scores.unionByName(_scores_by_block(costly))
 
 
 def reduced_graph(split: SplitGraph) -> tuple[SplitGraph, DataFrame]:
@@ -44,12 +44,11 @@ def reduced_graph(split: SplitGraph) -> tuple[SplitGraph, DataFrame]:
 
     Edges to search have a ``src_mass`` and a ``dst_mass``: the number of vertices for which each end stands.
     """
-    costly = _costly_components(split)
-    whole = (split if costly is None else split.without(costly)).edges()
-    whole = whole.selectExpr("cluster_id", "src", "dst", "1D AS src_mass", "1D AS dst_mass")
+    cheap, costly = _by_cost(split)
+    whole = cheap.edges().selectExpr("cluster_id", "src", "dst", "1D AS src_mass", "1D AS dst_mass")
     if costly is None:
         return split_parts(whole), whole.selectExpr("src", "dst", "0D AS betweenness").limit(0)
-    blocks, bridge_scores = _cut_into_blocks(split.only(costly))
+    blocks, bridge_scores = _cut_into_blocks(costly)
     return split_parts(whole.unionByName(blocks)), bridge_scores
 
 
@@ -90,11 +89,9 @@ def vertex_betweenness(graph: Graph) -> DataFrame:
 
     Only vertices with an edge have a row.
     """
-    split = split_graph(graph.edges)
-    costly = _costly_components(split)
-    loads = search(split if costly is None else split.without(costly), VERTEX_LOADS)
-    scores = loads.groupBy("id").agg(F.expr("sum(load) / 2 AS betweenness"))
-    return scores if costly is None else scores.unionByName(_vertex_scores_from_edges(split.only(costly)))
+    cheap, costly = _by_cost(split_graph(graph.edges))
+    scores = search(cheap, VERTEX_LOADS).groupBy("id").agg(F.expr("sum(load) / 2 AS betweenness"))
+    return scores if costly is None else scores.unionByName(_vertex_scores_from_edges(costly))
 
 
 def closeness_centrality(graph: Graph) -> DataFrame:
@@ -120,7 +117,7 @@ def distance_counts(split: SplitGraph) -> DataFrame:
 
     A leaf sees what its one neighbour sees, one hop farther, so in a costly graph no search starts from it.
     """
-    if _costly_components(split) is None:
+    if _by_cost(split)[1] is None:
         return search(split, DEPTH_COUNTS)
     degrees = arcs(split.edges()).groupBy("id").agg(F.count("*").alias("degree"), F.min("neighbor").alias("root"))
     ends = materialize(degrees.where("degree = 1"))
@@ -134,16 +131,19 @@ def distance_counts(split: SplitGraph) -> DataFrame:
     return union_all([counts, first_hop, onward.where("reached > 0")])
 
 
-def _costly_components(split: SplitGraph) -> DataFrame | None:
-    """The components that it pays to reduce before searching, if there are any.
+def _by_cost(split: SplitGraph) -> tuple[SplitGraph, SplitGraph | None]:
+    """The components that are searched whole, and those that it pays to reduce first, if there are any.
 
     Those are the ones with many vertices, and all that exceed a task, since their blocks may not.
     """
     bound = MAX_WHOLE_VERTICES.of(split.labels.sparkSession)
     costly = split.sizes().where(f"size > {bound}").select("cluster_id")
     if split.large is not None:
-        return materialize(costly.union(split.large.select("cluster_id")).distinct())
-    return None if split.edge_count < bound or costly.isEmpty() else materialize(costly)
+        costly = costly.union(split.large.select("cluster_id")).distinct()
+    elif split.edge_count < bound or costly.isEmpty():
+        return split, None
+    costly, bounded = materialize(costly), replace(split, large=None)
+    return bounded.without(costly), replace(bounded.only(costly), large=split.large)
 
 
 def _scores_by_block(split: SplitGraph) -> DataFrame:

@@ -29,7 +29,7 @@ MAX_BATCH_VISITS = Setting("spark.cograph.search.maxBatchVisits", 500_000_000)
 # The most (vertex, root) combinations that one task holds while the edges of a large component are scored.
 MAX_TILE_CELLS = Setting("spark.cograph.search.maxTileCells", 16_000_000)
 
-# A component with more vertices than this is reduced, into its blocks or at its leaves, before it is searched.
+# A component with more vertices than this, or too many edges for a task, is reduced before it is searched.
 MAX_WHOLE_VERTICES = Setting("spark.cograph.search.maxWholeVertices", 4_000)
 
 # A group with more rows than this is hot: its members are never simply paired in one task.
