@@ -4,6 +4,9 @@ Items are taken in blocks of bounded size. One pass counts the block's terms in
 the corpus statistics. A second pass lays out a few hundred items over just the terms that they use, lays out the
 documents' impacts over the same terms, and lets BLAS multiply the two. Neither texts nor postings are shuffled,
 so a term that every document holds costs no more than any other.
+
+A vocabulary grows far more slowly than its text. While that of all items is within its bound, the blocks share one
+first pass, so the corpus is read once however many items there are.
 """
 
 import math
@@ -11,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from cograph.llm.batches import offsets_of, sliced_udf, value_lengths
 from cograph.llm.columns import text_bytes
 from cograph.llm.sharing import bounded_blocks, sharing
 from cograph.plans.ranking import top_per_group
-from cograph.plans.scratch import materialize, materialize_alone, materialize_measuring
+from cograph.plans.scratch import discard, materialize, materialize_alone, materialize_measuring
 from cograph.plans.shapes import no_rows, union_all
 
 # Weights are in thousandths and impacts in millionths; no impact exceeds one.
@@ -52,12 +56,13 @@ class Bm25:
 
 @dataclass(frozen=True)
 class Tiling:
-    """The text in one block of items, and the sides of a tile. They change how work is split, never a result."""
+    """The bounds on a block of items, a tile and a vocabulary. They change how work is split, never a result."""
 
     block_bytes: int = 4 << 20
     items: int = 256
     terms: int = 4096
     documents: int = 512
+    vocabulary_bytes: int = 16 << 20
 
 
 def search_documents(
@@ -81,7 +86,12 @@ def search_documents(
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("bytes"))
     asked = items.select(F.col("item_id").cast("long"), text_bytes().alias("bytes")).distinct()
     blocks = bounded_blocks(asked, F.length("bytes") + _ITEM_OVERHEAD_BYTES, tiling.block_bytes)
-    found = [materialize_alone(spark, partial(_search_block, texts, block, k, bm25, tiling)) for block in blocks]
+    first = list(islice(blocks, 2))
+    index = _common_index(texts, asked, tiling.vocabulary_bytes) if len(first) > 1 else None
+    search = partial(_search_block, texts, index, k, bm25, tiling)
+    found = [materialize_alone(spark, partial(search, block)) for block in chain(first, blocks)]
+    if index is not None:
+        discard(index.counted)
     return union_all(found or [no_rows(spark, _RESULT)])
 
 
@@ -182,43 +192,77 @@ class _Ranker:
         return best_rows, best_scores
 
 
-def _search_block(texts: DataFrame, block: pa.Table, k: int, bm25: Bm25, tiling: Tiling) -> DataFrame:
-    spark, item_texts = texts.sparkSession, block["bytes"].combine_chunks()
-    terms = dict.fromkeys(term for text in item_texts.to_pylist() for term in _terms(text))
-    vocabulary = {term: number for number, term in enumerate(terms)}
-    with sharing(spark, vocabulary) as shared:
-        counts = sliced_udf(lambda some: _count_terms(some, shared.value), _COUNTED, F.col("bytes"))
-        counted, corpus = materialize_measuring(
-            texts.select("doc_id", counts.alias("counted")).select("doc_id", "counted.*"),
-            documents=F.count_if(F.col("length") > 0),
-            total_length=F.zeroifnull(F.sum("length")),
-        )
-    weights = _item_weights(_count_terms(item_texts, vocabulary), counted, len(vocabulary), corpus["documents"])
-    ranker = _Ranker(block["item_id"].combine_chunks(), weights, **corpus, k=k, bm25=bm25, tiling=tiling)
-    with sharing(spark, ranker) as shared:
-        matches = counted.where("size(terms) > 0").mapInArrow(lambda batches: shared.value.matches(batches), _MATCH)
-        best = top_per_group(matches, ["item"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
-        return materialize(best.select("item_id", F.col("rank").cast("int"), "doc_id", "score"))
+@dataclass(frozen=True)
+class _Index:
+    """A bounded ``vocabulary``, ``counted`` in every document. A term that no document holds has a weight of 0."""
 
+    vocabulary: dict[bytes, int]
+    counted: DataFrame
+    weights: np.ndarray
+    documents: int
+    total_length: int
 
-def _item_weights(items: pa.StructArray, counted: DataFrame, vocabulary_size: int, documents: int) -> _TermRows:
-    """Each item's terms with their weights times their repeats. A term that no document holds gets no column."""
-    holders = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    of_term = np.zeros(vocabulary_size, np.int64)
-    of_term[holders["term"].to_numpy()] = [
-        math.floor(_WEIGHT_SCALE * math.log((2 * documents + 2) / (2 * df + 1))) for df in holders["count"].to_pylist()
-    ]
-    terms, repeats = items.field("terms"), items.field("counts").flatten().to_numpy()
-    weights = of_term[terms.flatten().to_numpy()] * repeats
-    if int(weights.sum()) * _IMPACT_SCALE > np.iinfo(np.int64).max:
-        raise OverflowError("an item has so many terms that its scores may not fit a long")
-    return _TermRows.of(terms, weights)
+    @classmethod
+    def of(cls, texts: DataFrame, terms: Iterable[bytes]) -> "_Index":
+        vocabulary = {term: number for number, term in enumerate(dict.fromkeys(terms))}
+        with sharing(texts.sparkSession, vocabulary) as shared:
+            counts = sliced_udf(lambda some: _count_terms(some, shared.value), _COUNTED, F.col("bytes"))
+            counted, corpus = materialize_measuring(
+                texts.select("doc_id", counts.alias("counted")).select("doc_id", "counted.*"),
+                documents=F.count_if(F.col("length") > 0),
+                total_length=F.zeroifnull(F.sum("length")),
+            )
+        holders = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+        weights = np.zeros(len(vocabulary), np.int64)
+        weights[holders["term"].to_numpy()] = [
+            math.floor(_WEIGHT_SCALE * math.log((2 * corpus["documents"] + 2) / (2 * df + 1)))
+            for df in holders["count"].to_pylist()
+        ]
+        return cls(vocabulary, counted, weights, **corpus)
+
+    def item_weights(self, texts: pa.Array) -> _TermRows:
+        """Each item's terms with their weights times their repeats."""
+        items = _count_terms(texts, self.vocabulary)
+        terms, repeats = items.field("terms"), items.field("counts").flatten().to_numpy()
+        rows = _TermRows.of(terms, self.weights[terms.flatten().to_numpy()] * repeats)
+        if int(np.diff(offsets_of(rows.values)[rows.offsets]).max()) * _IMPACT_SCALE > np.iinfo(np.int64).max:
+            raise OverflowError("an item has so many terms that its scores may not fit a long")
+        return rows
+
+
+def _common_index(texts: DataFrame, items: DataFrame, most_bytes: int) -> _Index | None:
+    """One index for all items, unless their distinct terms take more than ``most_bytes``."""
+    listed = items.select(sliced_udf(_distinct_terms, "array<binary>", F.col("bytes")).alias("terms"))
+    terms, size = materialize_measuring(
+        listed.select(F.explode("terms").alias("term")).distinct(),
+        total=F.zeroifnull(F.sum(F.length("term") + _ITEM_OVERHEAD_BYTES)),
+    )
+    index = _Index.of(texts, terms.toArrow()["term"].to_pylist()) if size["total"] <= most_bytes else None
+    discard(terms)
+    return index
+
+
+def _search_block(
+    texts: DataFrame, index: _Index | None, k: int, bm25: Bm25, tiling: Tiling, block: pa.Table
+) -> DataFrame:
+    item_ids, item_texts = (block[name].combine_chunks() for name in ("item_id", "bytes"))
+    index = index or _Index.of(texts, chain.from_iterable(map(_terms, item_texts.to_pylist())))
+    ranker = _Ranker(item_ids, index.item_weights(item_texts), index.documents, index.total_length, k, bm25, tiling)
+    with sharing(texts.sparkSession, ranker) as shared:
+        holders = index.counted.where("size(terms) > 0")
+        matches = holders.mapInArrow(lambda batches: shared.value.matches(batches), _MATCH)
+        best = top_per_group(matches, ["item"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
+        return materialize(best.select("item_id", F.col("rank").cast("int"), "doc_id", "score"))
 
 
 def _terms(text: bytes) -> list[bytes]:
     return text.translate(_TERM_BYTES).split()
 
 
+def _distinct_terms(texts: pa.Array) -> pa.ListArray:
+    return pa.array([list(set(_terms(text))) for text in texts.to_pylist()], pa.list_(pa.binary()))
+
+
 def _count_terms(texts: pa.Array, vocabulary: dict[bytes, int]) -> pa.StructArray:
     """Each text's ``length`` in terms, and the numbers and ``counts`` of those ``terms`` that the vocabulary has."""
     lengths, terms, counts = [], [], []

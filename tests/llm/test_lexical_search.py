@@ -1,10 +1,12 @@
 """Ranked lexical search, against scores added up term by term. All texts are made up."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cograph.llm import queries
+from cograph.llm import lexical_search, queries
 from cograph.llm.lexical_search import Bm25, Tiling, exact_product, search_documents, top_columns
 from cograph.llm.sharing import bounded_blocks
 from tests.llm import brute_force
@@ -45,6 +47,18 @@ def test_any_tiling_is_exact_when_a_third_of_the_documents_tie(spark, tiling):
     assert_rows(found, brute_force.best_matches(docs, items, 7, 12, 40))
 
 
+@pytest.mark.parametrize("vocabulary_bytes", [Tiling().vocabulary_bytes, 100])
+def test_blocks_share_one_pass_over_the_texts_while_their_vocabulary_is_bounded(spark, monkeypatch, vocabulary_bytes):
+    passes = Mock(wraps=lexical_search._Index.of)
+    monkeypatch.setattr(lexical_search._Index, "of", passes)
+    docs = [(seed, prose(seed, 30)) for seed in range(40)]
+    items = [*((seed, prose(seed, 6)) for seed in range(8)), (8, None), (9, "absent")]
+    tiling = Tiling(block_bytes=250, vocabulary_bytes=vocabulary_bytes)
+    found = search_documents(documents(spark, docs), items_of(spark, items), tiling=tiling)
+    assert_rows(found, brute_force.best_matches(docs, items, 10))
+    assert (passes.call_count == 1) == (vocabulary_bytes > 100)
+
+
 def test_odd_documents_and_items(spark):
     docs = [*odd_rows(), (None, prose(2, 80))]
     items = [*odd_rows(), (50, "GRÖßE größe istanbul"), (51, "absent"), (52, "b " * 1_000_000)]
