@@ -20,19 +20,23 @@ _CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 _OTHER_CODECS = (".deflate", ".gzip", ".lz4", ".lzo", ".snappy", ".zstd")
 
 
-def marked_files(files: DataFrame) -> DataFrame:
+def marked_files(files: DataFrame, path: str | None = None) -> DataFrame:
     """A scratch table of those distinct ``file_name`` URIs whose content, once decompressed, starts with a mark.
 
     Executors read three bytes of each file through Arrow. Files in a store or a compression that only Spark can
-    open are read once more by Spark, to their end.
+    open are read once more by Spark, to their end. It finds them again under ``path``, so their names stay on the
+    executors. Leave that out only for a bounded list, such as one batch of a stream.
     """
     probed = files.select("file_name", _starts_with_mark(F.col("file_name")).alias("is_marked"))
     probed = probed.where("is_marked IS NOT false")
     probed, found = materialize_measuring(probed, closed=F.count_if(F.isnull("is_marked")))
     if not found["closed"]:
         return probed
-    closed = probed.where("is_marked IS NULL").toArrow()["file_name"].to_pylist()
-    return materialize(probed.union(_read_openings(files.sparkSession, closed)).where("is_marked"))
+    closed = probed.where("is_marked IS NULL")
+    codecs = [codec for (codec,) in closed.select(_codec(F.col("file_name"))).distinct().collect()]
+    paths = [path] if path else [_as_pattern(row.file_name) for row in closed.collect()]
+    reread = _read_openings(files.sparkSession, paths, codecs).join(closed, "file_name", "left_semi")
+    return materialize(probed.union(reread).where("is_marked"))
 
 
 def with_leading_marks(lines: DataFrame, marked: DataFrame) -> DataFrame:
@@ -77,11 +81,20 @@ def _starts_with_mark(uri: Column) -> Column:
     return F.arrow_udf(probe, "boolean").asNondeterministic()(uri)
 
 
-def _read_openings(spark: SparkSession, uris: list[str]) -> DataFrame:
+def _codec(uri: Column) -> Column:
+    """The extension by which Spark decompresses a file, or else the empty string."""
+    return F.regexp_extract(F.lower(uri), f"({'|'.join(map(re.escape, [*_CODECS, *_OTHER_CODECS]))})$", 1)
+
+
+def _as_pattern(uri: str) -> str:
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri))
+
+
+def _read_openings(spark: SparkSession, paths: list[str], codecs: list[str]) -> DataFrame:
     """``file_name, is_marked``. Read as Latin-1, a mark is three letters, and the separator and quote never occur."""
     options = {"encoding": "ISO-8859-1", "multiLine": True, "sep": MARK, "quote": "\N{REPLACEMENT CHARACTER}"}
-    paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
-    lines = spark.read.csv(paths, "line string", **options).select(
+    text = spark.read.csv(paths, "line string", recursiveFileLookup=True, **options)
+    lines = text.where(_codec(F.col("_metadata.file_path")).isin(codecs)).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("line").startswith(MARK.encode().decode("latin-1")).alias("is_marked"),
         F.monotonically_increasing_id().alias("number"),

@@ -38,7 +38,8 @@ def read_interactions(spark: SparkSession, path: str, quarantine: str | None = N
     """
     # This source lists the files for the executors, and opens none unless their content is selected.
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr("_metadata.file_path AS file_name")
-    interactions, malformed = parse_lines(in_reading_order(placed_lines(_scan(spark, path))), marked_files(files))
+    lines = in_reading_order(placed_lines(_scan(spark, path)))
+    interactions, malformed = parse_lines(lines, marked_files(files, path))
     if quarantine is not None:
         malformed.write.parquet(quarantine)
     elif bad := malformed.first():
@@ -79,7 +80,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", "split", (so_far - F.col("last")).alias("shift"))
         .withColumn("name", name_inside(spark, path, F.col("file_name")))
     )
-    numbered = with_leading_marks(lines, marked_files(shifts.where("split = 0"))).join(shifts, ["file_name", "split"])
+    marked = marked_files(shifts.where("split = 0"), path)
+    numbered = with_leading_marks(lines, marked).join(shifts, ["file_name", "split"])
     return numbered.selectExpr("name AS file_name", "number + shift AS line_no", "line")
 
 

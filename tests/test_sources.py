@@ -99,6 +99,28 @@ def test_executors_probe_the_files_and_only_a_marked_one_has_its_lines_copied(sp
     assert_rows(stored.select("doubtful.line").dropna(), [("77,1",), ("78,1",)])
 
 
+def test_the_names_of_files_that_only_spark_can_open_are_not_collected(spark, tmp_path, monkeypatch):
+    folder, mark = tmp_path / "in" / "late", "\N{BYTE ORDER MARK}"
+    folder.mkdir(parents=True)
+    for number in range(12):
+        (folder / f"{number}.deflate").write_bytes(zlib.compress(f"{mark * (number % 2)}{number},1".encode()))
+    (folder / "plain.csv").write_text(f"{mark}77,1\n78,1")
+    sizes, collect = [], type(spark.range(0)).collect
+
+    def count_and_collect(rows):
+        sizes.append(rows.count())
+        return collect(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "collect", count_and_collect)
+        patch.setattr(type(spark.range(0)), "toArrow", None)
+        found = read_interactions(spark, str(folder.parent), str(tmp_path / "bad"))
+    assert sizes == [1]
+    assert_rows(found, [(number, 1) for number in [*range(0, 12, 2), 78]])
+    rejected = spark.read.parquet(str(tmp_path / "bad")).select("line")
+    assert_rows(rejected, [(f"{mark}{number},1",) for number in [*range(1, 12, 2), 77]])
+
+
 def test_a_file_delivered_again_in_another_folder_is_loaded_once(spark, tmp_path):
     for delivery in ("monday", "on tuesday/late"):
         (tmp_path / delivery / "eu").mkdir(parents=True)
