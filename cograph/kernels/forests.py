@@ -12,6 +12,20 @@ def summarize(summary: Callable[[pa.Table], pa.Table], batches: Iterable[pa.Reco
         yield from summary(pa.Table.from_batches(filled)).to_batches()
 
 
+def summarize_chunks(
+    summary: Callable[[pa.Table], pa.Table], rows: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Apply ``summary`` to a partition of any size, ``rows`` rows at a time."""
+    chunk, room = [], rows
+    for batch in batches:
+        while batch.num_rows >= room:
+            yield from summarize(summary, [*chunk, batch[:room]])
+            chunk, batch, room = [], batch[room:], rows
+        chunk.append(batch)
+        room -= batch.num_rows
+    yield from summarize(summary, chunk)
+
+
 def stars(edges: pa.Table) -> pa.Table:
     """One edge from every vertex to the smallest vertex that it reaches, which may be itself."""
     ids, src, dst = _number_ends(edges)

@@ -8,7 +8,7 @@ from cograph.kernels.cohesion import blocks, cores
 from cograph.plans.contraction import component_labels
 from cograph.plans.messaging import Fanout
 from cograph.plans.salting import salted_join, with_salted_ends
-from cograph.plans.scratch import discard, materialize, materialize_measuring
+from cograph.plans.scratch import discard, materialize, materialize_measuring, row_count
 from cograph.plans.split import SplitGraph, split_graph
 from cograph.plans.trees import rooted_trees, spanning_forest, subtree_extremes
 
@@ -66,7 +66,7 @@ def block_edges(split: SplitGraph) -> DataFrame:
     )
     # An edge lies in the block of either end, except that a block's top belongs to the block above.
     return (
-        with_salted_ends(split.edges().select("src", "dst"), materialize(places), "left")
+        with_salted_ends(split.edges().select("src", "dst"), materialize(places), "left", row_count(members))
         .withColumn("block", F.expr("IF(src_place.top = dst, src_place, dst_place)"))
         .selectExpr(
             *("block.child AS cluster_id", "src", "dst"),
@@ -128,7 +128,7 @@ def _blocks_by_joins(edges: DataFrame) -> DataFrame:
         .join(trees.where("id = parent").selectExpr("cluster_id", "below AS size"), "cluster_id")
         .select("block", "highest.*", "size", "is_bridge")
     )
-    return salted_join(members.select("block", "id"), found, "block").drop("block")
+    return salted_join(members.select("block", "id"), found, "block", table_rows=row_count(members)).drop("block")
 
 
 def _cycle_ties(edges: DataFrame, trees: DataFrame) -> DataFrame:
@@ -137,7 +137,8 @@ def _cycle_ties(edges: DataFrame, trees: DataFrame) -> DataFrame:
     An edge between two separate subtrees ties their tops. A vertex is tied to its parent if an edge leads from its
     own subtree out of the parent's.
     """
-    ends = with_salted_ends(edges.select("cluster_id", "src", "dst"), trees.select("id", "first", "stop"))
+    places = trees.select("id", "first", "stop")
+    ends = with_salted_ends(edges.select("cluster_id", "src", "dst"), places, table_rows=row_count(trees))
     across = ends.where("src_stop <= dst_first OR dst_stop <= src_first")
     seen = ends.selectExpr("cluster_id", "stack(2, src_first, dst_first, dst_first, src_first) AS (first, value)")
     escaping = subtree_extremes(trees, seen).where("low < up_first OR high >= up_stop")

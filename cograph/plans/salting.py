@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cograph.graph import arcs
 from cograph.plans.scratch import materialize, materialize_measuring, row_count
 from cograph.plans.shapes import most_tasks, with_ends
-from cograph.settings import HOT_GROUP_ROWS
+from cograph.settings import HOT_GROUP_ROWS, MAX_BROADCAST_ROWS
 
 _SLOTS_PER_TASK = 16
 
@@ -63,14 +63,21 @@ class HotKeys:
         return F.pmod(F.xxhash64(key), F.lit(self._slots))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """One :meth:`HotKeys.join`. The keys of ``rows`` are read twice, so write them first if they are costly."""
-    return HotKeys(rows, key).join(rows, table, key, how)
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", table_rows: float = math.inf
+) -> DataFrame:
+    """One :meth:`HotKeys.join`. The keys of ``rows`` are read twice, so write them first if they are costly.
+
+    ``table_rows`` is a proven bound on the rows of a narrow ``table``. If it is low, the table is broadcast instead.
+    """
+    return _joiner(rows, key, table_rows)(rows, table, key, how)
 
 
-def with_salted_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
+def with_salted_ends(
+    edges: DataFrame, vertices: DataFrame, how: str = "inner", table_rows: float = math.inf
+) -> DataFrame:
     """:func:`~cograph.plans.shapes.with_ends`, with the edges of a hub dealt out to several tasks."""
-    return with_ends(edges, vertices, how, HotKeys(arcs(edges), "id").join)
+    return with_ends(edges, vertices, how, _joiner(arcs(edges), "id", table_rows))
 
 
 def split_by_group_size(rows: DataFrame, key: str, bound: int) -> tuple[DataFrame, DataFrame | None]:
@@ -80,3 +87,9 @@ def split_by_group_size(rows: DataFrame, key: str, bound: int) -> tuple[DataFram
         return rows, None
     marked = salted_join(rows, large, key, "left")
     return marked.where("_is_large IS NULL").select(rows.columns), marked.where("_is_large").select(rows.columns)
+
+
+def _joiner(rows: DataFrame, key: str, table_rows: float) -> Callable[..., DataFrame]:
+    if table_rows > MAX_BROADCAST_ROWS.of(rows.sparkSession):
+        return HotKeys(rows, key).join
+    return lambda side, table, *condition: side.join(F.broadcast(table), *condition)

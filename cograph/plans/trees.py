@@ -3,12 +3,15 @@
 No step walks a tree level by level. Each takes a number of passes that is at most logarithmic in the vertices.
 """
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.graph import arcs
 from cograph.kernels.cohesion import subtrees
-from cograph.kernels.forests import heaviest_forest
+from cograph.kernels.forests import heaviest_forest, summarize_chunks
 from cograph.plans.contraction import component_labels, merge_summaries
 from cograph.plans.ranking import with_group_rank
 from cograph.plans.salting import salted_join
@@ -27,7 +30,7 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
 
     While the edges exceed a task, every tree takes its best outgoing edge and the trees are contracted (Borůvka, 1926).
     """
-    remaining, forest = materialize(edges.selectExpr("src", "dst", "weight", "src AS src_tree", "dst AS dst_tree")), []
+    remaining, forest = _thinned(edges.selectExpr("src", "dst", "weight", "src AS src_tree", "dst AS dst_tree")), []
     while row_count(remaining) > MAX_TASK_EDGES.of(edges.sparkSession):
         per_tree = remaining.withColumn("tree", F.expr("stack(2, src_tree, dst_tree)"))
         forest.append(materialize(_best_per(per_tree, "tree").distinct()))
@@ -59,12 +62,13 @@ def subtree_extremes(trees: DataFrame, values: DataFrame) -> DataFrame:
     of each length. Subtrees without a value have no row.
     """
     extremes = F.min("low").alias("low"), F.max("high").alias("high")
+    most_bits = row_count(trees).bit_length()
     ranges = (
         values.groupBy("cluster_id", "first")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
         # Neighbouring places in one task share their ranges, which then shrink before they are shuffled.
         .repartition("cluster_id", F.shiftright("first", _STRETCH_BITS))
-        .selectExpr("*", f"explode(sequence(0, {row_count(trees).bit_length()})) AS bits")
+        .selectExpr("*", f"explode(sequence(0, {most_bits})) AS bits")
         .groupBy(F.expr("(cluster_id, bits, first >> bits AS number)").alias("range"))
         .agg(*extremes)
     )
@@ -76,7 +80,17 @@ def subtree_extremes(trees: DataFrame, values: DataFrame) -> DataFrame:
         .where("odd = 1")
         .selectExpr(*trees.columns, "(cluster_id, bits, number) AS range")
     )
-    return salted_join(needed, ranges, "range").groupBy(*trees.columns).agg(*extremes)
+    covered = salted_join(needed, ranges, "range", table_rows=row_count(trees) * (most_bits + 1))
+    return covered.groupBy(*trees.columns).agg(*extremes)
+
+
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Drop the edges that close a cycle within one task's chunk, which needs no shuffle (Lattanzi et al., 2011)."""
+    edges, bound = materialize(edges), MAX_TASK_EDGES.of(edges.sparkSession)
+    if row_count(edges) <= bound:
+        return edges
+    chunks = edges.coalesce(math.ceil(row_count(edges) / bound))
+    return materialize(chunks.mapInArrow(partial(summarize_chunks, heaviest_forest, bound), edges.schema))
 
 
 def _best_per(edges: DataFrame, *keys: str) -> DataFrame:

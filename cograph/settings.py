@@ -35,5 +35,8 @@ MAX_WHOLE_VERTICES = Setting("spark.cograph.search.maxWholeVertices", 4_000)
 # A group with more rows than this is hot: its members are never simply paired in one task.
 HOT_GROUP_ROWS = Setting("spark.cograph.pairs.hotGroupRows", 256)
 
+# The most narrow rows of a table that is broadcast, which spares counting the hot keys of a join with it.
+MAX_BROADCAST_ROWS = Setting("spark.cograph.join.maxBroadcastRows", 100_000)
+
 # The number of buckets of a stored table, fixed at its first write. Aim at a few gigabytes for each.
 TABLE_BUCKETS = Setting("spark.cograph.table.buckets", 8)

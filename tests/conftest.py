@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cograph.session import build_session, session_settings
-from cograph.settings import HOT_GROUP_ROWS, MAX_TASK_EDGES
+from cograph.settings import HOT_GROUP_ROWS, MAX_BROADCAST_ROWS, MAX_TASK_EDGES
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +39,7 @@ def small_dir():
 @pytest.fixture
 def tight_bounds(spark):
     """Bounds so low that a graph of a dozen edges is large and a group of four rows is hot."""
-    with session_settings(spark, {MAX_TASK_EDGES.key: 8, HOT_GROUP_ROWS.key: 3}):
+    with session_settings(spark, {MAX_TASK_EDGES.key: 8, HOT_GROUP_ROWS.key: 3, MAX_BROADCAST_ROWS.key: 3}):
         yield
 
 

@@ -80,6 +80,22 @@ def test_heaviest_forest(edges, rng):
     assert {row[:2]: row[2] for row in tuples(forests.heaviest_forest(table))} == brute_force.heaviest_forest(weights)
 
 
+@many
+@given(edge_lists, st.integers(1, 12), st.integers(1, 12))
+def test_forests_of_bounded_chunks_hold_the_heaviest_forest(edges, chunk_rows, batch_rows):
+    weights, sizes = {edge: sum(edge) % 3 for edge in edges}, []
+    src, dst, weight = np.array(flat(weights)).T
+    table = pa.table({"src": src, "dst": dst, "weight": weight, "src_tree": src, "dst_tree": dst})
+
+    def forest_of(chunk):
+        sizes.append(chunk.num_rows)
+        return forests.heaviest_forest(chunk)
+
+    kept = pa.Table.from_batches(forests.summarize_chunks(forest_of, chunk_rows, table.to_batches(batch_rows)))
+    assert sum(sizes) == len(edges) and max(sizes) <= chunk_rows
+    assert {row[:2]: row[2] for row in tuples(forests.heaviest_forest(kept))} == brute_force.heaviest_forest(weights)
+
+
 @many
 @given(connected_graphs())
 def test_cores_and_bridges(edges):

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cograph.operators import influence
-from cograph.plans import contraction
-from cograph.plans.salting import HotKeys, with_salted_ends
+from cograph.plans import contraction, scratch
+from cograph.plans.salting import HotKeys, salted_join, with_salted_ends
 from cograph.session import session_settings
-from cograph.settings import MAX_TASK_EDGES
+from cograph.settings import MAX_BROADCAST_ROWS, MAX_TASK_EDGES
 from tests.support import assert_rows, at, recording, rows_of
 
 
@@ -34,6 +34,14 @@ def test_one_count_serves_joins_of_fewer_rows_with_several_matches(spark):
     assert_rows(joined, [(n % 3, n, value) for n in range(0, 3000, 2) for value in [(0, 2), (1, 3), (None,)][n % 3]])
 
 
+@pytest.mark.parametrize(("bound", "counts"), [(3, 0), (2, 1)])
+def test_hot_keys_are_counted_only_if_the_table_may_be_too_large_to_broadcast(spark, bound, counts):
+    rows, table = spark.range(900).selectExpr("id % 3 AS key", "id"), spark.range(3).selectExpr("id AS key", "-id AS x")
+    with session_settings(spark, {MAX_BROADCAST_ROWS.key: bound}), recording(scratch, "_write") as tables:
+        assert_rows(salted_join(rows, table, "key", table_rows=3), [(n % 3, n, -(n % 3)) for n in range(900)])
+    assert len(tables) == counts
+
+
 def test_contraction_splits_a_hub(spark):
     star = spark.range(1, 2001, numPartitions=4).selectExpr("id AS src", "0L AS dst")
     with session_settings(spark, {MAX_TASK_EDGES.key: 1999}), recording(contraction, "with_salted_ends") as salted:
