@@ -18,17 +18,21 @@ TOO_MANY_PATHS = "a count of shortest paths exceeds the range of a double, so cr
 
 
 class _Search:
-    """Breadth-first search from several roots. Root number r sees vertex v as cell ``r * size + v``."""
+    """Breadth-first search from several roots. Root number r sees vertex v as cell ``r * size + v``.
 
-    def __init__(self, graph: Adjacency, roots: np.ndarray):
+    A vertex may stand for several ``copies``. Then ``paths`` end at one of them, and ``passing`` ones go through any.
+    """
+
+    def __init__(self, graph: Adjacency, roots: np.ndarray, copies: np.ndarray | None = None):
         self.graph, self.roots = graph, roots
         cells = len(roots) * graph.size
         self.depth, self.paths = np.zeros(cells, np.int64), np.zeros(cells)
+        self.passing = self.paths if copies is None else np.zeros(cells)
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         unseen, entered_by = np.ones(cells, bool), np.empty(cells, np.int64)
         step_back = graph.tail - graph.head
         frontier = np.arange(len(roots)) * graph.size + roots
-        self.paths[frontier] = 1.0
+        self.paths[frontier] = self.passing[frontier] = 1.0
         while cells := cells - len(frontier):
             unseen[frontier] = False
             vertex = frontier % graph.size
@@ -37,18 +41,20 @@ class _Search:
             onward = np.flatnonzero(unseen[child])
             arc, child = arc[onward], child[onward]
             parent = child + step_back[arc]
-            np.add.at(self.paths, child, self.paths[parent])
+            np.add.at(self.paths, child, self.passing[parent])
             self.levels.append((parent, child, arc))
             entered_by[child] = arc
             frontier = child[entered_by[child] == arc]
             self.depth[frontier] = len(self.levels)
+            if copies is not None:
+                self.passing[frontier] = self.paths[frontier] * copies[frontier % graph.size]
 
     def credits(self, weight: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Pass each cell's ``weight`` on to its parents, deepest first, yielding the credit of each arc."""
         if np.isinf(self.paths.max()):
             raise OverflowError(TOO_MANY_PATHS)
         for parent, child, arc in reversed(self.levels):
-            credit = weight[child] * (self.paths[parent] / self.paths[child])
+            credit = weight[child] * (self.passing[parent] / self.paths[child])
             np.add.at(weight, parent, credit)
             yield parent, child, arc, credit
 
@@ -70,8 +76,9 @@ def _searches(graph: Adjacency, piece: Piece) -> Iterator[_Search]:
     roots = graph.numbers(np.unique(piece["root"])) if "root" in piece else np.arange(graph.size)
     roots = roots[piece["slice"] :: piece["slices"]]
     group = max(1, _ARCS_PER_GROUP // len(graph.head))
+    copies = graph.per_vertex(piece["src_copies"], piece["dst_copies"]) if "src_copies" in piece else None
     for first in range(0, len(roots), group):
-        yield _Search(graph, roots[first : first + group])
+        yield _Search(graph, roots[first : first + group], copies)
 
 
 def _graph(piece: Piece) -> Adjacency:

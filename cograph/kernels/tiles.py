@@ -23,6 +23,7 @@ def forward(width: int, depth: int, rows: pa.Table) -> pa.Table:
     own_frontier = frontier.filter(pc.is_in(frontier["node"], vertices["node"]))
     own = pa.concat_tables([_level(rows, _NO_DEPTH, depth - 1), own_frontier])
     paths = _gather(width, vertices, frontier)
+    paths *= vertices["copies"].to_numpy()[:, None]
     paths[_matrix(width, vertices["node"], _level(own, depth - 1, depth)) > 0] = 0
     return _with_level(own, vertices, paths, depth + 1)
 
@@ -45,6 +46,7 @@ def backward(width: int, scaled: bool, depth: int, rows: pa.Table) -> pa.Table:
     weight = _matrix(width, parts, _level(rows, ROOT_MASSES))[pc.index_in(vertices["cluster_id"], parts).to_numpy()]
     weight *= vertices["mass"].to_numpy()[:, None] * ((depth > 1) / max(depth - 1, 1) if scaled else 1)
     per_path = (per_path + np.divide(weight, paths, out=weight, where=paths > 0)) * (paths > 0)
+    per_path *= vertices["copies"].to_numpy()[:, None]
     for name, values in sums.items():
         lists = pa.ListArray.from_arrays(vertices[name].combine_chunks().offsets, values)
         vertices = vertices.set_column(vertices.column_names.index(name), name, lists)

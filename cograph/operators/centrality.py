@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cograph.functions.ordering import SCORE_DECIMALS, removal_order
 from cograph.graph import Graph, arcs
 from cograph.operators.cohesion import block_edges
+from cograph.operators.twins import find_twins
 from cograph.plans.ranking import with_rank
 from cograph.plans.scratch import materialize, materialize_measuring
 from cograph.plans.search import DEPTH_COUNTS, EDGE_LOADS, VERTEX_LOADS, search
@@ -148,10 +149,19 @@ def _by_cost(split: SplitGraph) -> tuple[SplitGraph, SplitGraph | None]:
 
 def _scores_by_block(split: SplitGraph) -> DataFrame:
     blocks, bridge_scores = _cut_into_blocks(split)
-    scores = total_scores(search(split_parts(blocks), EDGE_LOADS)).drop("cluster_id").unionByName(bridge_scores)
+    scores = _block_scores(split_parts(blocks)).drop("cluster_id").unionByName(bridge_scores)
     return materialize(scores).join(split.labels.toDF("src", "cluster_id"), "src")
 
 
+def _block_scores(blocks: SplitGraph) -> DataFrame:
+    """A block that still exceeds a task has its twins merged first."""
+    twins = None if blocks.large is None else find_twins(blocks.large)
+    if twins is None:
+        return total_scores(search(blocks, EDGE_LOADS))
+    merged = total_scores(search(split_parts(twins.merged_edges()), EDGE_LOADS))
+    return total_scores(search(replace(blocks, large=None), EDGE_LOADS)).unionByName(twins.shared_out(merged))
+
+
 def _cut_into_blocks(split: SplitGraph) -> tuple[DataFrame, DataFrame]:
     """The edges on cycles, by block and with their masses, and the scores of the bridges (Puzis et al., 2012).
 

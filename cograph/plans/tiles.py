@@ -27,7 +27,7 @@ from cograph.settings import MAX_TASK_EDGES, MAX_TILE_CELLS
 
 _ROW = """batch int, shards array<int>, node long, cluster_id long, is_hub boolean,
     depth int, roots array<int>, values array<double>,
-    mass double, readers array<int>, sources array<long>, load array<double>, squares array<double>"""
+    mass double, copies double, readers array<int>, sources array<long>, load array<double>, squares array<double>"""
 _SLOT = ["cluster_id", "batch", "slot"]
 
 # With fewer roots in a batch, moving the arcs would cost more than the search along them.
@@ -41,6 +41,7 @@ def tiled_edge_loads(edges: DataFrame, requests: DataFrame, scaled: bool = False
     """Partial sums ``cluster_id, src, dst, load`` of the credit from one or more ``cluster_id, root`` requests.
 
     A vertex may lie in several parts, and stands for as many as its ``src_mass`` or ``dst_mass`` says, if there is one.
+    A path through it counts ``src_copies`` or ``dst_copies`` times, if these are given.
     If ``scaled``, credit grows from 0 to 1 along each path, and the sums of its ``squares`` are returned too.
     """
     search, sums = _TiledSearch(edges, requests), ["load", "squares"] if scaled else ["load"]
@@ -60,11 +61,13 @@ class _TiledSearch:
     def __init__(self, edges: DataFrame, requests: DataFrame):
         spark = edges.sparkSession
         self._cores, self._row = spark.sparkContext.defaultParallelism, StructType.fromDDL(_ROW)
-        if "src_mass" not in edges.columns:
-            edges = edges.selectExpr("*", "1D AS src_mass", "1D AS dst_mass")
-        ends = edges.selectExpr("cluster_id", "stack(2, src, dst, src_mass, dst, src, dst_mass) AS (id, other, mass)")
+        weights = ("src_mass", "dst_mass", "src_copies", "dst_copies")
+        ends = edges.selectExpr("*", *(f"1D AS {name}" for name in weights if name not in edges.columns)).selectExpr(
+            "cluster_id",
+            "stack(2, src, dst, src_mass, src_copies, dst, src, dst_mass, dst_copies) AS (id, other, mass, copies)",
+        )
         nodes, size = materialize_measuring(
-            ends.groupBy("cluster_id", "id", "mass")
+            ends.groupBy("cluster_id", "id", "mass", "copies")
             .agg(F.count("*").alias("degree"))
             .join(requests.selectExpr("cluster_id", "root AS id", "true AS is_root"), ["cluster_id", "id"], "left")
             .withColumn("node", F.monotonically_increasing_id()),
@@ -154,16 +157,16 @@ class _TiledSearch:
         return table.selectExpr(*casts).toDF(*self._row.names)
 
     def _placed_arcs(self, ends: DataFrame, nodes: DataFrame, lane_arcs: int) -> DataFrame:
-        """``cluster_id, src, dst, node, source, shard, mass, is_hub``; the arcs into a vertex share its mass."""
+        """``cluster_id, src, dst, node, source, shard, mass, copies, is_hub``; arcs into a vertex share its mass."""
         lane = f"pmod(xxhash64(source), ceil(degree / {lane_arcs}))"
         return (
-            ends.drop("mass")
+            ends.drop("mass", "copies")
             .join(nodes, ["cluster_id", "id"])
             .join(nodes.selectExpr("cluster_id", "id AS other", "node AS source"), ["cluster_id", "other"])
             .selectExpr(
                 *("cluster_id", "least(id, other) AS src", "greatest(id, other) AS dst", "node", "source"),
                 f"int(pmod(xxhash64(node, {lane}), {self._shards})) AS shard",
-                *("mass / degree AS mass", f"degree > {lane_arcs} AS is_hub"),
+                *("mass / degree AS mass", "copies", f"degree > {lane_arcs} AS is_hub"),
             )
         )
 
@@ -171,7 +174,7 @@ class _TiledSearch:
         """A vertex's ``readers`` are the shards with an arc from it or into it."""
         ends = self.arcs.selectExpr("stack(2, node, source) AS node", "shard")
         return (
-            self.arcs.groupBy("cluster_id", "node", "is_hub", "shard")
+            self.arcs.groupBy("cluster_id", "node", "copies", "is_hub", "shard")
             .agg(F.collect_list("source").alias("sources"), F.sum("mass").alias("mass"))
             .join(ends.groupBy("node").agg(F.collect_set("shard").alias("readers")), "node")
             .withColumn("shards", F.array("shard"))
