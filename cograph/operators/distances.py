@@ -9,16 +9,22 @@ from cograph.graph import Graph, arcs
 from cograph.kernels.landmarks import landmarks
 from cograph.operators.crowd import Crowd
 from cograph.operators.overlap import find_overlaps
+from cograph.operators.propagation import label_propagation
 from cograph.operators.structure import degrees
+from cograph.plans.locality import Blocks
 from cograph.plans.messaging import Fanout
 from cograph.plans.ranking import top_per_group
-from cograph.plans.scratch import materialize, materialize_alone, materialize_measuring
+from cograph.plans.salting import salted_join
+from cograph.plans.scratch import discard, materialize, materialize_alone, materialize_bulk, materialize_measuring
 from cograph.plans.shapes import end_values, restrict, union_all, with_ends
 from cograph.plans.split import split_graph
 
 # A union with itself makes a sketch forget its insertion order, on which its estimate would depend.
 _ESTIMATE = "hll_sketch_estimate(hll_union(sketch, sketch))"
 
+# The groups decide only where sketches are merged, so rough ones will do.
+_GROUPING_ITERATIONS = 2
+
 
 def approx_reach(graph: Graph, max_hops: int = 4, precision: int = 10) -> DataFrame:
     """``id, hops, reach``: about how many vertices lie within each number of hops, the vertex included.
@@ -77,22 +83,62 @@ def approx_path_lengths(index: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _reach(edges: DataFrame, crowd: Crowd | None, max_hops: int, precision: int) -> DataFrame:
-    ids, pass_through_crowd = arcs(edges).select("id"), None
+    """Merge sketches block by block. Only hubs and members of the crowd have parts that must be merged again."""
+    ends, pass_through_crowd = arcs(edges).selectExpr("id", "false AS in_crowd"), None
     if crowd is not None:
         members = materialize(restrict(crowd.members, crowd.arcs().selectExpr("id AS profile")))
-        ids = ids.union(members.select("user_id"))
+        ends = ends.union(members.selectExpr("user_id", "true"))
         pass_through_crowd = partial(_through_profiles, members, Fanout(crowd.arcs()))
-    sketches, estimates = materialize(ids.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))), []
-    fanout = Fanout(arcs(edges).union(sketches.select("id", "id")))
-    for hops in range(1, max_hops + 1):
-        heard = fanout.send(sketches).select("neighbor", "sketch")
-        if pass_through_crowd:
-            heard = heard.union(pass_through_crowd(sketches))
-        sketches = materialize(_merged(heard, "neighbor"))
-        estimates.append(sketches.selectExpr("id", f"{hops}L AS hops", f"{_ESTIMATE} AS reach"))
+    ids, total = materialize_measuring(
+        ends.groupBy("id").agg(F.expr("count(*) + 1 AS links"), F.bool_or("in_crowd").alias("in_crowd")),
+        links=F.zeroifnull(F.sum("links")),
+    )
+    blocks = Blocks(edges.sparkSession, total["links"])
+    routes, sketches, tables, estimates = _routes(edges, ids, blocks), None, [], []
+    address = F.first("address", ignorenulls=True).alias("address")
+    with blocks.in_place():
+        for hops in range(1, max_hops + 1):
+            if sketches is None:
+                heard, merged = routes, F.hll_sketch_agg("neighbor", precision)
+            else:
+                copies = blocks.sent(sketches.selectExpr("id AS neighbor", "sketch", "address.blocks"))
+                heard, merged = routes.join(copies.hint("merge"), ["block", "neighbor"]), F.hll_union_agg("sketch")
+            parts = heard.groupBy("block", "id").agg(merged.alias("sketch"), address).drop("block")
+            # The sketches of one group are nearly equal, so they compress well side by side.
+            parts = materialize_bulk(parts.sortWithinPartitions("address.cluster_id"))
+            scattered = parts.where("address.is_whole IS NOT TRUE")
+            if pass_through_crowd:
+                own = ids.where("in_crowd").groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
+                passed = pass_through_crowd(tables[-1] if tables else own).toDF("id", "sketch")
+                scattered = scattered.unionByName(passed, allowMissingColumns=True)
+            gathered = materialize(scattered.groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"), address))
+            discard(*tables)
+            sketches, tables = parts.where("address.is_whole").unionByName(gathered), [parts, gathered]
+            estimates.append(materialize(sketches.selectExpr("id", f"{hops}L AS hops", f"{_ESTIMATE} AS reach")))
     return union_all(estimates).withColumn("reach", F.max("reach").over(Window.partitionBy("id").orderBy("hops")))
 
 
+def _routes(edges: DataFrame, ids: DataFrame, blocks: Blocks) -> DataFrame:
+    """``block, id, neighbor, address``: where each vertex hears each of its neighbours, and itself.
+
+    Only the latter row has an ``address``: the vertex's ``cluster_id``, the ``blocks`` that need its sketch, and
+    whether that sketch ``is_whole`` when it leaves the block.
+    """
+    labels = materialize(label_propagation(Graph(ids.select("id"), edges), _GROUPING_ITERATIONS))
+    members = materialize(ids.join(labels, "id"))
+    homes = materialize(blocks.homes(members))
+    heard = arcs(edges).union(ids.select("id", "id"))
+    heard = salted_join(heard, homes, "id").select(blocks.of_link("neighbor"), "id", "neighbor")
+    heard = materialize_bulk(heard)
+    wanted = heard.groupBy(F.col("neighbor").alias("id")).agg(
+        F.collect_set("block").alias("blocks"), F.expr("max(IF(id = neighbor, block, NULL)) AS block")
+    )
+    address = "(cluster_id, blocks, lanes = 1 AND NOT in_crowd AS is_whole) AS address"
+    own = wanted.hint("merge").join(members, "id").join(homes.hint("merge"), "id")
+    own = own.selectExpr("block", "id", "id AS neighbor", address)
+    return blocks.stored(heard.where("id <> neighbor").unionByName(own, allowMissingColumns=True))
+
+
 def _through_profiles(members: DataFrame, links: Fanout, sketches: DataFrame) -> DataFrame:
     """``user_id, sketch``: for each member, one sketch of everyone in the profiles linked to theirs."""
     of_profiles = _merged(members.withColumnRenamed("user_id", "id").join(sketches, "id"), "profile")
