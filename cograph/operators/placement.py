@@ -3,6 +3,9 @@
 Each product lists its clusters by their weight on it. A short list is read whole. A best seller is in nearly
 every cluster, so only the head of its list is read, and the next weight bounds every cluster not seen yet.
 Users whose best cluster does not beat that bound read on (Fagin, Lotem and Naor, 2003).
+
+A user's best cluster is either on one of their short lists, or the best by their long lists alone. So long lists are
+searched only once for all users with the same best sellers and the same number of products.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +15,12 @@ from cograph.functions.ordering import settled
 from cograph.operators.components import cluster_sizes
 from cograph.operators.holdings import holdings, product_counts
 from cograph.plans.ranking import top_per_group, with_group_rank
-from cograph.plans.salting import HotKeys
-from cograph.plans.scratch import materialize, row_count
-from cograph.plans.shapes import splittable, union_all
+from cograph.plans.salting import HotKeys, salted_join
+from cograph.plans.scratch import materialize, materialize_measuring, row_count
+from cograph.plans.shapes import splittable, spread, union_all
 from cograph.settings import HOT_GROUP_ROWS
 
+_ENTRY = ["product_id", "cluster_id"]
 _FIT_DECIMALS = 9
 _FIRST_DEPTH = 8
 _DEPTH_GROWTH = 16
@@ -34,7 +38,7 @@ def place_lone_users(interactions: DataFrame, assignment: DataFrame) -> DataFram
     lone = materialize(held.join(members, "user_id", "left_anti"))
     twins = _twins(lone)
     baskets = lone.selectExpr("user_id AS id", "product_id").join(twins.where("id = twin").drop("twin"), "id")
-    best = _best_clusters(materialize(baskets), _product_lists(held.join(members, "user_id")))
+    best = _placements(materialize(baskets), _product_lists(held.join(members, "user_id")))
     return twins.join(best.withColumnRenamed("id", "twin"), "twin", "left").select("id", "cluster_id", "fit")
 
 
@@ -56,6 +60,41 @@ def _product_lists(held: DataFrame) -> DataFrame:
     return materialize(with_group_rank(weights, "product_id", [F.desc("weight"), "cluster_id"]))
 
 
+def _placements(baskets: DataFrame, lists: DataFrame) -> DataFrame:
+    """``id, cluster_id, fit`` for the users of ``id, product_id, products`` rows who share a product with a cluster."""
+    is_long = F.col("group_rows") > HOT_GROUP_ROWS.of(lists.sparkSession)
+    baskets, read = materialize_measuring(
+        salted_join(baskets, lists.where("rank = 1").select("product_id", "group_rows"), "product_id"),
+        short_rows=F.zeroifnull(F.sum(F.when(~is_long, F.col("group_rows")))),
+        long_lists=F.count_if(is_long),
+    )
+    size, long_baskets = read["short_rows"], baskets.where(is_long).drop("group_rows")
+    seen = salted_join(baskets.where(~is_long), lists.where(~is_long).drop("group_rows"), "product_id")
+    seen = spread(seen, size, "id").groupBy("id", "products", "cluster_id").agg(F.sum("weight").alias("total"))
+    if read["long_lists"]:
+        wanted = seen.join(long_baskets.select("id", "product_id"), "id", "left")
+        found = spread(wanted, size, *_ENTRY).join(lists.where(is_long), _ENTRY, "left")
+        seen = spread(found, size, "id").groupBy("id", "products", "cluster_id")
+        seen = seen.agg(F.expr("max(total) + coalesce(sum(weight), 0) AS total"))
+    fits = seen.selectExpr("id", "cluster_id", "total / sqrt(products) AS fit")
+    order = [settled("fit", _FIT_DECIMALS).desc(), "cluster_id", F.desc("fit")]
+    if read["long_lists"]:
+        fits = top_per_group(fits, ["id"], order, 1).drop("rank")
+        fits = fits.unionByName(_best_by_profile(long_baskets, materialize(lists.where(is_long))))
+    return materialize(top_per_group(fits, ["id"], order, 1).drop("rank"))
+
+
+def _best_by_profile(baskets: DataFrame, lists: DataFrame) -> DataFrame:
+    """:func:`_best_clusters`, searched once for the users whose rows are alike."""
+    sizes = baskets.select("id", "products").distinct()
+    twins = _twins(baskets.selectExpr("id AS user_id", "product_id")).drop("products").join(sizes, "id")
+    twins = materialize(twins.selectExpr("id", "(twin, products) AS profile"))
+    profiles = twins.select("profile").distinct().selectExpr("profile", "profile.twin AS id")
+    searched = baskets.join(profiles, "id").selectExpr("profile AS id", "product_id", "profile.products")
+    best = _best_clusters(materialize(searched), lists).withColumnRenamed("id", "profile")
+    return salted_join(twins, best, "profile").drop("profile")
+
+
 def _best_clusters(baskets: DataFrame, lists: DataFrame) -> DataFrame:
     placed, depth, best_sellers = [], _FIRST_DEPTH, HotKeys(baskets, "product_id")
     while not placed or row_count(baskets):
@@ -67,7 +106,7 @@ def _best_clusters(baskets: DataFrame, lists: DataFrame) -> DataFrame:
         unread = materialize(unread.selectExpr("id", "product_id", "weight AS next_weight"))
         fits = (
             seen.join(unread, "id", "left")
-            .join(lists.where(is_long), ["product_id", "cluster_id"], "left")
+            .join(lists.where(is_long), _ENTRY, "left")
             .groupBy("id", "products", "cluster_id", "from_short")
             .agg(F.expr("coalesce(sum(weight), 0) AS from_long"), F.sum("next_weight").alias("unseen"))
             .selectExpr("*", "(from_short + from_long) / sqrt(products) AS fit", "unseen / sqrt(products) AS bound")

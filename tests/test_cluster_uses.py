@@ -4,11 +4,22 @@ import math
 import random
 from collections import Counter
 
+from cograph.operators import placement
 from cograph.operators.placement import place_lone_users
 from cograph.operators.stability import cluster_stability
 from cograph.queries import similarity
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, at, flat, frame, interactions_of, skewed_pairs, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    flat,
+    frame,
+    interactions_of,
+    recording,
+    skewed_pairs,
+    write_tables,
+)
 
 ASSIGNMENT = "id long, cluster_id long"
 
@@ -37,6 +48,16 @@ def test_placement_is_exact_however_far_the_lists_of_best_sellers_must_be_read(s
     assert_rows(place_lone_users(interactions_of(spark, pairs), frame(spark, flat(labels), ASSIGNMENT)), expected)
 
 
+def test_the_list_of_a_best_seller_is_searched_once_for_all_who_differ_only_in_rare_products(spark):
+    pairs = [(user, 0) for user in range(700)] + [(user, user) for user in range(600, 700)]
+    pairs += [(user, -1 - user // 2) for user in range(2, 600)]
+    labels = frame(spark, [(user, user - user % 2) for user in range(600)], ASSIGNMENT)
+    with recording(placement, "_best_clusters") as searches:
+        placed = place_lone_users(interactions_of(spark, pairs), labels)
+    assert_rows(placed, [(user, 0, math.sqrt(0.5)) for user in range(600, 700)])
+    assert [search.count() for search in searches] == [1]
+
+
 def test_without_clusters_nobody_is_placed_and_nothing_is_stable(spark):
     ratings = interactions_of(spark, [(1, 5), (2, 5)])
     placed = place_lone_users(ratings, frame(spark, [(1, 1)], ASSIGNMENT))
