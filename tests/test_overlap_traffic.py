@@ -1,7 +1,7 @@
 """Pairs that share too little, and products that a pair does not share, never become rows."""
 
-from cograph.operators import overlap, overlap_index
-from tests.support import assert_rows, interactions_of, recording
+from cograph.operators import holdings, overlap, overlap_index
+from tests.support import assert_rows, frame, interactions_of, recording
 
 
 def test_changed_users_are_not_paired_with_everyone_they_meet_once(spark):
@@ -10,3 +10,13 @@ def test_changed_users_are_not_paired_with_everyone_they_meet_once(spark):
         found = overlap.overlap_around(interactions_of(spark, pairs), spark.range(0, 100, 2).toDF("user_id"), 3)
     assert_rows(found, [(1, 2, 3), (2, 3, 3), (2, 5, 3)])
     assert sum(join.count() for join in joins) < 100
+
+
+def test_short_baskets_are_intersected_unless_they_repeat_a_product(spark):
+    rows = [(1, 5, 10), (1, 6, 20), (2, 7, 30), (2, 6, 40), (3, 6, 50), (3, 6, 60), (4, None, 70), (5, None, 80)]
+    held = frame(spark, rows, "user_id long, product_id long, day long")
+    with recording(holdings, "_looked_up") as lookups:
+        found = holdings.common_products(frame(spark, [(1, 2), (1, 3), (4, 5), (1, 9)], "src long, dst long"), held)
+    found = found.selectExpr("src", "dst", "product_id", "least(one_day, other_day)", "greatest(one_day, other_day)")
+    assert_rows(found, [(1, 2, 6, 20, 40), (1, 3, 6, 20, 50), (1, 3, 6, 20, 60)])
+    assert_rows(lookups[0].select("src", "dst").distinct(), [(1, 3)])
