@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from cograph.graph import Graph, arcs
 from cograph.operators.crowd import Crowd
-from cograph.operators.holdings import HOLDING, holdings, product_counts
+from cograph.operators.holdings import HOLDING, baskets, holdings, product_counts
 from cograph.operators.overlap import Overlaps
 from cograph.operators.overlap_index import OverlapIndex, overlap_index, with_popularity
 from cograph.operators.structure import degrees
 from cograph.plans.ranking import top_per_group, with_group_rank
-from cograph.plans.scratch import materialize, row_count
-from cograph.plans.shapes import spread, with_ends
+from cograph.plans.scratch import materialize, materialize_measuring, row_count
+from cograph.plans.shapes import restrict, spread, with_ends
 from cograph.settings import HOT_GROUP_ROWS
 
 # The most bulk neighbours whose votes are pooled; any others vote like ordinary neighbours.
@@ -53,18 +53,33 @@ def lookalike_pairs(interactions: DataFrame, min_similarity: float = 0.5, min_pr
 
 
 def neighbor_recommendations(graph: Graph, interactions: DataFrame, k: int = 5) -> DataFrame:
-    """``user_id, product_id, rank, votes``: the ``k`` products that most neighbours rated and the user did not."""
-    held = materialize(holdings(interactions))
-    sizes = product_counts(held)
-    hot = HOT_GROUP_ROWS.of(held.sparkSession)
-    bulk = materialize(degrees(graph).join(sizes, "id").where(f"degree > {hot} AND products > {hot}"))
-    voters = arcs(graph.edges).toDF("user_id", "voter")
+    """``user_id, product_id, rank, votes``: the ``k`` products that most neighbours rated and the user did not.
+
+    Most users are sent their neighbours' baskets, and count them in place. Hubs, bulk accounts and the neighbours of
+    the latter have their votes spread over tasks.
+    """
+    held = materialize(holdings(restrict(interactions, arcs(graph.edges).selectExpr("id AS user_id"))))
+    sizes, hot = product_counts(held), HOT_GROUP_ROWS.of(held.sparkSession)
+    users, measured = materialize_measuring(
+        degrees(graph).join(sizes, "id", "left"),
+        ballots=F.expr(f"coalesce(sum(IF(products <= {hot}, degree * products, 0)), 0)"),
+        large=F.expr(f"count_if(degree > {hot} OR products > {hot})"),
+    )
+    voters, lists = arcs(graph.edges).toDF("user_id", "voter"), baskets(held, sizes.where(f"products <= {hot}"))
+    heard = voters.union(sizes.select("id", "id"))
+    if not measured["large"]:
+        return _most_voted(_votes_in_place(heard, lists, measured["ballots"]), k)
+    near_bulk = restrict(voters, users.where(f"products > {hot}").selectExpr("id AS voter")).select("user_id")
+    apart = materialize(near_bulk.union(users.where(f"degree > {hot} OR products > {hot}").select("id")).distinct())
+    best = _most_voted(_votes_in_place(heard.join(apart, "user_id", "left_anti"), lists, measured["ballots"]), k)
+    voters = materialize(voters.join(apart, "user_id", "left_semi"))
+    held = materialize(restrict(held, apart.union(voters.select("voter"))))
+    bulk = materialize(users.where(f"degree > {hot} AND products > {hot}"))
     if row_count(bulk):
         votes = _votes_with_panels(voters, held, sizes, bulk, k)
     else:
         votes = _votes(voters, held, "user_id")
-    best = top_per_group(votes.join(held, HOLDING, "left_anti"), ["user_id"], [F.desc("votes"), "product_id"], k)
-    return best.select(*HOLDING, "rank", "votes")
+    return best.union(_most_voted(votes.join(held, HOLDING, "left_anti"), k))
 
 
 def _best_in_crowd(crowd: Crowd, k: int) -> DataFrame:
@@ -85,6 +100,23 @@ def _similarities(pairs: DataFrame, index: OverlapIndex) -> DataFrame:
     return pairs.selectExpr("src", "dst", "shared", "shared / (src_products + dst_products - shared) AS similarity")
 
 
+def _most_voted(votes: DataFrame, k: int) -> DataFrame:
+    return top_per_group(votes, ["user_id"], [F.desc("votes"), "product_id"], k).select(*HOLDING, "rank", "votes")
+
+
+def _votes_in_place(voters: DataFrame, lists: DataFrame, ballots: int) -> DataFrame:
+    """``user_id, product_id, votes`` for the products that users lack. Each user is listed as their own voter too."""
+    sent = voters.join(lists.toDF("voter", "basket"), "voter")
+    sent = sent.selectExpr("user_id", "user_id = voter AS is_own", "basket")
+    return (
+        spread(sent, ballots, "user_id")
+        .withColumn("product_id", F.explode("basket"))
+        .groupBy(*HOLDING)
+        .agg(F.count("*").alias("votes"), F.bool_or("is_own").alias("is_own"))
+        .where("NOT is_own")
+    )
+
+
 def _votes(voters: DataFrame, held: DataFrame, receiver: str) -> DataFrame:
     """Count for each ``receiver`` and product how many of its voters hold the product."""
     voters = spread(voters, row_count(held), receiver, "voter")
