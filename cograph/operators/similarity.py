@@ -30,11 +30,13 @@ def similar_users(interactions: DataFrame, k: int = 10, min_shared: int = 3) ->
     """
     index = overlap_index(with_popularity(interactions), min_shared)
     overlaps = Overlaps.of(index)
-    candidates = arcs(overlaps.listed, "shared").toDF("src", "dst", "shared")
+    candidates = arcs(_similarities(overlaps.listed, index), "shared", "similarity")
     if overlaps.crowd is not None:
-        candidates = candidates.union(_best_in_crowd(overlaps.crowd, k))
-        candidates = candidates.groupBy("src", "dst").agg(F.max("shared").alias("shared"))
-    candidates = _similarities(candidates, index).withColumnsRenamed({"src": "user_id", "dst": "other_id"})
+        # One shuffle serves both to merge the pairs that come twice and to rank them.
+        candidates = candidates.union(_similarities(_best_in_crowd(overlaps.crowd, k), index))
+        candidates = spread(candidates, row_count(index.held), "id").groupBy("id", "neighbor")
+        candidates = candidates.agg(F.max("shared"), F.max("similarity"))
+    candidates = candidates.toDF("user_id", "other_id", "shared", "similarity")
     best = top_per_group(candidates, ["user_id"], [F.desc("similarity"), "other_id"], k)
     return best.select("user_id", "other_id", "rank", "shared", "similarity")
 
