@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cograph.operators.holdings import HOLDING, common_products
 from cograph.operators.temporal import timed_rows
 from cograph.plans.salting import salted_join
-from cograph.plans.scratch import discard, materialize, materialize_measuring
+from cograph.plans.scratch import materialize, materialize_measuring
+from cograph.plans.shapes import union_all
 
 
 def adoption_sources(ratings: DataFrame, links: DataFrame) -> DataFrame:
@@ -33,11 +34,14 @@ def adoption_cascades(ratings: DataFrame, links: DataFrame) -> DataFrame:
     """``product_id, origin, size, depth, started_at, ended_at`` for each tree of :func:`adoption_sources`.
 
     Every adoption jumps to its source's source until it reaches the origin, which takes passes logarithmic in depth.
+    One that has arrived is only looked up from then on, and not written again.
     """
-    trees, moved = materialize(adoption_sources(ratings, links).withColumn("depth", F.lit(1).cast("long"))), True
-    while moved:
-        above = trees.selectExpr("(product_id, id) AS adoption", "struct(source, source_at, depth) AS up")
-        below = trees.selectExpr("*", "(product_id, source AS id) AS adoption")
+    pending = materialize(adoption_sources(ratings, links)).selectExpr("*", "1L AS depth", "false AS arrived")
+    trees, unfinished = [], True
+    while unfinished:
+        above = union_all([pending, *trees])
+        above = above.selectExpr("(product_id, id) AS adoption", "struct(source, source_at, depth, arrived) AS up")
+        below = pending.selectExpr("*", "(product_id, source AS id) AS adoption")
         jumped = salted_join(below, above, "adoption", "left").selectExpr(
             "product_id",
             "id",
@@ -45,12 +49,12 @@ def adoption_cascades(ratings: DataFrame, links: DataFrame) -> DataFrame:
             "coalesce(up.source, source) AS source",
             "coalesce(up.source_at, source_at) AS source_at",
             "depth + coalesce(up.depth, 0) AS depth",
-            "up IS NOT NULL AS moved",
+            "coalesce(up.arrived, true) AS arrived",
         )
-        jumped, measured = materialize_measuring(jumped, moved=F.bool_or("moved"))
-        discard(trees)
-        trees, moved = jumped, measured["moved"]
-    return trees.groupBy("product_id", F.col("source").alias("origin")).agg(
+        jumped, measured = materialize_measuring(jumped, unfinished=F.expr("count_if(NOT arrived)"))
+        trees.append(jumped.where("arrived"))
+        pending, unfinished = jumped.where("NOT arrived"), measured["unfinished"]
+    return union_all(trees).groupBy("product_id", F.col("source").alias("origin")).agg(
         F.expr("count(*) + 1 AS size"),
         F.max("depth").alias("depth"),
         F.min("source_at").alias("started_at"),
