@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.operators.holdings import HOLDING
+from cograph.operators.holdings import HOLDING, counting_rows
 from cograph.operators.temporal import timed_rows
 from cograph.plans.scratch import materialize, materialize_measuring
 
@@ -25,12 +25,16 @@ def train_rating_model(opinions: DataFrame, model_path: str, iterations: int = 3
     opinions, overall = materialize_measuring(opinions.select(*HOLDING, "rating"), mean=F.avg("rating"))
     mean = (LOWEST + HIGHEST) / 2 if overall["mean"] is None else overall["mean"]
     offsets: dict[str, DataFrame] = {}
+    # All steps share one plan and one filter, so the opinions are shuffled once for each side and not for each step.
+    complete = counting_rows(opinions)
     for side, other in [("product_id", "user_id"), ("user_id", "product_id")] * iterations:
-        rows = opinions.join(offsets[other], other) if offsets else opinions.withColumn("offset", F.lit(0.0))
+        rows = complete.join(offsets[other], other) if offsets else opinions.withColumn("offset", F.lit(0.0))
         offset = F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + _SHRINKAGE[side])
-        offsets[side] = materialize(rows.groupBy(side).agg(offset.alias("offset")))
-    for side, table in offsets.items():
-        table.write.parquet(f"{model_path}/{side}")
+        offsets[side] = rows.groupBy(side).agg(offset.alias("offset"))
+    if offsets:
+        both = materialize(offsets["user_id"].unionByName(offsets["product_id"], allowMissingColumns=True))
+        for side in offsets:
+            both.where(F.isnotnull(side)).select(side, "offset").write.parquet(f"{model_path}/{side}")
     opinions.sparkSession.range(0, 1, 1, 1).select(F.lit(mean).alias("mean")).write.parquet(f"{model_path}/mean")
 
 
