@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cograph.operators.holdings import HOLDING, product_counts
+from cograph.operators.holdings import HOLDING, baskets, product_counts
 from cograph.operators.projection import MIN_SHARED, build_graph
 from cograph.operators.similarity import neighbor_recommendations
 from cograph.operators.temporal import timed_rows
@@ -13,7 +13,8 @@ from cograph.plans.contraction import component_labels
 from cograph.plans.ranking import top_per_group, with_group_rank
 from cograph.plans.salting import salted_join
 from cograph.plans.scratch import materialize, row_count
-from cograph.plans.shapes import union_all
+from cograph.plans.shapes import restrict, union_all
+from cograph.settings import HOT_GROUP_ROWS
 
 
 def recommendation_backtest(
@@ -27,18 +28,33 @@ def recommendation_backtest(
     ``products`` counts the distinct products recommended. ``recall`` and the mean reciprocal rank of the first
     hit are averaged over the tested users, and are null without any.
     """
-    first = materialize(timed_rows(ratings).groupBy(*HOLDING).agg((F.min("rated_at") < known_until).alias("is_known")))
+    first = timed_rows(ratings).groupBy(*HOLDING).agg((F.min("rated_at") < known_until).alias("is_known"))
+    first = materialize(first, row_count(ratings))
     known, later = (first.where(when).select(*HOLDING) for when in ("is_known", "NOT is_known"))
     graph = build_graph(known, min_shared)
     labels = component_labels(graph.edges)
-    tested = labels.join(product_counts(later).toDF("id", "later"), "id").join(product_counts(known), "id")
-    tested, everyone = materialize(tested.withColumnRenamed("id", "user_id")), F.lit(0)
+    linked = materialize(known.join(labels.toDF("user_id", "cluster_id"), "user_id"))
+    tested = labels.join(product_counts(later).toDF("id", "later"), "id").join(product_counts(linked), "id")
+    tested = materialize(tested.withColumnRenamed("id", "user_id"))
+    is_bulk = F.col("products") > HOT_GROUP_ROWS.of(ratings.sparkSession)
+    lists = baskets(linked, tested.where(~is_bulk).selectExpr("user_id AS id"))
+    lists = materialize(lists.selectExpr("id AS user_id", "cluster_id[0] AS cluster_id", "product_id AS basket"))
+    bulk = materialize(tested.where(is_bulk))
+
+    def favourites(held: DataFrame, group: Column) -> DataFrame:
+        light, heavy, own, held = (rows.withColumn("cluster_id", group) for rows in (lists, bulk, linked, held))
+        found = _favourites_in_place(light, held, k)
+        if not row_count(bulk):
+            return found
+        own, held = restrict(own, heavy.select("user_id")), restrict(held, heavy.select("cluster_id"))
+        return found.union(_group_favourites(heavy, own, held, k).select(found.columns))
+
     methods = {
-        "neighbors": neighbor_recommendations(graph, known, k),
-        "component": _group_favourites(tested, known.join(labels.toDF("user_id", "cluster_id"), "user_id"), k),
-        "popular": _group_favourites(*(rows.withColumn("cluster_id", everyone) for rows in (tested, known)), k),
+        "neighbors": neighbor_recommendations(graph, linked, k),
+        "component": favourites(linked, F.col("cluster_id")),
+        "popular": favourites(known, F.lit(0)),
     }
-    advice = union_all(rows.select(F.lit(name).alias("method"), *HOLDING, "rank") for name, rows in methods.items())
+    advice = union_all(rows.selectExpr(f"{n} AS method", *HOLDING, "rank") for n, rows in enumerate(methods.values()))
     advice = materialize(advice.join(tested.select("user_id", "later"), "user_id"))
     variety = advice.groupBy("method").agg(F.count_distinct("product_id").alias("products"))
     success = (
@@ -48,17 +64,29 @@ def recommendation_backtest(
         .groupBy("method")
         .agg(F.sum("hits").alias("hits"), F.expr("sum(hits / later) AS recall"), F.expr("sum(1 / rank) AS mrr"))
     )
-    names = ratings.sparkSession.range(1).select(F.explode(F.lit(list(methods))).alias("method"))
+    names = ratings.sparkSession.range(1).select(F.posexplode(F.lit(list(methods))).alias("method", "name"))
     totals, users = names.join(variety, "method", "left").join(success, "method", "left").fillna(0), row_count(tested)
     means = [f"try_divide({name}, {users}) AS {name}" for name in ("recall", "mrr")]
-    return totals.selectExpr("method", f"{users}L AS users", "hits", "products", *means)
+    return totals.selectExpr("name AS method", f"{users}L AS users", "hits", "products", *means)
+
+
+def _favourites_in_place(users: DataFrame, held: DataFrame, k: int) -> DataFrame:
+    """:func:`_group_favourites` for users with a short ``basket``, who all get the head of the ranking as one list."""
+    longest = HOT_GROUP_ROWS.of(held.sparkSession) + k
+    counts = held.groupBy("cluster_id", "product_id").count()
+    heads = top_per_group(counts, ["cluster_id"], [F.desc("count"), "product_id"], longest)
+    heads = heads.groupBy("cluster_id").agg(F.expr("sort_array(collect_list((rank, product_id))).product_id AS head"))
+    new = f"posexplode(slice(array_except(head, basket), 1, {k})) AS (place, product_id)"
+    heads = materialize(heads)
+    found = salted_join(users, heads, "cluster_id", table_rows=longest * row_count(heads)).selectExpr("user_id", new)
+    return found.selectExpr(*HOLDING, "place + 1L AS rank")
 
 
-def _group_favourites(users: DataFrame, held: DataFrame, k: int) -> DataFrame:
+def _group_favourites(users: DataFrame, own: DataFrame, held: DataFrame, k: int) -> DataFrame:
     """Each user's first ``k`` new products in their ``cluster_id``'s ranking, of which they read only the head."""
     counts = held.groupBy("cluster_id", "product_id").count()
     ranking = materialize(with_group_rank(counts, "cluster_id", [F.desc("count"), "product_id"]))
     heads = users.withColumn("place", F.expr(f"explode(sequence(1, products + {k}))"))
     entries = ranking.selectExpr("(cluster_id, rank AS place) AS entry", "product_id")
     heads = salted_join(heads.selectExpr("user_id", "place", "(cluster_id, place) AS entry"), entries, "entry")
-    return top_per_group(heads.join(held, HOLDING, "left_anti"), ["user_id"], ["place"], k)
+    return top_per_group(heads.join(own, HOLDING, "left_anti"), ["user_id"], ["place"], k)
