@@ -88,20 +88,27 @@ def window_clusters(ratings: DataFrame, months: int = 6, min_shared: int = MIN_S
     over all time, so one overlap join serves all windows, and one labelling finds all their components.
     """
     timed = timed_rows(ratings).withColumn("month", utc_month("rated_at"))
-    windows = f"array_distinct(flatten(transform(months, month -> sequence(month, month + {months - 1}))))"
-    held, latest = materialize_measuring(
-        timed.groupBy(*HOLDING).agg(F.collect_set("month").alias("months")), month=F.expr("max(array_max(months))")
-    )
-    edges = (
-        common_products(build_graph(held, min_shared).edges, held.selectExpr(*HOLDING, f"{windows} AS windows"))
-        .selectExpr("src", "dst", "explode(array_intersect(one_windows, other_windows)) AS month")
-        .where(F.col("month") <= F.lit(latest["month"]))
-        .groupBy("month", "src", "dst")
-        .count()
-        .where(F.col("count") >= min_shared)
-        .selectExpr("struct(month, src AS id) AS src", "struct(month, dst AS id) AS dst")
-    )
-    labels = component_labels(edges)
+    # Nearly every holding has a single month, which is far lighter than a list.
+    listed = timed.groupBy(*HOLDING).agg(F.collect_set("month").alias("months"))
+    listed = listed.selectExpr(*HOLDING, "array_max(months) AS month", "IF(size(months) > 1, months, NULL) AS months")
+    held, latest = materialize_measuring(listed, row_count(ratings), month=F.max("month"))
+
+    def linked_windows(common: DataFrame) -> DataFrame:
+        one, other = (
+            f"""coalesce(flatten(transform({side}_months, month -> sequence(month, month + {months - 1}))),
+                         sequence({side}_month, {side}_month + {months - 1}))"""
+            for side in ("one", "other")
+        )
+        return (
+            common.selectExpr("src", "dst", f"explode(array_intersect({one}, {other})) AS month")
+            .where(F.col("month") <= F.lit(latest["month"]))
+            .groupBy("month", "src", "dst")
+            .count()
+            .where(F.col("count") >= min_shared)
+            .selectExpr("struct(month, src AS id) AS src", "struct(month, dst AS id) AS dst")
+        )
+
+    labels = component_labels(common_products(build_graph(held, min_shared).edges, held, linked_windows))
     return labels.select(month_start("id.month"), "id.id", "cluster_id.id").toDF("month", "id", "cluster_id")
 
 
