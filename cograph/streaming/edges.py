@@ -10,7 +10,7 @@ from cograph.operators.overlap import overlap_around
 from cograph.operators.projection import MIN_SHARED
 from cograph.operators.temporal import timed_rows
 from cograph.plans.ranking import top_per_group
-from cograph.plans.scratch import materialize
+from cograph.plans.scratch import materialize, materialize_measuring, row_count
 from cograph.sources.versioned import VersionedTable
 from cograph.streaming.batches import start_batches
 
@@ -39,19 +39,29 @@ class EdgeFormation:
 
     def _absorb(self, ratings: DataFrame, version: int) -> None:
         stored = self._held.lookup(ratings.select("user_id"), version - 1)
-        own = materialize(
+        is_new = F.expr("NOT since <=> stored")
+        own, counted = materialize_measuring(
             stored.withColumn("stored", F.col("since"))
             .unionByName(ratings, allowMissingColumns=True)
             .groupBy(*HOLDING)
             .agg(F.min("since").alias("since"), F.min("stored").alias("stored"))
+            .select(*HOLDING, "since", is_new.alias("is_new")),
+            row_count(ratings),
+            news=F.count_if("is_new"),
         )
-        news = own.where("NOT since <=> stored")
+        news, around = own.where("is_new").drop("is_new"), own.drop("is_new")
         self._held.merge(news, version=version)
         users = materialize(news.select("user_id").distinct())
-        around = own.drop("stored")
-        if version > 1:
+        if version > 1 and self._held.is_mostly_around(counted["news"]):
+            # The batch's own users are at hand already, so only the others have to be read and kept.
+            others = self._held.read(version - 1).join(ratings.select("user_id").distinct(), "user_id", "left_anti")
+            around = around.unionByName(materialize(others))
+        elif version > 1:
             around = materialize(self._held.around(own.join(users, "user_id", "left_semi"), self._min_shared, version))
-        sharing = common_products(overlap_around(around, users, self._min_shared).drop("shared"), around)
-        sharing = sharing.selectExpr("src", "dst", "greatest(one_since, other_since) AS formed_at")
+        pairs = overlap_around(around, users, self._min_shared).drop("shared")
+        self._edges.merge(common_products(pairs, around, self._formed), version=version)
+
+    def _formed(self, common: DataFrame) -> DataFrame:
+        sharing = common.selectExpr("src", "dst", "greatest(one_since, other_since) AS formed_at")
         earliest = top_per_group(sharing, ["src", "dst"], ["formed_at"], self._min_shared)
-        self._edges.merge(earliest.where(F.col("rank") == self._min_shared), version=version)
+        return earliest.where(F.col("rank") == self._min_shared)
