@@ -1,10 +1,35 @@
-"""Random edge swaps within one bounded cell of a graph."""
+"""Random edge swaps within bounded cells of a graph."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 from cograph.kernels.batches import Columns, Piece
+from cograph.kernels.forests import smallest_reached
+
+# A step on arrays costs about as much as this many single swaps, and needs a bit for each two vertices of a cell.
+_FEWEST_IN_STEP = 32
+_MOST_VERTICES_IN_STEP = 4096
+
+
+def rewire_components(sweeps: int, pieces: list[Piece]) -> Columns:
+    """``cluster_id, src, dst`` after :func:`swap_ends` in disjoint components, whose ids are raised by ``shift``.
+
+    A component may fall apart, so ``cluster_id`` is the smallest id that an edge reaches afterwards.
+    """
+    shifted = (piece | {end: piece[end] + np.int64(piece["shift"]) for end in ("src", "dst")} for piece in pieces)
+    alone, together = [], []
+    for piece in sorted(shifted, key=lambda one: -len(one["src"])):
+        ends = np.append(piece["src"], piece["dst"])
+        fits = len(ends) <= _MOST_VERTICES_IN_STEP or len(np.unique(ends)) <= _MOST_VERTICES_IN_STEP
+        (together if fits else alone).append(piece)
+    found = [next(swap_ends(sweeps, True, piece))[1:] for piece in alone + together[:_FEWEST_IN_STEP]]
+    if len(together) > _FEWEST_IN_STEP:
+        found.append(_swap_in_step(sweeps, together[_FEWEST_IN_STEP:]))
+    src, dst = map(np.concatenate, zip(*found))
+    ids, numbers = np.unique(np.append(src, dst), return_inverse=True)
+    return ids[smallest_reached(len(ids), *np.split(numbers, 2))[numbers[: len(src)]]], src, dst
 
 
 def swap_ends(sweeps: int, either_end: bool, piece: Piece) -> Iterator[Columns]:
@@ -25,3 +50,68 @@ def swap_ends(sweeps: int, either_end: bool, piece: Piece) -> Iterator[Columns]:
                 present.update(made)
                 edges[one], edges[other] = (a, d), (c, b)
     yield np.full(len(edges), piece["cluster_id"]), *np.array(edges).T
+
+
+def _swap_in_step(sweeps: int, pieces: list[Piece]) -> Columns:
+    """``src, dst`` after the very swaps of :func:`swap_ends`, in disjoint pieces that come largest first.
+
+    Swaps within a piece depend on each other, but the n-th edges of all pieces can try theirs at once. Edges are laid
+    out by that step and then by piece.
+    """
+    sizes = np.array([len(piece["src"]) for piece in pieces])
+    owner = np.repeat(np.arange(len(pieces)), sizes)
+    src, dst = (np.concatenate([piece[end] for piece in pieces]) for end in ("src", "dst"))
+    step = _places(sizes)
+    starts = np.append(0, np.cumsum(np.bincount(step)))
+    place, laid_out = starts[step] + owner, np.empty((len(src), 2), np.int64)
+    laid_out[place] = np.stack([src, dst], axis=1)[np.lexsort((dst, src, owner))]
+    ids, ends = np.unique(laid_out.ravel(), return_inverse=True)
+    homes = np.empty(len(ids), np.int64)
+    homes[ends[2 * place]] = homes[ends[2 * place + 1]] = owner
+    taken = _Pairs(homes, ends[::2], ends[1::2])
+
+    generators = [np.random.PCG64(piece["lot"] % 2**64) for piece in pieces]
+    choices, picks = sizes[owner].astype(np.uint64), np.empty(len(src), np.int64)
+    for _ in range(sweeps):
+        lots = np.concatenate([bits.random_raw(size) for bits, size in zip(generators, sizes.tolist())])
+        picks[place] = 2 * (starts[((lots >> 1) % choices).view(np.int64)] + owner) + (lots & 1).view(np.int64)
+        for start, stop in pairwise(starts.tolist()):
+            pick, own = picks[start:stop], ends[2 * start : 2 * stop]
+            # With edges a-b and c-d, neighbouring rows are the two new pairs and the two old ones, in turn.
+            ring = np.array([own[::2], ends[pick ^ 1], ends[pick], own[1::2], own[::2]])
+            swapped = taken.exchange(ring[:-1], ring[1:])
+            other, (_, d, c, b, _) = pick[swapped] & ~1, ring[:, swapped]
+            own[2 * swapped + 1], ends[other], ends[other + 1] = d, c, b
+    return ids[ends[2 * place]], ids[ends[2 * place + 1]]
+
+
+class _Pairs:
+    """One bit for each two vertices with the same home. It is set for edges, and for loops so that none is made."""
+
+    def __init__(self, homes: np.ndarray, src: np.ndarray, dst: np.ndarray):
+        sizes, everyone = np.bincount(homes), np.arange(len(homes))
+        self._column = np.empty_like(homes)
+        self._column[np.argsort(homes, kind="stable")] = _places(sizes)
+        # No two homes share a byte, so they can all be written at once.
+        lengths = sizes * (sizes + 1) // 16 + 1
+        self._row = 8 * (np.cumsum(lengths) - lengths)[homes] + self._column * (self._column + 1) // 2
+        self._bits = np.zeros(lengths.sum(), np.uint8)
+        np.bitwise_or.at(self._bits, *self._locate(np.append(src, everyone), np.append(dst, everyone)))
+
+    def exchange(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Flip four pairs in each column, if the first and third are not set; returns the columns where that was so."""
+        byte, mask = self._locate(one, other)
+        found = self._bits[byte[::2]] & mask[::2]
+        free = np.flatnonzero((found[0] | found[1]) == 0)
+        for places, masks in zip(byte[:, free], mask[:, free]):
+            self._bits[places] ^= masks
+        return free
+
+    def _locate(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bit = self._row[np.maximum(one, other)] + self._column[np.minimum(one, other)]
+        return bit >> 3, np.uint8(1) << (bit & 7).astype(np.uint8)
+
+
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """Count from 0 within each of the consecutive runs of these ``sizes``."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)

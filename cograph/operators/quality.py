@@ -50,12 +50,18 @@ def modularity_terms(kept: DataFrame, original: DataFrame, labels: DataFrame, ed
     """
     members = degrees(Graph.from_edges(kept)).join(labels, "id").selectExpr("cluster_id", "degree", "0L AS inside")
     inside = with_ends(original, labels).where("src_cluster_id = dst_cluster_id")
+    return _terms(members.union(inside.selectExpr("src_cluster_id", "0L", "1L")), edges)
+
+
+def uncut_modularity_terms(members: DataFrame, edges: int) -> DataFrame:
+    """:func:`modularity_terms` of components that keep all their edges, from each member's ``cluster_id, degree``."""
+    return _terms(members.selectExpr("cluster_id", "degree", "degree / 2 AS inside"), edges)
+
+
+def _terms(members: DataFrame, edges: int) -> DataFrame:
     products = "(pow(sum(degree), 2) - sum(double(degree) * degree))"
-    return (
-        members.union(inside.selectExpr("src_cluster_id", "0L", "1L"))
-        .groupBy("cluster_id")
-        .agg(F.expr(f"try_divide(4D * {edges} * sum(inside) - {products}, 4D * {edges} * {edges}) AS modularity"))
-    )
+    term = f"try_divide(4D * {edges} * sum(inside) - {products}, 4D * {edges} * {edges}) AS modularity"
+    return members.groupBy("cluster_id").agg(F.expr(term))
 
 
 def textbook_modularity(graph: Graph, assignment: DataFrame) -> DataFrame:
