@@ -86,13 +86,17 @@ class _Search:
         """``id, cluster_id`` for every set that has a link."""
         links = [self._confirmed(self._first_stars())]
         labels = component_labels(links[0])
-        members, past_hubs = self._unsettled(labels), 0
-        while row_count(members):
+        members = self._unsettled(labels)
+        if not row_count(members):
+            return labels
+        strays, past_hubs = _strays(members), 0
+        while row_count(strays):
             hubs = _HUB_GROWTH * max(1, past_hubs)
-            links.append(self._confirmed(self._further_stars(members, past_hubs, hubs)))
+            in_turn = members.where(F.pmod(F.xxhash64("id"), "size").between(past_hubs, hubs - 1))
+            links.append(self._confirmed(self._further_stars(_grouped(in_turn, labels), strays)))
             if row_count(links[-1]):
                 labels = component_labels(union_all(links))
-            members, past_hubs = _in_mixed_buckets(members.where(F.col("size") > hubs), labels), hubs
+            strays, past_hubs = _still_astray(strays.where(F.col("size") > hubs), labels), hubs
         return labels
 
     def _first_stars(self) -> DataFrame:
@@ -103,16 +107,12 @@ class _Search:
         return outlined.join(self._sets, "id").where(self._may_link()).select("hub", "id")
 
     def _unsettled(self, labels: DataFrame) -> DataFrame:
-        """The members that might still link two groups, and whether each ``is_main``: in its bucket's largest."""
+        """The members that might still link two groups, with their ``cluster_id``."""
         members = _in_mixed_buckets(self._members.where("size > 2"), labels)
         if not row_count(members):
             return members
         outgoing = self._outgoing(members.select("id", "cluster_id").distinct())
-        members = _in_mixed_buckets(members.join(outgoing, "id"), labels)
-        groups = members.groupBy(*_BUCKET, "cluster_id").count()
-        largest = groups.groupBy(*_BUCKET).agg(F.expr("max((count, cluster_id)).cluster_id AS largest"))
-        is_main = F.expr("cluster_id = largest AS is_main")
-        return materialize(_to_members(members, largest).select(*members.columns, is_main))
+        return materialize(members.join(outgoing, "id"))
 
     def _outgoing(self, grouped: DataFrame) -> DataFrame:
         """The ``id`` of those sets that have enough shingles for a link among the ones which other groups have too."""
@@ -130,18 +130,19 @@ class _Search:
         discard(sets)
         return outgoing
 
-    def _further_stars(self, members: DataFrame, past_hubs: int, hubs: int) -> DataFrame:
-        """``hub, id`` for the members whose turn has come and the *strays*, which have not joined the main group.
+    def _further_stars(self, hubs: DataFrame, strays: DataFrame) -> DataFrame:
+        """``hub, id`` for the members whose turn has come and the strays of their buckets. No others take part.
 
         A pair from two groups has a stray in it, which meets the other when that is a hub. Both are hashed into
         blocks, and each two blocks meet in a tile of their own.
         """
-        members = members.withColumn("is_hub", F.pmod(F.xxhash64("id"), "size").between(past_hubs, hubs - 1))
+        members = hubs.withColumn("is_hub", F.lit(True))
+        members = members.union(strays.withColumn("is_hub", F.lit(False)).select(members.columns))
         layout = members.groupBy(*_BUCKET).agg(
-            F.expr("min(IF(is_main, cluster_id, NULL)) AS main"),
-            F.expr(f"1 + count_if(is_hub) div {_MEMBERS_PER_LANE} AS rows"),
-            F.expr(f"1 + count_if(NOT is_main) div {_MEMBERS_PER_LANE} AS columns"),
+            F.expr(f"ceil(count_if(is_hub) / {_MEMBERS_PER_LANE}) AS rows"),
+            F.expr(f"ceil(count_if(NOT is_hub) / {_MEMBERS_PER_LANE}) AS columns"),
         )
+        layout = layout.where("rows > 0 AND columns > 0")
         placed = materialize(_to_members(members, layout).join(self._sets.select("id", "outline"), "id"))
         of_hubs = placed.where("is_hub").selectExpr(
             "bucket",
@@ -149,7 +150,7 @@ class _Search:
             "explode(sequence(0, columns - 1)) AS column",
             *("id AS hub", "cluster_id AS hub_cluster_id", "outline AS hub_outline"),
         )
-        of_strays = placed.where("cluster_id <> main").selectExpr(
+        of_strays = placed.where("NOT is_hub").selectExpr(
             "bucket",
             "explode(sequence(0, rows - 1)) AS row",
             "pmod(hash(id), columns) AS column",
@@ -180,10 +181,28 @@ class _Search:
         return links
 
 
+def _grouped(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members with their present ``cluster_id``."""
+    grouped = members.drop("cluster_id").join(labels, "id", "left")
+    return grouped.withColumn("cluster_id", F.coalesce("cluster_id", "id"))
+
+
+def _strays(members: DataFrame) -> DataFrame:
+    """The *strays*: the members outside the largest group of their bucket, which ``main`` names."""
+    groups = members.groupBy(*_BUCKET, "cluster_id").count()
+    largest = groups.groupBy(*_BUCKET).agg(F.expr("max((count, cluster_id)).cluster_id AS main"))
+    return materialize(_to_members(members, largest).where("cluster_id <> main"))
+
+
+def _still_astray(strays: DataFrame, labels: DataFrame) -> DataFrame:
+    """The strays that have not joined their main group. That group may have a new name, but still holds ``main``."""
+    named = salted_join(strays, labels.toDF("main", "name"), "main", "left", row_count(labels))
+    return materialize(_grouped(named, labels).where("cluster_id <> coalesce(name, main)").drop("name"))
+
+
 def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members, with their present ``cluster_id``, of the buckets that hold more than one group."""
-    grouped = members.drop("cluster_id").join(labels, "id", "left")
-    grouped = grouped.withColumn("cluster_id", F.coalesce("cluster_id", "id"))
+    grouped = _grouped(members, labels)
     mixed = grouped.groupBy(*_BUCKET).agg(F.expr("min(cluster_id) < max(cluster_id) AS is_mixed")).where("is_mixed")
     return materialize(_to_members(grouped, mixed.drop("is_mixed")))
 

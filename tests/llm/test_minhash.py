@@ -11,7 +11,7 @@ from cograph.llm.minhash import similar_groups
 from cograph.llm.shingle_sketch import Sketcher
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose, sample_texts, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, recording
 
 
 def numbered(*ranges):
@@ -98,3 +98,15 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_sample_documents(spark, tiny_dir):
     expected = brute_force.similar_groups(sample_texts(tiny_dir), 4, 80)
     assert_rows(queries.similar_document_groups(spark, tiny_dir), expected)
+
+
+def test_a_large_group_is_not_joined_to_its_buckets_again_in_every_pass(spark, confirmed, lasting_scratch):
+    # The last two texts have only shingles of the others, but too few of them to be linked.
+    texts = [numbered(range(100), [own]) for own in range(1000, 1300)]
+    texts += [numbered(range(79)), numbered(range(21, 100))]
+    with recording(minhash, "_to_members") as joins:
+        groups = similar_groups(documents(spark, list(enumerate(texts))), Sketcher(words=1, bands=4, rows=1))
+    assert_rows(groups.groupBy("component_id").count(), [(0, 300), (300, 1), (301, 1)])
+    first, *further = (join.count() for join in joins)
+    # Once to find the mixed buckets, once to find the strays, and once in both passes together.
+    assert len(confirmed) == 3 and sum(further) < 3.1 * first
