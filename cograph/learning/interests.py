@@ -3,8 +3,9 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,7 @@ from cograph.plans.ranking import with_rank
 from cograph.plans.scratch import materialize, row_count
 
 _VOCABULARY = "rank long, kind string, value string"
+_MOST_DENSE_FEATURES = 64
 
 
 def user_profiles(
@@ -34,6 +36,7 @@ def user_profiles(
         .selectExpr("product_id", "category AS value", "1 / sqrt(count + 10) AS weight")
     )
     own = _shares(held.join(telling, "product_id").selectExpr("user_id", "'rates' AS kind", "value", "weight"))
+    own = materialize(own)
     heard = own.selectExpr("user_id AS id", "'neighbor rates' AS kind", "value", "share AS weight").union(
         declared.where("interest IS NOT NULL").selectExpr("user_id", "'neighbor declares'", "interest", "1D")
     )
@@ -70,18 +73,23 @@ def predict_interests(profiles: DataFrame, model_path: str) -> DataFrame:
 
 
 def feature_vectors(profiles: DataFrame, model_path: str) -> DataFrame:
-    """``user_id, features``: the shares as a sparse vector, each at its rank in the model's vocabulary."""
+    """``user_id, features``: the shares as a vector, each at its rank in the model's vocabulary."""
     vocabulary = profiles.sparkSession.read.schema(_VOCABULARY).parquet(f"{model_path}/vocabulary")
+    ranked, size = profiles.join(vocabulary, ["kind", "value"], "left"), vocabulary.count() + 1
+    if size <= _MOST_DENSE_FEATURES:
+        shares = ", ".join(f"sum(IF(rank = {rank}, share, 0))" for rank in range(size))
+        return ranked.groupBy("user_id").agg(array_to_vector(F.expr(f"array({shares})")).alias("features"))
     known = "sort_array(collect_list(IF(rank IS NULL, NULL, (rank, share)))) AS known"
-    users = profiles.join(vocabulary, ["kind", "value"], "left").groupBy("user_id").agg(F.expr(known))
+    users = ranked.groupBy("user_id").agg(F.expr(known))
     # Spark has no function that makes a sparse vector, but it reads one from the JSON of its stored form.
-    stored = f"named_struct('type', 0, 'size', {vocabulary.count() + 1}, 'indices', known.rank, 'values', known.share)"
+    stored = f"named_struct('type', 0, 'size', {size}, 'indices', known.rank, 'values', known.share)"
     parsed = F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), StructType().add("vector", VectorUDT()))
     return users.select("user_id", parsed["vector"].alias("features"))
 
 
 def _shares(evidence: DataFrame) -> DataFrame:
     """``user_id, kind, value, share``: each value's part of a kind's weight."""
-    sums = materialize(evidence.groupBy("user_id", "kind", "value").agg(F.sum("weight").alias("weight")))
-    totals = sums.groupBy("user_id", "kind").agg(F.sum("weight").alias("total"))
-    return sums.join(totals, ["user_id", "kind"]).selectExpr("user_id", "kind", "value", "weight / total AS share")
+    sums = evidence.groupBy("user_id", "kind", "value").agg(F.sum("weight").alias("weight"))
+    # A user has one row for each category, which bounds the window.
+    total = F.sum("weight").over(Window.partitionBy("user_id", "kind"))
+    return sums.select("user_id", "kind", "value", (F.col("weight") / total).alias("share"))
