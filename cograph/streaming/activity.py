@@ -53,7 +53,7 @@ class ClubActivity:
 
     def start(self, ratings: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of ``user_id, product_id, rated_at, loaded_at``."""
-        with large_state(self._spark, self._state_partitions):
+        with large_state(self._spark, self._state_partitions, interval):
             counts = club_activity(ratings, self._clubs)
             return [start_batches(counts, f"{self._folder}/checkpoint", self._store, interval)]
 
